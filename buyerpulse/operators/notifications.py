@@ -1,0 +1,79 @@
+"""The messages that tell a team how each feed run went. A mailer or chat hook delivers them from the outbox."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from buyerpulse.operators.alerts import ALERT_ORDER
+from buyerpulse.operators.relational import count_by
+from buyerpulse.sources.responses import NEWS, POSTS, PRODUCTS, Feed
+
+OUTBOX_KEY = ("feed", "run_id")
+
+# The subject line of each feed, and the outcomes that have one of their own.
+_SUBJECTS = {
+    NEWS: ("News Data Alert", {}),
+    PRODUCTS: ("RapidAPI Review Alert", {}),
+    POSTS: (
+        "Reddit Data Extracted",
+        {"alerts": "Reddit Sentiment Spike Detected", "failed": "Reddit Data Extraction Failed"},
+    ),
+}
+
+
+def _subject(feed: Feed) -> Column:
+    usual, by_outcome = _SUBJECTS[feed]
+    special = [F.when(F.col("outcome") == outcome, subject) for outcome, subject in by_outcome.items()]
+    return F.coalesce(*special, F.lit(usual))
+
+
+def _message(feed: Feed) -> Column:
+    outcome = F.col("outcome")
+    detail = (
+        F.when(outcome == "no_data", F.lit("found no data."))
+        .when(F.col("row_count") == 0, F.lit("failed: no request gave any usable rows."))
+        .when(outcome == "failed", F.format_string("failed: '%s' is not a publication time.", "offending_value"))
+        .when(outcome == "alerts", F.format_string("raised %d alerts in %d rows.", "alert_count", "row_count"))
+        .otherwise(F.format_string("is all clear: no spike or trend shift in %d rows.", "row_count"))
+    )
+    return F.format_string(f"Run %d of the {feed.name} feed %s", "run_id", detail)
+
+
+def run_notifications(
+    feed: Feed, responses: DataFrame, rows: DataFrame, alerts: DataFrame, failures: DataFrame | None = None
+) -> DataFrame:
+    """One message per run in `responses`, even if every request of it failed.
+
+    `rows` is what the runs yielded and `failures` names runs with an `offending_value`. A run's `alerts` are
+    attached in order; they number at most two per category and week.
+    """
+    attached = alerts.groupBy("run_id").agg(
+        F.count("*").alias("alert_count"),
+        F.sort_array(F.collect_list(F.struct(*ALERT_ORDER, "change"))).alias("alerts"),
+    )
+    runs = (
+        responses.select("run_id")
+        .distinct()
+        .join(count_by(rows, ["run_id"], "row_count"), "run_id", "left")
+        .join(attached, "run_id", "left")
+        .fillna(0, ["row_count", "alert_count"])
+    )
+    if failures is None:
+        runs = runs.withColumn("offending_value", F.lit(None).cast("string"))
+    else:
+        runs = runs.join(failures, "run_id", "left")
+    # A product search may well find nothing. News and forums always have something to say.
+    outcome = (
+        F.when(F.col("row_count") == 0, "no_data" if feed == PRODUCTS else "failed")
+        .when(F.col("offending_value").isNotNull(), "failed")
+        .when(F.col("alert_count") > 0, "alerts")
+        .otherwise("all_clear")
+    )
+    return runs.withColumns({"feed": F.lit(feed.name), "outcome": outcome}).select(
+        *OUTBOX_KEY,
+        "outcome",
+        "row_count",
+        "alert_count",
+        _subject(feed).alias("subject"),
+        _message(feed).alias("message"),
+        F.coalesce("alerts", F.array()).alias("alerts"),
+    )

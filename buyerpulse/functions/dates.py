@@ -73,10 +73,15 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def published_day(text: ColumnOrName) -> Column:
-    """The UTC day of an ISO 8601 instant that states its zone, such as '2024-10-18T10:16:11+05:30'."""
+def published_instant(text: ColumnOrName) -> Column:
+    """An ISO 8601 instant that states its zone, such as '2024-10-18T10:16:11+05:30'; null for any other text."""
     value = trimmed(text)
-    return utc_day(F.when(value.rlike(_INSTANT), value).try_cast("timestamp"))
+    return F.when(value.rlike(_INSTANT), value).try_cast("timestamp")
+
+
+def published_day(text: ColumnOrName) -> Column:
+    """The UTC day of a `published_instant`."""
+    return utc_day(published_instant(text))
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

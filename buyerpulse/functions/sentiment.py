@@ -11,9 +11,12 @@ from buyerpulse.functions.text import trimmed
 NEGATIVE, NEUTRAL, POSITIVE = LABELS = ("Negative", "Neutral", "Positive")
 
 
-def label_score(label: ColumnOrName) -> Column:
-    """1, 0 or -1 for exactly 'Positive', 'Neutral' or 'Negative'; null for any other label."""
-    label = as_column(label)
+def label_score(label: ColumnOrName, any_case: bool = False) -> Column:
+    """1, 0 or -1 for 'Positive', 'Neutral' or 'Negative'; null for any other label.
+
+    The spelling must be exact, unless `any_case` forgives case and padding.
+    """
+    label = F.initcap(trimmed(label)) if any_case else as_column(label)
     return F.when(label == POSITIVE, 1).when(label == NEUTRAL, 0).when(label == NEGATIVE, -1)
 
 

@@ -8,7 +8,6 @@ from typing import Protocol
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from buyerpulse.functions.text import words
 from buyerpulse.models.word_table import MAX_WORDS, sum_word_rows
 from buyerpulse.sources.tables import collect_bounded
 
@@ -44,4 +43,4 @@ class WordVectorEncoder:
         return hashlib.sha256(" ".join(self.vocabulary).encode() + self.vectors.tobytes()).hexdigest()[:16]
 
     def embed(self, text: Column) -> Column:
-        return sum_word_rows(words(text), self.vocabulary, self.vectors, unit_length=True)
+        return sum_word_rows(text, self.vocabulary, self.vectors, unit_length=True)

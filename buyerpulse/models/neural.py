@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from buyerpulse.functions.sentiment import LABELS
 from buyerpulse.functions.text import or_empty
-from buyerpulse.sinks import files
+from buyerpulse import files
 
 # Texts are sorted by length within runs of this many, so that a batch needs little padding.
 _TEXTS_PER_SORT = 1_024

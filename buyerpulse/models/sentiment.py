@@ -47,7 +47,7 @@ class LexiconScorer:
         tokens = words(text) if window is None else F.slice(words(text), 1, window)
         if len(self.weights) > _MAX_INLINE_WORDS:
             rows = np.array(list(self.weights.values()), float)
-            return sum_word_rows(tokens, list(self.weights), rows, unit_length=False)
+            return sum_word_rows(F.array_join(tokens, " "), list(self.weights), rows, unit_length=False)
         weights = constant(dict(self.weights), "map<string, array<double>>")
         return F.aggregate(
             F.filter(tokens, lambda word: word.isin(list(self.weights))),

@@ -4,36 +4,31 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from buyerpulse.models.arrays import add_rows, from_matrix, look_up, split_words, unit_rows
+
 # Keeps a table of 32 numbers per word near 150 MB, which every executor can hold.
 MAX_WORDS = 500_000
 
 
-def sum_word_rows(tokens: Column, vocabulary: Sequence[str], rows: np.ndarray, unit_length: bool) -> Column:
-    """Per token array, the sum of its known words' rows; zeros if it is null or has none.
+def sum_word_rows(text: Column, vocabulary: Sequence[str], rows: np.ndarray, unit_length: bool) -> Column:
+    """Per text, the sum of its known words' rows; zeros if it is null or has none.
 
     With `unit_length` the sum is scaled to length 1 and stored as floats.
     """
     if len(vocabulary) > MAX_WORDS:
         raise ValueError(f"A word model may have {MAX_WORDS} words, not {len(vocabulary)}")
-    width = rows.shape[1]
-    unknown = len(vocabulary)
-    by_dimension = np.ascontiguousarray(np.vstack([rows, np.zeros(width)]).T)
-    shared = SparkSession.active().sparkContext.broadcast((pa.array(vocabulary, pa.string()), by_dimension))
+    table = (pa.array(vocabulary, pa.string()), np.asfortranarray(rows))
+    shared = SparkSession.active().sparkContext.broadcast(table)
 
     @F.arrow_udf("array<float>" if unit_length else "array<double>")
     def word_sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known_words, dimensions = shared.value
+        known_words, word_rows = shared.value
         for texts in batches:
-            word = pc.index_in(texts.flatten(), known_words).fill_null(unknown).to_numpy().astype(np.intp)
-            text = np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0).to_numpy())
-            sums = np.array([np.bincount(text, values[word], len(texts)) for values in dimensions], float).T
-            if unit_length:
-                length = np.linalg.norm(sums, axis=1, keepdims=True)
-                sums = (sums / np.where(length > 0, length, 1)).astype(np.float32)
-            yield pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * width, sums.ravel())
-
-    return word_sums(tokens)
+            owner, word = look_up(split_words(texts), known_words)
+            sums = add_rows(word_rows, word, owner, len(texts))
+            yield from_matrix(unit_rows(sums).astype(np.float32) if unit_length else sums)
+
+    return word_sums(F.lower(text))

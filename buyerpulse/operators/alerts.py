@@ -1,27 +1,22 @@
-"""The alert rules of each source."""
+"""Alerts on the review archive, and the weekly totals of each source."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerpulse.functions.columns import computed_once
 from buyerpulse.functions.dates import parse_day, published_day, utc_day, week_start
 from buyerpulse.functions.sentiment import LABELS, NEGATIVE, label_score
-from buyerpulse.functions.text import is_blank
 from buyerpulse.operators import trends
 from buyerpulse.operators.relational import drop_blank, drop_nulls
 from buyerpulse.sinks.scratch import materialize
 
 # The change in rolling mean sentiment, on a scale from -1 to 1, that raises an alert.
 REVIEW_THRESHOLD = 0.3
-NEWS_THRESHOLD = 0.2
-API_REVIEW_THRESHOLD = 0.2
-POST_THRESHOLD = 0.3
+FEED_THRESHOLDS = {"news": 0.2, "product": 0.2, "post": 0.3}
 
 ALERT_ORDER = ("week_start", "category", "alert_type")
-RUN_ALERT_KEY = ("run_id", *ALERT_ORDER)
-_RUN_SERIES = ("run_id", "category")
 
 
 def review_totals(reviews: DataFrame, series: str = "category") -> DataFrame:
@@ -30,14 +25,14 @@ def review_totals(reviews: DataFrame, series: str = "category") -> DataFrame:
     return trends.weekly_totals(labelled, [series], parse_day("review_date"), label_score("sentiment_label"))
 
 
-def news_totals(articles: DataFrame, series: Sequence[str] = ("category",)) -> DataFrame:
+def news_totals(articles: DataFrame) -> DataFrame:
     """Weekly totals of the articles that have a readable publication time."""
-    return trends.weekly_totals(articles, series, published_day("published_at"), label_score("sentiment_label"))
+    return trends.weekly_totals(articles, ["category"], published_day("published_at"), label_score("sentiment_label"))
 
 
-def post_totals(posts: DataFrame, series: Sequence[str] = ("category",)) -> DataFrame:
+def post_totals(posts: DataFrame) -> DataFrame:
     """Weekly totals of scored posts."""
-    return trends.weekly_totals(posts, series, utc_day("created_date"), F.col("sentiment_numeric"))
+    return trends.weekly_totals(posts, ["category"], utc_day("created_date"), F.col("sentiment_numeric"))
 
 
 def _current_alerts(reviews: DataFrame, series: str, threshold: float, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,37 +51,6 @@ def product_alerts(reviews: DataFrame, threshold: float = REVIEW_THRESHOLD) -> D
     return alerts.withColumnRenamed("scored_count", "review_count")
 
 
-def _run_alerts(totals: DataFrame, threshold: float) -> DataFrame:
-    return trends.detect_alerts(totals, _RUN_SERIES, threshold).select(*RUN_ALERT_KEY, "change")
-
-
-def failed_news_runs(articles: DataFrame) -> DataFrame:
-    """The runs with a publication time that is neither blank nor readable, each with one such value."""
-    offending = articles.where(~is_blank("published_at") & published_day("published_at").isNull())
-    return offending.groupBy("run_id").agg(
-        F.min("published_at").alias("offending_value"), F.count("*").alias("offending_articles")
-    )
-
-
-def news_run_alerts(articles: DataFrame, threshold: float = NEWS_THRESHOLD) -> DataFrame:
-    """The alerts within each news run. A run in `failed_news_runs` cannot be trusted and gives none."""
-    alerts = _run_alerts(news_totals(articles, _RUN_SERIES), threshold)
-    return alerts.join(failed_news_runs(articles), "run_id", "left_anti")
-
-
-def api_review_run_alerts(reviews: DataFrame, threshold: float = API_REVIEW_THRESHOLD) -> DataFrame:
-    """The alerts within each run of product API reviews."""
-    totals = trends.weekly_totals(reviews, _RUN_SERIES, parse_day("review_date"), label_score("sentiment_label"))
-    return _run_alerts(totals, threshold)
-
-
-def post_run_alerts(posts: DataFrame, threshold: float = POST_THRESHOLD) -> DataFrame:
-    """The alerts of each forum run's latest alerting week and of the week before it."""
-    alerts = _run_alerts(post_totals(posts, _RUN_SERIES), threshold)
-    dated = alerts.withColumn("latest", F.max("week_start").over(Window.partitionBy("run_id")))
-    return dated.where(trends.is_recent(F.col("latest"))).drop("latest")
-
-
 def explain_spikes(reviews: DataFrame, alerts: DataFrame) -> DataFrame:
     """Split the weekly mean behind each spike into the `contribution` of each review topic."""
     week = ["week_start", "category"]
@@ -108,7 +72,7 @@ def explain_spikes(reviews: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def backtest_thresholds(reviews: DataFrame, tenths: Sequence[int] = (2, 3, 4, 5)) -> DataFrame:
     """How often each category would have alerted over its whole history at each threshold."""
-    rules: dict[str, Column] = trends.alert_rules(F.col("threshold_tenths") / 10)
+    rules = trends.alert_rules(F.col("threshold_tenths") / 10)
     return (
         trends.sentiment_series(review_totals(reviews), ["category"])
         .withColumn("threshold_tenths", F.explode(F.lit(list(tenths))))

@@ -74,6 +74,11 @@ def attach_categories(reviews: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def categorize_reviews(reviews: DataFrame, scorer: CategoryScorer) -> DataFrame:
+    """Categorise each distinct name among the shop's reviews once, and attach the result to them."""
+    return attach_categories(reviews, materialize(categorize_names(product_names(reviews), scorer)))
+
+
 def upsert_categories(table: VersionedTable, reviews: DataFrame, scorer: CategoryScorer, load_no: int) -> None:
     """Count a load of reviews into a table of categorised names, classifying only the names it adds.
 

@@ -27,20 +27,20 @@ def distinct_articles(responses: DataFrame) -> DataFrame:
     return keep_first(unpack.news_articles(responses, drop_copies=False), ARTICLE_KEY, ENTRY_KEY)
 
 
-def scored_articles(responses: DataFrame, scorer: SentimentScorer, window: int | None = MODEL_WINDOW) -> DataFrame:
-    """`distinct_articles` with the `sentiment_label` of their title, description and content."""
-    return label_fields(distinct_articles(responses), ["title", "description", "content"], scorer, window)
+def label_articles(articles: DataFrame, scorer: SentimentScorer, window: int | None = MODEL_WINDOW) -> DataFrame:
+    """Add the `sentiment_label` of each article's title, description and content."""
+    return label_fields(articles, ["title", "description", "content"], scorer, window)
 
 
-def posts_with_text(responses: DataFrame) -> DataFrame:
+def posts_with_text(responses: DataFrame, drop_copies: bool = True) -> DataFrame:
     """The posts that have a body. A post found by several queries or runs counts each time."""
-    return drop_blank(unpack.forum_posts(responses), "selftext")
+    return drop_blank(unpack.forum_posts(responses, drop_copies), "selftext")
 
 
-def scored_posts(responses: DataFrame, scorer: SentimentScorer, text_chars: int | None = POST_TEXT_CHARS) -> DataFrame:
-    """`posts_with_text`, with title and body as `combined_text` and its sentiment, labelled in lower case."""
+def score_posts(posts: DataFrame, scorer: SentimentScorer, text_chars: int | None = POST_TEXT_CHARS) -> DataFrame:
+    """Add title and body as `combined_text`, and its sentiment with the label in lower case."""
     text = combine_text(" ", "title", "selftext")
-    posts = posts_with_text(responses).withColumn("combined_text", text.substr(1, text_chars) if text_chars else text)
+    posts = posts.withColumn("combined_text", text.substr(1, text_chars) if text_chars else text)
     return score_sentiment(posts, "combined_text", scorer).withColumn("sentiment_label", F.lower("sentiment_label"))
 
 

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerpulse.operators.relational import rows_not_in
+from buyerpulse.operators.relational import rows_not_in, union_all
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sinks.versioned import VersionedTable
+from buyerpulse.sinks.writers import write_table
 
 
 @dataclass(frozen=True)
@@ -38,22 +39,22 @@ class History:
         that the table is about to get, and so takes effect at the same moment as the rows.
         """
         version = table.next_version()
-        needed = dict.fromkeys(["run_id", "collected_at", *self.key, self.tie_break, *self.original, self.tracked])
-        sightings = sightings.select(*needed)
-        merged_runs = sightings.select("run_id").limit(0)
+        arriving = self._start(sightings)
+        merged_runs = arriving.select("run_id").limit(0)
         if version:
             merged_runs = table.spark.read.schema(merged_runs.schema).parquet(f"{table.path}/runs/{version - 1}")
-        fresh = materialize(rows_not_in(sightings, merged_runs, ["run_id"]))
+        fresh = materialize(rows_not_in(arriving, merged_runs, ["run_id"]))
         if version and fresh.isEmpty():
             return
-        all_runs = merged_runs.union(fresh.select("run_id")).distinct()
-        all_runs.write.parquet(f"{table.path}/runs/{version}", mode="overwrite")
-        arriving = self._start(fresh)
-        table.update(self._fold(arriving.unionByName(table.lookup(arriving, self.key))), version)
+        write_table(merged_runs.union(fresh.select("run_id")).distinct(), f"{table.path}/runs/{version}")
+        if version:
+            fresh = union_all(fresh, table.lookup(fresh.select(*self.key).distinct()))
+        table.update(self._fold(fresh), version)
 
     def _start(self, sightings: DataFrame) -> DataFrame:
         return sightings.select(
             *self.key,
+            "run_id",
             F.struct("collected_at", self.tie_break, *self.original).alias("first"),
             F.struct("collected_at", self.tie_break, self.tracked).alias("last"),
             F.lit(1).cast("bigint").alias("run_count"),
@@ -83,5 +84,4 @@ API_REVIEW_HISTORY = History(
 
 def same_runs_as(load: DataFrame) -> Column:
     """A range filter that holds for the runs of a load, so that Parquet can skip the files of other runs."""
-    first, last = load.agg(F.min("run_id"), F.max("run_id")).first()
-    return F.col("run_id").between(F.lit(first), F.lit(last))
+    return F.col("run_id").between(load.agg(F.min("run_id")).scalar(), load.agg(F.max("run_id")).scalar())

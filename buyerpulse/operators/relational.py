@@ -1,6 +1,6 @@
 """General table operators. None of them brings a whole group into one task, however hot its key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,3 +95,17 @@ def number_rows(table: DataFrame, key: Sequence[str], order: Sequence[ColumnOrNa
 def count_by(table: DataFrame, key: Sequence[str], count_name: str) -> DataFrame:
     """Rows per combination of values, leaving out rows with a null in the key."""
     return drop_nulls(table, *key).groupBy(*key).agg(F.count("*").alias(count_name))
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows in each of several tables, from one query."""
+    counts = [table.agg(F.lit(name).alias("name"), F.count("*").alias("rows")) for name, table in tables.items()]
+    found = dict(union_all(*counts).take(len(tables)))
+    return {name: found[name] for name in tables}
+
+
+def consecutive_loads(table: DataFrame, order: Column, loads: int) -> list[DataFrame]:
+    """A table cut into loads of similar size, along a whole number that is never null, such as a run or a time."""
+    cuts = table.agg(F.percentile_approx(order, [part / loads for part in range(1, loads)])).first()[0]
+    load_no = sum((order > cut).cast("int") for cut in cuts or [0])
+    return [table.where(load_no == number) for number in range(loads)]

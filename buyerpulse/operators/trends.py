@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.columns import computed_once
+from buyerpulse.functions.columns import ColumnOrName, computed_once
 from buyerpulse.functions.dates import week_start
 from buyerpulse.operators.relational import drop_nulls
 
@@ -19,23 +19,21 @@ RECENT_DAYS = 7
 TOTALS = ("row_count", "scored_count", "score_sum")
 
 
-def weekly_totals(rows: DataFrame, series: Sequence[str], day: Column, score: Column) -> DataFrame:
-    """Rows, scored rows and the sum of scores per series and `week_start`. Rows without a day are left out.
+def totals_of(score: ColumnOrName) -> list[Column]:
+    """Aggregates: the rows, the scored rows and the sum of scores. They add up exactly across batches."""
+    return [
+        F.count("*").alias("row_count"),
+        F.count(score).alias("scored_count"),
+        F.coalesce(F.sum(score), F.lit(0)).alias("score_sum"),
+    ]
+
 
-    Totals add up exactly, so they can be kept between batches. Works on streams too.
-    """
+def weekly_totals(rows: DataFrame, series: Sequence[str], day: Column, score: Column) -> DataFrame:
+    """`totals_of` the score per series and `week_start`, without the undated rows. Works on streams too."""
     dated = drop_nulls(rows, *series).select(
         *series, score.alias("score"), computed_once(week_start(day)).alias("week_start")
     )
-    return (
-        drop_nulls(dated, "week_start")
-        .groupBy(*series, "week_start")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count("score").alias("scored_count"),
-            F.coalesce(F.sum("score"), F.lit(0)).alias("score_sum"),
-        )
-    )
+    return drop_nulls(dated, "week_start").groupBy(*series, "week_start").agg(*totals_of("score"))
 
 
 def mean_score() -> Column:
@@ -66,7 +64,9 @@ def alert_rules(threshold: float | Column) -> dict[str, Column]:
     }
 
 
-def detect_alerts(totals: DataFrame, series: Sequence[str], threshold: float, keep: Sequence[str] = ()) -> DataFrame:
+def detect_alerts(
+    totals: DataFrame, series: Sequence[str], threshold: float | Column, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per week, series and `alert_type`, with the `change` and the columns in `keep`."""
     raised = [F.when(holds, alert_type) for alert_type, holds in alert_rules(threshold).items()]
     return sentiment_series(totals, series).select(

@@ -1,36 +1,56 @@
-"""Spark settings that the jobs are written for."""
+"""Spark settings that the jobs are written for, and ways to make good use of a session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
-# With ICU mappings the first lower() in every JVM spends many seconds building tables. The JDK's own
-# mappings lower-case text the same way.
-_ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
+# These change no result, so they also apply to a session that someone else built, unless it has its own value.
+_TUNING = {
+    # With ICU mappings the first lower() in every JVM spends many seconds building tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Split the hot keys of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("buyerpulse").config(map={**_SESSION_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    prefer_jdk_case_mappings(spark)
+    tune(spark)
     return spark
 
 
-def prefer_jdk_case_mappings(spark: SparkSession) -> None:
-    """Spare a session the start-up cost of ICU case mappings, unless its owner has made a choice."""
-    if spark.conf.get(_ICU_CASE_MAPPINGS, None) is None:
-        spark.conf.set(_ICU_CASE_MAPPINGS, "false")
+def tune(spark: SparkSession) -> None:
+    """Fill in the tuning settings for which the session's owner has made no choice."""
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle, and at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent actions at the same time, so that one fills the cores another leaves idle.
+
+    Returns their results in order. If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

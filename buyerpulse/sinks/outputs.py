@@ -3,15 +3,19 @@
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from buyerpulse.sinks import files
+from buyerpulse import files
+from buyerpulse.operators.relational import union_all
+from buyerpulse.session import side_by_side
 from buyerpulse.sinks.scratch import scratch_folder
 from buyerpulse.sinks.versioned import VersionedTable
 from buyerpulse.sinks.writers import append_missing, write_table
+from buyerpulse.sources.responses import Feed, failed_responses
+
+QUARANTINE_TABLE, QUARANTINE_KEY = "failed_responses", ("feed", "request_seq")
 
 log = logging.getLogger("buyerpulse")
 
@@ -29,24 +33,26 @@ class Outputs:
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it."""
         return write_table(table, self.path(name))
 
-    def save_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several small tables side by side, as none of them fills the cluster."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.save), name, table)
-                for name, table in tables.items()
-            ]
-        for write in writes:
-            write.result()
+    def save_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """`save` several tables side by side."""
+        return side_by_side(self.spark, *[partial(self.save, name, table) for name, table in tables.items()])
 
     def append(self, name: str, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> DataFrame:
         """Add the rows that a Parquet table lacks and return the whole table; see `append_missing`."""
         return append_missing(rows, self.path(name), key, within=within)
 
+    def quarantine(self, responses: Mapping[Feed, DataFrame]) -> DataFrame:
+        """Add the failed ones among each feed's responses to the quarantine table, once each, and return it."""
+        failed = union_all(*[failed_responses(landed, feed) for feed, landed in responses.items()])
+        return self.append(QUARANTINE_TABLE, failed, QUARANTINE_KEY)
+
     def versioned(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), key)
 

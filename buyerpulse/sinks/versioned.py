@@ -7,11 +7,11 @@ a no-op. One job writes to a table at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from buyerpulse.operators.relational import keep_last, rows_in, rows_not_in
-from buyerpulse.sinks import files
+from buyerpulse import files
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -35,8 +35,9 @@ class VersionedTable:
         markers = (name.split(".") for name in files.list_names(self.spark, f"{self.path}/_finished"))
         return dict(sorted((int(version), kind) for version, kind in markers))
 
-    def exists(self) -> bool:
-        return bool(self.versions())
+    def exists(self, before: int | None = None) -> bool:
+        """Whether any version is finished, or any `before` the given one."""
+        return bool(self._live_versions(before))
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
@@ -72,20 +73,17 @@ class VersionedTable:
         newest = keep_last(changes, self.key, ["version"]) if len(live) > 2 else changes
         return untouched.unionByName(newest).drop("version")
 
-    def lookup(
-        self, rows: DataFrame, on: Sequence[str], before: int | None = None, within: Column | None = None
-    ) -> DataFrame:
-        """The stored rows that agree with any of `rows`, a table of the same columns, in the key columns `on`.
+    def changes(self, version: int) -> DataFrame:
+        """The rows written under one version."""
+        return self._scan([version]).drop("version")
 
-        `before` looks at the table as it was before that version. `within` is a filter on key columns that
-        holds for all such rows, and lets Parquet skip the files without any.
-        """
-        live = self._live_versions(before)
-        if not live:
-            return rows.limit(0)
-        stored = self._scan(live) if within is None else self._scan(live).where(within)
-        found = rows_in(stored, rows, on)
-        return (keep_last(found, self.key, ["version"]) if len(live) > 1 else found).drop("version")
+    def scan(self, before: int | None = None) -> DataFrame:
+        """The rows with their `version`, now or `before` a version. Unlike `read`, it may show replaced rows too."""
+        return self._scan(self._live_versions(before))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that have one of the given keys."""
+        return keep_last(rows_in(self.scan(), keys, self.key), self.key, ["version"]).drop("version")
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from buyerpulse.operators.relational import rows_not_in
-from buyerpulse.sinks import files
+from buyerpulse import files
 from buyerpulse.sources.csv_tables import read_csv
 
 

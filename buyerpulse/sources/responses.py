@@ -84,16 +84,30 @@ def _with_parsed_body(responses: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def response_outcomes(responses: DataFrame, feed: Feed) -> DataFrame:
+    """One row per request, with its `entry_count`. A failed one has a `reason` and keeps its body."""
+    is_sound = F.col("is_sound")
+    outcomes = _with_parsed_body(responses, feed).select(
+        F.lit(feed.name).alias("feed"),
+        "request_seq",
+        "run_id",
+        "status",
+        "collected_at",
+        F.when(~is_sound, F.col("body")).alias("body"),
+        F.when(~_answered(), "bad_status").when(~is_sound, "bad_body").alias("reason"),
+        F.coalesce(F.when(is_sound, F.array_size("entries")), F.lit(0)).alias("entry_count"),
+    )
+    return outcomes.distinct()
+
+
+def failures(outcomes: DataFrame) -> DataFrame:
+    """The failed requests among `response_outcomes`, as the quarantine table holds them."""
+    return outcomes.where(F.col("reason").isNotNull()).drop("entry_count")
+
+
 def failed_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """The responses that are not sound, once each, with 'bad_status' or 'bad_body' as the reason."""
-    reason = F.when(_answered(), "bad_body").otherwise("bad_status")
-    return (
-        _with_parsed_body(responses, feed)
-        .where(~F.col("is_sound"))
-        .select(F.lit(feed.name).alias("feed"), "request_seq", "run_id", "status", "collected_at", "body")
-        .distinct()
-        .withColumn("reason", reason)
-    )
+    return failures(response_outcomes(responses, feed))
 
 
 def _entries(responses: DataFrame, feed: Feed, drop_copies: bool) -> DataFrame:

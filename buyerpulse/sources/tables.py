@@ -7,26 +7,25 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from buyerpulse.session import prefer_jdk_case_mappings
-from buyerpulse.sinks import files
+from buyerpulse import files
 from buyerpulse.sources.schemas import SCHEMAS, check_columns
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Spark gives no task less of a file than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with its declared schema.
 
-    Ask for `spread` before costly per-row work. A table with too few row groups to keep every core busy
-    is then dealt out to all of them; a large table is never shuffled.
+    Ask for `spread` before costly per-row work. A table too small to be split among all cores is then dealt
+    out to them; a larger one is never shuffled.
     """
-    prefer_jdk_case_mappings(spark)
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     # A declared schema alone would read a missing column as nulls.
     check_columns(spark.read.parquet(path), table.columns, name)
     cores = spark.sparkContext.defaultParallelism
-    if spread and files.size(spark, path) < cores * _ROW_GROUP_BYTES and len(table.inputFiles()) < cores:
+    if spread and files.size(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
         return table.repartition(cores)
     return table
 

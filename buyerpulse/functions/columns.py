@@ -1,6 +1,7 @@
 """Small building blocks for column expressions."""
 
 import json
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,20 +19,16 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def sql_string(value: str) -> str:
+    """A SQL string literal in which all but letters and digits are escaped."""
+    return "'" + re.sub("[^A-Za-z0-9]", lambda other: f"\\U{ord(other[0]):08X}", value) + "'"
+
+
 def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once per row, however often `body` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def computed_once(value: Column) -> Column:
-    """Wrap a costly expression for `select` or `withColumn` when a later filter tests its result.
-
-    Spark would copy the expression into the filter and evaluate it again. It leaves the output of a
-    generator alone.
-    """
-    return F.explode(F.array(value))
-
-
 def seeded_hash(seed: int, *columns: ColumnOrName) -> Column:
     """A uniform 64-bit draw that depends only on the seed and the row, so retried tasks repeat it."""
     return F.xxhash64(F.lit(seed), *columns)

@@ -15,14 +15,18 @@ _SHORT_MONTHS = [month[:3] for month in _MONTHS]
 _YEAR = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 _TIME_24 = r"(?: (?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d)?"
 _TIME_12 = r"(?: (?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M)?"
+_PADDING = f"(?:{SPACE_RUN})?"
+
+_MONTH_FIRST = rf"(0?[1-9]|1[0-2])([/-])(\d\d?)\2{_YEAR}{_TIME_12}"
+_YEAR_FIRST = rf"{_YEAR}-(\d\d)-(\d\d){_TIME_24}"
+_DAY_FIRST = rf"(\d\d)([/-])(\d\d?)\9{_YEAR}{_TIME_12}"
+# One replacement rewrites all three as year-month-day. The groups of the forms that did not match are empty.
+_IN_NUMBERS = rf"(?s)^(?:{_PADDING}(?:{_MONTH_FIRST}|{_YEAR_FIRST}|{_DAY_FIRST}){_PADDING}\z|.*)"
+_YEAR_MONTH_DAY = "$4$5$11-$1$6$10-$3$7$8"
 
-_YEAR_FIRST = rf"^{_YEAR}-\d\d-\d\d{_TIME_24}\z"
-_MONTH_FIRST = rf"^(0?[1-9]|1[0-2])([/-])(\d\d?)\2{_YEAR}{_TIME_12}\z"
-_DAY_FIRST = rf"^(\d\d)([/-])(\d\d?)\2{_YEAR}{_TIME_12}\z"
 _MONTH_NAMED = rf"(?i)^(?:{'|'.join([*_MONTHS, 'sept', *_SHORT_MONTHS])}) (\d\d?),? {_YEAR}\z"
-_DATE_IN_SENTENCE = (
-    rf"(?<![\p{{L}}\p{{N}}_])[A-Za-z]{{3,9}}{SPACE_RUN}\d\d?,?{SPACE_RUN}\d{{4}}(?![\p{{L}}\p{{N}}_])"
-)
+_WORD_PART = r"[\p{L}\p{N}_]"
+_DATE_IN_SENTENCE = rf"(?<!{_WORD_PART})[A-Za-z]{{3,9}}{SPACE_RUN}\d\d?,?{SPACE_RUN}\d{{4}}(?!{_WORD_PART})"
 _INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:Z|[+-]\d\d:[0-5]\d)\z"
 
 _SECONDS_PER_DAY = 86_400
@@ -43,21 +47,14 @@ def parse_day(text: ColumnOrName) -> Column:
     Reads '2022-09-15', '9/15/2022' and '09-15-2022', each with an optional time, and 'Sept 15, 2022'.
     Numbers are month first unless the first one cannot be a month.
     """
-    value = trimmed(text)
-    return (
-        F.when(value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$4-$1-$3"))
-        .when(value.rlike(_YEAR_FIRST), F.substring(value, 1, 10))
-        .when(value.rlike(_DAY_FIRST), F.regexp_replace(value, _DAY_FIRST, "$4-$3-$1"))
-        .otherwise(_from_month_name(value))
-        .try_cast("date")
-    )
+    in_numbers = F.nullif(F.regexp_replace(text, _IN_NUMBERS, _YEAR_MONTH_DAY), F.lit("--"))
+    return F.coalesce(in_numbers, _from_month_name(trimmed(text))).try_cast("date")
 
 
 def find_day(text: ColumnOrName) -> Column:
     """Like `parse_day`, but also reads the first date inside a sentence: 'Reviewed on May 12, 2023'."""
-    stretch = F.regexp_extract(text, _DATE_IN_SENTENCE, 0)
-    inside = _from_month_name(squeeze_spaces(stretch)).try_cast("date")
-    return F.when(stretch != "", inside).otherwise(parse_day(text))
+    stretch = squeeze_spaces(F.regexp_extract(text, _DATE_IN_SENTENCE, 0))
+    return F.coalesce(parse_day(text), _from_month_name(stretch).try_cast("date"))
 
 
 def export_date(text: ColumnOrName) -> Column:

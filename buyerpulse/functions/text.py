@@ -1,11 +1,17 @@
-"""Cleaning and tokenising text. Null stays null unless a function says otherwise."""
+"""Cleaning and tokenising text. Null stays null unless a function says otherwise.
 
+Java tests a list of ASCII characters several times faster than a union of ranges or Unicode categories. So the
+patterns that scan whole texts first rule out the usual characters with such a list.
+"""
+
+import re
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.columns import ColumnOrName, bind
+from buyerpulse.functions.columns import ColumnOrName, as_column, bind, sql_string
 
 # Unicode white space and the separators U+001C to U+001F: as characters, and as the inside of a regex class.
 WHITE_SPACE = (
@@ -15,6 +21,13 @@ WHITE_SPACE = (
 _SPACE_CLASS = r"\s\p{Z}\x1C-\x1F\x85"
 SPACE_RUN = f"[{_SPACE_CLASS}]+"
 
+_ODD_SPACE = f"[[^ -~]&&[{_SPACE_CLASS}]]"
+_PUNCTUATION = rf"[^{string.ascii_lowercase}{string.digits} ](?<![\p{{L}}\p{{N}}_{_SPACE_CLASS}])"
+_NON_LETTER = f"[^{string.ascii_lowercase} ](?<![{_SPACE_CLASS}])"
+_SOLID_ASCII = re.escape("".join(character for character in map(chr, range(128)) if character not in WHITE_SPACE))
+# A run of white space and non-ASCII characters, unless it is just one plain space.
+_GAP = f"[^{_SOLID_ASCII}]++(?<![{_SOLID_ASCII}] )"
+
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without white space of any kind at its ends."""
@@ -33,27 +46,40 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def squeeze_spaces(text: ColumnOrName) -> Column:
     """Make each run of white space one space, and trim."""
-    return F.trim(F.regexp_replace(text, SPACE_RUN, " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(text, _ODD_SPACE, " "), "  +", " "))
 
 
 def scrub_non_ascii(text: ColumnOrName) -> Column:
     """Treat non-ASCII characters as white space and squeeze it, which clears wrongly decoded bytes."""
-    return F.trim(F.regexp_replace(text, r"[^\x21-\x7F\x00-\x08\x0E-\x1B]+", " "))
+    return F.trim(F.regexp_replace(text, _GAP, " "))
 
 
 def strip_punctuation(text: ColumnOrName) -> Column:
     """Delete all but letters, numbers, underscores and white space: 'wi-fi' becomes 'wifi'."""
-    return F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}_{_SPACE_CLASS}]+", "")
+    return F.regexp_replace(text, _PUNCTUATION, "")
+
+
+def _filter_tokens(tokens: ColumnOrName, listed: Iterable[str], keep_listed: bool) -> Column:
+    # As SQL text, a long word list reaches Spark in one call instead of one per word.
+    choices = ", ".join(map(sql_string, sorted(listed)))
+    is_listed = f"token IN ({choices})" if choices else "false"
+    return F.call_function("filter", as_column(tokens), F.expr(f"token -> {'' if keep_listed else 'NOT '}{is_listed}"))
+
+
+def only(tokens: ColumnOrName, wanted: Iterable[str]) -> Column:
+    """The tokens that are in `wanted`, keeping order and repeats."""
+    return _filter_tokens(tokens, wanted, keep_listed=True)
 
 
 def without(tokens: ColumnOrName, unwanted: Iterable[str]) -> Column:
     """The tokens that are not in `unwanted`, keeping order and repeats."""
-    return F.filter(tokens, lambda token: ~token.isin(sorted(unwanted)))
+    return _filter_tokens(tokens, unwanted, keep_listed=False)
 
 
 def remove_stop_words(text: ColumnOrName, stop_words: Iterable[str]) -> Column:
     """Split on white space, drop the stop words and join the rest with single spaces."""
-    return F.array_join(without(F.split(text, SPACE_RUN), {"", *stop_words}), " ")
+    tokens = F.split(F.regexp_replace(text, _ODD_SPACE, " "), " ")
+    return F.array_join(without(tokens, {"", *stop_words}), " ")
 
 
 def clean_text(text: ColumnOrName, stop_words: Iterable[str]) -> Column:
@@ -73,7 +99,7 @@ def topic_text(cleaned_text: ColumnOrName, stop_words: Iterable[str]) -> Column:
 
 def normalize_product(name: ColumnOrName) -> Column:
     """A product name reduced to letters and spaces, so that 'Fan 100' and 'fan 200' are one name."""
-    return squeeze_spaces(F.regexp_replace(F.lower(name), f"[^a-z{_SPACE_CLASS}]+", ""))
+    return squeeze_spaces(F.regexp_replace(F.lower(name), _NON_LETTER, ""))
 
 
 def words(text: ColumnOrName) -> Column:

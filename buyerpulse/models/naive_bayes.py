@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.columns import computed_once
+from buyerpulse.functions.columns import bind
 from buyerpulse.models.arrays import look_up
+from buyerpulse.operators.relational import compute_once
 
 MAX_BUCKETS = 2**20
 # The counts that every task receives. The more labels there are, the fewer buckets the features share.
@@ -25,17 +26,31 @@ _SMOOTHING = 0.1
 _PREDICTION = "struct<predicted string, probability double>"
 
 
-def _buckets(features: Column, labels: int) -> Column:
-    width = min(MAX_BUCKETS, MAX_COUNTS // max(labels, 1))
-    return F.array_distinct(F.transform(features, lambda feature: F.pmod(F.hash(feature), width)))
+@dataclass(frozen=True, eq=False)
+class Features:
+    """What a classifier reads: an array of tokens and, with `pairs`, every two neighbours among them."""
+
+    tokens: Column
+    pairs: bool = False
+
+    def buckets(self, labels: int) -> Column:
+        """The distinct hash buckets of a row's features, for a model with that many labels."""
+        width = min(MAX_BUCKETS, MAX_COUNTS // max(labels, 1))
+
+        def hashed(tokens: Column) -> Column:
+            singles = F.transform(tokens, lambda token: F.pmod(F.hash(token), width))
+            pairs = F.transform(tokens, lambda token, at: F.pmod(F.hash(token, F.get(tokens, at + 1)), width))
+            return F.concat(singles, pairs) if self.pairs else singles
+
+        return F.array_distinct(bind(self.tokens, hashed))
 
 
-def count_features(examples: DataFrame, features: Column, label: str) -> DataFrame:
+def count_features(examples: DataFrame, features: Features, label: str) -> DataFrame:
     """Train: the `examples` per `label` and feature `bucket`. A null bucket counts all examples of the label."""
     labels = examples.select(label).distinct().count()
     if labels > MAX_LABELS:
         raise ValueError(f"A classifier may have {MAX_LABELS} labels, but {label} has {labels}")
-    with_total = F.array_append(_buckets(features, labels), F.lit(None).cast("int"))
+    with_total = F.array_append(features.buckets(labels), F.lit(None).cast("int"))
     present = examples.select(F.col(label).alias("label"), F.explode(with_total).alias("bucket"))
     return present.groupBy("label", "bucket").agg(F.count("*").alias("examples"))
 
@@ -61,7 +76,7 @@ class NaiveBayes:
         counts[pc.index_in(table["label"], labels), column] = table["examples"]
         return cls(labels, buckets, counts[:, :-1], counts[:, -1])
 
-    def predict(self, table: DataFrame, features: Column, trained_as: Column | None = None) -> DataFrame:
+    def predict(self, table: DataFrame, features: Features, trained_as: Column | None = None) -> DataFrame:
         """Add the likeliest label as `predicted`, and its `probability`; null if there is nothing to learn from.
 
         For a row that was a training example, `trained_as` is its label. It is then left out of the model.
@@ -76,7 +91,7 @@ class NaiveBayes:
 
         own = F.lit(None) if trained_as is None else trained_as
         return (
-            table.withColumn("_buckets", computed_once(_buckets(features, len(self.labels))))
+            compute_once(table, "_buckets", features.buckets(len(self.labels)))
             .withColumn("_found", likeliest("_buckets", own.cast("string")))
             .select(*table.columns, "_found.*")
         )

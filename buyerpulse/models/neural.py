@@ -137,10 +137,12 @@ class EntailmentScorer:
         entailment = self.model.class_names().index("entailment")
 
         def predict(network: _Network, names: list[str]) -> np.ndarray:
-            pairs = [(premise, claim) for premise in names for claim in claims]
-            logits = network.run(pairs, whole=True)[:, entailment].reshape(len(names), len(claims))
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            return odds / odds.sum(axis=1, keepdims=True)
+            shares = np.zeros((len(names), len(claims)))
+            if pairs := [(premise, claim) for premise in names if premise for claim in claims]:
+                logits = network.run(pairs, whole=True)[:, entailment].reshape(-1, len(claims))
+                odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+                shares[list(map(bool, names))] = odds / odds.sum(axis=1, keepdims=True)
+            return shares
 
         return self.model.apply(name, predict)
 

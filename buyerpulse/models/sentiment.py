@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from buyerpulse.functions.columns import constant
 from buyerpulse.functions.sentiment import LABELS
-from buyerpulse.functions.text import words
+from buyerpulse.functions.text import only, words
 from buyerpulse.models.word_table import MAX_WORDS, sum_word_rows
 from buyerpulse.sources.tables import collect_bounded
 
@@ -50,7 +50,7 @@ class LexiconScorer:
             return sum_word_rows(F.array_join(tokens, " "), list(self.weights), rows, unit_length=False)
         weights = constant(dict(self.weights), "map<string, array<double>>")
         return F.aggregate(
-            F.filter(tokens, lambda word: word.isin(list(self.weights))),
+            only(tokens, self.weights),
             constant([0.0] * len(self.labels), "array<double>"),
             lambda total, word: F.zip_with(total, weights[word], lambda left, right: left + right),
         )

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.columns import computed_once
 from buyerpulse.functions.dates import parse_day, published_day, utc_day, week_start
 from buyerpulse.functions.sentiment import LABELS, NEGATIVE, label_score
 from buyerpulse.operators import trends
-from buyerpulse.operators.relational import drop_blank, drop_nulls
+from buyerpulse.operators.relational import compute_once, drop_blank, drop_nulls
 from buyerpulse.sinks.scratch import materialize
 
 # The change in rolling mean sentiment, on a scale from -1 to 1, that raises an alert.
@@ -56,7 +55,7 @@ def explain_spikes(reviews: DataFrame, alerts: DataFrame) -> DataFrame:
     week = ["week_start", "category"]
     topics = (
         reviews.where(F.col("sentiment_label").isin(*LABELS))
-        .withColumn("week_start", computed_once(week_start(parse_day("review_date"))))
+        .transform(compute_once, "week_start", week_start(parse_day("review_date")))
         .groupBy(*week, "topic_label")
         .agg(
             F.count("*").alias("review_count"),

@@ -7,10 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.columns import arg_max, constant
+from buyerpulse.functions.columns import ColumnOrName, arg_max, as_column, constant
 from buyerpulse.functions.text import normalize_product
 from buyerpulse.models.categories import CategoryScorer
-from buyerpulse.operators.relational import count_by, rows_not_in
+from buyerpulse.operators.relational import compute_once, count_by, drop_nulls, rows_not_in, spread
 from buyerpulse.operators.reviews import SHOP_SOURCE, from_source
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sinks.versioned import VersionedTable
@@ -31,18 +31,19 @@ def keyword_category(name: Column, rules: Mapping[str, Sequence[str]] = KEYWORD_
     return F.coalesce(*hits, F.lit(None).cast("string"))
 
 
-def product_names(reviews: DataFrame) -> DataFrame:
-    """The distinct normalised names among the shop's reviews, each with its `review_count`."""
-    shop = reviews.where(from_source(SHOP_SOURCE))
-    return count_by(shop.select(normalize_product("product").alias(NAME)), [NAME], "review_count")
+def product_names(products: DataFrame) -> DataFrame:
+    """The distinct normalised names in a table of (product, review_count), each with its `review_count`."""
+    names = drop_nulls(compute_once(products, NAME, normalize_product("product")), NAME)
+    return names.groupBy(NAME).agg(F.sum("review_count").alias("review_count"))
 
 
-def classify_names(names: DataFrame, scorer: CategoryScorer) -> DataFrame:
+def classify_names(names: DataFrame, scorer: CategoryScorer, name: ColumnOrName = NAME) -> DataFrame:
     """Add the best-scoring `category` and its share of all scores as `confidence`; null without any score."""
     total = F.aggregate("_scores", F.lit(0.0), lambda so_far, score: so_far + score)
     best = F.get(constant(list(scorer.labels), "array<string>"), arg_max("_scores"))
     return (
-        names.withColumn("_scores", scorer.scores(F.col(NAME)))
+        spread(names, NAME)
+        .withColumn("_scores", scorer.scores(as_column(name)))
         .withColumn("category", F.when(F.array_max("_scores") > 0, best))
         .withColumn("confidence", F.bround(F.try_divide(F.array_max("_scores"), total), 3))
         .drop("_scores")
@@ -52,10 +53,12 @@ def classify_names(names: DataFrame, scorer: CategoryScorer) -> DataFrame:
 def categorize_names(
     names: DataFrame, scorer: CategoryScorer, rules: Mapping[str, Sequence[str]] = KEYWORD_RULES
 ) -> DataFrame:
-    """Add `category` and `confidence`: 1.0 by a keyword rule. Only the other names reach the scorer."""
+    """Add `category` and `confidence`: 1.0 by a keyword rule. The scorer gets '' in place of such a name."""
     by_rule = keyword_category(F.col(NAME), rules)
-    settled = names.where(by_rule.isNotNull()).withColumns({"category": by_rule, "confidence": F.lit(1.0)})
-    return settled.unionByName(classify_names(names.where(by_rule.isNull()), scorer))
+    unsettled = by_rule.isNull()
+    return classify_names(names, scorer, F.when(unsettled, F.col(NAME)).otherwise("")).withColumns(
+        {"category": F.coalesce(by_rule, "category"), "confidence": F.when(unsettled, F.col("confidence")).otherwise(1)}
+    )
 
 
 def attach_categories(reviews: DataFrame, categories: DataFrame) -> DataFrame:
@@ -76,17 +79,18 @@ def attach_categories(reviews: DataFrame, categories: DataFrame) -> DataFrame:
 
 def categorize_reviews(reviews: DataFrame, scorer: CategoryScorer) -> DataFrame:
     """Categorise each distinct name among the shop's reviews once, and attach the result to them."""
-    return attach_categories(reviews, materialize(categorize_names(product_names(reviews), scorer)))
+    products = count_by(reviews.where(from_source(SHOP_SOURCE)), ["product"], "review_count")
+    return attach_categories(reviews, materialize(categorize_names(product_names(products), scorer)))
 
 
-def upsert_categories(table: VersionedTable, reviews: DataFrame, scorer: CategoryScorer, load_no: int) -> None:
-    """Count a load of reviews into a table of categorised names, classifying only the names it adds.
+def upsert_categories(table: VersionedTable, names: DataFrame, scorer: CategoryScorer, load_no: int) -> None:
+    """Count a load of `product_names` into a table of categorised names, classifying only the names it adds.
 
     A load number that the table has seen before changes nothing.
     """
     if load_no in table.versions():
         return
-    arriving = materialize(product_names(reviews))
+    arriving = materialize(names)
     stored = table.read() if table.exists() else None
     unseen = arriving if stored is None else rows_not_in(arriving, stored, [NAME])
     changes = categorize_names(unseen, scorer).select(

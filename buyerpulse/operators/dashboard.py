@@ -5,11 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.columns import computed_once
 from buyerpulse.functions.dates import month_end, parse_day, week_end, week_start
 from buyerpulse.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
 from buyerpulse.functions.text import display_name
-from buyerpulse.operators.relational import count_by, union_all
+from buyerpulse.operators.relational import compute_once, count_by, union_all
 
 # Each panel, with the source column that fills each part of a cell's key.
 Panels = Mapping[str, Mapping[str, str]]
@@ -31,7 +30,7 @@ _SHARES = {"positive_pct": POSITIVE, "negative_pct": NEGATIVE, "neutral_pct": NE
 
 def with_calendar(reviews: DataFrame) -> DataFrame:
     """Add `review_day` with its `week_start`, `week_end` and `month_end`; all null for an unreadable date."""
-    dated = reviews.withColumn("review_day", computed_once(parse_day("review_date")))
+    dated = compute_once(reviews, "review_day", parse_day("review_date"))
     return dated.withColumns({bucket.__name__: bucket("review_day") for bucket in (week_start, week_end, month_end)})
 
 

@@ -35,11 +35,9 @@ def run_totals(feed: Feed, rows: DataFrame) -> DataFrame:
     offending = F.when(F.col("week_start").isNull() & ~is_blank(time), F.col(time)) if feed == NEWS else F.lit(None)
     return (
         rows.withColumns({"feed": F.lit(feed.name), "week_start": week_start(read_day(time))})
+        .withColumn("_score", label_score("sentiment_label", any_case=True))
         .groupBy(*RUN_KEY, "category", "week_start")
-        .agg(
-            *trends.totals_of(label_score("sentiment_label", any_case=True)),
-            F.min(offending.cast("string")).alias("offending_value"),
-        )
+        .agg(*trends.totals_of("_score"), F.min(offending.cast("string")).alias("offending_value"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from buyerpulse.functions.text import combine_text
 from buyerpulse.models.sentiment import SentimentScorer
-from buyerpulse.operators.relational import drop_blank, keep_first
+from buyerpulse.operators.relational import drop_blank, join_summary, keep_first
 from buyerpulse.operators.sentiment import label_fields, score_sentiment
 from buyerpulse.sources import responses as unpack
 from buyerpulse.sources.responses import ENTRY_KEY
@@ -55,11 +55,8 @@ def pair_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     about_product = ["category", "keyword_used", "product_title", "brand", "price"]
     about_review = ["rating", "review_title", "review_date", "reviewer", "verified_purchase", "collected_at"]
     first_listings = keep_first(listings, LISTING_KEY, ENTRY_KEY).select(*LISTING_KEY, *about_product)
-    return (
-        keep_first(reviews, API_REVIEW_KEY, ENTRY_KEY)
-        .join(first_listings, list(LISTING_KEY))
-        .select(*API_REVIEW_KEY, F.lit("Amazon_RapidAPI").alias("source"), *about_product, *about_review)
-    )
+    paired = join_summary(keep_first(reviews, API_REVIEW_KEY, ENTRY_KEY), first_listings, LISTING_KEY)
+    return paired.select(*API_REVIEW_KEY, F.lit("Amazon_RapidAPI").alias("source"), *about_product, *about_review)
 
 
 def api_reviews(searches: DataFrame, pages: DataFrame) -> DataFrame:

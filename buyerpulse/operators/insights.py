@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.columns import computed_once
 from buyerpulse.functions.dates import find_day, month_end, parse_day
 from buyerpulse.functions.sentiment import LABELS, NEGATIVE, POSITIVE, label_score, rating_sentiment, rating_stars
 from buyerpulse.functions.text import trimmed
 from buyerpulse.operators import trends
 from buyerpulse.operators.alerts import news_totals, post_totals, review_totals
-from buyerpulse.operators.relational import count_by, drop_blank, drop_nulls, union_all
+from buyerpulse.operators.relational import compute_once, count_by, drop_blank, drop_nulls, union_all
 
 
 def _count_labelled(label: str) -> Column:
@@ -18,7 +17,7 @@ def _count_labelled(label: str) -> Column:
 
 def brand_months(reviews: DataFrame) -> DataFrame:
     """Review volume and sentiment per brand and month. Case and padding of the brand do not matter."""
-    dated = drop_blank(reviews, "brand").withColumn("month_end", computed_once(month_end(find_day("review_date"))))
+    dated = compute_once(drop_blank(reviews, "brand"), "month_end", month_end(find_day("review_date")))
     return (
         drop_nulls(dated, "month_end")
         .groupBy(F.lower(trimmed("brand")).alias("brand"), "month_end")

@@ -1,22 +1,22 @@
 """What the learned classifiers train on and predict from, and how their predictions are judged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerpulse.functions.sentiment import LABELS, NEUTRAL
-from buyerpulse.functions.text import is_blank, normalize_product, with_pairs, words
-from buyerpulse.models.naive_bayes import NaiveBayes, count_features
+from buyerpulse.functions.text import is_blank, normalize_product, words
+from buyerpulse.models.naive_bayes import Features, NaiveBayes, count_features
 from buyerpulse.operators.categories import NAME
-from buyerpulse.operators.relational import drop_blank, drop_nulls
+from buyerpulse.operators.relational import compute_once, drop_blank, drop_nulls
 
 
-def _words_and_pairs(text: str) -> Column:
+def _words_and_pairs(text: str) -> Features:
     """Pairs let a model tell 'not good' from 'good', and 'air fryer' from 'air cooler'."""
-    return with_pairs(words(text))
+    return Features(words(text), pairs=True)
 
 
-def _words_and_category() -> Column:
-    return F.array_append(words("review_text"), F.concat_ws("=", F.lit("#category"), "category"))
+def _words_and_category() -> Features:
+    return Features(F.array_append(words("review_text"), F.concat_ws("=", F.lit("#category"), "category")))
 
 
 def train_sentiment(archive: DataFrame) -> DataFrame:
@@ -39,8 +39,9 @@ def known_categories(archive: DataFrame, category_keywords: DataFrame) -> DataFr
     """Each distinct normalised product name with its most frequent category of the taxonomy, or null."""
     taxonomy = category_keywords.select(F.col("category").alias("listed")).distinct()
     votes = (
-        archive.groupBy(normalize_product("product").alias(NAME), "category")
-        .count()
+        compute_once(archive.groupBy("product", "category").count(), NAME, normalize_product("product"))
+        .groupBy(NAME, "category")
+        .agg(F.sum("count").alias("count"))
         .join(taxonomy, F.col("category") == F.col("listed"), "left")
     )
     most_first = F.when(F.col("listed").isNotNull(), F.struct(-F.col("count"), "listed"))

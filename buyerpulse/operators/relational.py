@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from buyerpulse.functions.columns import ColumnOrName
 from buyerpulse.functions.text import is_blank
+from buyerpulse.session import shuffle_width
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
@@ -25,6 +26,29 @@ def drop_blank(table: DataFrame, column: str) -> DataFrame:
     return table.where(~is_blank(column))
 
 
+def compute_once(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """`withColumn` for a costly expression whose result a later filter or join tests.
+
+    Spark would copy the expression into that test and evaluate it again. It leaves a generator's output alone.
+    """
+    return table.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def spread(table: DataFrame, *key: str, min_tasks: int = 0) -> DataFrame:
+    """Deal out rows that are small but costly to work on. Going by size, Spark would give them to a few tasks."""
+    return table.repartition(max(shuffle_width(table.sparkSession), min_tasks), *key)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Inner join with a table that has just been aggregated by the key, for rows in which one key may be hot.
+
+    Spark splits a hot key over several tasks only if both sides come straight from a shuffle. Joining on a hash
+    of the key as well gives the summary that shuffle. A small summary is still broadcast instead.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, summary))
+    return left.join(right, ["_hash", *key]).drop("_hash")
+
+
 def _match(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*[F.col(name).alias(f"_other_{name}") for name in key])
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
@@ -75,7 +99,9 @@ def number_rows(table: DataFrame, key: Sequence[str], order: Sequence[ColumnOrNa
     `band` is a coarse form of the order that never contradicts it, such as the first letters of a text.
     Each band of a group is numbered on its own and shifted by the sizes of the bands before it.
     """
-    banded, band_key = table.withColumn("_band", band), [*key, "_band"]
+    # Sorting starts with a hash of the key, which is much faster to compare than texts.
+    banded = table.withColumn("_band", band).withColumn("_hash", F.xxhash64(*key, "_band"))
+    band_key = ["_hash", *key, "_band"]
     group = Window.partitionBy(*key)
     offsets = (
         banded.groupBy(*band_key)

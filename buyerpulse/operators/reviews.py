@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from buyerpulse.functions.dates import export_date, random_day
 from buyerpulse.functions.sentiment import rating_sentiment
 from buyerpulse.functions.text import clean_text, or_empty, scrub_non_ascii
-from buyerpulse.operators.relational import union_all
+from buyerpulse.operators.relational import compute_once, count_by, union_all
 from buyerpulse.operators.sampling import stratified_sample
 from buyerpulse.sources.schemas import check_columns
 
@@ -65,19 +65,30 @@ def conform_shop_reviews(shop: DataFrame, row_id: Sequence[str] = ()) -> DataFra
     return conformed.withColumns({name: scrub_non_ascii(name) for name in SHOP_LAYOUT})
 
 
+def conform_exports(shop: DataFrame, sheet: DataFrame, row_id: Sequence[str] = ("review_id",)) -> DataFrame:
+    """Both marketplaces in one table, not yet cleaned. Repeated reviews stay."""
+    return union_all(conform_shop_reviews(shop, row_id), conform_reviews(sheet, SHEET_LAYOUT, SHEET_SOURCE, row_id))
+
+
+def clean_products(reviews: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+    """Clean `product` in place."""
+    return compute_once(reviews, "product", clean_text("product", stop_words))
+
+
+def with_cleaned_text(reviews: DataFrame, stop_words: Iterable[str], text: str = "review_text") -> DataFrame:
+    return compute_once(reviews, "cleaned_text", clean_text(text, stop_words))
+
+
 def clean_reviews(reviews: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     """Clean `product` in place and add `cleaned_text`."""
-    return reviews.withColumns(
-        {"product": clean_text("product", stop_words), "cleaned_text": clean_text("review_text", stop_words)}
-    )
+    return with_cleaned_text(clean_products(reviews, stop_words), stop_words)
 
 
-def merge_exports(
-    shop: DataFrame, sheet: DataFrame, stop_words: Iterable[str], row_id: Sequence[str] = ("review_id",)
-) -> DataFrame:
-    """Both marketplaces as one cleaned review table. Repeated reviews stay."""
-    both = union_all(conform_shop_reviews(shop, row_id), conform_reviews(sheet, SHEET_LAYOUT, SHEET_SOURCE, row_id))
-    return clean_reviews(both, stop_words)
+def shop_products(shop: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+    """The cleaned `product` and the `review_count` of each spelling in the shop's export, cleaning it only once."""
+    spellings = count_by(shop, [SHOP_LAYOUT["product"]], "review_count")
+    product = clean_text(scrub_non_ascii(SHOP_LAYOUT["product"]), stop_words)
+    return spellings.select(product.alias("product"), "review_count")
 
 
 def rated_product_reviews(reviews: DataFrame) -> DataFrame:

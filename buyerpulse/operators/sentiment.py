@@ -7,6 +7,7 @@ from buyerpulse.functions.columns import ColumnOrName, as_column
 from buyerpulse.functions.sentiment import NEUTRAL, label_score, top_label, top_probability
 from buyerpulse.functions.text import combine_text, is_blank
 from buyerpulse.models.sentiment import SentimentScorer
+from buyerpulse.operators.relational import compute_once
 
 
 def score_sentiment(
@@ -23,7 +24,7 @@ def score_sentiment(
     """
     blank = is_blank(text) if blank is None else blank
     return (
-        table.withColumn("_logits", scorer.logits(as_column(text), window))
+        compute_once(table, "_logits", scorer.logits(as_column(text), window))
         .withColumn("sentiment_label", F.when(blank, NEUTRAL).otherwise(top_label("_logits", scorer.labels)))
         .withColumn("sentiment_score", F.when(blank, 0.0).otherwise(top_probability("_logits")))
         .withColumn("sentiment_numeric", label_score("sentiment_label"))

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.columns import ColumnOrName, computed_once
+from buyerpulse.functions.columns import ColumnOrName
 from buyerpulse.functions.dates import week_start
-from buyerpulse.operators.relational import drop_nulls
+from buyerpulse.operators.relational import compute_once, drop_nulls
 
 NEGATIVE_SPIKE, POSITIVE_SPIKE, TREND_SHIFT = "NEGATIVE SPIKE", "POSITIVE SPIKE", "TREND SHIFT"
 ROLLING_WEEKS = 2
@@ -30,10 +30,8 @@ def totals_of(score: ColumnOrName) -> list[Column]:
 
 def weekly_totals(rows: DataFrame, series: Sequence[str], day: Column, score: Column) -> DataFrame:
     """`totals_of` the score per series and `week_start`, without the undated rows. Works on streams too."""
-    dated = drop_nulls(rows, *series).select(
-        *series, score.alias("score"), computed_once(week_start(day)).alias("week_start")
-    )
-    return drop_nulls(dated, "week_start").groupBy(*series, "week_start").agg(*totals_of("score"))
+    dated = compute_once(drop_nulls(rows, *series), "week_start", week_start(day))
+    return drop_nulls(dated, "week_start").groupBy(*series, "week_start").agg(*totals_of(score))
 
 
 def mean_score() -> Column:

@@ -8,11 +8,12 @@ from buyerpulse.models.categories import CategoryScorer, WordOverlapScorer
 from buyerpulse.models.encoders import Encoder, WordVectorEncoder
 from buyerpulse.models.sentiment import LexiconScorer, SentimentScorer
 from buyerpulse.operators import feeds, reviews
+from buyerpulse.operators.categories import product_names
 from buyerpulse.search.documents import render
 from buyerpulse.session import tune
 from buyerpulse.sources.responses import NEWS, POSTS, PRODUCT_REVIEWS, PRODUCTS, Feed
 from buyerpulse.sources.stop_lists import StopLists
-from buyerpulse.sources.tables import read_table
+from buyerpulse.sources.tables import read_table, spread_if_small
 
 
 class Inputs:
@@ -22,13 +23,14 @@ class Inputs:
         tune(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
-        self._tables: dict[tuple[str, bool], DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
-        """A table under its declared schema; see `read_table`."""
-        if (name, spread) not in self._tables:
-            self._tables[name, spread] = read_table(self.spark, self.data_dir, name, spread)
-        return self._tables[name, spread]
+        """`<name>.parquet` under its declared schema. Ask for `spread` before costly work on each row."""
+        path = f"{self.data_dir}/{name}.parquet"
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, path, name)
+        return spread_if_small(self._tables[name], path) if spread else self._tables[name]
 
     def archive(self, spread: bool = False) -> DataFrame:
         """The curated, labelled reviews that alerts, dashboards and search read."""
@@ -53,15 +55,18 @@ class Inputs:
     def encoder(self) -> Encoder:
         return WordVectorEncoder.from_table(self.table("word_model"))
 
-    def shop_reviews(self) -> DataFrame:
-        """The shop's part of `merged_reviews`."""
-        shop = reviews.conform_shop_reviews(self.table("shop_reviews", spread=True), ["review_id"])
-        return reviews.clean_reviews(shop, self.stop_lists.general)
+    def shop_names(self) -> DataFrame:
+        """The distinct normalised product names of the shop, each with its `review_count`."""
+        return product_names(reviews.shop_products(self.table("shop_reviews"), self.stop_lists.general))
 
-    def merged_reviews(self) -> DataFrame:
-        """Both marketplaces as one cleaned review table."""
+    def exports(self) -> DataFrame:
+        """Both marketplaces under the common review columns."""
         shop, sheet = self.table("shop_reviews", spread=True), self.table("sheet_reviews", spread=True)
-        return reviews.merge_exports(shop, sheet, self.stop_lists.general)
+        return reviews.conform_exports(shop, sheet)
+
+    def merged_reviews(self) -> DataFrame:
+        """`exports`, cleaned."""
+        return reviews.clean_reviews(self.exports(), self.stop_lists.general)
 
     def articles(self, scorer: SentimentScorer | None = None) -> DataFrame:
         """One labelled article per news run and url."""

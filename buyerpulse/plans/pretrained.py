@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from buyerpulse.functions.text import combine_text, is_blank
 from buyerpulse.models.neural import EntailmentScorer, NeuralSentimentScorer, OnnxModel, SentenceEncoder
 from buyerpulse.operators import feeds
-from buyerpulse.operators.relational import union_all
+from buyerpulse.operators.relational import spread, union_all
 from buyerpulse.operators.sentiment import score_sentiment
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.plans.reviews import classify_product_names
@@ -19,11 +19,12 @@ from buyerpulse.sources.responses import ENTRY_KEY, NEWS, POSTS, PRODUCTS, Feed
 
 
 def _scored(rows: DataFrame, feed: Feed, key: list, fields: list[str], scorer: NeuralSentimentScorer) -> DataFrame:
+    rows = spread(rows.withColumn("item_id", F.concat_ws(":", *key)), "run_id", "item_id")
     scored = score_sentiment(rows, combine_text(". ", *fields), scorer, blank=is_blank(combine_text("", *fields)))
     return scored.select(
         F.lit(feed.name).alias("feed"),
         "run_id",
-        F.concat_ws(":", *key).alias("item_id"),
+        "item_id",
         "category",
         F.col(fields[0]).alias("title"),
         "sentiment_label",

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from buyerpulse.models.categories import CategoryScorer
 from buyerpulse.operators import feeds, reviews
-from buyerpulse.operators.categories import NAME, upsert_categories
+from buyerpulse.operators.categories import NAME, product_names, upsert_categories
 from buyerpulse.operators.history import API_REVIEW_HISTORY, ARTICLE_HISTORY, same_runs_as
 from buyerpulse.operators.relational import consecutive_loads
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.sinks.outputs import Outputs
-from buyerpulse.sinks.review_store import append_reviews, history_and_recent, store_summary
+from buyerpulse.sinks.review_store import append_reviews, history_and_recent, read_store, store_summary
 from buyerpulse.sources import uploads
 from buyerpulse.sources.responses import NEWS, PRODUCT_REVIEWS, PRODUCTS
 
@@ -20,7 +20,8 @@ def append_review_store(spark: SparkSession, data_dir: str, out_dir: str | None
     path = Outputs(spark, out_dir).path("review_store")
     history, recent = history_and_recent(Inputs(spark, data_dir).archive(), days)
     append_reviews(history, path, load_no=1)
-    return store_summary(append_reviews(recent, path, load_no=2))
+    append_reviews(recent, path, load_no=2)
+    return store_summary(read_store(spark, path))
 
 
 def upsert_news_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, loads: int = 2) -> DataFrame:
@@ -51,8 +52,7 @@ def upsert_product_categories(
     inputs = Inputs(spark, data_dir)
     table = Outputs(spark, out_dir).versioned("product_categories", [NAME])
     exports = inputs.table("review_files", spread=True).where(uploads.file_kind() == "csv")
-    uploaded = reviews.conform_shop_reviews(uploads.csv_reviews(uploads.decode_uploads(exports)))
-    loads = [inputs.shop_reviews(), reviews.clean_reviews(uploaded, inputs.stop_lists.general)]
-    for load_no, load in enumerate(loads, start=1):
-        upsert_categories(table, load, scorer or inputs.category_scorer, load_no)
+    uploaded = reviews.shop_products(uploads.csv_reviews(uploads.decode_uploads(exports)), inputs.stop_lists.general)
+    for load_no, names in enumerate([inputs.shop_names(), product_names(uploaded)], start=1):
+        upsert_categories(table, names, scorer or inputs.category_scorer, load_no)
     return table.read()

@@ -24,6 +24,7 @@ PROBES = 16
 # With as many queries as vectors, every probe is a shuffled row, so few large cells beat many small ones.
 _BULK_CELL_SIZE = 4_000
 _CALIBRATION_QUERIES = 400
+_CONTENT = ["upper_hash", "lower_hash"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,7 +48,8 @@ class CellIndex:
         version = saved.next_version()
         placed = assign_clusters(vectors, centres).select("id", "embedding", F.col("cluster_id").alias("cell"))
         # Sorted files let Parquet skip the cells that no query visits. Rebalancing splits a crowded cell.
-        members = write_table(placed.hint("rebalance", "cell").sortWithinPartitions("cell"), f"{path}/members/{version}")
+        by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
+        members = write_table(by_cell, f"{path}/members/{version}")
         counts, sizes = members.groupBy("cell").count().toArrow(), np.zeros(len(centres), int)
         sizes[counts["cell"]] = counts["count"]
         saved.replace(centre_table(spark, centres, sizes), version)
@@ -107,16 +109,19 @@ def all_neighbors(vectors: DataFrame, k: int = HITS, recall: float = 0.95, seed:
     vectors are searched for once, and only the `k` + 1 of them that can be anyone's hit are indexed.
     """
     spark = vectors.sparkSession
-    copies = materialize(top_k(vectors, ["embedding"], ["id"], k + 1, "copy_no"))
-    total, distinct = copies.count(), _as_queries(copies.where(F.col("copy_no") == 1))
+    # 128 bits of hash stand for a vector, being far cheaper to sort and to join on.
+    vectors = vectors.withColumns({half: F.xxhash64(F.lit(half), "embedding") for half in _CONTENT})
+    copies = materialize(top_k(vectors, _CONTENT, ["id"], k + 1, "copy_no"))
+    total, distinct = copies.count(), copies.where(F.col("copy_no") == 1)
     cells = max(total // _BULK_CELL_SIZE, min(shuffle_width(spark), math.isqrt(total)))
     index = CellIndex.build(copies, scratch_folder(spark), cells, seed)
     sample = _as_queries(sample_vectors(copies, total, _CALIBRATION_QUERIES, seed + 1))
-    hits = index.search(distinct, k + 1, index.probes_for(sample, k + 1, recall))
+    hits = index.search(_as_queries(distinct), k + 1, index.probes_for(sample, k + 1, recall))
     nearest = hits.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("distance", "id"))).alias("nearest"))
+    by_content = distinct.join(nearest, F.col("id") == F.col("query_id")).select(*_CONTENT, "nearest")
     others = F.slice(F.filter("nearest", lambda hit: hit.id != F.col("id")), 1, k)
     return (
-        vectors.join(distinct.join(nearest, "query_id").drop("query_id"), "embedding")
+        vectors.join(by_content, _CONTENT)
         .select(F.col("id").alias("query_id"), F.posexplode(others).alias("place", "hit"))
         .select("query_id", (F.col("place") + 1).alias("hit_rank"), "hit.id", "hit.distance")
     )

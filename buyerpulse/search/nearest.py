@@ -16,8 +16,7 @@ from pyspark.sql.types import StructType
 
 from buyerpulse.functions.columns import seeded_choice
 from buyerpulse.models.arrays import to_matrix
-from buyerpulse.operators.relational import top_k
-from buyerpulse.session import shuffle_width
+from buyerpulse.operators.relational import spread, top_k
 from buyerpulse.sinks.scratch import materialize
 
 HITS = 10
@@ -26,29 +25,39 @@ MAX_BROADCAST_QUERIES = 20_000
 TILE_ROWS = 50_000
 
 _DISTANCES_AT_ONCE = 2**18
+_GROUPS_PER_HIT = 16
 _TILE = ["cell", "query_part", "vector_part"]
 
 
+def _first_per_query(query: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
+    """The places of each query's `k` least distances, the earlier on ties. `query` is in ascending order."""
+    order = np.lexsort((distance, query))
+    return order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+
+
 def _candidates(queries: pa.Table, batches: Iterable[pa.RecordBatch | pa.Table], k: int) -> Iterator[pa.RecordBatch]:
-    """From each batch of vectors, those among a query's `k` nearest so far."""
+    """From each batch of vectors, those that can be among a query's `k` nearest.
+
+    One matrix product gives scores that rank like the distances, but for rounding. The `k` least minima of
+    groups of scores bound the `k`-th nearest. All scores up to that bound, or nearly, are then measured exactly.
+    """
     points = to_matrix(queries["embedding"])
-    closest = np.full((len(points), k), np.inf)
+    extended, closest = np.column_stack([-points, np.ones(len(points))]), np.full((len(points), k), np.inf)
     for batch in filter(len, batches):
         batch = batch.sort_by("id")
-        columns = np.ascontiguousarray(to_matrix(batch["embedding"]).T)
-        half_norms = (columns**2).sum(axis=0) / 2
-        step = max(_DISTANCES_AT_ONCE // len(batch), 16)
+        vectors = to_matrix(batch["embedding"])
+        half_norms = (vectors**2).sum(axis=1) / 2
+        columns, groups = np.vstack([vectors.T, half_norms]), min(len(batch), _GROUPS_PER_HIT * k)
+        step = max(_DISTANCES_AT_ONCE // len(batch), 8)
         for start in range(0, len(points), step):
             part = slice(start, start + step)
-            # This ranks like the distance, but for rounding. All near-ties go on to be measured exactly.
-            rough = half_norms - points[part] @ columns
-            closest[part] = np.partition(np.hstack([closest[part], rough]), k - 1)[:, :k]
-            slack = 1e-12 * (half_norms.max() + (points[part] ** 2).sum(axis=1))
-            query, vector = np.divmod(np.flatnonzero(rough <= (closest[part, -1] + slack)[:, None]), len(batch))
-            gaps = (mine[query] - theirs[vector] for mine, theirs in zip(points[part].T, columns, strict=True))
-            distance = np.sqrt(sum(gap * gap for gap in gaps))
-            order = np.lexsort((vector, distance, query))
-            kept = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+            scores = extended[part] @ columns
+            minima = scores[:, len(batch) % groups :].reshape(len(scores), -1, groups).min(axis=1)
+            closest[part] = np.partition(np.hstack([closest[part], minima]), k - 1)[:, :k]
+            bound = closest[part, -1] + 1e-12 * (half_norms.max() + (points[part] ** 2).sum(axis=1))
+            query, vector = np.divmod(np.flatnonzero(scores <= bound[:, None]), len(batch))
+            distance = np.linalg.norm(vectors[vector] - points[start + query], axis=1)
+            kept = _first_per_query(query, distance, k)
             found = [queries["query_id"].take(start + query[kept]), batch["id"].take(vector[kept]), distance[kept]]
             yield from pa.table(found, names=["query_id", "id", "distance"]).to_batches()
 
@@ -84,7 +93,7 @@ def search_cells(probes: DataFrame, vectors: DataFrame, k: int, tile_rows: int =
             seeded_choice(F.col(own_part), 0, row_id).alias(own_part),
             F.explode(F.sequence(F.lit(0), F.col(other_part) - 1)).alias(other_part),
         )
-        return rows.repartition(shuffle_width(table.sparkSession), *_TILE).groupBy(*_TILE)
+        return spread(rows, *_TILE).groupBy(*_TILE)
 
     def search_tile(queries: pa.Table, members: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_candidates(queries, [members], k), arrow_schema).combine_chunks()

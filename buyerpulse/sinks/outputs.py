@@ -12,7 +12,7 @@ from buyerpulse.operators.relational import union_all
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.scratch import scratch_folder
 from buyerpulse.sinks.versioned import VersionedTable
-from buyerpulse.sinks.writers import append_missing, write_table
+from buyerpulse.sinks.writers import append_missing, read_like, write_table
 from buyerpulse.sources.responses import Feed, failed_responses
 
 QUARANTINE_TABLE, QUARANTINE_KEY = "failed_responses", ("feed", "request_seq")
@@ -46,7 +46,8 @@ class Outputs:
 
     def append(self, name: str, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> DataFrame:
         """Add the rows that a Parquet table lacks and return the whole table; see `append_missing`."""
-        return append_missing(rows, self.path(name), key, within=within)
+        append_missing(rows, self.path(name), key, within=within)
+        return read_like(rows, self.path(name))
 
     def quarantine(self, responses: Mapping[Feed, DataFrame]) -> DataFrame:
         """Add the failed ones among each feed's responses to the quarantine table, once each, and return it."""

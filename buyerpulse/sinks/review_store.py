@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerpulse.functions.dates import month_start, parse_day
 from buyerpulse.sinks.writers import append_missing
+from buyerpulse.sources.schemas import SCHEMAS
 
 # A folder name cannot tell '' from null, so the files keep the exact `source` as well.
-FOLDERS = ("source_folder", "month_start")
+_FOLDERS = ("month_start", "source_folder")
+_SCHEMA = f"{SCHEMAS['labelled_reviews']}, load_no int, month_start date, source_folder string"
 
 
 def history_and_recent(archive: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
@@ -18,8 +20,8 @@ def history_and_recent(archive: DataFrame, days: int) -> tuple[DataFrame, DataFr
     return archive.where(~is_recent), archive.where(is_recent)
 
 
-def append_reviews(load: DataFrame, path: str, load_no: int) -> DataFrame:
-    """Add a load to the store and return the store. A late review goes to the month in which it was written.
+def append_reviews(load: DataFrame, path: str, load_no: int) -> None:
+    """Add a load to the store. A late review goes to the month in which it was written.
 
     Only folders that gain rows are touched. A load that is repeated, or resumed after a stop, is compared with
     the stored rows that arrived in the same period, and adds no review twice.
@@ -32,7 +34,11 @@ def append_reviews(load: DataFrame, path: str, load_no: int) -> DataFrame:
         }
     )
     same_period = F.col("loaded_at") >= load.agg(F.min("loaded_at")).scalar()
-    return append_missing(placed, path, ["review_id"], FOLDERS, within=same_period)
+    append_missing(placed, path, ["review_id"], _FOLDERS, within=same_period)
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_SCHEMA).parquet(path)
 
 
 def store_summary(store: DataFrame) -> DataFrame:

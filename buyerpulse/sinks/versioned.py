@@ -19,8 +19,8 @@ _FULL, _CHANGES = "full", "changes"
 class VersionedTable:
     """A full copy of the table, followed by the rows added or changed since.
 
-    With a `key`, a newer row takes the place of the stored row with that key, and every `compact_after`
-    updates are folded into a new full copy. Without one, updates only add rows.
+    With a `key`, a newer row takes the place of the stored row with that key, and once `compact_after`
+    updates have piled up, the next one writes a new full copy. Without one, updates only add rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 32):

@@ -1,4 +1,4 @@
-"""Plain Parquet and CSV outputs. Each writer returns the table as it now reads from storage."""
+"""Plain Parquet and CSV outputs."""
 
 from collections.abc import Sequence
 
@@ -9,45 +9,36 @@ from buyerpulse import files
 from buyerpulse.sources.csv_tables import read_csv
 
 
-def _read_like(table: DataFrame, path: str) -> DataFrame:
-    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
+def read_like(table: DataFrame, path: str) -> DataFrame:
+    """Read the Parquet that was written from a table of the same columns."""
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
-    """Write Parquet in place of any earlier output."""
+    """Write Parquet in place of any earlier output, and return it as it reads back."""
     table.write.parquet(path, mode="overwrite")
-    return _read_like(table, path)
-
-
-def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create a Parquet table or append to it."""
-    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
-    return _read_like(rows, path)
+    return read_like(table, path)
 
 
 def append_missing(
-    rows: DataFrame,
-    path: str,
-    key: Sequence[str],
-    partition_by: Sequence[str] = (),
-    within: Column | None = None,
-) -> DataFrame:
-    """Append the rows whose key the table does not hold yet.
+    rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = (), within: Column | None = None
+) -> None:
+    """Create a Parquet table, or append the rows whose key it does not hold yet.
 
     A repeated load adds nothing, and a load that stopped half-way is completed by running it again.
     `within` is a filter that holds for every stored row that could clash; it spares reading the others.
     """
     if files.exists(rows.sparkSession, path):
-        stored = _read_like(rows, path)
+        stored = read_like(rows, path)
         rows = rows_not_in(rows, stored if within is None else stored.where(within), key)
     if partition_by:
         # Gathers small folders into few files and splits a hot folder over many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    return append_rows(rows, path, partition_by)
+    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
 
 
 def write_csv(table: DataFrame, path: str, keep_empty_text: bool = True) -> DataFrame:
-    """Write UTF-8 CSV with a header in place of any earlier output. Every value reads back unchanged."""
+    """Write UTF-8 CSV with a header in place of any earlier output. Returns it as it reads back, unchanged."""
     table.write.csv(
         path,
         mode="overwrite",

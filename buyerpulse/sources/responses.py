@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.columns import computed_once
 from buyerpulse.functions.dates import from_epoch_seconds
 from buyerpulse.functions.text import or_empty, trimmed
+from buyerpulse.operators.relational import compute_once
 
 
 @dataclass(frozen=True)
@@ -69,16 +69,15 @@ def _answered() -> Column:
 def _with_parsed_body(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add `entries` and `is_sound`.
 
-    from_json stops at the end of the first value and would accept '{} junk'. Inside an envelope, anything
-    but exactly one complete object breaks the syntax or shows in the result.
+    from_json stops at the end of the first value and would accept '{} junk'. So the body is read as the first item
+    of a list that ends with a marker, which comes second only after exactly one complete value.
     """
-    envelope = F.when(_answered(), F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}')))
-    schema = f"bodies array<struct<{feed.body_schema}>>, closed boolean, misfit string"
-    parsed = F.col("parsed")
-    body = F.get(parsed.bodies, 0)
-    is_sound = parsed.misfit.isNull() & parsed.closed & (F.size(parsed.bodies) == 1) & body.isNotNull()
+    envelope = F.when(_answered(), F.concat(F.lit('{"items":['), "body", F.lit(',{"__end_of_body":true}]}')))
+    schema = f"items array<struct<{feed.body_schema}, __end_of_body boolean>>, misfit string"
+    body, marker = F.get("parsed.items", 0), F.get("parsed.items", 1)
+    is_sound = F.col("parsed.misfit").isNull() & body.isNotNull() & marker["__end_of_body"]
     return (
-        responses.withColumn("parsed", computed_once(F.from_json(envelope, schema, _STRICT_JSON)))
+        compute_once(responses, "parsed", F.from_json(envelope, schema, _STRICT_JSON))
         .withColumns({"is_sound": F.coalesce(is_sound, F.lit(False)), "parsed": body})
         .withColumn("entries", F.col(f"parsed.{feed.entries}"))
     )

@@ -14,22 +14,21 @@ from buyerpulse.sources.schemas import SCHEMAS, check_columns
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet` with its declared schema.
-
-    Ask for `spread` before costly per-row work. A table too small to be split among all cores is then dealt
-    out to them; a larger one is never shuffled.
-    """
-    path = f"{data_dir}/{name}.parquet"
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet with the declared schema of the input table of that name."""
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     # A declared schema alone would read a missing column as nulls.
     check_columns(spark.read.parquet(path), table.columns, name)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and files.size(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
-        return table.repartition(cores)
     return table
 
 
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal a table out to all cores if its files would keep most of them idle. A large one is never shuffled."""
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if files.size(spark, path) < cores / 2 * _SMALLEST_SPLIT_BYTES else table
+
+
 def collect_bounded(table: DataFrame, max_rows: int, description: str) -> list[Row]:
     """All rows of a settings or model table that is meant to be small; an error if it is not."""
     rows = table.limit(max_rows + 1).collect()

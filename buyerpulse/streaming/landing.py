@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from buyerpulse.sinks.outputs import Outputs
+from buyerpulse.sinks.scratch import cached
 from buyerpulse.sources.schemas import SCHEMAS
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def read_landing(spark: SparkSession, folder: str, table: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files that land anywhere under a folder, with the declared schema of `table`."""
@@ -15,12 +18,21 @@ def read_landing(spark: SparkSession, folder: str, table: str, max_batch_bytes:
     return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limits).parquet(folder)
 
 
-def each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], outputs: Outputs, name: str, mode: str = "append"
-) -> DataStreamWriter:
+def each_batch(stream: DataFrame, handle: BatchHandler, outputs: Outputs, name: str) -> DataStreamWriter:
     """A writer that hands every batch to `handle` and keeps its progress in the output folder."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return writer.option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
+
+
+def each_result(totals: DataFrame, handle: BatchHandler, outputs: Outputs, name: str, mode: str) -> DataStreamWriter:
+    """`each_batch` for a streaming aggregation, with its changed rows ('update') or all of them ('complete')."""
+
+    def compute_then_handle(result: DataFrame, batch_id: int) -> None:
+        # Spark commits its state only as the result is computed, and `handle` may skip a replayed batch.
+        with cached(result):
+            result.count()
+            handle(result, batch_id)
+
+    return each_batch(totals, compute_then_handle, outputs, name).outputMode(mode)
 
 
 def drain(writer: DataStreamWriter) -> None:

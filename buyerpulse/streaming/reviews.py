@@ -11,8 +11,7 @@ from buyerpulse.operators.alerts import REVIEW_THRESHOLD, review_totals
 from buyerpulse.operators.dashboard import with_calendar
 from buyerpulse.operators.relational import drop_nulls, rows_not_in
 from buyerpulse.sinks.outputs import Outputs
-from buyerpulse.sinks.scratch import cached
-from buyerpulse.streaming.landing import each_batch
+from buyerpulse.streaming.landing import each_result
 
 COUNTS_TABLE, ALERTS_TABLE, CLOSED_WEEKS_TABLE = "review_counts", "live_review_alerts", "closed_weeks"
 COUNTS_KEY = ("source", "category", "sentiment_label", "month_end")
@@ -23,7 +22,7 @@ GRACE_DAYS = 8
 def dashboard_counts(reviews: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Keep the reviews per source, category, label and month current. A batch writes only the counts it changed."""
     counts = with_calendar(reviews).groupBy(*COUNTS_KEY).agg(F.count("*").alias("review_count"))
-    return each_batch(counts, outputs.versioned(COUNTS_TABLE, COUNTS_KEY).update, outputs, COUNTS_TABLE, "update")
+    return each_result(counts, outputs.versioned(COUNTS_TABLE, COUNTS_KEY).update, outputs, COUNTS_TABLE, "update")
 
 
 def live_alerts(reviews: DataFrame, outputs: Outputs, threshold: float = REVIEW_THRESHOLD) -> DataStreamWriter:
@@ -31,11 +30,10 @@ def live_alerts(reviews: DataFrame, outputs: Outputs, threshold: float = REVIEW_
     table = outputs.versioned(ALERTS_TABLE)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        with cached(totals):
-            alerts = trends.detect_alerts(totals, ["category"], threshold)
-            table.replace(alerts.withColumn("is_recent", trends.is_recent(trends.latest_week(totals))), batch_id)
+        alerts = trends.detect_alerts(totals, ["category"], threshold)
+        table.replace(alerts.withColumn("is_recent", trends.is_recent(trends.latest_week(totals))), batch_id)
 
-    return each_batch(review_totals(reviews), publish, outputs, ALERTS_TABLE, "complete")
+    return each_result(review_totals(reviews), publish, outputs, ALERTS_TABLE, "complete")
 
 
 def closed_weeks(reviews: DataFrame, outputs: Outputs, grace_days: int = GRACE_DAYS) -> DataStreamWriter:
@@ -59,12 +57,11 @@ def closed_weeks(reviews: DataFrame, outputs: Outputs, grace_days: int = GRACE_D
     )
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        with cached(totals):
-            today, late_rows = totals.agg(F.max("last_arrival"), F.sum("late_rows")).first()
-            closed = totals.where((closes_on <= F.lit(today)) & (F.col("review_count") > 0))
-            if table.exists():
-                closed = rows_not_in(closed, table.read(), week)
-            table.update(closed.drop("late_rows", "last_arrival"), batch_id)
+        today, late_rows = totals.agg(F.max("last_arrival"), F.sum("late_rows")).first()
+        closed = totals.where((closes_on <= F.lit(today)) & (F.col("review_count") > 0))
+        if table.exists():
+            closed = rows_not_in(closed, table.read(), week)
+        table.update(closed.drop("late_rows", "last_arrival"), batch_id)
         outputs.report(CLOSED_WEEKS_TABLE, late_rows=late_rows or 0, last_arrival=today)
 
-    return each_batch(weeks, publish, outputs, CLOSED_WEEKS_TABLE, "complete")
+    return each_result(weeks, publish, outputs, CLOSED_WEEKS_TABLE, "complete")

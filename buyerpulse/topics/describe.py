@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from buyerpulse.functions.text import with_pairs
 from buyerpulse.operators.relational import top_k
-from buyerpulse.topics.lda import infer_topics
+from buyerpulse.topics.corpus import modelled_sizes
+from buyerpulse.topics.lda import LDA
 
 TOPIC_KEY = ["category", "lda_topic"]
 KEYWORDS = 10
@@ -43,7 +44,8 @@ def describe_topics(model: DataFrame, names: DataFrame | None = None, keywords:
 
 def attach_keywords(tagged: DataFrame, topics: DataFrame) -> DataFrame:
     """Add the `lda_topic_keywords` and `topic_label` of each row's topic, from a stored `describe_topics` table."""
-    return tagged.join(topics.select(*TOPIC_KEY, F.col("keywords").alias("lda_topic_keywords"), "topic_label"), TOPIC_KEY)
+    described = topics.select(*TOPIC_KEY, F.col("keywords").alias("lda_topic_keywords"), "topic_label")
+    return tagged.join(described, TOPIC_KEY)
 
 
 def completion_scores(held_out: DataFrame, model: DataFrame, row_id: Sequence[str], topics: int) -> DataFrame:
@@ -59,9 +61,8 @@ def completion_scores(held_out: DataFrame, model: DataFrame, row_id: Sequence[st
         with_pairs(F.slice("terms", 1, middle)).alias("terms"),
         with_pairs(F.slice("terms", middle + 1, single_words.cast("int") - middle)).alias("withheld"),
     )
-    withheld = infer_topics(halves, model, row_id, topics).select(
-        "category", "mixture", F.explode("withheld").alias("term")
-    )
+    mixtures = LDA(topics).infer(halves, row_id, modelled_sizes(held_out, model), model)
+    withheld = mixtures.select("category", "mixture", F.explode("withheld").alias("term"))
     chance = sum(F.col("mixture")[topic] * F.col("counts")[topic] / F.col("totals")[topic] for topic in range(topics))
     return (
         withheld.join(model, ["category", "term"])

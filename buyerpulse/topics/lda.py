@@ -1,12 +1,12 @@
 """Fitting and applying one latent Dirichlet allocation per category.
 
 A model is a table: per category and term, the term's pseudo-`counts` in each topic and the topics' `totals`.
-It is never collected or broadcast, so a vocabulary may have any size. Documents are cut into blocks of a
-bounded number of term occurrences, and a join hands each block the rows of just the terms that it uses.
-Both priors are one over the number of topics.
+It is never collected, so a vocabulary may have any size. Documents are cut into blocks of a bounded number of
+term occurrences, and a join hands each block the rows of just the terms that it uses.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,35 +17,126 @@ from pyspark.sql.types import StructType
 
 from buyerpulse.functions.columns import arg_max, array_sums, seeded_choice, seeded_hash
 from buyerpulse.models.arrays import from_matrix, look_up, to_matrix
-from buyerpulse.session import shuffle_width
+from buyerpulse.operators.relational import join_summary, spread
 from buyerpulse.sinks.scratch import cached, materialize
-from buyerpulse.topics.corpus import TOPICS, Corpus, category_sizes
+from buyerpulse.topics.corpus import TOPICS, Corpus
 from buyerpulse.topics.variational import Block, term_affinity
 
-PASSES = 20
-# The term occurrences in a block. A category with no more than the second number is not worth a shuffle per
-# pass: it stays in one block and makes all its passes there.
-BLOCK_TERMS = 500_000
-UNSPLIT_TERMS = 5_000_000
-
 _BLOCK = ["category", "block"]
 _TERM = ["category", "term"]
 _COUNTS = "category string, term string, counts array<double>"
+_PACKED = "category string, block int, terms array<string>, lengths binary, words binary"
+
 # Topics start almost equal, so that the data rather than the seed decides how they part.
 _START_JITTER = 0.02
 # Counts from different blocks are multiples of this, so that their sum is the same in any order.
-_COUNT_STEP = 2.0**-20
+_COUNT_STEP = 2.0**-16
+
 
+@dataclass(frozen=True)
+class LDA:
+    """Batch variational Bayes, with one over the number of topics as both priors.
 
-def _in_blocks(documents: DataFrame, sizes: DataFrame, row_id: Sequence[str], block_terms: int) -> DataFrame:
-    """The documents of the categories in `sizes`, each with a `block` drawn from its id."""
-    blocks = sizes.select("category", (F.floor(F.col("term_total") / block_terms) + 1).alias("block"))
-    return documents.join(blocks, "category").withColumn("block", seeded_choice(F.col("block"), 0, *row_id))
+    A block has about `block_terms` term occurrences. A category with no more than `unsplit_terms` is not worth a
+    shuffle per pass: it is fitted as one block, which makes all its passes at once.
+    """
+
+    topics: int = TOPICS
+    passes: int = 20
+    seed: int = 42
+    block_terms: int = 500_000
+    unsplit_terms: int = 5_000_000
+
+    @property
+    def prior(self) -> float:
+        return 1 / self.topics
+
+    def fit(self, corpus: Corpus) -> DataFrame:
+        """The model of every eligible category. Store it before using it more than once."""
+        documents = corpus.documents.select("category", *corpus.row_id, "terms")
+        draws = [seeded_hash(self.seed, F.lit(topic), "term") / 2.0**63 for topic in range(self.topics)]
+        start = corpus.vocabulary.select(*_TERM, F.array(*[1 + _START_JITTER * draw for draw in draws]).alias("counts"))
+        is_small = F.col("term_total") <= self.unsplit_terms
+        small, large = corpus.eligible().where(is_small), corpus.eligible().where(~is_small)
+        model = self._fit_unsplit(documents, corpus.row_id, start, small)
+        if large.isEmpty():
+            return model
+        return model.unionByName(self._fit_split(documents, corpus.row_id, start, large))
+
+    def infer(self, documents: DataFrame, row_id: Sequence[str], sizes: DataFrame, model: DataFrame) -> DataFrame:
+        """The documents of the categories in `sizes`, a stored `category_sizes` table, under the model.
+
+        Their `terms` give way to the number of `known_terms`, the topic `mixture`, its likeliest topic (the
+        lowest on ties) as `lda_topic`, and `lda_topic_confidence`.
+        """
+
+        def infer_block(block_documents: pa.Table, terms: pa.Table) -> pa.Table:
+            block_documents = _in_order(block_documents, row_id)
+            lengths, words = _encode(block_documents, terms["term"])
+            mixtures = Block(lengths, words).mixtures(_affinity(terms).reshape(-1, self.topics), self.prior)
+            kept = block_documents.drop_columns(["block", "terms"]).append_column("known_terms", pa.array(lengths))
+            return kept.append_column("mixture", from_matrix(mixtures))
+
+        blocked, tasks = self._in_blocks(documents, row_id, sizes), self._tasks(sizes)
+        used = blocked.select(*_BLOCK, F.explode("terms").alias("term")).distinct().join(model, _TERM)
+        added = StructType.fromDDL("known_terms bigint, mixture array<double>")
+        schema = StructType([*blocked.drop("block", "terms").schema, *added])
+        return _per_block(_deal(blocked, tasks), _deal(used, tasks), infer_block, schema).withColumns(
+            {"lda_topic": arg_max("mixture"), "lda_topic_confidence": F.array_max("mixture")}
+        )
+
+    def _tasks(self, sizes: DataFrame) -> int:
+        """Enough tasks for each to get about one full block of these categories."""
+        return sizes.agg(F.ceil(F.sum("term_total") / self.block_terms)).first()[0] or 1
+
+    def _in_blocks(self, documents: DataFrame, row_id: Sequence[str], sizes: DataFrame) -> DataFrame:
+        """The documents of the categories in `sizes`, each with a `block` drawn from its id."""
+        blocks = sizes.select("category", (F.floor(F.col("term_total") / self.block_terms) + 1).alias("block"))
+        return documents.join(blocks, "category").withColumn("block", seeded_choice(F.col("block"), 0, *row_id))
+
+    def _fit_unsplit(
+        self, documents: DataFrame, row_id: Sequence[str], start: DataFrame, sizes: DataFrame
+    ) -> DataFrame:
+        def fit_block(block_documents: pa.Table, terms: pa.Table) -> pa.Table:
+            terms = terms.sort_by("term")
+            block = Block(*_encode(_in_order(block_documents, row_id), terms["term"]))
+            counts = to_matrix(terms["counts"])
+            for _ in range(self.passes):
+                counts = self.prior + block.topic_counts(term_affinity(counts, counts.sum(axis=0)), self.prior)
+            fitted = terms.select(_TERM).append_column("counts", from_matrix(counts))
+            return fitted.append_column("totals", from_matrix(np.tile(counts.sum(axis=0), (len(counts), 1))))
+
+        tasks = self._tasks(sizes)
+        sides = [table.join(sizes, "category", "semi").withColumn("block", F.lit(0)) for table in (documents, start)]
+        return _per_block(*[_deal(side, tasks) for side in sides], fit_block, f"{_COUNTS}, totals array<double>")
+
+    def _fit_split(self, documents: DataFrame, row_id: Sequence[str], start: DataFrame, sizes: DataFrame) -> DataFrame:
+        """A pass moves only term rows: the packed blocks stay where they are, and each new model is stored."""
+        tasks = self._tasks(sizes)
+        blocked = _deal(self._in_blocks(documents, row_id, sizes), tasks).groupBy(*_BLOCK)
+        packed = materialize(blocked.applyInArrow(lambda rows: _pack(_in_order(rows, row_id)), _PACKED))
+        used = packed.select(*_BLOCK, F.posexplode("terms").alias("word", "term"))
+        used = materialize(used.join(start, _TERM, "semi"))
+        model = self._with_totals(start, prior=0.0)
+        with cached(_deal(packed.drop("terms"), tasks)) as blocks:
+            for _ in range(self.passes):
+                parts = _per_block(blocks, _deal(used.join(model, _TERM), tasks), _count_block, _COUNTS)
+                counts = parts.groupBy(*_TERM).agg(array_sums("counts", self.topics).alias("counts"))
+                model = self._with_totals(materialize(counts), self.prior)
+        return model
 
+    def _with_totals(self, counts: DataFrame, prior: float) -> DataFrame:
+        """Add the prior to each term's `counts`, and their `totals` over the category."""
+        sums = counts.groupBy("category").agg(array_sums("counts", self.topics).alias("sums"), F.count("*").alias("n"))
+        return join_summary(counts, sums, ["category"]).select(
+            *_TERM,
+            F.transform("counts", lambda count: count + prior).alias("counts"),
+            F.transform("sums", lambda total: total + prior * F.col("n")).alias("totals"),
+        )
 
-def _by_block(table: DataFrame) -> DataFrame:
-    """A block is small but costly, so adaptive execution must not pack several into one task."""
-    return table.repartition(shuffle_width(table.sparkSession), *_BLOCK)
+
+def _deal(table: DataFrame, tasks: int) -> DataFrame:
+    return spread(table, *_BLOCK, min_tasks=tasks)
 
 
 def _per_block(left: DataFrame, right: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
@@ -53,37 +144,26 @@ def _per_block(left: DataFrame, right: DataFrame, work: Callable, schema: Struct
     return left.groupBy(*_BLOCK).cogroup(right.toDF(*right.columns).groupBy(*_BLOCK)).applyInArrow(work, schema)
 
 
-def _encode(documents: pa.Table, terms: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _in_order(documents: pa.Table, row_id: Sequence[str]) -> pa.Table:
+    """With a fixed order, rounding does not depend on how a shuffle delivered the rows."""
+    return documents.sort_by([(name, "ascending") for name in row_id])
+
+
+def _encode(documents: pa.Table, terms: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The lengths and words of a `Block`, leaving out the occurrences of any other than `terms`."""
     document, words = look_up(documents["terms"], terms)
     return np.bincount(document, minlength=len(documents)), words
 
 
-def _start(vocabulary: DataFrame, topics: int, seed: int) -> DataFrame:
-    jitter = [_START_JITTER * seeded_hash(seed, F.lit(topic), "term") / 2.0**63 for topic in range(topics)]
-    return vocabulary.select(*_TERM, F.array(*[1 + offset for offset in jitter]).alias("counts"))
-
-
-def _fit_unsplit(documents: DataFrame, row_id: Sequence[str], start: DataFrame, topics: int, passes: int) -> DataFrame:
-    def fit_block(block_documents: pa.Table, terms: pa.Table) -> pa.Table:
-        terms = terms.sort_by("term")
-        block = Block(*_encode(block_documents.sort_by([(name, "ascending") for name in row_id]), terms["term"]))
-        counts = to_matrix(terms["counts"])
-        for _ in range(passes):
-            counts = 1 / topics + block.topic_counts(term_affinity(counts, counts.sum(axis=0)), 1 / topics)
-        totals = np.tile(counts.sum(axis=0), (len(counts), 1))
-        fitted = terms.select(_TERM).append_column("counts", from_matrix(counts))
-        return fitted.append_column("totals", from_matrix(totals))
+def _affinity(terms: pa.Table) -> np.ndarray:
+    return term_affinity(to_matrix(terms["counts"]), to_matrix(terms["totals"]))
 
-    documents, start = (_by_block(table.withColumn("block", F.lit(0))) for table in (documents, start))
-    return _per_block(documents, start, fit_block, f"{_COUNTS}, totals array<double>")
 
-
-def _pack(block_documents: pa.Table) -> pa.Table:
+def _pack(documents: pa.Table) -> pa.Table:
     """A block as one row, so that no pass has to read its terms as text again."""
-    terms = pc.unique(pc.list_flatten(block_documents["terms"]))
-    lengths, words = (values.astype(np.int32).tobytes() for values in _encode(block_documents, terms))
-    key = {name: block_documents[name][:1] for name in _BLOCK}
+    terms = pc.unique(pc.list_flatten(documents["terms"]))
+    lengths, words = (values.astype(np.int32).tobytes() for values in _encode(documents, terms))
+    key = {name: documents[name][:1] for name in _BLOCK}
     listed = pa.ListArray.from_arrays([0, len(terms)], terms)
     return pa.table({**key, "terms": listed, "lengths": [lengths], "words": [words]})
 
@@ -95,87 +175,7 @@ def _count_block(packed: pa.Table, terms: pa.Table) -> pa.Table:
     lengths, words = (np.frombuffer(packed[name][0].as_buffer(), np.int32) for name in ("lengths", "words"))
     row_of_word = np.full(words.max() + 1, -1)
     row_of_word[terms["word"]] = np.arange(len(terms))
-    rows = row_of_word[words]
+    rows, affinity = row_of_word[words], _affinity(terms)
     known_lengths = np.bincount(np.repeat(np.arange(len(lengths)), lengths)[rows >= 0])
-    affinity = term_affinity(to_matrix(terms["counts"]), to_matrix(terms["totals"]))
     counts = Block(known_lengths, rows[rows >= 0]).topic_counts(affinity, 1 / affinity.shape[1])
     return terms.select(_TERM).append_column("counts", from_matrix(np.round(counts / _COUNT_STEP) * _COUNT_STEP))
-
-
-def _with_totals(counts: DataFrame, topics: int, prior: float) -> DataFrame:
-    """Add the prior to each term's `counts`, and their `totals` over the category."""
-    sums = counts.groupBy("category").agg(array_sums("counts", topics).alias("totals"), F.count("*").alias("terms"))
-    return counts.join(sums, "category").select(
-        *_TERM,
-        F.transform("counts", lambda count: count + prior).alias("counts"),
-        F.transform("totals", lambda total: total + prior * F.col("terms")).alias("totals"),
-    )
-
-
-def _fit_split(blocked: DataFrame, row_id: Sequence[str], start: DataFrame, topics: int, passes: int) -> DataFrame:
-    """Each pass moves only term rows: the packed blocks stay where they are, and each new model is stored."""
-
-    def pack(block_documents: pa.Table) -> pa.Table:
-        return _pack(block_documents.sort_by([(name, "ascending") for name in row_id]))
-
-    schema = "category string, block int, terms array<string>, lengths binary, words binary"
-    packed = materialize(_by_block(blocked).groupBy(*_BLOCK).applyInArrow(pack, schema))
-    used = materialize(packed.select(*_BLOCK, F.posexplode("terms").alias("word", "term")).join(start, _TERM, "semi"))
-    model = start.withColumn("totals", F.array_repeat(F.lit(1.0), topics))
-    with cached(_by_block(packed.drop("terms"))) as blocks:
-        for _ in range(passes):
-            parts = _per_block(blocks, _by_block(used.join(model, _TERM)), _count_block, _COUNTS)
-            counts = materialize(parts.groupBy(*_TERM).agg(array_sums("counts", topics).alias("counts")))
-            model = _with_totals(counts, topics, 1 / topics)
-    return model
-
-
-def fit_topics(
-    corpus: Corpus,
-    topics: int = TOPICS,
-    passes: int = PASSES,
-    seed: int = 42,
-    block_terms: int = BLOCK_TERMS,
-    unsplit_terms: int = UNSPLIT_TERMS,
-) -> DataFrame:
-    """The model of every eligible category, after `passes` of batch variational Bayes over all its documents.
-
-    Store the result before using it more than once.
-    """
-    documents = corpus.documents.select("category", *corpus.row_id, "terms")
-    start = _start(corpus.vocabulary, topics, seed)
-    is_small = F.col("term_total") <= unsplit_terms
-    small, large = corpus.eligible().where(is_small), corpus.eligible().where(~is_small)
-    model = _fit_unsplit(
-        documents.join(small, "category", "semi"), corpus.row_id, start.join(small, "category", "semi"), topics, passes
-    )
-    if large.isEmpty():
-        return model
-    blocked = _in_blocks(documents, large, corpus.row_id, block_terms)
-    return model.unionByName(_fit_split(blocked, corpus.row_id, start, topics, passes))
-
-
-def infer_topics(
-    documents: DataFrame, model: DataFrame, row_id: Sequence[str], topics: int = TOPICS, block_terms: int = BLOCK_TERMS
-) -> DataFrame:
-    """The documents whose category has a model, with `known_terms` and their topic `mixture` in place of `terms`.
-
-    Also adds the likeliest topic, the lowest on ties, as `lda_topic`, and `lda_topic_confidence`.
-    """
-
-    def infer_block(block_documents: pa.Table, terms: pa.Table) -> pa.Table:
-        block_documents = block_documents.sort_by([(name, "ascending") for name in row_id])
-        lengths, words = _encode(block_documents, terms["term"])
-        affinity = term_affinity(to_matrix(terms["counts"]), to_matrix(terms["totals"])).reshape(len(terms), topics)
-        mixtures = from_matrix(Block(lengths, words).mixtures(affinity, 1 / topics))
-        kept = block_documents.drop_columns(["block", "terms"])
-        return kept.append_column("known_terms", pa.array(lengths)).append_column("mixture", mixtures)
-
-    sizes = materialize(category_sizes(documents).join(model.select("category").distinct(), "category", "semi"))
-    blocked = _in_blocks(documents, sizes, row_id, block_terms)
-    used = blocked.select(*_BLOCK, F.explode("terms").alias("term")).distinct().join(model, _TERM)
-    added = StructType.fromDDL("known_terms bigint, mixture array<double>")
-    schema = StructType([*blocked.drop("block", "terms").schema, *added])
-    return _per_block(_by_block(blocked), _by_block(used), infer_block, schema).withColumns(
-        {"lda_topic": arg_max("mixture"), "lda_topic_confidence": F.array_max("mixture")}
-    )

@@ -8,7 +8,7 @@ from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sources.stop_lists import StopLists
 from buyerpulse.topics.corpus import Corpus, topic_documents
 from buyerpulse.topics.describe import attach_keywords, describe_topics
-from buyerpulse.topics.lda import fit_topics, infer_topics
+from buyerpulse.topics.lda import LDA
 
 TOPIC_COLUMNS = ("lda_text", "lda_topic", "lda_topic_confidence", "lda_topic_keywords", "topic_label")
 
@@ -20,8 +20,8 @@ def tag_reviews(
 
     Also stores the model, each category's `topics` and the `skipped_categories` with the reason.
     """
-    corpus = Corpus.of(topic_documents(reviews, stop_lists), row_id)
-    model = outputs.save("review_topic_model", fit_topics(corpus, seed=seed))
+    corpus, lda = Corpus.of(topic_documents(reviews, stop_lists), row_id), LDA(seed=seed)
+    model = outputs.save("review_topic_model", lda.fit(corpus))
     topics, _ = outputs.save_all({"topics": describe_topics(model), "skipped_categories": corpus.skipped()})
-    tagged = attach_keywords(infer_topics(corpus.documents, model, row_id), topics)
+    tagged = attach_keywords(lda.infer(corpus.documents, row_id, corpus.eligible(), model), topics)
     return tagged.select(*reviews.columns, *TOPIC_COLUMNS)

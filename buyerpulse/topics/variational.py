@@ -46,10 +46,10 @@ class Block:
 
     def _refine(self, affinity: np.ndarray, prior: float, steps: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Per chunk: its documents, its words, and each topic's share in every occurrence."""
-        by_topic = np.ascontiguousarray(affinity.T)
+        by_topic = np.ascontiguousarray(affinity.T, np.float32)
         for chunk, words, real in self._chunks:
             of_word = by_topic.take(words, axis=1)
-            expected = np.ones((len(by_topic), len(chunk)), affinity.dtype)
+            expected = np.ones((len(by_topic), len(chunk)), np.float32)
             for _ in range(steps):
                 of_document = exp_digamma(expected + prior)
                 scale = real / np.einsum("kpd,kd->pd", of_word, of_document)
@@ -58,16 +58,17 @@ class Block:
 
     def topic_counts(self, affinity: np.ndarray, prior: float) -> np.ndarray:
         """The expected number of each term's occurrences that each topic accounts for."""
-        refined = list(self._refine(affinity.astype(np.float32), prior, _STEPS_PER_PASS))
-        words = np.concatenate([words.ravel() for _, words, _ in refined])
-        shares = np.hstack([shares.reshape(len(shares), -1) for _, _, shares in refined])
-        return np.array([np.bincount(words, share, len(affinity)) for share in shares]).T
+        counts = np.zeros(affinity.T.shape)
+        for _, words, shares in self._refine(affinity, prior, _STEPS_PER_PASS):
+            for of_topic, share in zip(counts, shares.astype(float), strict=True):
+                np.add.at(of_topic, words.ravel(), share.ravel())
+        return counts.T
 
     def mixtures(self, affinity: np.ndarray, prior: float) -> np.ndarray:
         """Each document's topic probabilities; uniform for one without known terms."""
         topics = affinity.shape[1]
         mixtures = np.full((self.documents, topics), 1 / topics)
-        for chunk, _, shares in self._refine(affinity.astype(np.float32), prior, _FINAL_STEPS):
+        for chunk, _, shares in self._refine(affinity, prior, _FINAL_STEPS):
             weights = prior + shares.sum(axis=1, dtype=float).T
             mixtures[chunk] = weights / weights.sum(axis=1, keepdims=True)
         return mixtures

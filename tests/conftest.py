@@ -27,3 +27,8 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

@@ -78,14 +78,16 @@ def report(out_dir: Path, name: str) -> dict:
 
 @contextmanager
 def settings(spark, values: dict[str, object]):
-    earlier = {name: spark.conf.get(name) for name in values}
+    earlier = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+        for name, value in reversed(earlier.items()):
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 def _sort_key(value):

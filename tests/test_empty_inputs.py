@@ -1,0 +1,30 @@
+"""Every job copes with input tables that have no rows."""
+
+import inspect
+
+import pytest
+
+from buyerpulse.cli import find_jobs
+from buyerpulse.plans import sql
+from tests.support import assert_same_rows, records, stated, write_inputs
+
+
+def _needs_no_options(job) -> bool:
+    return all(option.default is not option.empty for option in list(inspect.signature(job).parameters.values())[2:])
+
+
+JOBS = {name: job for name, job in find_jobs().items() if _needs_no_options(job)}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    if name in sql.names():
+        assert_same_rows(result, stated(empty_dir, name))
+    else:
+        assert not any(value for row in records(result) for value in row.values())

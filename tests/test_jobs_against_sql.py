@@ -11,7 +11,7 @@ STATED_JOBS = sorted(set(sql.names()).intersection(JOBS))
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_equals_its_statement(spark, data_dir, tmp_path, name):
+def test_job_equals_its_statement(spark, data_dir, name):
     expected = stated(data_dir, name)
     assert expected
     assert_same_rows(JOBS[name](spark, data_dir), expected)

@@ -70,6 +70,11 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def days_before(instant: ColumnOrName, days: int) -> Column:
+    """The instant so many times 24 hours earlier, whatever the clocks of the session's time zone did meanwhile."""
+    return F.timestamp_micros(F.unix_micros(instant) - days * _SECONDS_PER_DAY * 1_000_000)
+
+
 def published_instant(text: ColumnOrName) -> Column:
     """An ISO 8601 instant that states its zone, such as '2024-10-18T10:16:11+05:30'; null for any other text."""
     value = trimmed(text)

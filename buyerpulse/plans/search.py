@@ -4,11 +4,11 @@ The jobs that only search use the store saved in `out_dir`, and build it first i
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerpulse.functions.dates import days_before
 from buyerpulse.models.chat import LanguageModel, QuotingModel
 from buyerpulse.models.encoders import Encoder
 from buyerpulse.operators.relational import drop_nulls, rows_not_in
@@ -60,7 +60,7 @@ def update_vector_index(
     """
     inputs = Inputs(spark, data_dir)
     documents = materialize(inputs.documents())
-    cut_offs = documents.groupBy("kind").agg((F.max("arrived_at") - timedelta(days=days)).alias("cut_off"))
+    cut_offs = documents.groupBy("kind").agg(days_before(F.max("arrived_at"), days).alias("cut_off"))
     # There are three kinds of document, and so three cut-offs.
     documents, is_recent = documents.join(F.broadcast(cut_offs), "kind"), F.col("arrived_at") >= F.col("cut_off")
     store = VectorStore(spark, Outputs(spark, out_dir).path(_STORE), encoder or inputs.encoder)

@@ -1,11 +1,9 @@
 """The long-term review store: Parquet in one folder per source and review month."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.dates import month_start, parse_day
+from buyerpulse.functions.dates import days_before, month_start, parse_day
 from buyerpulse.sinks.writers import append_missing
 from buyerpulse.sources.schemas import SCHEMAS
 
@@ -16,7 +14,7 @@ _SCHEMA = f"{SCHEMAS['labelled_reviews']}, load_no int, month_start date, source
 
 def history_and_recent(archive: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     """An archive as two loads: what arrived more than `days` before its latest review, and the rest."""
-    is_recent = F.col("loaded_at") >= archive.agg(F.max("loaded_at") - timedelta(days=days)).scalar()
+    is_recent = F.col("loaded_at") >= archive.agg(days_before(F.max("loaded_at"), days)).scalar()
     return archive.where(~is_recent), archive.where(is_recent)
 
 

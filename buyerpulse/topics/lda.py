@@ -7,31 +7,27 @@ term occurrences, and a join hands each block the rows of just the terms that it
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buyerpulse.functions.columns import arg_max, array_sums, seeded_choice, seeded_hash
+from buyerpulse.functions.columns import arg_max, array_sums, seeded_choice
 from buyerpulse.models.arrays import from_matrix, look_up, to_matrix
-from buyerpulse.operators.relational import join_summary, spread
+from buyerpulse.operators.relational import join_summary, spread, union_all
 from buyerpulse.sinks.scratch import cached, materialize
 from buyerpulse.topics.corpus import TOPICS, Corpus
-from buyerpulse.topics.variational import Block, term_affinity
+from buyerpulse.topics.variational import Block, set_apart, term_affinity, topic_overlap
 
 _BLOCK = ["category", "block"]
 _TERM = ["category", "term"]
 _COUNTS = "category string, term string, counts array<double>"
 _PACKED = "category string, block int, terms array<string>, lengths binary, words binary"
 
-# Topics start almost equal, so that the data rather than the seed decides how they part.
-_START_JITTER = 0.02
-# Counts from different blocks are multiples of this, so that their sum is the same in any order.
-_COUNT_STEP = 2.0**-16
-
 
 @dataclass(frozen=True)
 class LDA:
@@ -54,8 +50,8 @@ class LDA:
     def fit(self, corpus: Corpus) -> DataFrame:
         """The model of every eligible category. Store it before using it more than once."""
         documents = corpus.documents.select("category", *corpus.row_id, "terms")
-        draws = [seeded_hash(self.seed, F.lit(topic), "term") / 2.0**63 for topic in range(self.topics)]
-        start = corpus.vocabulary.select(*_TERM, F.array(*[1 + _START_JITTER * draw for draw in draws]).alias("counts"))
+        draws = [1000.0 + seeded_choice(1000, self.seed, F.lit(topic), "term") for topic in range(self.topics)]
+        start = corpus.vocabulary.select(*_TERM, F.array(*draws).alias("counts"))
         is_small = F.col("term_total") <= self.unsplit_terms
         small, large = corpus.eligible().where(is_small), corpus.eligible().where(~is_small)
         model = self._fit_unsplit(documents, corpus.row_id, start, small)
@@ -73,7 +69,8 @@ class LDA:
         def infer_block(block_documents: pa.Table, terms: pa.Table) -> pa.Table:
             block_documents = _in_order(block_documents, row_id)
             lengths, words = _encode(block_documents, terms["term"])
-            mixtures = Block(lengths, words).mixtures(_affinity(terms).reshape(-1, self.topics), self.prior)
+            affinity = term_affinity(to_matrix(terms["counts"]), to_matrix(terms["totals"]))
+            mixtures = Block(lengths, words).mixtures(affinity.reshape(-1, self.topics), self.prior)
             kept = block_documents.drop_columns(["block", "terms"]).append_column("known_terms", pa.array(lengths))
             return kept.append_column("mixture", from_matrix(mixtures))
 
@@ -85,6 +82,10 @@ class LDA:
             {"lda_topic": arg_max("mixture"), "lda_topic_confidence": F.array_max("mixture")}
         )
 
+    @property
+    def _count_fields(self) -> list[str]:
+        return [f"counts[{topic}]" for topic in range(self.topics)]
+
     def _tasks(self, sizes: DataFrame) -> int:
         """Enough tasks for each to get about one full block of these categories."""
         return sizes.agg(F.ceil(F.sum("term_total") / self.block_terms)).first()[0] or 1
@@ -94,6 +95,14 @@ class LDA:
         blocks = sizes.select("category", (F.floor(F.col("term_total") / self.block_terms) + 1).alias("block"))
         return documents.join(blocks, "category").withColumn("block", seeded_choice(F.col("block"), 0, *row_id))
 
+    def _count(
+        self, pass_no: int, block: Block, counts: np.ndarray, totals: np.ndarray, overlap: np.ndarray
+    ) -> np.ndarray:
+        """One pass over a block. During the first half of the passes, the topics are kept apart."""
+        is_early = pass_no <= self.passes // 2
+        affinity = set_apart(counts, totals, overlap) if is_early else term_affinity(counts, totals)
+        return block.topic_counts(affinity, self.prior)
+
     def _fit_unsplit(
         self, documents: DataFrame, row_id: Sequence[str], start: DataFrame, sizes: DataFrame
     ) -> DataFrame:
@@ -101,8 +110,8 @@ class LDA:
             terms = terms.sort_by("term")
             block = Block(*_encode(_in_order(block_documents, row_id), terms["term"]))
             counts = to_matrix(terms["counts"])
-            for _ in range(self.passes):
-                counts = self.prior + block.topic_counts(term_affinity(counts, counts.sum(axis=0)), self.prior)
+            for pass_no in range(self.passes):
+                counts = self.prior + self._count(pass_no, block, counts, counts.sum(axis=0), topic_overlap(counts))
             fitted = terms.select(_TERM).append_column("counts", from_matrix(counts))
             return fitted.append_column("totals", from_matrix(np.tile(counts.sum(axis=0), (len(counts), 1))))
 
@@ -117,22 +126,41 @@ class LDA:
         packed = materialize(blocked.applyInArrow(lambda rows: _pack(_in_order(rows, row_id)), _PACKED))
         used = packed.select(*_BLOCK, F.posexplode("terms").alias("word", "term"))
         used = materialize(used.join(start, _TERM, "semi"))
-        model = self._with_totals(start, prior=0.0)
+        counts = F.transform(_exact_sums(self._count_fields), lambda count: count + self.prior)
+        model = start.join(sizes, "category", "semi")
         with cached(_deal(packed.drop("terms"), tasks)) as blocks:
-            for _ in range(self.passes):
-                parts = _per_block(blocks, _deal(used.join(model, _TERM), tasks), _count_block, _COUNTS)
-                counts = parts.groupBy(*_TERM).agg(array_sums("counts", self.topics).alias("counts"))
-                model = self._with_totals(materialize(counts), self.prior)
-        return model
-
-    def _with_totals(self, counts: DataFrame, prior: float) -> DataFrame:
-        """Add the prior to each term's `counts`, and their `totals` over the category."""
-        sums = counts.groupBy("category").agg(array_sums("counts", self.topics).alias("sums"), F.count("*").alias("n"))
-        return join_summary(counts, sums, ["category"]).select(
-            *_TERM,
-            F.transform("counts", lambda count: count + prior).alias("counts"),
-            F.transform("sums", lambda total: total + prior * F.col("n")).alias("totals"),
-        )
+            for pass_no in range(self.passes):
+                summaries = packed.select(*_BLOCK).join(self._summaries(model), "category")
+                offered = _deal(union_all(used.join(model, _TERM), summaries), tasks)
+                parts = _per_block(blocks, offered, partial(self._count_packed, pass_no), _COUNTS)
+                model = materialize(parts.groupBy(*_TERM).agg(counts.alias("counts")))
+        return join_summary(model, self._summaries(model).drop("overlap"), ["category"])
+
+    def _summaries(self, model: DataFrame) -> DataFrame:
+        """Each category's `totals` and its `topic_overlap`, row after row."""
+        counts = self._count_fields
+        products = [f"{one} * {other} * {self.topics} / ({' + '.join(counts)})" for one in counts for other in counts]
+        sums = [_exact_sums(counts).alias("totals"), _exact_sums(products).alias("overlap")]
+        return model.groupBy("category").agg(*sums)
+
+    def _count_packed(self, pass_no: int, packed: pa.Table, offered: pa.Table) -> pa.Table:
+        """One pass over a packed block, which is `offered` its vocabulary terms and its category's summary."""
+        terms = offered.filter(offered["term"].is_valid())
+        (summary,) = offered.filter(offered["term"].is_null()).to_pylist()
+        lengths, words = (np.frombuffer(packed[name][0].as_buffer(), np.int32) for name in ("lengths", "words"))
+        row_of_word = np.full(words.max(initial=0) + 1, -1)
+        row_of_word[terms["word"].to_numpy()] = np.arange(len(terms))
+        rows = row_of_word[words]
+        block = Block(np.bincount(np.repeat(np.arange(len(lengths)), lengths)[rows >= 0]), rows[rows >= 0])
+        counts = to_matrix(terms["counts"]).reshape(-1, self.topics)
+        totals, overlap = np.array(summary["totals"]), np.reshape(summary["overlap"], (self.topics, -1))
+        counted = self._count(pass_no, block, counts, totals, overlap)
+        return terms.select(_TERM).append_column("counts", from_matrix(counted))
+
+
+def _exact_sums(values: Sequence[str]) -> Column:
+    """Aggregate: the sums of SQL expressions, as an array. As multiples of 2^-24 they add up alike in any order."""
+    return F.expr("array(" + ", ".join(f"sum(rint({value} * {2**24})) / {2**24}" for value in values) + ")")
 
 
 def _deal(table: DataFrame, tasks: int) -> DataFrame:
@@ -141,7 +169,8 @@ def _deal(table: DataFrame, tasks: int) -> DataFrame:
 
 def _per_block(left: DataFrame, right: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
     # Naming the columns anew lets Spark tell the sides apart where one derives from the other.
-    return left.groupBy(*_BLOCK).cogroup(right.toDF(*right.columns).groupBy(*_BLOCK)).applyInArrow(work, schema)
+    blocks = left.groupBy(*_BLOCK).cogroup(right.toDF(*right.columns).groupBy(*_BLOCK))
+    return blocks.applyInArrow(lambda left_rows, right_rows: work(left_rows, right_rows), schema)
 
 
 def _in_order(documents: pa.Table, row_id: Sequence[str]) -> pa.Table:
@@ -155,10 +184,6 @@ def _encode(documents: pa.Table, terms: pa.Array | pa.ChunkedArray) -> tuple[np.
     return np.bincount(document, minlength=len(documents)), words
 
 
-def _affinity(terms: pa.Table) -> np.ndarray:
-    return term_affinity(to_matrix(terms["counts"]), to_matrix(terms["totals"]))
-
-
 def _pack(documents: pa.Table) -> pa.Table:
     """A block as one row, so that no pass has to read its terms as text again."""
     terms = pc.unique(pc.list_flatten(documents["terms"]))
@@ -166,16 +191,3 @@ def _pack(documents: pa.Table) -> pa.Table:
     key = {name: documents[name][:1] for name in _BLOCK}
     listed = pa.ListArray.from_arrays([0, len(terms)], terms)
     return pa.table({**key, "terms": listed, "lengths": [lengths], "words": [words]})
-
-
-def _count_block(packed: pa.Table, terms: pa.Table) -> pa.Table:
-    """One pass over a packed block: its part of the topic counts of the vocabulary terms that it uses."""
-    if not len(terms):
-        return terms.select([*_TERM, "counts"])
-    lengths, words = (np.frombuffer(packed[name][0].as_buffer(), np.int32) for name in ("lengths", "words"))
-    row_of_word = np.full(words.max() + 1, -1)
-    row_of_word[terms["word"]] = np.arange(len(terms))
-    rows, affinity = row_of_word[words], _affinity(terms)
-    known_lengths = np.bincount(np.repeat(np.arange(len(lengths)), lengths)[rows >= 0])
-    counts = Block(known_lengths, rows[rows >= 0]).topic_counts(affinity, 1 / affinity.shape[1])
-    return terms.select(_TERM).append_column("counts", from_matrix(np.round(counts / _COUNT_STEP) * _COUNT_STEP))

@@ -9,10 +9,12 @@ from collections.abc import Iterator
 import numpy as np
 
 # How often a document's mixture is refined: in each pass of a fit, and when it is reported.
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 5
 _FINAL_STEPS = 40
 # Documents of similar length are padded into arrays of about this many occurrences, which fit a CPU cache.
 _OCCURRENCES_PER_CHUNK = 16_384
+# How far, relative to the mean topic, `set_apart` puts the topics from each other.
+_SEPARATION = 0.1
 
 
 def exp_digamma(values: np.ndarray) -> np.ndarray:
@@ -27,6 +29,26 @@ def term_affinity(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return exp_digamma(counts) / exp_digamma(totals)
 
 
+def topic_overlap(counts: np.ndarray) -> np.ndarray:
+    """For each two topics, the sum over terms of the product of their counts, divided by the term's mean count."""
+    return (counts / counts.mean(axis=1, keepdims=True)).T @ counts
+
+
+def set_apart(counts: np.ndarray, totals: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+    """Like `term_affinity`, for topics made equal in size whose differences from their mean are uncorrelated.
+
+    Left alone, young topics all drift along the strongest contrast in the data, and weaker themes end up sharing
+    one. This turns the early passes into an orthogonal iteration, which finds a contrast for every topic.
+    `counts` may hold any of the terms; `totals` and `overlap` are those of all.
+    """
+    share, size = 1 / len(totals), totals.mean()
+    to_difference = np.diag(size / totals) - share
+    variances, axes = np.linalg.eigh(to_difference.T @ overlap @ to_difference / size)
+    # The differences sum to nothing, so the weakest axis is empty.
+    whitening = axes[:, 1:] / np.sqrt(np.maximum(variances[1:], 1e-9)) @ axes[:, 1:].T
+    return term_affinity(np.maximum(counts @ (share + _SEPARATION * to_difference @ whitening), share), size)
+
+
 class Block:
     """A bounded number of documents of one category, laid out for vectorised arithmetic."""
 

@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location)

@@ -41,9 +41,9 @@ def rating_stars(rating: ColumnOrName) -> Column:
 
 
 def top_label(logits: ColumnOrName, labels: Sequence[str]) -> Column:
-    """The label with the highest logit; Neutral if several share it."""
+    """The label with the highest logit; Neutral if several share it. Spark knows that it is never null."""
     unrivalled = F.size(F.array_remove(logits, F.array_max(logits))) == len(labels) - 1
-    return F.when(unrivalled, F.get(F.lit(list(labels)), arg_max(logits))).otherwise(NEUTRAL)
+    return F.coalesce(F.when(unrivalled, F.get(F.lit(list(labels)), arg_max(logits))), F.lit(NEUTRAL))
 
 
 def top_probability(logits: ColumnOrName) -> Column:

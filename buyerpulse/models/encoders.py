@@ -1,14 +1,15 @@
 """Encoders that turn text into vectors for similarity search."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from buyerpulse.models.word_table import MAX_WORDS, sum_word_rows
+from buyerpulse.models.word_table import MAX_WORDS, word_summer
 from buyerpulse.sources.tables import collect_bounded
 
 DIMENSIONS = 32
@@ -43,4 +44,8 @@ class WordVectorEncoder:
         return hashlib.sha256(" ".join(self.vocabulary).encode() + self.vectors.tobytes()).hexdigest()[:16]
 
     def embed(self, text: Column) -> Column:
-        return sum_word_rows(text, self.vocabulary, self.vectors, unit_length=True)
+        return self._sum_vectors(text)
+
+    @cached_property
+    def _sum_vectors(self) -> Callable[[Column], Column]:
+        return word_summer(self.vocabulary, self.vectors, unit_length=True)

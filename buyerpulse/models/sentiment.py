@@ -1,7 +1,8 @@
 """Three-class sentiment scorers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from buyerpulse.functions.columns import constant
 from buyerpulse.functions.sentiment import LABELS
 from buyerpulse.functions.text import only, words
-from buyerpulse.models.word_table import MAX_WORDS, sum_word_rows
+from buyerpulse.models.word_table import MAX_WORDS, word_summer
 from buyerpulse.sources.tables import collect_bounded
 
 # Spark searches a map literal entry by entry. Beyond this size a hash lookup in Python is faster.
@@ -46,11 +47,14 @@ class LexiconScorer:
     def logits(self, text: Column, window: int | None) -> Column:
         tokens = words(text) if window is None else F.slice(words(text), 1, window)
         if len(self.weights) > _MAX_INLINE_WORDS:
-            rows = np.array(list(self.weights.values()), float)
-            return sum_word_rows(F.array_join(tokens, " "), list(self.weights), rows, unit_length=False)
+            return self._sum_weights(F.array_join(tokens, " "))
         weights = constant(dict(self.weights), "map<string, array<double>>")
         return F.aggregate(
             only(tokens, self.weights),
             constant([0.0] * len(self.labels), "array<double>"),
             lambda total, word: F.zip_with(total, weights[word], lambda left, right: left + right),
         )
+
+    @cached_property
+    def _sum_weights(self) -> Callable[[Column], Column]:
+        return word_summer(list(self.weights), np.array(list(self.weights.values()), float), unit_length=False)

@@ -1,6 +1,6 @@
 """A row of numbers per word, summed over the words of a text."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,8 @@ from buyerpulse.models.arrays import add_rows, from_matrix, look_up, split_words
 MAX_WORDS = 500_000
 
 
-def sum_word_rows(text: Column, vocabulary: Sequence[str], rows: np.ndarray, unit_length: bool) -> Column:
-    """Per text, the sum of its known words' rows; zeros if it is null or has none.
+def word_summer(vocabulary: Sequence[str], rows: np.ndarray, unit_length: bool) -> Callable[[Column], Column]:
+    """Broadcast the rows, and return a function that sums those of a text's known words: zeros if it has none.
 
     With `unit_length` the sum is scaled to length 1 and stored as floats.
     """
@@ -31,4 +31,4 @@ def sum_word_rows(text: Column, vocabulary: Sequence[str], rows: np.ndarray, uni
             sums = add_rows(word_rows, word, owner, len(texts))
             yield from_matrix(unit_rows(sums).astype(np.float32) if unit_length else sums)
 
-    return word_sums(F.lower(text))
+    return lambda text: word_sums(F.lower(text))

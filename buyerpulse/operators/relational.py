@@ -93,10 +93,12 @@ def top_k(
     return table.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def number_rows(table: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], band: Column) -> DataFrame:
-    """Add `row_no`, from 1 within each non-null key, and `group_size`, for groups too large for one task.
+def number_rows(
+    table: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], band: Column, number: str
+) -> DataFrame:
+    """Add a `number`, from 1 within each non-null key, and `group_size`, for groups too large for one task.
 
-    `band` is a coarse form of the order that never contradicts it, such as the first letters of a text.
+    Rows are ordered by `band`, a coarse form of their order such as the first letters of a text, then by `order`.
     Each band of a group is numbered on its own and shifted by the sizes of the bands before it.
     """
     # Sorting starts with a hash of the key, which is much faster to compare than texts.
@@ -114,7 +116,7 @@ def number_rows(table: DataFrame, key: Sequence[str], order: Sequence[ColumnOrNa
     )
     place_in_band = F.row_number().over(Window.partitionBy(*band_key).orderBy(*order))
     return banded.join(offsets, band_key).select(
-        *table.columns, (F.col("_rows_before") + place_in_band).alias("row_no"), "group_size"
+        *table.columns, (F.col("_rows_before") + place_in_band).alias(number), "group_size"
     )
 
 

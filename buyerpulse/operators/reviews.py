@@ -11,7 +11,7 @@ from buyerpulse.functions.sentiment import rating_sentiment
 from buyerpulse.functions.text import clean_text, or_empty, scrub_non_ascii
 from buyerpulse.operators.relational import compute_once, count_by, union_all
 from buyerpulse.operators.sampling import stratified_sample
-from buyerpulse.sources.schemas import check_columns
+from buyerpulse.sources.schemas import as_declared, check_columns
 
 # The shop's CSV export has no dates, categories or labels. The workbook export has them, but no titles.
 SHOP_SOURCE, SHEET_SOURCE = "flipkart", "amazon"
@@ -125,6 +125,13 @@ def impute_dates(
     )
 
 
+def as_archive(tagged: DataFrame) -> DataFrame:
+    """Fully tagged reviews in the archive's columns. The shop's get even ids and the others odd ones."""
+    review_id = F.shiftleft("review_id", 1) + (~from_source(SHOP_SOURCE)).cast("int")
+    archived = tagged.withColumns({"review_id": review_id, "loaded_at": F.current_timestamp()})
+    return as_declared(archived, "labelled_reviews")
+
+
 def export_table(archive: DataFrame, api_reviews: DataFrame) -> DataFrame:
     """Archive and product API reviews in five columns. API reviews take their sentiment from whole stars."""
     shared = ["source", "category", "review_text"]

@@ -29,8 +29,7 @@ def stratified_sample(
     band = F.shiftright(lot, 64 - shuffle_width(table.sparkSession).bit_length())
     draws = F.greatest(F.lit(1), F.floor(F.col("group_size") * F.lit(Decimal(str(ratio))))).cast("bigint")
     return (
-        number_rows(table, strata, [lot, *row_id], band)
-        .where(F.col("row_no") <= draws)
-        .withColumnRenamed("row_no", "draw_no")
+        number_rows(table, strata, [lot, *row_id], band, "draw_no")
+        .where(F.col("draw_no") <= draws)
         .withColumn("sample_weight", F.col("group_size") / draws)
     )

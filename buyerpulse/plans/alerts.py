@@ -8,7 +8,11 @@ from buyerpulse.operators.relational import union_all
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.scratch import materialize
-from buyerpulse.sources.responses import NEWS, POSTS, PRODUCTS
+from buyerpulse.sources.responses import NEWS, POSTS, PRODUCTS, Feed
+
+
+def _run_totals(inputs: Inputs, feed: Feed) -> DataFrame:
+    return feed_runs.run_totals(feed, inputs.ingested(feed))
 
 
 def weekly_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,19 +52,19 @@ def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The alerts within each news run. A run with a garbled publication time is reported as failed instead."""
-    totals = materialize(feed_runs.run_totals(NEWS, Inputs(spark, data_dir).articles()))
+    totals = materialize(_run_totals(Inputs(spark, data_dir), NEWS))
     Outputs(spark, out_dir).save("failed_news_runs", feed_runs.failed_runs(totals))
     return feed_runs.run_alerts(totals).drop("feed")
 
 
 def api_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts within each run of product API reviews, by the sentiment of their text."""
-    return feed_runs.run_alerts(feed_runs.run_totals(PRODUCTS, Inputs(spark, data_dir).api_reviews())).drop("feed")
+    return feed_runs.run_alerts(_run_totals(Inputs(spark, data_dir), PRODUCTS)).drop("feed")
 
 
 def post_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent alerts within each forum run."""
-    return feed_runs.run_alerts(feed_runs.run_totals(POSTS, Inputs(spark, data_dir).posts())).drop("feed")
+    return feed_runs.run_alerts(_run_totals(Inputs(spark, data_dir), POSTS)).drop("feed")
 
 
 def feed_run_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,9 +72,8 @@ def feed_run_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     The stored messages carry their alert rows as an attachment.
     """
-    inputs = Inputs(spark, data_dir)
-    scored = {NEWS: inputs.articles(), POSTS: inputs.posts(), PRODUCTS: inputs.api_reviews()}
-    totals = materialize(union_all(*[feed_runs.run_totals(feed, rows) for feed, rows in scored.items()]))
-    runs = union_all(*[feed_runs.polled_runs(feed, inputs.responses(feed)) for feed in scored])
+    inputs, feeds = Inputs(spark, data_dir), (NEWS, POSTS, PRODUCTS)
+    totals = materialize(union_all(*[_run_totals(inputs, feed) for feed in feeds]))
+    runs = union_all(*[feed_runs.polled_runs(feed, inputs.responses(feed)) for feed in feeds])
     messages = feed_runs.run_notifications(runs, totals, feed_runs.run_alerts(totals))
     return Outputs(spark, out_dir).append("outbox", messages, feed_runs.RUN_KEY).drop("alerts")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerpulse.operators import dashboard, feeds
+from buyerpulse.operators import dashboard
 from buyerpulse.operators.relational import count_by
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.sinks.outputs import Outputs
@@ -21,8 +21,8 @@ def _chosen_reviews(spark: SparkSession, data_dir: str, sources: Choice, categor
     return dashboard.filter_facets(Inputs(spark, data_dir).archive(), sources, categories)
 
 
-def _unscored_posts_and_articles(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    return feeds.posts_with_text(inputs.responses(POSTS)), feeds.distinct_articles(inputs.responses(NEWS))
+def _posts_and_articles(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    return inputs.ingested(POSTS, needs_sentiment=False), inputs.ingested(NEWS, needs_sentiment=False)
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def sentiment_distribution(
 ) -> DataFrame:
     """Reviews and news articles per sentiment label."""
     inputs = Inputs(spark, data_dir)
-    corpora = {"reviews": dashboard.filter_facets(inputs.archive(), sources, categories), "news": inputs.articles()}
+    corpora = {"reviews": dashboard.filter_facets(inputs.archive(), sources, categories), "news": inputs.ingested(NEWS)}
     return dashboard.counts_per_source(corpora, "corpus", "sentiment_label", "row_count")
 
 
@@ -97,19 +97,20 @@ def topic_distribution(
 
 def feed_category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories ranked by forum mentions and by news coverage."""
-    return dashboard.rank_feed_categories(*_unscored_posts_and_articles(Inputs(spark, data_dir)))
+    return dashboard.rank_feed_categories(*_posts_and_articles(Inputs(spark, data_dir)))
 
 
 def cross_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each category appears in reviews, forum posts and news."""
     inputs = Inputs(spark, data_dir)
-    return dashboard.compare_sources(inputs.archive(), *_unscored_posts_and_articles(inputs))
+    return dashboard.compare_sources(inputs.archive(), *_posts_and_articles(inputs))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count every panel in one pass over each source, publish a table per panel and return all cells."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    cells = dashboard.dashboard_cells(inputs.archive(), inputs.articles(), inputs.posts())
+    posts = inputs.ingested(POSTS, needs_sentiment=False)
+    cells = dashboard.dashboard_cells(inputs.archive(), inputs.ingested(NEWS), posts)
     cells = outputs.save("dashboard/cells", cells)
     outputs.save_all({f"dashboard/{name}": table for name, table in dashboard.dashboard_tables(cells).items()})
     return cells

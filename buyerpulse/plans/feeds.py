@@ -1,4 +1,8 @@
-"""Jobs on the landed responses of the news, forum and product feeds."""
+"""Jobs on the landed responses of the news, forum and product feeds.
+
+Give the ingest jobs the data folder as their `out_dir`. Alerts, dashboards and search then read the stored rows,
+with the labels of whichever scorer was used, instead of unpacking and scoring all responses again.
+"""
 
 from collections.abc import Sequence
 
@@ -9,7 +13,7 @@ from buyerpulse.operators import keywords
 from buyerpulse.operators.feeds import API_REVIEW_KEY, ARTICLE_KEY
 from buyerpulse.operators.history import same_runs_as
 from buyerpulse.operators.relational import union_all
-from buyerpulse.plans.inputs import Inputs
+from buyerpulse.plans.inputs import INGESTED, Inputs
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sources import responses
@@ -53,7 +57,7 @@ def ingest_news(
     runs = same_runs_as(inputs.responses(NEWS))
     history, _ = side_by_side(
         spark,
-        lambda: outputs.append("news", inputs.articles(scorer), ARTICLE_KEY, within=runs),
+        lambda: outputs.append(INGESTED[NEWS], inputs.scored(NEWS, scorer), ARTICLE_KEY, within=runs),
         lambda: _quarantine(inputs, outputs, [NEWS]),
     )
     return history
@@ -64,8 +68,10 @@ def ingest_posts(
 ) -> DataFrame:
     """Replace the post table with the scored posts of this load. If it fails, the earlier table stays."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    posts = outputs.versioned("posts")
-    side_by_side(spark, lambda: posts.replace(inputs.posts(scorer)), lambda: _quarantine(inputs, outputs, [POSTS]))
+    posts = outputs.versioned(INGESTED[POSTS])
+    side_by_side(
+        spark, lambda: posts.replace(inputs.scored(POSTS, scorer)), lambda: _quarantine(inputs, outputs, [POSTS])
+    )
     return posts.read()
 
 
@@ -77,7 +83,7 @@ def ingest_api_reviews(
     runs = same_runs_as(inputs.responses(PRODUCTS))
     history, _ = side_by_side(
         spark,
-        lambda: outputs.append("api_reviews", inputs.api_reviews(scorer), API_REVIEW_KEY, within=runs),
+        lambda: outputs.append(INGESTED[PRODUCTS], inputs.scored(PRODUCTS, scorer), API_REVIEW_KEY, within=runs),
         lambda: _quarantine(inputs, outputs, [PRODUCTS, PRODUCT_REVIEWS]),
     )
     return history

@@ -11,10 +11,14 @@ from buyerpulse.operators import feeds, reviews
 from buyerpulse.operators.categories import product_names
 from buyerpulse.search.documents import render
 from buyerpulse.session import tune
+from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sources.responses import NEWS, POSTS, PRODUCT_REVIEWS, PRODUCTS, Feed
 from buyerpulse.sources.stop_lists import StopLists
 from buyerpulse.sources.tables import read_table, spread_if_small
 
+# The tables that the ingest jobs write.
+INGESTED = {NEWS: "news", POSTS: "posts", PRODUCTS: "api_reviews"}
+
 
 class Inputs:
     """Tables by name. The models are built from the folder's own tables, unless a job's caller supplies others."""
@@ -25,12 +29,14 @@ class Inputs:
         self.data_dir = str(data_dir)
         self._tables: dict[str, DataFrame] = {}
 
+    def path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
     def table(self, name: str, spread: bool = False) -> DataFrame:
-        """`<name>.parquet` under its declared schema. Ask for `spread` before costly work on each row."""
-        path = f"{self.data_dir}/{name}.parquet"
+        """A table under its declared schema. Ask for `spread` before costly work on each row."""
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, path, name)
-        return spread_if_small(self._tables[name], path) if spread else self._tables[name]
+            self._tables[name] = read_table(self.spark, self.path(name), name)
+        return spread_if_small(self._tables[name], self.path(name)) if spread else self._tables[name]
 
     def archive(self, spread: bool = False) -> DataFrame:
         """The curated, labelled reviews that alerts, dashboards and search read."""
@@ -68,22 +74,24 @@ class Inputs:
         """`exports`, cleaned."""
         return reviews.clean_reviews(self.exports(), self.stop_lists.general)
 
-    def articles(self, scorer: SentimentScorer | None = None) -> DataFrame:
-        """One labelled article per news run and url."""
-        return feeds.label_articles(feeds.distinct_articles(self.responses(NEWS)), scorer or self.sentiment_scorer)
-
-    def posts(self, scorer: SentimentScorer | None = None) -> DataFrame:
-        """Every fetched post that has a text, scored."""
-        return feeds.score_posts(feeds.posts_with_text(self.responses(POSTS)), scorer or self.sentiment_scorer)
+    def fetched(self, feed: Feed) -> DataFrame:
+        """The articles, posts or product reviews that the landed responses of a feed yield, not yet scored."""
+        if feed == PRODUCTS:
+            return feeds.api_reviews(self.responses(PRODUCTS), self.responses(PRODUCT_REVIEWS))
+        return (feeds.distinct_articles if feed == NEWS else feeds.posts_with_text)(self.responses(feed))
 
-    def unlabelled_api_reviews(self) -> DataFrame:
-        """One review per product run, listed product and text."""
-        return feeds.api_reviews(self.responses(PRODUCTS), self.responses(PRODUCT_REVIEWS))
+    def scored(self, feed: Feed, scorer: SentimentScorer | None = None) -> DataFrame:
+        """`fetched`, with sentiment."""
+        score = {NEWS: feeds.label_articles, POSTS: feeds.score_posts, PRODUCTS: feeds.label_api_reviews}[feed]
+        return score(self.fetched(feed), scorer or self.sentiment_scorer)
 
-    def api_reviews(self, scorer: SentimentScorer | None = None) -> DataFrame:
-        """`unlabelled_api_reviews` with the sentiment of their text."""
-        return feeds.label_api_reviews(self.unlabelled_api_reviews(), scorer or self.sentiment_scorer)
+    def ingested(self, feed: Feed, needs_sentiment: bool = True) -> DataFrame:
+        """What the feed's ingest job has stored in this folder or, if it writes elsewhere, what it would store."""
+        stored, name = Outputs(self.spark, self.data_dir), INGESTED[feed]
+        if stored.has(name):
+            return stored.versioned(name).read() if feed == POSTS else stored.read(name)
+        return self.scored(feed) if needs_sentiment else self.fetched(feed)
 
     def documents(self) -> DataFrame:
         """Archive reviews, articles and posts, rendered for search."""
-        return render(self.archive(spread=True), self.articles(), self.posts())
+        return render(self.archive(spread=True), self.ingested(NEWS), self.ingested(POSTS, needs_sentiment=False))

@@ -6,11 +6,12 @@ from buyerpulse.operators import estimates, insights, reviews
 from buyerpulse.operators.history import API_REVIEW_HISTORY, ARTICLE_HISTORY
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.sinks.outputs import Outputs
+from buyerpulse.sources.responses import NEWS, POSTS, PRODUCTS
 
 
 def brand_sentiment_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's review volume and sentiment by month, counting a review once however often it was fetched."""
-    return insights.brand_months(API_REVIEW_HISTORY.of(Inputs(spark, data_dir).api_reviews()))
+    return insights.brand_months(API_REVIEW_HISTORY.of(Inputs(spark, data_dir).ingested(PRODUCTS)))
 
 
 def product_feedback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +27,13 @@ def topic_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 def cross_source_weekly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's weekly sentiment in reviews, distinct news articles and forum posts, side by side."""
     inputs = Inputs(spark, data_dir)
-    return insights.weekly_sentiment_by_source(inputs.archive(), ARTICLE_HISTORY.of(inputs.articles()), inputs.posts())
+    articles = ARTICLE_HISTORY.of(inputs.ingested(NEWS))
+    return insights.weekly_sentiment_by_source(inputs.archive(), articles, inputs.ingested(POSTS))
 
 
 def rating_text_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sentiment of the stars and that of the text agree, per category: a check on the scorer."""
-    return insights.rating_agreement(Inputs(spark, data_dir).api_reviews())
+    return insights.rating_agreement(Inputs(spark, data_dir).ingested(PRODUCTS))
 
 
 def approx_products_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def approx_products_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and high scores and comment counts of forum posts per category and sentiment."""
-    return estimates.post_engagement(Inputs(spark, data_dir).posts())
+    return estimates.post_engagement(Inputs(spark, data_dir).ingested(POSTS))
 
 
 def approx_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from buyerpulse.functions.text import combine_text, is_blank
 from buyerpulse.models.neural import EntailmentScorer, NeuralSentimentScorer, OnnxModel, SentenceEncoder
-from buyerpulse.operators import feeds
 from buyerpulse.operators.relational import spread, union_all
 from buyerpulse.operators.sentiment import score_sentiment
 from buyerpulse.plans.inputs import Inputs
@@ -17,9 +16,17 @@ from buyerpulse.plans.search import build_vector_index
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sources.responses import ENTRY_KEY, NEWS, POSTS, PRODUCTS, Feed
 
+# The fields that make up the text of each feed's items; the first is the title.
+_TEXT_FIELDS = {
+    NEWS: ["title", "description", "content"],
+    POSTS: ["title", "selftext"],
+    PRODUCTS: ["review_title", "review_text"],
+}
 
-def _scored(rows: DataFrame, feed: Feed, key: list, fields: list[str], scorer: NeuralSentimentScorer) -> DataFrame:
-    rows = spread(rows.withColumn("item_id", F.concat_ws(":", *key)), "run_id", "item_id")
+
+def _scored(inputs: Inputs, feed: Feed, scorer: NeuralSentimentScorer) -> DataFrame:
+    fields, key = _TEXT_FIELDS[feed], ("asin", F.md5("review_text")) if feed == PRODUCTS else ENTRY_KEY
+    rows = spread(inputs.fetched(feed).withColumn("item_id", F.concat_ws(":", *key)), "run_id", "item_id")
     scored = score_sentiment(rows, combine_text(". ", *fields), scorer, blank=is_blank(combine_text("", *fields)))
     return scored.select(
         F.lit(feed.name).alias("feed"),
@@ -40,13 +47,7 @@ def pretrained_sentiment_scoring(
     inputs = Inputs(spark, data_dir)
     scorer = NeuralSentimentScorer(OnnxModel(spark, model_dir))
     post_scorer = NeuralSentimentScorer(OnnxModel(spark, post_model_dir)) if post_model_dir else scorer
-    articles, posts = feeds.distinct_articles(inputs.responses(NEWS)), feeds.posts_with_text(inputs.responses(POSTS))
-    reviews, review_key = inputs.unlabelled_api_reviews(), ["asin", F.md5("review_text")]
-    scored = union_all(
-        _scored(articles, NEWS, list(ENTRY_KEY), ["title", "description", "content"], scorer),
-        _scored(posts, POSTS, list(ENTRY_KEY), ["title", "selftext"], post_scorer),
-        _scored(reviews, PRODUCTS, review_key, ["review_title", "review_text"], scorer),
-    )
+    scored = union_all(*[_scored(inputs, feed, post_scorer if feed == POSTS else scorer) for feed in _TEXT_FIELDS])
     return Outputs(spark, out_dir).save("model_sentiment", scored)
 
 
@@ -64,7 +65,8 @@ def pretrained_document_embedding(
     """Build the vector store with a sentence encoder, and embed the questions alike, as 'question:<id>'."""
     outputs, encoder = Outputs(spark, out_dir), SentenceEncoder(OnnxModel(spark, model_dir))
     documents = build_vector_index(spark, data_dir, outputs.folder, encoder=encoder)
-    questions = Inputs(spark, data_dir).table("analyst_questions").select(
+    asked = Inputs(spark, data_dir).table("analyst_questions")
+    questions = asked.select(
         F.concat_ws(":", F.lit("question"), "question_id").alias("doc_id"),
         F.lit("question").alias("source"),
         encoder.embed(F.col("question")).alias("embedding"),

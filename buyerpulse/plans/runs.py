@@ -16,7 +16,7 @@ from buyerpulse.operators.categories import categorize_reviews
 from buyerpulse.operators.history import same_runs_as
 from buyerpulse.operators.relational import row_counts, rows_in, rows_not_in, union_all
 from buyerpulse.operators.reviews import REVIEW_KEY
-from buyerpulse.plans.inputs import Inputs
+from buyerpulse.plans.inputs import INGESTED, Inputs
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.outputs import QUARANTINE_KEY, QUARANTINE_TABLE, Outputs
 from buyerpulse.sinks.scratch import materialize
@@ -54,6 +54,21 @@ def _review_stages(inputs: Inputs, outputs: Outputs, scorer: CategoryScorer | No
     }
 
 
+def _run_review_stages(
+    inputs: Inputs, outputs: Outputs, scorer: CategoryScorer | None, seed: int
+) -> dict[str, DataFrame]:
+    """Run the stages that are not finished yet. Returns the exports and each stage's stored table, in order."""
+    rows = union_all(inputs.table("shop_reviews"), inputs.table("sheet_reviews"))
+    tables = {"exported": rows}
+    for name, (needed, work) in _review_stages(inputs, outputs, scorer, seed).items():
+        stage = outputs.versioned(f"stages/{name}")
+        if not stage.exists():
+            check_columns(rows, needed, f"The input of the {name} stage")
+            stage.replace(work(rows))
+        rows = tables[name] = stage.read()
+    return tables
+
+
 def review_batch_run(
     spark: SparkSession,
     data_dir: str,
@@ -67,22 +82,28 @@ def review_batch_run(
     Every stage reads the stored table of the one before. Stages that are finished in `out_dir` are not run
     again, so give each new export a folder of its own. The `audit` table lists the rows in and out of each.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    rows = union_all(inputs.table("shop_reviews"), inputs.table("sheet_reviews"))
-    tables = {"exported": rows}
-    for name, (needed, work) in _review_stages(inputs, outputs, scorer, seed).items():
-        stage = outputs.versioned(f"stages/{name}")
-        if not stage.exists():
-            check_columns(rows, needed, f"The input of the {name} stage")
-            stage.replace(work(rows))
-        rows = tables[name] = stage.read()
-    counts = row_counts(tables)
+    outputs = Outputs(spark, out_dir)
+    counts = row_counts(_run_review_stages(Inputs(spark, data_dir), outputs, scorer, seed))
     audit = [(name, counts[before], counts[name]) for before, name in pairwise(counts)]
     audit = outputs.save("audit", local_table(spark, audit, "stage string, rows_in bigint, rows_out bigint"))
     stages = list(counts)[1:]
     return audit.groupBy().pivot("stage", stages).sum("rows_out").toDF(*[f"{name}_rows" for name in stages])
 
 
+def publish_review_archive(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scorer: CategoryScorer | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """Finish the batch run in `out_dir`, and store its tagged reviews there as the archive that other jobs read."""
+    outputs = Outputs(spark, out_dir)
+    tagged = _run_review_stages(Inputs(spark, data_dir), outputs, scorer, seed)["topic"]
+    return outputs.save("labelled_reviews.parquet", reviews.as_archive(tagged))
+
+
 def _process_news_runs(responses: DataFrame, due: DataFrame, outputs: Outputs, scorer: SentimentScorer) -> DataFrame:
     """Quarantine, store, judge and report the `due` runs, and return their ledger rows. No step adds a row twice."""
     runs = same_runs_as(due)
@@ -100,7 +121,7 @@ def _process_news_runs(responses: DataFrame, due: DataFrame, outputs: Outputs, s
 
     def judge_articles() -> DataFrame:
         articles = feeds.label_articles(feeds.distinct_articles(responses), scorer)
-        history = outputs.append("news", articles, feeds.ARTICLE_KEY, within=runs)
+        history = outputs.append(INGESTED[NEWS], articles, feeds.ARTICLE_KEY, within=runs)
         totals = materialize(feed_runs.run_totals(NEWS, rows_in(history.where(runs), due, ["run_id"])))
         alerts = feed_runs.run_alerts(totals)
         messages = feed_runs.run_notifications(feed_runs.polled_runs(NEWS, due), totals, alerts)

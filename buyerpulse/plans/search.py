@@ -8,14 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.dates import days_before
 from buyerpulse.models.chat import LanguageModel, QuotingModel
 from buyerpulse.models.encoders import Encoder
 from buyerpulse.operators.relational import drop_nulls, rows_not_in
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.search import clusters
 from buyerpulse.search.answers import answer_prompts, build_prompts
-from buyerpulse.search.documents import DOCUMENT_COLUMNS
+from buyerpulse.search.documents import DOCUMENT_COLUMNS, arrived_lately
 from buyerpulse.search.index import PROBES, CellIndex, all_neighbors
 from buyerpulse.search.store import VectorStore, question_hits
 from buyerpulse.sinks.outputs import Outputs
@@ -59,10 +58,8 @@ def update_vector_index(
     If there is no store yet, it is first built from the documents before those days.
     """
     inputs = Inputs(spark, data_dir)
-    documents = materialize(inputs.documents())
-    cut_offs = documents.groupBy("kind").agg(days_before(F.max("arrived_at"), days).alias("cut_off"))
-    # There are three kinds of document, and so three cut-offs.
-    documents, is_recent = documents.join(F.broadcast(cut_offs), "kind"), F.col("arrived_at") >= F.col("cut_off")
+    documents = inputs.documents()
+    is_recent = arrived_lately(documents, days)
     store = VectorStore(spark, Outputs(spark, out_dir).path(_STORE), encoder or inputs.encoder)
     if not store.exists():
         store.build(documents.where(~is_recent))

@@ -1,8 +1,10 @@
-"""Backfills: each job replays an archived table through a streaming job, in order of arrival, and returns its table.
+"""The streaming jobs, run until they have caught up with the input tables. Each returns the table that it keeps.
 
-Afterwards the stream can go on from the same checkpoint with whatever else lands in `<out_dir>/landing`.
+A table that is a folder of files is the landing folder itself: a later call with the same `out_dir` processes only
+the files added since.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -17,72 +19,94 @@ from buyerpulse.plans.search import saved_store
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sources.responses import NEWS, POSTS, PRODUCT_REVIEWS, PRODUCTS
 from buyerpulse.streaming import feeds, news_trends, questions, reviews
-from buyerpulse.streaming.landing import replay
+from buyerpulse.streaming.landing import drain, read_landing, replay
 
-BACKFILL_BATCHES = 3
+# A backlog is worked off in about this many batches, so that a stop does not lose all progress.
+BACKLOG_BATCHES = 3
 
 
-def _backfill(
-    inputs: Inputs, outputs: Outputs, tables: list[str], arrival: str, job: Callable[..., DataStreamWriter], **options
+def _stream(inputs: Inputs, outputs: Outputs, name: str) -> DataFrame:
+    """An input table as a stream. One with too few files for several batches is first copied into more."""
+    table, folder, copy = inputs.table(name), inputs.path(name), f"landing/{name}"
+    if outputs.has(copy) or len(table.inputFiles()) < BACKLOG_BATCHES:
+        folder = outputs.path(copy)
+        if not outputs.has(f"{copy}/_SUCCESS"):
+            rows_per_file = math.ceil(table.count() / BACKLOG_BATCHES)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
+        table = inputs.spark.read.schema(table.schema).parquet(folder)
+    return read_landing(inputs.spark, folder, name, math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES))
+
+
+def _replay_by_arrival(
+    inputs: Inputs, outputs: Outputs, name: str, arrival: str, job: Callable[..., DataStreamWriter]
 ) -> None:
-    loads = {name: consecutive_loads(inputs.table(name), F.unix_micros(arrival), BACKFILL_BATCHES) for name in tables}
-    replay(loads, outputs, partial(job, outputs=outputs, **options))
+    """For the jobs that close weeks, and so need their input in the order in which it arrived."""
+    loads = consecutive_loads(inputs.table(name), F.unix_micros(arrival), BACKLOG_BATCHES)
+    replay({name: loads}, outputs, partial(job, outputs=outputs))
 
 
 def stream_dashboard_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the review counts behind the dashboard current as reviews arrive, however late."""
-    outputs = Outputs(spark, out_dir)
-    _backfill(Inputs(spark, data_dir), outputs, ["labelled_reviews"], "loaded_at", reviews.dashboard_counts)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    drain(reviews.dashboard_counts(_stream(inputs, outputs, "labelled_reviews"), outputs))
     return outputs.versioned(reviews.COUNTS_TABLE, reviews.COUNTS_KEY).read()
 
 
 def stream_review_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Re-evaluate the review alerts of all weeks after every batch, letting late reviews revise their week."""
-    outputs = Outputs(spark, out_dir)
-    _backfill(Inputs(spark, data_dir), outputs, ["labelled_reviews"], "loaded_at", reviews.live_alerts)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    drain(reviews.live_alerts(_stream(inputs, outputs, "labelled_reviews"), outputs))
     return outputs.versioned(reviews.ALERTS_TABLE).read()
 
 
 def stream_closed_week_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each category's weekly sentiment once, eight days after the week ends, and never revise it."""
+    """Replay the archive, publishing each category's weekly sentiment once, eight days after the week ends."""
     outputs = Outputs(spark, out_dir)
-    _backfill(Inputs(spark, data_dir), outputs, ["labelled_reviews"], "loaded_at", reviews.closed_weeks)
+    _replay_by_arrival(Inputs(spark, data_dir), outputs, "labelled_reviews", "loaded_at", reviews.closed_weeks)
     return outputs.versioned(reviews.CLOSED_WEEKS_TABLE).read()
 
 
 def stream_news_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack, deduplicate, score and store news responses as they land."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    _backfill(inputs, outputs, [NEWS.table], "collected_at", feeds.news_history, scorer=inputs.sentiment_scorer)
+    drain(feeds.news_history(_stream(inputs, outputs, NEWS.table), outputs, inputs.sentiment_scorer))
     return outputs.versioned(feeds.NEWS_TABLE, ARTICLE_KEY).read()
 
 
 def stream_news_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass on each article once, however many polls fetch it and however far apart."""
-    outputs = Outputs(spark, out_dir)
-    _backfill(Inputs(spark, data_dir), outputs, [NEWS.table], "collected_at", feeds.first_sightings)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    drain(feeds.first_sightings(_stream(inputs, outputs, NEWS.table), outputs))
     return outputs.read(feeds.FIRST_SIGHTINGS_TABLE)
 
 
 def stream_news_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Re-evaluate news alerts over the whole deduplicated history after each batch, not only within one run."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    _backfill(inputs, outputs, [NEWS.table], "collected_at", news_trends.live_alerts, scorer=inputs.sentiment_scorer)
+    drain(news_trends.live_alerts(_stream(inputs, outputs, NEWS.table), outputs, inputs.sentiment_scorer))
     return outputs.versioned(news_trends.ALERTS_TABLE).read()
 
 
+def stream_news_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the news, publishing each category's mentions and their sentiment per week once it is final."""
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    job = partial(news_trends.weekly_coverage, scorer=inputs.sentiment_scorer)
+    _replay_by_arrival(inputs, outputs, NEWS.table, "collected_at", job)
+    return outputs.read(news_trends.COVERAGE_TABLE)
+
+
 def stream_post_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the post table at the latest poll of the forum as responses land."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    _backfill(inputs, outputs, [POSTS.table], "collected_at", feeds.post_snapshot, scorer=inputs.sentiment_scorer)
+    drain(feeds.post_snapshot(_stream(inputs, outputs, POSTS.table), outputs, inputs.sentiment_scorer))
     return outputs.versioned(feeds.POSTS_TABLE).read()
 
 
 def stream_api_review_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair product searches and review pages as they land on two streams, and store the labelled reviews."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    tables = [PRODUCTS.table, PRODUCT_REVIEWS.table]
-    _backfill(inputs, outputs, tables, "collected_at", feeds.api_review_history, scorer=inputs.sentiment_scorer)
+    searches, pages = (_stream(inputs, outputs, feed.table) for feed in (PRODUCTS, PRODUCT_REVIEWS))
+    drain(feeds.api_review_history(searches, pages, outputs, inputs.sentiment_scorer))
     return outputs.versioned(feeds.API_REVIEWS_TABLE, API_REVIEW_KEY).read()
 
 
@@ -90,5 +114,5 @@ def stream_question_search(spark: SparkSession, data_dir: str, out_dir: str | No
     """Retrieve the ten nearest documents from the saved store for questions as they arrive."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     store = saved_store(inputs, outputs)
-    _backfill(inputs, outputs, ["analyst_questions"], "asked_at", questions.search_questions, store=store)
+    drain(questions.search_questions(_stream(inputs, outputs, "analyst_questions"), outputs, store))
     return outputs.versioned(questions.HITS_TABLE).read()

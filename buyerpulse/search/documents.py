@@ -1,10 +1,11 @@
 """Reviews, articles and posts as labelled text blocks, ready to be embedded and quoted in a prompt."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerpulse.functions.dates import days_before
 from buyerpulse.operators.relational import union_all
 from buyerpulse.sources.responses import ENTRY_KEY
 
@@ -38,7 +39,7 @@ _METADATA = {
 
 def _render(rows: DataFrame, kind: str, key: Sequence[str], arrived_at: str) -> DataFrame:
     lines = [F.concat_ws("", F.lit(f"{label}: "), column) for label, column in _LINES[kind].items()]
-    metadata: Mapping[str, str] = {"source": "source", **_METADATA[kind]}
+    metadata = {"source": "source", **_METADATA[kind]}
     return rows.select(
         F.concat_ws(":", F.lit(kind), *key).alias("doc_id"),
         "source",
@@ -56,3 +57,12 @@ def render(reviews: DataFrame, articles: DataFrame, posts: DataFrame) -> DataFra
         _render(articles.withColumn("source", F.lit("news")), NEWS, ENTRY_KEY, "collected_at"),
         _render(posts.withColumn("source", F.lit("reddit")), POST, ENTRY_KEY, "collected_at"),
     )
+
+
+def arrived_lately(documents: DataFrame, days: int) -> Column:
+    """Whether a document arrived at most `days` before the latest of its kind, as a filter that reaches the scans."""
+    cut_offs = documents.groupBy("kind").agg(F.unix_micros(days_before(F.max("arrived_at"), days)))
+    lately = F.lit(False)
+    for kind, micros in cut_offs.take(len(_LINES)):
+        lately |= (F.col("kind") == kind) & (F.col("arrived_at") >= F.timestamp_micros(F.lit(micros)))
+    return lately

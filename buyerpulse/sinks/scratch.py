@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerpulse import files
 from buyerpulse.sinks.writers import write_table
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -28,12 +29,15 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage by writing it to the shared folder.
+    """Compute a table once and cut its lineage by writing it to the shared folder, until the application ends.
 
     Spark also learns its true size that way: it broadcasts the table in a join only if it is small, and can
     otherwise split the hot keys of the other side.
     """
-    return write_table(table, scratch_folder(table.sparkSession))
+    folder = scratch_folder(table.sparkSession)
+    stored = write_table(table, folder)
+    files.remove_at_exit(table.sparkSession, folder)
+    return stored
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 _SEARCH_RESPONSES = (
     "request_seq bigint, run_id bigint, category string, search_query string, "
@@ -50,3 +51,8 @@ def check_columns(table: DataFrame, required: Iterable[str], table_name: str) ->
     missing = [name for name in required if name not in present]
     if missing:
         raise MissingColumnsError(f"{table_name} lacks the required columns {missing}; it has {present}")
+
+
+def as_declared(table: DataFrame, name: str) -> DataFrame:
+    """A table with exactly the columns of the input table of that name; those it lacks are null."""
+    return table.to(StructType.fromDDL(SCHEMAS[name]))

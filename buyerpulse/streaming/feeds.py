@@ -22,7 +22,7 @@ from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.versioned import VersionedTable
 from buyerpulse.sources import responses as unpack
 from buyerpulse.sources.responses import ENTRY_KEY, NEWS, POSTS, PRODUCT_REVIEWS, PRODUCTS, Feed
-from buyerpulse.streaming.landing import each_batch
+from buyerpulse.streaming.landing import each_batch, to_files
 
 NEWS_TABLE, POSTS_TABLE, API_REVIEWS_TABLE = "live_news", "live_posts", "live_api_reviews"
 FIRST_SIGHTINGS_TABLE = "first_sightings"
@@ -124,9 +124,4 @@ def first_sightings(responses: DataFrame, outputs: Outputs, forget_after: str |
     """Append each article once, although every poll looks a week back and fetches it again."""
     articles = unpack.news_articles(responses, drop_copies=False)
     sightings = articles.select("url", *ENTRY_KEY, "category", "title", "collected_at")
-    return (
-        drop_repeats(sightings, ["url"], forget_after)
-        .writeStream.format("parquet")
-        .option("path", outputs.path(FIRST_SIGHTINGS_TABLE))
-        .option("checkpointLocation", outputs.path(f"checkpoints/{FIRST_SIGHTINGS_TABLE}"))
-    )
+    return to_files(drop_repeats(sightings, ["url"], forget_after), outputs, FIRST_SIGHTINGS_TABLE)

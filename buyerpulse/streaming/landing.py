@@ -12,15 +12,24 @@ from buyerpulse.sources.schemas import SCHEMAS
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def read_landing(spark: SparkSession, folder: str, table: str, max_batch_bytes: int | None = None) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land anywhere under a folder, with the declared schema of `table`."""
-    limits = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
+    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limits).parquet(folder)
 
 
+def _writer(stream: DataFrame, outputs: Outputs, name: str) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
+
+
+def to_files(stream: DataFrame, outputs: Outputs, name: str) -> DataStreamWriter:
+    """A writer that appends every row exactly once to a Parquet table in the output folder."""
+    return _writer(stream, outputs, name).format("parquet").option("path", outputs.path(name))
+
+
 def each_batch(stream: DataFrame, handle: BatchHandler, outputs: Outputs, name: str) -> DataStreamWriter:
     """A writer that hands every batch to `handle` and keeps its progress in the output folder."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
+    return _writer(stream, outputs, name).foreachBatch(handle)
 
 
 def each_result(totals: DataFrame, handle: BatchHandler, outputs: Outputs, name: str, mode: str) -> DataStreamWriter:
@@ -41,7 +50,7 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 def replay(loads: Mapping[str, list[DataFrame]], outputs: Outputs, job: Callable[..., DataStreamWriter]) -> None:
-    """Backfill a streaming job from archived tables: land one load of each table, drain the job, and so on.
+    """Backfill a streaming job in a fixed order: land one load of each table, drain the job, and so on.
 
     `job` is called with one stream per table. A load that has landed before does not land again.
     """

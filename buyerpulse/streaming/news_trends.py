@@ -9,15 +9,16 @@ from buyerpulse.functions.sentiment import label_score
 from buyerpulse.models.sentiment import SentimentScorer
 from buyerpulse.operators import trends
 from buyerpulse.operators.alerts import FEED_THRESHOLDS
-from buyerpulse.operators.feeds import ARTICLE_KEY
+from buyerpulse.operators.feeds import ARTICLE_KEY, label_articles
 from buyerpulse.operators.relational import drop_nulls, rows_in, union_all
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.versioned import VersionedTable
-from buyerpulse.sources.responses import ENTRY_KEY, NEWS
+from buyerpulse.sources.responses import ENTRY_KEY, NEWS, news_articles
 from buyerpulse.streaming.feeds import each_feed_batch, store_articles
+from buyerpulse.streaming.landing import to_files
 
-ALERTS_TABLE = "live_news_alerts"
+ALERTS_TABLE, COVERAGE_TABLE = "live_news_alerts", "weekly_news_coverage"
 _WEEK = ["category", "week_start"]
 
 
@@ -71,20 +72,25 @@ def live_alerts(
     return each_feed_batch({NEWS: responses}, handle, outputs, ALERTS_TABLE)
 
 
-def weekly_windows(articles: DataFrame, delay: str = "8 days") -> DataFrame:
-    """A stream of labelled articles as mean sentiment per category and week of publication.
+def weekly_coverage(
+    responses: DataFrame, outputs: Outputs, scorer: SentimentScorer, delay: str = "8 days"
+) -> DataStreamWriter:
+    """Append each category's news mentions and their mean sentiment per week of publication, once it is final.
 
-    State stays small: once articles published `delay` after a week's end have come in, the week is final and
-    later articles for it are dropped. A time after the article's own collection is not believed.
+    An article counts every time it is fetched, so a widely found one weighs more. A week is final, and its state
+    dropped, once an article published `delay` after its end has come in; later mentions are ignored. So is an
+    article dated after its own collection, which could otherwise close weeks that are still running.
     """
+    articles = label_articles(news_articles(responses, drop_copies=False), scorer, window=None)
     dated = articles.withColumn("published", published_instant("published_at"))
     believed = dated.where(F.col("published") <= F.col("collected_at")).withWatermark("published", delay)
     # Windows count from 1970-01-01, a Thursday.
     monday_to_sunday = F.window("published", "7 days", startTime="4 days")
-    weeks = believed.groupBy("category", monday_to_sunday).agg(*trends.totals_of(label_score("sentiment_label")))
-    return weeks.select(
+    totals = believed.groupBy("category", monday_to_sunday).agg(*trends.totals_of(label_score("sentiment_label")))
+    weeks = totals.select(
         "category",
         utc_day("window.start").alias("week_start"),
-        F.col("row_count").alias("article_count"),
+        F.col("row_count").alias("mentions"),
         trends.mean_score().alias("weekly_sentiment"),
     )
+    return to_files(weeks, outputs, COVERAGE_TABLE)

@@ -30,8 +30,9 @@ def live_alerts(reviews: DataFrame, outputs: Outputs, threshold: float = REVIEW_
     table = outputs.versioned(ALERTS_TABLE)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
+        (latest,) = totals.agg(F.max("week_start")).first()
         alerts = trends.detect_alerts(totals, ["category"], threshold)
-        table.replace(alerts.withColumn("is_recent", trends.is_recent(trends.latest_week(totals))), batch_id)
+        table.replace(alerts.withColumn("is_recent", trends.is_recent(F.lit(latest))), batch_id)
 
     return each_result(review_totals(reviews), publish, outputs, ALERTS_TABLE, "complete")
 

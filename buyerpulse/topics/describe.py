@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerpulse.functions.text import with_pairs
 from buyerpulse.operators.relational import top_k
-from buyerpulse.topics.corpus import modelled_sizes
+from buyerpulse.topics.corpus import modelled_sizes, token_list
 from buyerpulse.topics.lda import LDA
 
 TOPIC_KEY = ["category", "lda_topic"]
@@ -53,13 +53,13 @@ def completion_scores(held_out: DataFrame, model: DataFrame, row_id: Sequence[st
 
     `perplexity` is lower for a better model, and comparable between models with the same vocabulary.
     """
-    single_words = (F.size("terms") + 1) / 2
-    middle = F.floor(single_words / 2).cast("int")
+    tokens = token_list()
+    middle = F.shiftright(F.size(tokens), 1)
     halves = held_out.select(
         "category",
         *row_id,
-        with_pairs(F.slice("terms", 1, middle)).alias("terms"),
-        with_pairs(F.slice("terms", middle + 1, single_words.cast("int") - middle)).alias("withheld"),
+        F.array_join(F.slice(tokens, 1, middle), " ").alias("tokens"),
+        with_pairs(F.slice(tokens, middle + 1, F.size(tokens))).alias("withheld"),
     )
     mixtures = LDA(topics).infer(halves, row_id, modelled_sizes(held_out, model), model)
     withheld = mixtures.select("category", "mixture", F.explode("withheld").alias("term"))

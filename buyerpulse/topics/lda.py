@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buyerpulse.functions.columns import arg_max, array_sums, seeded_choice
-from buyerpulse.models.arrays import from_matrix, look_up, to_matrix
+from buyerpulse.models.arrays import from_matrix, to_matrix
 from buyerpulse.operators.relational import join_summary, spread, union_all
 from buyerpulse.sinks.scratch import cached, materialize
-from buyerpulse.topics.corpus import TOPICS, Corpus
+from buyerpulse.topics.corpus import TOPICS, Corpus, document_terms
 from buyerpulse.topics.variational import Block, set_apart, term_affinity, topic_overlap
 
 _BLOCK = ["category", "block"]
@@ -49,7 +49,7 @@ class LDA:
 
     def fit(self, corpus: Corpus) -> DataFrame:
         """The model of every eligible category. Store it before using it more than once."""
-        documents = corpus.documents.select("category", *corpus.row_id, "terms")
+        documents = corpus.documents.select("category", *corpus.row_id, "tokens")
         draws = [1000.0 + seeded_choice(1000, self.seed, F.lit(topic), "term") for topic in range(self.topics)]
         start = corpus.vocabulary.select(*_TERM, F.array(*draws).alias("counts"))
         is_small = F.col("term_total") <= self.unsplit_terms
@@ -62,7 +62,7 @@ class LDA:
     def infer(self, documents: DataFrame, row_id: Sequence[str], sizes: DataFrame, model: DataFrame) -> DataFrame:
         """The documents of the categories in `sizes`, a stored `category_sizes` table, under the model.
 
-        Their `terms` give way to the number of `known_terms`, the topic `mixture`, its likeliest topic (the
+        Their `tokens` give way to the number of `known_terms`, the topic `mixture`, its likeliest topic (the
         lowest on ties) as `lda_topic`, and `lda_topic_confidence`.
         """
 
@@ -71,14 +71,15 @@ class LDA:
             lengths, words = _encode(block_documents, terms["term"])
             affinity = term_affinity(to_matrix(terms["counts"]), to_matrix(terms["totals"]))
             mixtures = Block(lengths, words).mixtures(affinity.reshape(-1, self.topics), self.prior)
-            kept = block_documents.drop_columns(["block", "terms"]).append_column("known_terms", pa.array(lengths))
+            kept = block_documents.drop_columns(["block", "tokens"]).append_column("known_terms", pa.array(lengths))
             return kept.append_column("mixture", from_matrix(mixtures))
 
-        blocked, tasks = self._in_blocks(documents, row_id, sizes), self._tasks(sizes)
-        used = blocked.select(*_BLOCK, F.explode("terms").alias("term")).distinct().join(model, _TERM)
+        tasks = self._tasks(sizes)
+        blocked = _deal(self._in_blocks(documents, row_id, sizes), tasks)
+        used = blocked.select(*_BLOCK, F.explode(document_terms()).alias("term")).distinct().join(model, _TERM)
         added = StructType.fromDDL("known_terms bigint, mixture array<double>")
-        schema = StructType([*blocked.drop("block", "terms").schema, *added])
-        return _per_block(_deal(blocked, tasks), _deal(used, tasks), infer_block, schema).withColumns(
+        schema = StructType([*blocked.drop("block", "tokens").schema, *added])
+        return _per_block(blocked, _deal(used, tasks), infer_block, schema).withColumns(
             {"lda_topic": arg_max("mixture"), "lda_topic_confidence": F.array_max("mixture")}
         )
 
@@ -178,16 +179,33 @@ def _in_order(documents: pa.Table, row_id: Sequence[str]) -> pa.Table:
     return documents.sort_by([(name, "ascending") for name in row_id])
 
 
-def _encode(documents: pa.Table, terms: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The lengths and words of a `Block`, leaving out the occurrences of any other than `terms`."""
-    document, words = look_up(documents["terms"], terms)
-    return np.bincount(document, minlength=len(documents)), words
+def _occurrences(documents: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    """The row and the text of each of the `document_terms`, row by row."""
+    lists = pc.split_pattern(documents["tokens"], " ")
+    tokens, row = pc.list_flatten(lists).combine_chunks(), np.asarray(pc.list_parent_indices(lists))
+    has_next = row[:-1] == row[1:]
+    pairs = pc.binary_join_element_wise(tokens[:-1], tokens[1:], " ").filter(has_next)
+    rows = np.concatenate([row, row[1:][has_next]])
+    order = rows.argsort(kind="stable")
+    return rows[order], pa.concat_arrays([tokens, pairs]).take(order)
+
+
+def _encode(documents: pa.Table, known: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths and words of a `Block`, leaving out all but the `known` terms."""
+    rows, texts = _occurrences(documents)
+    words = np.asarray(pc.index_in(texts, known).fill_null(-1), np.intp)
+    return np.bincount(rows[words >= 0], minlength=len(documents)), words[words >= 0]
 
 
 def _pack(documents: pa.Table) -> pa.Table:
     """A block as one row, so that no pass has to read its terms as text again."""
-    terms = pc.unique(pc.list_flatten(documents["terms"]))
-    lengths, words = (values.astype(np.int32).tobytes() for values in _encode(documents, terms))
-    key = {name: documents[name][:1] for name in _BLOCK}
-    listed = pa.ListArray.from_arrays([0, len(terms)], terms)
-    return pa.table({**key, "terms": listed, "lengths": [lengths], "words": [words]})
+    rows, texts = _occurrences(documents)
+    coded = texts.dictionary_encode()
+    return pa.table(
+        {
+            **{name: documents[name][:1] for name in _BLOCK},
+            "terms": pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary),
+            "lengths": [np.bincount(rows).astype(np.int32).tobytes()],
+            "words": [np.asarray(coded.indices, np.int32).tobytes()],
+        }
+    )

@@ -1,17 +1,59 @@
-"""Every job with an exact result returns what its DuckDB statement does."""
+"""Every job on the sample tables, on dirty tables and on empty ones. Exact results equal their DuckDB statements."""
+
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from buyerpulse.cli import find_jobs
 from buyerpulse.plans import sql
-from tests.support import assert_same_rows, stated
+from tests.dirty_data import DirtyData
+from tests.support import assert_same_rows, records, stated, write_inputs
+
+
+def needs_no_options(job) -> bool:
+    return all(option.default is not option.empty for option in list(inspect.signature(job).parameters.values())[2:])
+
+
+JOBS = {name: job for name, job in find_jobs().items() if needs_no_options(job)}
+STATED = [name for name in JOBS if name in sql.names()]
+UNSTATED = [name for name in JOBS if name not in STATED]
+
+
+@pytest.fixture(scope="module")
+def folders(spark, data_dir, tmp_path_factory):
+    return {
+        "sample": data_dir,
+        "dirty": write_inputs(tmp_path_factory.mktemp("dirty"), **DirtyData(seed=1).tables()),
+        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The result of every selected case. They are computed a few at a time, as one small job leaves cores idle."""
+
+    def compute(tables, name):
+        return records(JOBS[name](spark, folders[tables]))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(compute, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
 
-JOBS = find_jobs()
-STATED_JOBS = sorted(set(sql.names()).intersection(JOBS))
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "dirty", "empty"])
+def test_job_equals_its_statement(results, folders, tables, name):
+    expected = stated(folders[tables], name)
+    assert expected or tables != "sample"
+    assert_same_rows(results[tables, name].result(), expected)
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_equals_its_statement(spark, data_dir, name):
-    expected = stated(data_dir, name)
-    assert expected
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+@pytest.mark.parametrize("name", UNSTATED)
+@pytest.mark.parametrize("tables", ["dirty", "empty"])
+def test_job_gives_no_nan_and_nothing_from_nothing(results, tables, name):
+    rows = results[tables, name].result()
+    numbers = [value for row in rows for value in row.values() if isinstance(value, float)]
+    assert all(abs(number) < float("inf") for number in numbers)
+    assert tables == "dirty" or not any(value for row in rows for value in row.values())

@@ -166,3 +166,22 @@ def test_the_backfill_passes_on_one_whole_copy_of_each_article(spark, data_dir):
     copies = [{name: row[name] for name in passed[0]} for row in stated(data_dir, "flatten_news_articles")]
     assert len(passed) == len({row["url"] for row in passed}) == len({row["url"] for row in copies})
     assert all(row in copies for row in passed)
+
+
+def test_a_week_of_coverage_is_final_once_later_news_come_in(outputs):
+    batches = [
+        [news(1, article("a", "good", 0), article("future", "bad", 500), day=5)],
+        [news(2, article("b", "bad", 6.9), article("c", "good", 6), article("d", "bad", 15.5), day=16)],
+        [news(3, article("late", "bad", 1), day=17)],
+    ]
+    run(outputs, partial(news_trends.weekly_coverage, scorer=SCORER), news_responses=batches)
+    assert tuples(outputs.read(news_trends.COVERAGE_TABLE)) == [("Toys", date(2024, 1, 1), 3, 1 / 3)]
+
+
+def test_a_later_call_picks_up_the_files_added_to_a_table(spark, outputs, tmp_path, archive):
+    for arrived in (archive[:200], archive[200:]):
+        landed = table(spark, "labelled_reviews", arrived).repartition(3)
+        landed.write.parquet(f"{tmp_path}/labelled_reviews.parquet", mode="append")
+        counts = streams.stream_dashboard_counts(spark, tmp_path, outputs.folder)
+    assert sum(count for (count,) in tuples(counts, "review_count")) == len(archive)
+    assert len(outputs.versioned(reviews.COUNTS_TABLE).versions()) >= 4

@@ -15,11 +15,11 @@ from buyerpulse.topics.lda import LDA
 from buyerpulse.topics.variational import Block, exp_digamma
 from tests.support import assert_same_rows, query, records, stated, table, tuples, write_inputs
 
-DOCUMENTS = "id int, category string, terms array<string>"
+DOCUMENTS = "id int, category string, tokens string"
 
 
 def documents(spark, **categories: list[list[str]]):
-    rows = [{"category": name, "terms": terms} for name, texts in categories.items() for terms in texts]
+    rows = [{"category": name, "tokens": " ".join(terms)} for name, texts in categories.items() for terms in texts]
     return table(spark, DOCUMENTS, [{**row, "id": number} for number, row in enumerate(rows)])
 
 
@@ -69,7 +69,7 @@ def test_pairs_span_removed_words_and_overlap(spark):
 
 
 def test_both_frequency_limits_are_included(spark):
-    texts = [[f"in{size}" for size in (4, 5, 16, 17) if number < size] * 2 for number in range(20)]
+    texts = [[f"in{size} only{number}" for size in (4, 5, 16, 17) if number < size] * 2 for number in range(20)]
     corpus = Corpus.of(documents(spark, edge=texts, empty=[[]] * 20, few=[["a"]] * 19), ["id"])
     assert tuples(corpus.vocabulary, "term", "doc_freq") == [("in16", 16), ("in5", 5)]
     assert tuples(corpus.skipped()) == [
@@ -102,7 +102,7 @@ def test_a_block_agrees_with_inference_one_document_at_a_time():
 def test_planted_topics_are_recovered(planted):
     lda = LDA(topics=3, block_terms=1000)
     tagged = records(lda.infer(planted.documents, ["id"], planted.eligible(), materialize(lda.fit(planted))))
-    theme = {row["id"]: row["terms"][0][0] for row in records(planted.documents) if row["terms"]}
+    theme = {row["id"]: row["tokens"][:1] for row in records(planted.documents)}
     assert Counter(row["category"] for row in tagged) == {"large": 602, "small": 60}
     found = {(row["category"], theme[row["id"]], row["lda_topic"]) for row in tagged if row["known_terms"]}
     assert len(found) == len({(category, topic) for category, _, topic in found}) == 6

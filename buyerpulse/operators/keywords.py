@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from buyerpulse.functions.columns import ColumnOrName
 from buyerpulse.functions.dates import published_day, utc_day
-from buyerpulse.functions.text import words
+from buyerpulse.functions.text import only, words
+from buyerpulse.models.categories import MAX_KEYWORDS
 from buyerpulse.operators.feeds import PRODUCTS_PER_SEARCH
 from buyerpulse.operators.relational import count_by, drop_nulls, keep_first, top_k
 from buyerpulse.sources.responses import ENTRY_KEY
+from buyerpulse.sources.tables import collect_bounded
 
 LOOK_BACK_DAYS = 7
 POSTS_PER_QUERY = 100
@@ -24,8 +26,8 @@ def _word_sequence(text: ColumnOrName) -> Column:
 def match_keywords(corpus: DataFrame, fields: Sequence[str], keywords: DataFrame) -> DataFrame:
     """One row per corpus row and keyword with one of its `phrases` inside one of the fields.
 
-    Rows meet only the phrases that start with one of their words, in an equi-join. A keyword is matched by
-    its first phrase that occurs, so the result needs no deduplication.
+    Rows meet only the phrases that start with one of their words, in an equi-join, and a row without any such word
+    does not reach it. A keyword is matched by its first phrase that occurs, so the result needs no deduplication.
     """
     usable = F.array_remove(F.transform("phrases", _word_sequence), "  ")
     phrases = (
@@ -33,8 +35,9 @@ def match_keywords(corpus: DataFrame, fields: Sequence[str], keywords: DataFrame
         .select("*", F.posexplode("phrases").alias("_place", "_phrase"))
         .withColumn("_word", F.substring_index(F.trim("_phrase"), " ", 1))
     )
+    first_words = {word for (word,) in collect_bounded(phrases.select("_word"), MAX_KEYWORDS, "The taxonomy")}
     texts = corpus.withColumn("_text", F.concat_ws("|", *map(_word_sequence, fields))).withColumn(
-        "_word", F.explode(F.array_distinct(F.split("_text", " ")))
+        "_word", F.explode(F.array_distinct(only(F.split("_text", " "), first_words)))
     )
     text = F.col("_text")
     earlier_match = F.exists(F.slice("phrases", 1, F.col("_place")), lambda phrase: text.contains(phrase))

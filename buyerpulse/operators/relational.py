@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.columns import ColumnOrName
+from buyerpulse.functions.columns import ColumnOrName, seeded_choice
 from buyerpulse.functions.text import is_blank
 from buyerpulse.session import shuffle_width
 
@@ -34,9 +34,15 @@ def compute_once(table: DataFrame, name: str, value: Column) -> DataFrame:
     return table.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def spread(table: DataFrame, *key: str, min_tasks: int = 0) -> DataFrame:
+def spread(table: DataFrame, *key: str) -> DataFrame:
     """Deal out rows that are small but costly to work on. Going by size, Spark would give them to a few tasks."""
-    return table.repartition(max(shuffle_width(table.sparkSession), min_tasks), *key)
+    return table.repartition(shuffle_width(table.sparkSession), *key)
+
+
+def deal(table: DataFrame, key: Sequence[str], part: str, tasks: int) -> DataFrame:
+    """Add `task` and partition by it. The numbered parts of a key go to the tasks in turn, so each gets as many."""
+    task = F.pmod(seeded_choice(tasks, 0, *key) + F.col(part), tasks)
+    return table.withColumn("task", task).repartitionById(tasks, "task")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -64,6 +70,11 @@ def rows_not_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
     return _match(rows, others, key, "left_anti")
 
 
+def in_range_of(load: DataFrame, column: str) -> Column:
+    """A filter for the values between a load's least and greatest, so that Parquet can skip the files of others."""
+    return F.col(column).between(load.agg(F.min(column)).scalar(), load.agg(F.max(column)).scalar())
+
+
 def _one_per_key(table: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
     columns = table.columns
     rest = F.struct(*[name for name in columns if name not in key])

@@ -10,8 +10,6 @@ from buyerpulse.functions.columns import seeded_hash
 from buyerpulse.operators.relational import number_rows
 from buyerpulse.session import shuffle_width
 
-SAMPLE_COLUMNS = ("draw_no", "group_size", "sample_weight")
-
 
 def stratified_sample(
     table: DataFrame, strata: Sequence[str], row_id: Sequence[str], ratio: float = 0.3, seed: int = 42

@@ -16,7 +16,7 @@ def _run_totals(inputs: Inputs, feed: Feed) -> DataFrame:
 
 
 def weekly_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's weekly mean sentiment, its two-week rolling mean and the changes that alerts judge."""
+    """Each category's weekly mean sentiment, its two-week rolling mean and the changes that alerts look at."""
     totals = alerts.review_totals(Inputs(spark, data_dir).archive())
     return trends.sentiment_series(totals, ["category"]).drop(*trends.TOTALS)
 

@@ -4,15 +4,12 @@ Give the ingest jobs the data folder as their `out_dir`. Alerts, dashboards and
 with the labels of whichever scorer was used, instead of unpacking and scoring all responses again.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerpulse.models.sentiment import SentimentScorer
 from buyerpulse.operators import keywords
 from buyerpulse.operators.feeds import API_REVIEW_KEY, ARTICLE_KEY
-from buyerpulse.operators.history import same_runs_as
-from buyerpulse.operators.relational import union_all
+from buyerpulse.operators.relational import in_range_of, union_all
 from buyerpulse.plans.inputs import INGESTED, Inputs
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.outputs import Outputs
@@ -20,13 +17,13 @@ from buyerpulse.sources import responses
 from buyerpulse.sources.responses import FEEDS, NEWS, POSTS, PRODUCT_REVIEWS, PRODUCTS, Feed
 
 
-def _quarantine(inputs: Inputs, outputs: Outputs, feeds: Sequence[Feed]) -> DataFrame:
-    return outputs.quarantine({feed: inputs.responses(feed) for feed in feeds})
+def _quarantine(inputs: Inputs, outputs: Outputs, name: str, *feeds: Feed) -> DataFrame:
+    return outputs.quarantine(name, responses.failed_responses({feed: inputs.responses(feed) for feed in feeds}))
 
 
 def quarantine_failed_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the failed and malformed responses of all feeds, with their bodies, for someone to look into."""
-    return _quarantine(Inputs(spark, data_dir), Outputs(spark, out_dir), FEEDS)
+    return _quarantine(Inputs(spark, data_dir), Outputs(spark, out_dir), "all_feeds", *FEEDS)
 
 
 def flatten_news_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +51,11 @@ def ingest_news(
 ) -> DataFrame:
     """Append one labelled article per run and url to the news history. Loading a run again adds nothing."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    runs = same_runs_as(inputs.responses(NEWS))
+    runs = in_range_of(inputs.responses(NEWS), "run_id")
     history, _ = side_by_side(
         spark,
         lambda: outputs.append(INGESTED[NEWS], inputs.scored(NEWS, scorer), ARTICLE_KEY, within=runs),
-        lambda: _quarantine(inputs, outputs, [NEWS]),
+        lambda: _quarantine(inputs, outputs, INGESTED[NEWS], NEWS),
     )
     return history
 
@@ -70,7 +67,9 @@ def ingest_posts(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     posts = outputs.versioned(INGESTED[POSTS])
     side_by_side(
-        spark, lambda: posts.replace(inputs.scored(POSTS, scorer)), lambda: _quarantine(inputs, outputs, [POSTS])
+        spark,
+        lambda: posts.replace(inputs.scored(POSTS, scorer)),
+        lambda: _quarantine(inputs, outputs, INGESTED[POSTS], POSTS),
     )
     return posts.read()
 
@@ -80,11 +79,11 @@ def ingest_api_reviews(
 ) -> DataFrame:
     """Append the labelled reviews of each search's top products to their history, once per run."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    runs = same_runs_as(inputs.responses(PRODUCTS))
+    runs = in_range_of(inputs.responses(PRODUCTS), "run_id")
     history, _ = side_by_side(
         spark,
         lambda: outputs.append(INGESTED[PRODUCTS], inputs.scored(PRODUCTS, scorer), API_REVIEW_KEY, within=runs),
-        lambda: _quarantine(inputs, outputs, [PRODUCTS, PRODUCT_REVIEWS]),
+        lambda: _quarantine(inputs, outputs, INGESTED[PRODUCTS], PRODUCTS, PRODUCT_REVIEWS),
     )
     return history
 

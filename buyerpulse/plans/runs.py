@@ -13,12 +13,11 @@ from buyerpulse.models.sentiment import SentimentScorer
 from buyerpulse.operators import feed_runs, feeds, reviews
 from buyerpulse.operators.alerts import ALERT_ORDER, category_alerts
 from buyerpulse.operators.categories import categorize_reviews
-from buyerpulse.operators.history import same_runs_as
-from buyerpulse.operators.relational import row_counts, rows_in, rows_not_in, union_all
+from buyerpulse.operators.relational import in_range_of, row_counts, rows_in, rows_not_in, union_all
 from buyerpulse.operators.reviews import REVIEW_KEY
 from buyerpulse.plans.inputs import INGESTED, Inputs
 from buyerpulse.session import side_by_side
-from buyerpulse.sinks.outputs import QUARANTINE_KEY, QUARANTINE_TABLE, Outputs
+from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sources.responses import NEWS, failures, response_outcomes
 from buyerpulse.sources.schemas import check_columns
@@ -105,13 +104,13 @@ def publish_review_archive(
 
 
 def _process_news_runs(responses: DataFrame, due: DataFrame, outputs: Outputs, scorer: SentimentScorer) -> DataFrame:
-    """Quarantine, store, judge and report the `due` runs, and return their ledger rows. No step adds a row twice."""
-    runs = same_runs_as(due)
+    """Quarantine, store, check and report the `due` runs, and return their ledger rows. No step adds a row twice."""
+    runs = in_range_of(due, "run_id")
     responses = rows_in(responses.where(runs), due, ["run_id"])
 
     def check_responses() -> DataFrame:
         outcomes = materialize(response_outcomes(responses, NEWS))
-        outputs.append(QUARANTINE_TABLE, failures(outcomes), QUARANTINE_KEY, within=runs)
+        outputs.quarantine(INGESTED[NEWS], failures(outcomes))
         return outcomes.select(
             "run_id",
             F.lit(1).alias("requests"),
@@ -119,7 +118,7 @@ def _process_news_runs(responses: DataFrame, due: DataFrame, outputs: Outputs, s
             F.col("entry_count").alias("articles_fetched"),
         )
 
-    def judge_articles() -> DataFrame:
+    def report_articles() -> DataFrame:
         articles = feeds.label_articles(feeds.distinct_articles(responses), scorer)
         history = outputs.append(INGESTED[NEWS], articles, feeds.ARTICLE_KEY, within=runs)
         totals = materialize(feed_runs.run_totals(NEWS, rows_in(history.where(runs), due, ["run_id"])))
@@ -133,7 +132,7 @@ def _process_news_runs(responses: DataFrame, due: DataFrame, outputs: Outputs, s
         sent = rows_in(outbox.where(F.col("feed") == NEWS.name), due, ["run_id"])
         return sent.select("run_id", F.col("row_count").alias("articles_kept"), "alert_count")
 
-    facts = union_all(due, *side_by_side(outputs.spark, check_responses, judge_articles))
+    facts = union_all(due, *side_by_side(outputs.spark, check_responses, report_articles))
     return facts.groupBy("run_id").agg(
         F.min("run_day").alias("run_day"), *[F.sum(name).alias(name) for name in _LEDGER_COUNTS]
     )

@@ -2,6 +2,8 @@
 SELECT * FROM (
     SELECT keyword_id, feed, category, keyword,
            regexp_replace(' ' || lower(phrase) || ' ', '[^a-z]+', ' ', 'g') AS words
-    FROM (SELECT *, unnest(if(feed = 'post', string_split(keyword, ' OR '), [keyword])) AS phrase FROM category_keywords)
+    FROM (
+        SELECT *, unnest(if(feed = 'post', string_split(keyword, ' OR '), [keyword])) AS phrase FROM category_keywords
+    )
 )
 WHERE words <> ' '

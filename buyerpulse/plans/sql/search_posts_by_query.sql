@@ -5,7 +5,9 @@ WITH posts AS (
 ),
 matches AS (
     SELECT DISTINCT keyword_id, category, request_seq, entry_no, title, score
-    FROM (SELECT *, regexp_replace(' ' || lower(unnest([title, selftext])) || ' ', '[^a-z]+', ' ', 'g') AS text FROM posts)
+    FROM (
+        SELECT *, regexp_replace(' ' || lower(unnest([title, selftext])) || ' ', '[^a-z]+', ' ', 'g') AS text FROM posts
+    )
     JOIN keyword_phrases ON feed = 'post' AND contains(text, words)
 )
 SELECT keyword_id,

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from buyerpulse.models.categories import CategoryScorer
 from buyerpulse.operators import feeds, reviews
 from buyerpulse.operators.categories import NAME, product_names, upsert_categories
-from buyerpulse.operators.history import API_REVIEW_HISTORY, ARTICLE_HISTORY, same_runs_as
-from buyerpulse.operators.relational import consecutive_loads
+from buyerpulse.operators.history import API_REVIEW_HISTORY, ARTICLE_HISTORY
+from buyerpulse.operators.relational import consecutive_loads, in_range_of
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.review_store import append_reviews, history_and_recent, read_store, store_summary
@@ -40,7 +40,7 @@ def upsert_api_review_history(
     inputs = Inputs(spark, data_dir)
     table = Outputs(spark, out_dir).versioned("api_review_history", API_REVIEW_HISTORY.key)
     for searches in consecutive_loads(inputs.responses(PRODUCTS), F.col("run_id"), loads):
-        fetched = feeds.api_reviews(searches, inputs.responses(PRODUCT_REVIEWS).where(same_runs_as(searches)))
+        fetched = feeds.api_reviews(searches, inputs.responses(PRODUCT_REVIEWS).where(in_range_of(searches, "run_id")))
         API_REVIEW_HISTORY.merge(table, feeds.label_api_reviews(fetched, inputs.sentiment_scorer))
     return API_REVIEW_HISTORY.read(table)
 

@@ -1,7 +1,7 @@
 """The streaming jobs, run until they have caught up with the input tables. Each returns the table that it keeps.
 
-A table that is a folder of files is the landing folder itself: a later call with the same `out_dir` processes only
-the files added since.
+An input table is its own landing folder: a later call with the same `out_dir` processes only the files added since.
+The two replays are one-off backfills.
 """
 
 import math
@@ -17,23 +17,23 @@ from buyerpulse.operators.relational import consecutive_loads
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.plans.search import saved_store
 from buyerpulse.sinks.outputs import Outputs
+from buyerpulse.sinks.writers import read_like
 from buyerpulse.sources.responses import NEWS, POSTS, PRODUCT_REVIEWS, PRODUCTS
 from buyerpulse.streaming import feeds, news_trends, questions, reviews
-from buyerpulse.streaming.landing import drain, read_landing, replay
+from buyerpulse.streaming.landing import drain, read_landing, replay, to_files
 
 # A backlog is worked off in about this many batches, so that a stop does not lose all progress.
 BACKLOG_BATCHES = 3
 
 
 def _stream(inputs: Inputs, outputs: Outputs, name: str) -> DataFrame:
-    """An input table as a stream. One with too few files for several batches is first copied into more."""
-    table, folder, copy = inputs.table(name), inputs.path(name), f"landing/{name}"
-    if outputs.has(copy) or len(table.inputFiles()) < BACKLOG_BATCHES:
-        folder = outputs.path(copy)
-        if not outputs.has(f"{copy}/_SUCCESS"):
-            rows_per_file = math.ceil(table.count() / BACKLOG_BATCHES)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-        table = inputs.spark.read.schema(table.schema).parquet(folder)
+    """An input table as a stream. One that starts with too few files for several batches is relayed in smaller ones."""
+    table, folder, relay = inputs.table(name), inputs.path(name), f"relayed/{name}"
+    if outputs.has(relay) or len(table.inputFiles()) < BACKLOG_BATCHES:
+        # Only as a pattern may a stream's path name a single file.
+        source = read_landing(inputs.spark, f"{inputs.data_dir}/{{{name}.parquet}}", name)
+        drain(to_files(source, outputs, relay).option("maxRecordsPerFile", math.ceil(table.count() / BACKLOG_BATCHES)))
+        table, folder = read_like(table, outputs.path(relay)), outputs.path(relay)
     return read_landing(inputs.spark, folder, name, math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES))
 
 

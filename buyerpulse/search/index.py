@@ -83,8 +83,9 @@ class CellIndex:
         """The `k` nearest members of each query's nearest cells; more are visited if they could be too small."""
         enough = 1 + np.searchsorted(np.cumsum(np.sort(self.sizes[self.sizes > 0])), k)
         routed = materialize(self.with_cells(queries, max(probes, int(enough))))
-        visited = routed.select(F.explode("cells").alias("cell")).distinct().toArrow()["cell"].to_pylist()
-        return search_cells(routed, self.members.where(F.col("cell").isin(visited)), k)
+        visited = routed.select(F.explode("cells").alias("cell")).distinct().take(MAX_CELLS)
+        is_visited = f"cell IN ({', '.join(str(row.cell) for row in visited)})" if visited else "false"
+        return search_cells(routed, self.members.where(is_visited), k)
 
     def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
         """How many cells a few sample `queries` must visit to find that share of their exact neighbours."""

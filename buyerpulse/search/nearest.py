@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from buyerpulse.functions.columns import seeded_choice
 from buyerpulse.models.arrays import to_matrix
-from buyerpulse.operators.relational import top_k
+from buyerpulse.operators.relational import deal, top_k
 from buyerpulse.session import shuffle_width
 from buyerpulse.sinks.scratch import materialize
 
@@ -94,9 +94,7 @@ def search_cells(probes: DataFrame, vectors: DataFrame, k: int, tile_rows: int =
             seeded_choice(F.col(own_part), 0, row_id).alias(own_part),
             F.explode(F.sequence(F.lit(0), F.col(other_part) - 1)).alias(other_part),
         )
-        # Dealing cells out in turn loads the tasks more evenly than hashing them.
-        task = F.pmod(F.col("cell") + seeded_choice(tasks, 0, "query_part", "vector_part"), tasks)
-        return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *_TILE)
+        return deal(rows, ["query_part", "vector_part"], "cell", tasks).groupBy("task", *_TILE)
 
     def search_tile(queries: pa.Table, members: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_candidates(queries, [members], k), arrow_schema).combine_chunks()

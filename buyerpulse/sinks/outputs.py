@@ -8,14 +8,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from buyerpulse import files
-from buyerpulse.operators.relational import union_all
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.scratch import scratch_folder
 from buyerpulse.sinks.versioned import VersionedTable
 from buyerpulse.sinks.writers import append_missing, read_like, write_table
-from buyerpulse.sources.responses import Feed, failed_responses
-
-QUARANTINE_TABLE, QUARANTINE_KEY = "failed_responses", ("feed", "request_seq")
 
 log = logging.getLogger("buyerpulse")
 
@@ -49,10 +45,9 @@ class Outputs:
         append_missing(rows, self.path(name), key, within=within)
         return read_like(rows, self.path(name))
 
-    def quarantine(self, responses: Mapping[Feed, DataFrame]) -> DataFrame:
-        """Add the failed ones among each feed's responses to the quarantine table, once each, and return it."""
-        failed = union_all(*[failed_responses(landed, feed) for feed, landed in responses.items()])
-        return self.append(QUARANTINE_TABLE, failed, QUARANTINE_KEY)
+    def quarantine(self, name: str, failed: DataFrame) -> DataFrame:
+        """Add failed responses, once each, to the table `quarantine/<name>` and return it."""
+        return self.append(f"quarantine/{name}", failed, ["feed", "request_seq"])
 
     def versioned(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), key)

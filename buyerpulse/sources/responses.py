@@ -4,6 +4,7 @@ A response is sound if its status is 200 and its body is one complete JSON objec
 schema. Sound responses are unpacked into one row per entry; all others are set aside with a reason.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from buyerpulse.functions.dates import from_epoch_seconds
 from buyerpulse.functions.text import or_empty, trimmed
-from buyerpulse.operators.relational import compute_once
+from buyerpulse.operators.relational import compute_once, union_all
 
 
 @dataclass(frozen=True)
@@ -104,9 +105,9 @@ def failures(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("reason").isNotNull()).drop("entry_count")
 
 
-def failed_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The responses that are not sound, once each, with 'bad_status' or 'bad_body' as the reason."""
-    return failures(response_outcomes(responses, feed))
+def failed_responses(responses: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The responses of some feeds that are not sound, once each, with 'bad_status' or 'bad_body' as the reason."""
+    return union_all(*[failures(response_outcomes(landed, feed)) for feed, landed in responses.items()])
 
 
 def _entries(responses: DataFrame, feed: Feed, drop_copies: bool) -> DataFrame:

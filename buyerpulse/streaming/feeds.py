@@ -15,8 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from buyerpulse.models.sentiment import SentimentScorer
 from buyerpulse.operators import feeds
 from buyerpulse.operators.feeds import API_REVIEW_KEY, ARTICLE_KEY, LISTING_KEY
-from buyerpulse.operators.history import same_runs_as
-from buyerpulse.operators.relational import keep_first, rows_in, union_all
+from buyerpulse.operators.relational import in_range_of, keep_first, rows_in, union_all
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.versioned import VersionedTable
@@ -37,7 +36,11 @@ def each_feed_batch(
         landed = {
             feed: batch.where(F.col("feed") == feed.name).select(*stream.columns) for feed, stream in streams.items()
         }
-        side_by_side(batch.sparkSession, lambda: handle(*landed.values(), batch_id), lambda: outputs.quarantine(landed))
+        side_by_side(
+            batch.sparkSession,
+            lambda: handle(*landed.values(), batch_id),
+            lambda: outputs.quarantine(name, unpack.failed_responses(landed)),
+        )
 
     tagged = [stream.withColumn("feed", F.lit(feed.name)) for feed, stream in streams.items()]
     return each_batch(union_all(*tagged), split, outputs, name)
@@ -47,7 +50,7 @@ def store_articles(table: VersionedTable, responses: DataFrame, scorer: Sentimen
     """Score and store the articles that are new to their run, or were fetched before the stored copy."""
     fetched = unpack.news_articles(responses, drop_copies=False).withColumn("is_new", F.lit(True))
     if table.exists():
-        stored = table.scan().where(same_runs_as(responses))
+        stored = table.scan().where(in_range_of(responses, "run_id"))
         fetched = union_all(fetched, stored.select(*ARTICLE_KEY, *ENTRY_KEY, F.lit(False).alias("is_new")))
     winners = keep_first(fetched, ARTICLE_KEY, [*ENTRY_KEY, "is_new"]).where("is_new").drop("is_new")
     table.update(feeds.label_articles(winners, scorer), batch_id)
@@ -96,7 +99,7 @@ def api_review_history(
             lambda: reviews.update(unpack.product_reviews(new_pages, drop_copies=False), batch_id),
         )
         touched = union_all(*[log.changes(batch_id).select(*LISTING_KEY) for log in (listings, reviews)])
-        runs = same_runs_as(touched)
+        runs = in_range_of(touched, "run_id")
         sides = [rows_in(log.read().where(runs), touched.distinct(), LISTING_KEY) for log in (listings, reviews)]
         table.update(feeds.label_api_reviews(feeds.pair_reviews(*sides), scorer), batch_id)
 

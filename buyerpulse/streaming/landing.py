@@ -55,8 +55,8 @@ def replay(loads: Mapping[str, list[DataFrame]], outputs: Outputs, job: Callable
     `job` is called with one stream per table. A load that has landed before does not land again.
     """
     for number, tables in enumerate(zip(*loads.values(), strict=True)):
-        folders = {f"landing/{name}/{number}": table for name, table in zip(loads, tables, strict=True)}
+        folders = {f"replayed/{name}/{number}": table for name, table in zip(loads, tables, strict=True)}
         outputs.save_all({folder: table for folder, table in folders.items() if not outputs.has(f"{folder}/_SUCCESS")})
         if number == 0:
-            writer = job(*[read_landing(outputs.spark, outputs.path(f"landing/{name}"), name) for name in loads])
+            writer = job(*[read_landing(outputs.spark, outputs.path(f"replayed/{name}"), name) for name in loads])
         drain(writer)

@@ -50,11 +50,11 @@ def _corrections(articles: VersionedTable, batch_id: int) -> DataFrame:
 def live_alerts(
     responses: DataFrame, outputs: Outputs, scorer: SentimentScorer, threshold: float = FEED_THRESHOLDS[NEWS.name]
 ) -> DataStreamWriter:
-    """Judge the whole history, one article per url, after every batch. Unreadable times are set aside."""
+    """Evaluate the whole history, one article per url, after every batch. Unreadable times are set aside."""
     articles = outputs.versioned("alerting_news", ARTICLE_KEY)
     totals, alerts = outputs.versioned("news_totals"), outputs.versioned(ALERTS_TABLE)
 
-    def judge(batch_id: int) -> None:
+    def evaluate(batch_id: int) -> None:
         changes = drop_nulls(_corrections(articles, batch_id), *_WEEK)
         summands = changes.unionByName(totals.read()) if totals.exists() else changes
         summed = summands.groupBy(*_WEEK).agg(*[F.sum(name).alias(name) for name in ("scored_count", "score_sum")])
@@ -67,7 +67,7 @@ def live_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store_articles(articles, batch, scorer, batch_id)
-        side_by_side(outputs.spark, lambda: judge(batch_id), lambda: set_aside_undated(batch_id))
+        side_by_side(outputs.spark, lambda: evaluate(batch_id), lambda: set_aside_undated(batch_id))
 
     return each_feed_batch({NEWS: responses}, handle, outputs, ALERTS_TABLE)
 

@@ -26,7 +26,7 @@ def dashboard_counts(reviews: DataFrame, outputs: Outputs) -> DataStreamWriter:
 
 
 def live_alerts(reviews: DataFrame, outputs: Outputs, threshold: float = REVIEW_THRESHOLD) -> DataStreamWriter:
-    """Judge all weeks again after every batch: late reviews revise their week, and void alerts disappear."""
+    """Evaluate all weeks again after every batch: late reviews revise their week, and void alerts disappear."""
     table = outputs.versioned(ALERTS_TABLE)
 
     def publish(totals: DataFrame, batch_id: int) -> None:

@@ -1,32 +1,31 @@
 """Fitting and applying one latent Dirichlet allocation per category.
 
 A model is a table: per category and term, the term's pseudo-`counts` in each topic and the topics' `totals`.
-It is never collected, so a vocabulary may have any size. Documents are cut into blocks of a bounded number of
-term occurrences, and a join hands each block the rows of just the terms that it uses.
+It is never collected, so a vocabulary may have any size. Documents are cut into blocks, and a join hands each
+block the rows of just the terms that it uses.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buyerpulse.functions.columns import arg_max, array_sums, seeded_choice
+from buyerpulse.functions.columns import arg_max, seeded_choice
 from buyerpulse.models.arrays import from_matrix, to_matrix
-from buyerpulse.operators.relational import join_summary, spread, union_all
+from buyerpulse.operators.relational import join_summary, union_all
 from buyerpulse.sinks.scratch import cached, materialize
-from buyerpulse.topics.corpus import TOPICS, Corpus, document_terms
-from buyerpulse.topics.variational import Block, set_apart, term_affinity, topic_overlap
+from buyerpulse.topics.blocks import BLOCK, Blocks, encode, in_order
+from buyerpulse.topics.corpus import TOPICS, Corpus
+from buyerpulse.topics.variational import Documents, set_apart, term_affinity, topic_overlap
 
-_BLOCK = ["category", "block"]
 _TERM = ["category", "term"]
 _COUNTS = "category string, term string, counts array<double>"
-_PACKED = "category string, block int, terms array<string>, lengths binary, words binary"
+_PACKED = "category string, block int, lengths binary, words binary"
 
 
 @dataclass(frozen=True)
@@ -49,15 +48,10 @@ class LDA:
 
     def fit(self, corpus: Corpus) -> DataFrame:
         """The model of every eligible category. Store it before using it more than once."""
-        documents = corpus.documents.select("category", *corpus.row_id, "tokens")
-        draws = [1000.0 + seeded_choice(1000, self.seed, F.lit(topic), "term") for topic in range(self.topics)]
-        start = corpus.vocabulary.select(*_TERM, F.array(*draws).alias("counts"))
         is_small = F.col("term_total") <= self.unsplit_terms
         small, large = corpus.eligible().where(is_small), corpus.eligible().where(~is_small)
-        model = self._fit_unsplit(documents, corpus.row_id, start, small)
-        if large.isEmpty():
-            return model
-        return model.unionByName(self._fit_split(documents, corpus.row_id, start, large))
+        model = self._fit_unsplit(corpus, small)
+        return model if large.isEmpty() else model.unionByName(self._fit_split(corpus, large))
 
     def infer(self, documents: DataFrame, row_id: Sequence[str], sizes: DataFrame, model: DataFrame) -> DataFrame:
         """The documents of the categories in `sizes`, a stored `category_sizes` table, under the model.
@@ -66,146 +60,93 @@ class LDA:
         lowest on ties) as `lda_topic`, and `lda_topic_confidence`.
         """
 
-        def infer_block(block_documents: pa.Table, terms: pa.Table) -> pa.Table:
-            block_documents = _in_order(block_documents, row_id)
-            lengths, words = _encode(block_documents, terms["term"])
-            affinity = term_affinity(to_matrix(terms["counts"]), to_matrix(terms["totals"]))
-            mixtures = Block(lengths, words).mixtures(affinity.reshape(-1, self.topics), self.prior)
-            kept = block_documents.drop_columns(["block", "tokens"]).append_column("known_terms", pa.array(lengths))
-            return kept.append_column("mixture", from_matrix(mixtures))
-
-        tasks = self._tasks(sizes)
-        blocked = _deal(self._in_blocks(documents, row_id, sizes), tasks)
-        used = blocked.select(*_BLOCK, F.explode(document_terms()).alias("term")).distinct().join(model, _TERM)
+        def infer_block(rows: pa.Table, terms: pa.Table) -> pa.Table:
+            rows = in_order(rows, row_id)
+            lengths, words = encode(rows, terms["term"])
+            affinity = term_affinity(self._matrix(terms["counts"]), self._matrix(terms["totals"]))
+            kept = rows.drop_columns(["task", "block", "tokens"]).append_column("known_terms", pa.array(lengths))
+            return kept.append_column("mixture", from_matrix(Documents(lengths, words).mixtures(affinity, self.prior)))
+
+        blocks = Blocks.cut(documents, row_id, sizes, self.block_terms)
         added = StructType.fromDDL("known_terms bigint, mixture array<double>")
-        schema = StructType([*blocked.drop("block", "tokens").schema, *added])
-        return _per_block(blocked, _deal(used, tasks), infer_block, schema).withColumns(
+        schema = StructType([*documents.drop("tokens").schema, *added])
+        return blocks.apply(infer_block, blocks.terms().join(model, _TERM), schema).withColumns(
             {"lda_topic": arg_max("mixture"), "lda_topic_confidence": F.array_max("mixture")}
         )
 
-    @property
-    def _count_fields(self) -> list[str]:
-        return [f"counts[{topic}]" for topic in range(self.topics)]
-
-    def _tasks(self, sizes: DataFrame) -> int:
-        """Enough tasks for each to get about one full block of these categories."""
-        return sizes.agg(F.ceil(F.sum("term_total") / self.block_terms)).first()[0] or 1
+    def _fit_unsplit(self, corpus: Corpus, sizes: DataFrame) -> DataFrame:
+        row_id = corpus.row_id
 
-    def _in_blocks(self, documents: DataFrame, row_id: Sequence[str], sizes: DataFrame) -> DataFrame:
-        """The documents of the categories in `sizes`, each with a `block` drawn from its id."""
-        blocks = sizes.select("category", (F.floor(F.col("term_total") / self.block_terms) + 1).alias("block"))
-        return documents.join(blocks, "category").withColumn("block", seeded_choice(F.col("block"), 0, *row_id))
-
-    def _count(
-        self, pass_no: int, block: Block, counts: np.ndarray, totals: np.ndarray, overlap: np.ndarray
-    ) -> np.ndarray:
-        """One pass over a block. During the first half of the passes, the topics are kept apart."""
-        is_early = pass_no <= self.passes // 2
-        affinity = set_apart(counts, totals, overlap) if is_early else term_affinity(counts, totals)
-        return block.topic_counts(affinity, self.prior)
-
-    def _fit_unsplit(
-        self, documents: DataFrame, row_id: Sequence[str], start: DataFrame, sizes: DataFrame
-    ) -> DataFrame:
-        def fit_block(block_documents: pa.Table, terms: pa.Table) -> pa.Table:
+        def fit_block(rows: pa.Table, terms: pa.Table) -> pa.Table:
             terms = terms.sort_by("term")
-            block = Block(*_encode(_in_order(block_documents, row_id), terms["term"]))
-            counts = to_matrix(terms["counts"])
+            block, counts = Documents(*encode(in_order(rows, row_id), terms["term"])), to_matrix(terms["counts"])
             for pass_no in range(self.passes):
                 counts = self.prior + self._count(pass_no, block, counts, counts.sum(axis=0), topic_overlap(counts))
             fitted = terms.select(_TERM).append_column("counts", from_matrix(counts))
             return fitted.append_column("totals", from_matrix(np.tile(counts.sum(axis=0), (len(counts), 1))))
 
-        tasks = self._tasks(sizes)
-        sides = [table.join(sizes, "category", "semi").withColumn("block", F.lit(0)) for table in (documents, start)]
-        return _per_block(*[_deal(side, tasks) for side in sides], fit_block, f"{_COUNTS}, totals array<double>")
+        blocks = Blocks.cut(corpus.tokens(), row_id, sizes, self.unsplit_terms, task_terms=self.block_terms)
+        start = self._start(corpus, sizes).withColumn("block", F.lit(0))
+        return blocks.apply(fit_block, start, f"{_COUNTS}, totals array<double>")
 
-    def _fit_split(self, documents: DataFrame, row_id: Sequence[str], start: DataFrame, sizes: DataFrame) -> DataFrame:
+    def _fit_split(self, corpus: Corpus, sizes: DataFrame) -> DataFrame:
         """A pass moves only term rows: the packed blocks stay where they are, and each new model is stored."""
-        tasks = self._tasks(sizes)
-        blocked = _deal(self._in_blocks(documents, row_id, sizes), tasks).groupBy(*_BLOCK)
-        packed = materialize(blocked.applyInArrow(lambda rows: _pack(_in_order(rows, row_id)), _PACKED))
-        used = packed.select(*_BLOCK, F.posexplode("terms").alias("word", "term"))
-        used = materialize(used.join(start, _TERM, "semi"))
-        counts = F.transform(_exact_sums(self._count_fields), lambda count: count + self.prior)
-        model = start.join(sizes, "category", "semi")
-        with cached(_deal(packed.drop("terms"), tasks)) as blocks:
+        blocks = Blocks.cut(corpus.tokens(), corpus.row_id, sizes, self.block_terms)
+        model = self._start(corpus, sizes)
+        used = materialize(blocks.terms().join(model, _TERM, "semi"))
+        stored = materialize(blocks.apply(partial(_pack, corpus.row_id), used, _PACKED))
+        packed = Blocks.of(stored, blocks.tasks)
+        counts = F.transform(_exact_sums(self._count_fields()), lambda count: count + self.prior)
+        with cached(packed.rows):
             for pass_no in range(self.passes):
-                summaries = packed.select(*_BLOCK).join(self._summaries(model), "category")
-                offered = _deal(union_all(used.join(model, _TERM), summaries), tasks)
-                parts = _per_block(blocks, offered, partial(self._count_packed, pass_no), _COUNTS)
+                summaries = stored.select(*BLOCK).join(self._summaries(model), "category")
+                offered = union_all(used.join(model, _TERM), summaries)
+                parts = packed.apply(partial(self._count_packed, pass_no), offered, _COUNTS)
                 model = materialize(parts.groupBy(*_TERM).agg(counts.alias("counts")))
         return join_summary(model, self._summaries(model).drop("overlap"), ["category"])
 
+    def _start(self, corpus: Corpus, sizes: DataFrame) -> DataFrame:
+        """Random counts for the vocabularies of the categories in `sizes`."""
+        draws = [1000.0 + seeded_choice(1000, self.seed, F.lit(topic), "term") for topic in range(self.topics)]
+        return corpus.vocabulary.join(sizes, "category", "semi").select(*_TERM, F.array(*draws).alias("counts"))
+
+    def _count_fields(self) -> list[str]:
+        return [f"counts[{topic}]" for topic in range(self.topics)]
+
     def _summaries(self, model: DataFrame) -> DataFrame:
         """Each category's `totals` and its `topic_overlap`, row after row."""
-        counts = self._count_fields
+        counts = self._count_fields()
         products = [f"{one} * {other} * {self.topics} / ({' + '.join(counts)})" for one in counts for other in counts]
         sums = [_exact_sums(counts).alias("totals"), _exact_sums(products).alias("overlap")]
         return model.groupBy("category").agg(*sums)
 
+    def _matrix(self, per_topic: pa.ChunkedArray) -> np.ndarray:
+        return to_matrix(per_topic.drop_null()).reshape(-1, self.topics)
+
+    def _count(
+        self, pass_no: int, block: Documents, counts: np.ndarray, totals: np.ndarray, overlap: np.ndarray
+    ) -> np.ndarray:
+        """One pass over a block. During the first half of the passes, the topics are kept apart."""
+        is_early = pass_no <= self.passes // 2
+        affinity = set_apart(counts, totals, overlap) if is_early else term_affinity(counts, totals)
+        return block.topic_counts(affinity, self.prior)
+
     def _count_packed(self, pass_no: int, packed: pa.Table, offered: pa.Table) -> pa.Table:
         """One pass over a packed block, which is `offered` its vocabulary terms and its category's summary."""
-        terms = offered.filter(offered["term"].is_valid())
-        (summary,) = offered.filter(offered["term"].is_null()).to_pylist()
-        lengths, words = (np.frombuffer(packed[name][0].as_buffer(), np.int32) for name in ("lengths", "words"))
-        row_of_word = np.full(words.max(initial=0) + 1, -1)
-        row_of_word[terms["word"].to_numpy()] = np.arange(len(terms))
-        rows = row_of_word[words]
-        block = Block(np.bincount(np.repeat(np.arange(len(lengths)), lengths)[rows >= 0]), rows[rows >= 0])
-        counts = to_matrix(terms["counts"]).reshape(-1, self.topics)
-        totals, overlap = np.array(summary["totals"]), np.reshape(summary["overlap"], (self.topics, -1))
+        block = Documents(*[np.frombuffer(packed[name][0].as_py(), np.int32) for name in ("lengths", "words")])
+        offered = offered.sort_by("term")
+        counts, (totals,), overlap = (self._matrix(offered[name]) for name in ("counts", "totals", "overlap"))
         counted = self._count(pass_no, block, counts, totals, overlap)
-        return terms.select(_TERM).append_column("counts", from_matrix(counted))
+        return offered.select(_TERM).drop_null().append_column("counts", from_matrix(counted))
+
+
+def _pack(row_id: Sequence[str], rows: pa.Table, terms: pa.Table) -> pa.Table:
+    """A block as one row of numbers, so that no pass has to read its text again."""
+    encoded = encode(in_order(rows, row_id), terms.sort_by("term")["term"])
+    lengths, words = (numbers.astype(np.int32).tobytes() for numbers in encoded)
+    return pa.table({**{name: rows[name][:1] for name in BLOCK}, "lengths": [lengths], "words": [words]})
 
 
 def _exact_sums(values: Sequence[str]) -> Column:
     """Aggregate: the sums of SQL expressions, as an array. As multiples of 2^-24 they add up alike in any order."""
     return F.expr("array(" + ", ".join(f"sum(rint({value} * {2**24})) / {2**24}" for value in values) + ")")
-
-
-def _deal(table: DataFrame, tasks: int) -> DataFrame:
-    return spread(table, *_BLOCK, min_tasks=tasks)
-
-
-def _per_block(left: DataFrame, right: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
-    # Naming the columns anew lets Spark tell the sides apart where one derives from the other.
-    blocks = left.groupBy(*_BLOCK).cogroup(right.toDF(*right.columns).groupBy(*_BLOCK))
-    return blocks.applyInArrow(lambda left_rows, right_rows: work(left_rows, right_rows), schema)
-
-
-def _in_order(documents: pa.Table, row_id: Sequence[str]) -> pa.Table:
-    """With a fixed order, rounding does not depend on how a shuffle delivered the rows."""
-    return documents.sort_by([(name, "ascending") for name in row_id])
-
-
-def _occurrences(documents: pa.Table) -> tuple[np.ndarray, pa.Array]:
-    """The row and the text of each of the `document_terms`, row by row."""
-    lists = pc.split_pattern(documents["tokens"], " ")
-    tokens, row = pc.list_flatten(lists).combine_chunks(), np.asarray(pc.list_parent_indices(lists))
-    has_next = row[:-1] == row[1:]
-    pairs = pc.binary_join_element_wise(tokens[:-1], tokens[1:], " ").filter(has_next)
-    rows = np.concatenate([row, row[1:][has_next]])
-    order = rows.argsort(kind="stable")
-    return rows[order], pa.concat_arrays([tokens, pairs]).take(order)
-
-
-def _encode(documents: pa.Table, known: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The lengths and words of a `Block`, leaving out all but the `known` terms."""
-    rows, texts = _occurrences(documents)
-    words = np.asarray(pc.index_in(texts, known).fill_null(-1), np.intp)
-    return np.bincount(rows[words >= 0], minlength=len(documents)), words[words >= 0]
-
-
-def _pack(documents: pa.Table) -> pa.Table:
-    """A block as one row, so that no pass has to read its terms as text again."""
-    rows, texts = _occurrences(documents)
-    coded = texts.dictionary_encode()
-    return pa.table(
-        {
-            **{name: documents[name][:1] for name in _BLOCK},
-            "terms": pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary),
-            "lengths": [np.bincount(rows).astype(np.int32).tobytes()],
-            "words": [np.asarray(coded.indices, np.int32).tobytes()],
-        }
-    )

@@ -49,12 +49,12 @@ def set_apart(counts: np.ndarray, totals: np.ndarray, overlap: np.ndarray) -> np
     return term_affinity(np.maximum(counts @ (share + _SEPARATION * to_difference @ whitening), share), size)
 
 
-class Block:
-    """A bounded number of documents of one category, laid out for vectorised arithmetic."""
+class Documents:
+    """The documents of a block, laid out for vectorised arithmetic."""
 
     def __init__(self, lengths: np.ndarray, words: np.ndarray):
-        self.documents = len(lengths)
-        self._chunks = list(self._pad(lengths, words))
+        self._count = len(lengths)
+        self._chunks = list(self._pad(lengths, words.astype(np.intp)))
 
     @staticmethod
     def _pad(lengths: np.ndarray, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -89,7 +89,7 @@ class Block:
     def mixtures(self, affinity: np.ndarray, prior: float) -> np.ndarray:
         """Each document's topic probabilities; uniform for one without known terms."""
         topics = affinity.shape[1]
-        mixtures = np.full((self.documents, topics), 1 / topics)
+        mixtures = np.full((self._count, topics), 1 / topics)
         for chunk, _, shares in self._refine(affinity, prior, _FINAL_STEPS):
             weights = prior + shares.sum(axis=1, dtype=float).T
             mixtures[chunk] = weights / weights.sum(axis=1, keepdims=True)

@@ -7,10 +7,10 @@ from datetime import timedelta
 from tests.support import at
 
 WORDS = "good bad fair fan mixer smart TV sofa battery hinge the NOT don't Wi-Fi café_1 4.5 ★ в".split()
-SPACES = [" ", " ", " ", "  ", ", ", "\n", "\r\n", "\t", " ", "\x1f", "​", '"', "\\", "%s", "-"]
+SPACES = [" ", " ", " ", "  ", ", ", "\n", "\r\n", "\t", "\u00a0", "\x1f", "\u200b", '"', "\\", "%s", "-"]
 CATEGORIES = ["Wearables", "Wearables", "Electronics", "electronics ", "_A/B=c%", "", None]
 LABELS = ["Positive", "Negative", "Positive", "Negative", "Neutral", "positive", "Positive ", "", None]
-RATINGS = ["1", "2", "3", "4", "5", "4.0", "4.5", " 5 ", "05", "0", "-1", "4,5", "5.", "9" * 30, "NaN", "", None]
+RATINGS = ["1", "2", "3", "4", "5", "4.0", "4.5", " 5\u2003", "05", "0", "-1", "4,5", "5.", "9" * 30, "NaN", "", None]
 DATE_FORMATS = ["%m/%d/%Y", "%d-%m-%Y", "%Y-%m-%d %H:%M:%S", "%m/%d/%Y %I:%M:%S %p", " %b %d %Y", "On %B %d, %Y."]
 ODD_DATES = ["01/01/1678", "02/30/2024", "12/31/1969", "soon", " ", "", None]
 ODD_BODIES = [None, "", "{}", "[]", "<html>", '{"data": 1, "articles": 1}', '{"data": null, "articles": null}']
@@ -23,7 +23,7 @@ class DirtyData:
 
     def text(self, words: int = 8) -> str | None:
         if self.draw.random() < 0.2:
-            return self.pick([None, "", " 　", "nan", "good " * 600 + "bad " * 700])
+            return self.pick([None, "", " \u3000", "nan", "good " * 600 + "bad " * 700])
         return "".join(self.pick(WORDS) + self.pick(SPACES) for _ in range(self.draw.randint(1, words)))
 
     def time(self):
@@ -42,7 +42,8 @@ class DirtyData:
 
     def responses(self, wrap, **fields) -> list[dict]:
         def body() -> str | None:
-            entries = [self.record(**fields) if self.draw.random() < 0.95 else None for _ in range(self.pick([0, 3, 8]))]
+            size = self.pick([0, 3, 8])
+            entries = [self.record(**fields) if self.draw.random() < 0.95 else None for _ in range(size)]
             sound = json.dumps(wrap(entries), ensure_ascii=self.pick([True, False]))
             return sound if self.draw.random() < 0.85 else self.pick([*ODD_BODIES, sound[:-1]])
 
@@ -90,7 +91,7 @@ class DirtyData:
                 lambda entries: {"data": {"products": entries}},
                 asin=["a", "b", " ", "", None],
                 title=text,
-                brand=["Acme", " ACME ", "É", " ", None],
+                brand=["Acme", " ACME\u00a0", "É", " ", None],
             ),
             "review_responses": self.responses(
                 lambda entries: {"data": {"reviews": entries}},
@@ -131,7 +132,7 @@ class DirtyData:
                 category=CATEGORIES,
                 review_date=self.date,
                 sentiment_label=LABELS,
-                topic_label=["Sound", "sound", "￮", "😡", "", None],
+                topic_label=["Sound", "sound", "\uffee", "😡", "", None],
                 loaded_at=self.time,
             ),
             "category_keywords": self.rows(

@@ -27,7 +27,8 @@ def archive(folder, moods):
 
 
 def test_an_unscored_week_is_observed_but_has_no_mean(spark, tmp_path):
-    series = alerts.weekly_sentiment_series(spark, archive(tmp_path, [(0, "good"), (7, "?"), (14, "?"), (70, "bad"), (77, None)]))
+    moods = [(0, "good"), (7, "?"), (14, "?"), (70, "bad"), (77, None)]
+    series = alerts.weekly_sentiment_series(spark, archive(tmp_path, moods))
     assert [row[2:] for row in tuples(series)] == [
         (1.0, 1.0, None, None, None),
         (None, 1.0, 1.0, 0.0, None),

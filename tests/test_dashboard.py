@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, stated, tuples, write_inputs
 def test_headline_figures_follow_the_filters_and_take_halves_to_even(spark, tmp_path, choice, expected):
     rows = [{"source": "amazon", "sentiment_label": label} for label in ["Positive", *["Negative"] * 3]]
     rows += [{"source": "Amazon", "sentiment_label": "positive"}, {}] * 6
-    assert tuples(dashboard.sentiment_kpis(spark, write_inputs(tmp_path, labelled_reviews=rows), **choice)) == [expected]
+    figures = dashboard.sentiment_kpis(spark, write_inputs(tmp_path, labelled_reviews=rows), **choice)
+    assert tuples(figures) == [expected]
 
 
 def test_the_refresh_publishes_every_panel_in_place_of_the_earlier_ones(spark, tiny_dir, tmp_path):

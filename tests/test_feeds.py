@@ -55,7 +55,7 @@ def test_the_category_asked_first_wins_and_a_run_loads_once(spark, tmp_path):
         (1, "a", "First", "Positive"),
         (2, "a", "Toys", "Negative"),
     ]
-    assert tuples(Outputs(spark, tmp_path / "out").read("failed_responses"), "request_seq") == [(3,)]
+    assert tuples(Outputs(spark, tmp_path / "out").read("quarantine/news"), "request_seq") == [(3,)]
 
 
 def test_a_failed_load_leaves_the_earlier_posts_in_place(spark, tmp_path):
@@ -70,7 +70,8 @@ def test_a_failed_load_leaves_the_earlier_posts_in_place(spark, tmp_path):
 
 def test_a_listing_without_a_code_still_takes_one_of_the_five_places(spark, tmp_path):
     searches = [search(1, "a", None, "", "d", "e", "sixth"), search(2, "a")]
-    pages = [page(9, "a", "good"), page(8, "a", " good ", None, rating=4), page(10, "sixth", "x"), page(11, "d", "x", run=2)]
+    pages = [page(9, "a", "good"), page(8, "a", " good ", None, rating=4)]
+    pages += [page(10, "sixth", "not listed high enough"), page(11, "d", "of another run", run=2)]
     data_dir = write_inputs(tmp_path, product_responses=searches, review_responses=pages, word_model=WORD_MODEL)
     for _ in range(2):
         history = feeds.ingest_api_reviews(spark, data_dir, tmp_path / "out")
@@ -94,6 +95,7 @@ def test_keywords_match_whole_words_within_one_field(spark, tmp_path):
         article(None, "ups", day=29),
     ]
     found = [posts(1, post("my smart tv", score=1), post("my smart tv", score=9), post("tv", score=5), post("no"))]
-    data_dir = write_inputs(tmp_path, category_keywords=keywords, news_responses=[news(1, *articles)], post_responses=found)
+    landed = {"news_responses": [news(1, *articles)], "post_responses": found}
+    data_dir = write_inputs(tmp_path, category_keywords=keywords, **landed)
     assert tuples(feeds.match_news_keywords(spark, data_dir), "url", "keyword") == [("hyphen", "smart tv")]
     assert tuples(feeds.search_posts_by_query(spark, data_dir), "hit_rank", "score") == [(1, 5), (2, 1)]

@@ -29,7 +29,8 @@ def fit_and_predict(examples: list[dict], tokens: list[str]) -> dict[str, float]
 def test_held_out_predictions_equal_training_without_the_row(spark):
     draw = random.Random(1)
     rows = [{"tokens": [*draw.choices("abcdefgh", k=n % 6), f"own{n}"], "label": draw.choice("XYZ")} for n in range(40)]
-    rows += [{"tokens": ["a"], "label": "single"}, {"tokens": [], "label": "X"}, {"tokens": ["own1", "?"], "label": None}]
+    rows += [{"tokens": ["a"], "label": "single"}, {"tokens": [], "label": "X"}]
+    rows += [{"tokens": ["own1", "?"], "label": None}]
     examples = table(spark, "id int, tokens array<string>, label string", [{**r, "id": n} for n, r in enumerate(rows)])
     features = Features(F.col("tokens"))
     model = NaiveBayes.from_table(count_features(examples.dropna(), features, "label"))
@@ -55,7 +56,8 @@ def test_the_sentiment_classifier_is_accurate_on_new_reviews(spark, data_dir, tm
 def test_the_category_classifier_is_accurate_and_saved(spark, large_dir, tmp_path):
     names = records(learning.train_category_classifier(spark, large_dir, tmp_path))
     assert all(0 < row["confidence"] <= 1 for row in names)
-    assert np.mean([row["predicted_category"] == row["known_category"] for row in names if row["known_category"]]) >= 0.85
+    right = [row["predicted_category"] == row["known_category"] for row in names if row["known_category"]]
+    assert np.mean(right) >= 0.85
     saved = NaiveBayes.from_table(Outputs(spark, tmp_path).read("category_classifier/model"))
     new_name = table(spark, "cleaned_product string", [{"cleaned_product": "acme gaming laptop"}])
     assert tuples(predict_categories(new_name, saved), "predicted_category") == [("Computers_Tablets",)]

@@ -49,7 +49,8 @@ def test_a_long_text_is_read_window_by_window_unless_it_is_to_be_cut(spark, mode
     scorer = NeuralSentimentScorer(model(["POSITIVE", "negative", "Neutral"], max_tokens=4, batch_size=2))
     texts = ["good " * 4 + "bad " * 6, "bad", None]
     assert scorer.labels == ["Positive", "Negative", "Neutral"]
-    assert np.allclose(evaluate(spark, lambda text: scorer.logits(text, None), texts), [[1.2, 2.4, 0], [0, 4, 0], [0] * 3])
+    whole = evaluate(spark, lambda text: scorer.logits(text, None), texts)
+    assert np.allclose(whole, [[1.2, 2.4, 0], [0, 4, 0], [0, 0, 0]])
     assert np.allclose(evaluate(spark, lambda text: scorer.logits(text, 4), texts)[0], [3, 0, 0])
 
 

@@ -56,7 +56,9 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir, plan):
     assert "ReadSchema: struct<source:string,sentiment_label:string>" in scan
 
 
-@pytest.mark.parametrize(("name", "parser"), [("weekly_sentiment_series", "try_cast("), ("match_news_keywords", "from_json(")])
+@pytest.mark.parametrize(
+    ("name", "parser"), [("weekly_sentiment_series", "try_cast("), ("match_news_keywords", "from_json(")]
+)
 def test_a_filter_does_not_parse_its_input_again(spark, tiny_dir, plan, name, parser):
     assert plan(JOBS[name](spark, tiny_dir)).count(parser) == 1
 
@@ -77,9 +79,10 @@ def test_a_single_stratum_is_sampled_by_many_tasks(spark):
 
 
 def test_the_reviews_of_a_best_seller_are_split_when_categories_are_attached(spark, plan):
-    name = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
-    reviews = spark.range(30_000).select(F.lit("flipkart").alias("source"), name.alias("product"), F.uuid().alias("category"))
-    names = materialize(reviews.selectExpr("product AS cleaned_product", "'A' AS category", "1d AS confidence").distinct())
+    product = "if(id % 3 = 0, 'hot', translate(string(id), '0123456789', 'abcdefghij')) AS product"
+    reviews = spark.range(30_000).selectExpr("'flipkart' AS source", product, "md5(string(id)) AS category")
+    names = reviews.selectExpr("product AS cleaned_product", "'A' AS category", "1d AS confidence").distinct()
+    names = materialize(names)
     with settings(spark, AS_IF_LARGE):
         result = attach_categories(materialize(reviews), names)
         assert len(result.toArrow()) == 30_000

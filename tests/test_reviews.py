@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, at, records, report, settings, state
 
 def test_repeats_are_judged_before_cleaning(spark, tmp_path):
     rows = [{"review_id": n, "summary": text, "rate": "4.5"} for n, text in [(3, "Good"), (1, "Good"), (2, "good!")]]
-    cleaned = reviews.clean_review_table(spark, write_inputs(tmp_path, shop_reviews=[*rows, {"review_id": 4, "rate": "?"}]))
+    data_dir = write_inputs(tmp_path, shop_reviews=[*rows, {"review_id": 4, "rate": "?"}])
+    cleaned = reviews.clean_review_table(spark, data_dir)
     assert tuples(cleaned, "review_id", "summary", "rate") == [(1, "good", "45"), (2, "good", "45"), (4, None, "")]
 
 
@@ -104,7 +105,8 @@ def test_the_snapshot_replaces_the_earlier_one_and_reads_back_undamaged(spark, t
     ]
     earlier = write_inputs(tmp_path / "earlier", labelled_reviews=[{"review_id": -1, "rating": "", "loaded_at": at()}])
     assert tuples(reviews.review_csv_snapshot(spark, earlier, tmp_path / "out"), "rating") == [(None,)]
-    snapshot = reviews.review_csv_snapshot(spark, write_inputs(tmp_path / "in", labelled_reviews=rows), tmp_path / "out")
+    later = write_inputs(tmp_path / "later", labelled_reviews=rows)
+    snapshot = reviews.review_csv_snapshot(spark, later, tmp_path / "out")
     assert_same_rows(snapshot.select(*rows[0]), rows)
 
 

@@ -64,4 +64,4 @@ def test_a_news_day_that_stops_before_the_ledger_doubles_nothing(spark, tmp_path
         runs.run_news_day(spark, data_dir, tmp_path, day="2024-01-09")
     ledger = runs.run_news_day(spark, data_dir, tmp_path, day=date(2024, 1, 9))
     assert tuples(ledger) == [(1, date(2024, 1, 9), 2, 1, 2, 2, 1)]
-    assert [outputs.read(name).count() for name in ("news", "failed_responses", "run_alerts", "outbox")] == [2, 1, 1, 1]
+    assert [outputs.read(name).count() for name in ("news", "quarantine/news", "run_alerts", "outbox")] == [2, 1, 1, 1]

@@ -49,7 +49,8 @@ def crowd():
 def test_exact_search_equals_brute_force(spark, crowd, max_broadcast):
     matrix, points = crowd
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 170}):
-        hits = exact_search(vectors(spark, points, "query_id"), vectors(spark, matrix).repartition(3), 10, max_broadcast)
+        queries, stored = vectors(spark, points, "query_id"), vectors(spark, matrix).repartition(3)
+        hits = exact_search(queries, stored, 10, max_broadcast)
         assert_same_rows(hits, brute_force(points, matrix, 10))
 
 
@@ -160,7 +161,8 @@ def test_answers_fall_back_and_only_unanswered_questions_are_asked_again(spark,
 
     questions = [{"question_id": n, "question": f"good {word}", "asked_at": at()} for n, word in enumerate("XYZ")]
     data_dir = write_inputs(tmp_path, analyst_questions=questions, labelled_reviews=[{"review_id": 1}])
-    answers = search.answer_questions(spark, data_dir, tmp_path, models=[Picky("one", "X"), Picky("two", "Y")], encoder=ENCODER)
+    models = [Picky("one", "X"), Picky("two", "Y")]
+    answers = search.answer_questions(spark, data_dir, tmp_path, models=models, encoder=ENCODER)
     assert tuples(answers, "question_id", "answer", "errors") == [
         (0, "about X", []),
         (1, "about Y", ["one: TimeoutError: busy"]),

@@ -40,12 +40,13 @@ def test_a_failed_or_replayed_write_changes_nothing(spark, tmp_path):
     stored.update(keyed(spark, {"a": 1}), version=0)
     stored.update(keyed(spark, {"again": 1}), version=0)
     with pytest.raises(PySparkException, match="disk full"):
-        stored.replace(spark.range(9).select(F.lit("b").alias("key"), F.raise_error("disk full").cast("int").alias("value")))
+        stored.replace(spark.range(9).selectExpr("'b' AS key", "int(raise_error('disk full')) AS value"))
     assert tuples(stored.read()) == [("a", 1)]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": str(tmp_path)}):
+    shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": str(tmp_path)}
+    with settings(spark, shared):
         assert scratch_folder(spark).startswith(f"{tmp_path}/")
         assert scratch_folder(spark) != scratch_folder(spark)
 
@@ -70,7 +71,8 @@ def test_late_reviews_go_to_their_month_and_other_folders_stay_untouched(spark,
         return table(spark, "labelled_reviews", [dict(zip(fields, row, strict=True)) for row in rows])
 
     path, late = str(tmp_path / "store"), [(4, "a/b é", "01/20/2024", at(90)), (5, "", None, at(91))]
-    append_reviews(load((1, "a/b é", "01/05/2024", at(5)), (2, "", "02/05/2024", at(40)), (3, None, "?", at(41))), path, 1)
+    in_time = [(1, "a/b é", "01/05/2024", at(5)), (2, "", "02/05/2024", at(40)), (3, None, "?", at(41))]
+    append_reviews(load(*in_time), path, 1)
     february = sorted(tmp_path.glob("store/month_start=2024-02-01/**/*"))
     append_reviews(load(late[0]), path, 2)
     for _ in range(2):
@@ -113,9 +115,13 @@ def test_a_stopped_merge_leaves_the_history_readable_and_can_be_repeated(spark,
 def test_only_new_names_are_classified(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), [NAME])
     for load_no, label, counts in [(1, "Old", {"fan": 2, "sofa": 1}), *[(2, "New", {"fan": 3, "big fan": 1})] * 2]:
-        names = table(spark, f"{NAME} string, review_count bigint", [{NAME: n, "review_count": c} for n, c in counts.items()])
+        names = keyed(spark, counts).selectExpr(f"key AS {NAME}", "bigint(value) AS review_count")
         upsert_categories(stored, names, WordOverlapScorer({label: frozenset({"fan"})}), load_no)
-    assert tuples(stored.read()) == [("big fan", "New", 1.0, 2, 1), ("fan", "Old", 1.0, 1, 5), ("sofa", None, None, 1, 1)]
+    assert tuples(stored.read()) == [
+        ("big fan", "New", 1.0, 2, 1),
+        ("fan", "Old", 1.0, 1, 5),
+        ("sofa", None, None, 1, 1),
+    ]
 
 
 def test_the_name_table_equals_categorising_both_loads_at_once(spark, data_dir, tmp_path):
@@ -131,4 +137,5 @@ def test_the_name_table_equals_categorising_both_loads_at_once(spark, data_dir,
         first_load = 2 if row["review_id"] == -1 else 1
         expected.setdefault(row[NAME], [row["category"], row["confidence"], first_load, 0])[3] += 1
     expected.pop(None, None)
-    assert tuples(stores.upsert_product_categories(spark, data_dir)) == sorted((n, *rest) for n, rest in expected.items())
+    found = tuples(stores.upsert_product_categories(spark, data_dir))
+    assert found == sorted((name, *rest) for name, rest in expected.items())

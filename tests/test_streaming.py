@@ -84,13 +84,16 @@ def test_news_history(outputs, tmp_path, news_responses):
     run_with_a_stop(outputs, job, feeds.NEWS_TABLE, news_responses=jumbled(news_responses))
     data_dir = write_inputs(tmp_path, news_responses=news_responses, word_model=WORD_MODEL)
     assert_same_rows(outputs.versioned(feeds.NEWS_TABLE, ARTICLE_KEY).read(), stated(data_dir, "ingest_news"))
-    assert tuples(outputs.read("failed_responses"), "request_seq") == [(98,)]
+    assert tuples(outputs.read(f"quarantine/{feeds.NEWS_TABLE}"), "request_seq") == [(98,)]
 
 
-def test_news_alerts(outputs, tmp_path, news_responses):
+@pytest.mark.parametrize("compact_after", [1, 32])
+def test_news_alerts(outputs, tmp_path, news_responses, compact_after):
+    outputs.versioned = lambda name, key=(): VersionedTable(outputs.spark, outputs.path(name), key, compact_after)
     job = partial(news_trends.live_alerts, scorer=SCORER)
     run_with_a_stop(outputs, job, "news_totals", news_responses=jumbled(news_responses))
-    expected = stated(write_inputs(tmp_path, news_responses=news_responses, word_model=WORD_MODEL), "stream_news_alerts")
+    data_dir = write_inputs(tmp_path, news_responses=news_responses, word_model=WORD_MODEL)
+    expected = stated(data_dir, "stream_news_alerts")
     assert expected
     assert_same_rows(outputs.versioned(news_trends.ALERTS_TABLE).read(), expected)
     assert tuples(outputs.read("undated_articles"), "url") == [("undated",)]
@@ -178,9 +181,10 @@ def test_a_week_of_coverage_is_final_once_later_news_come_in(outputs):
     assert tuples(outputs.read(news_trends.COVERAGE_TABLE)) == [("Toys", date(2024, 1, 1), 3, 1 / 3)]
 
 
-def test_a_later_call_picks_up_the_files_added_to_a_table(spark, outputs, tmp_path, archive):
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_later_call_picks_up_the_files_added_to_a_table(spark, outputs, tmp_path, archive, files):
     for arrived in (archive[:200], archive[200:]):
-        landed = table(spark, "labelled_reviews", arrived).repartition(3)
+        landed = table(spark, "labelled_reviews", arrived).repartition(files)
         landed.write.parquet(f"{tmp_path}/labelled_reviews.parquet", mode="append")
         counts = streams.stream_dashboard_counts(spark, tmp_path, outputs.folder)
     assert sum(count for (count,) in tuples(counts, "review_count")) == len(archive)

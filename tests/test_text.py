@@ -38,7 +38,10 @@ def test_white_space_is_that_of_unicode():
         (text.normalize_product, {"Mixer-Grinder 750W (3 Jars)": "mixergrinder w jars", "12": ""}),
         (lambda value: text.topic_text(value, {"good"}), {"good battery4life ok tv": "battery life"}),
         (text.display_name, {"_Toys_Kids": "Toys Kids"}),
-        (lambda value: text.with_pairs(text.words(value)), {"A b, a": ["a", "b", "a", "a b", "b a"], "x": ["x"], "": []}),
+        (
+            lambda value: text.with_pairs(text.words(value)),
+            {"A b, a": ["a", "b", "a", "a b", "b a"], "x": ["x"], "": []},
+        ),
     ],
 )
 def test_examples_and_null(spark, function, cases):

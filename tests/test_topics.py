@@ -12,7 +12,7 @@ from buyerpulse.sources.stop_lists import StopLists
 from buyerpulse.topics.corpus import Corpus, term_counts, topic_documents
 from buyerpulse.topics.describe import describe_topics
 from buyerpulse.topics.lda import LDA
-from buyerpulse.topics.variational import Block, exp_digamma
+from buyerpulse.topics.variational import Documents, exp_digamma
 from tests.support import assert_same_rows, query, records, stated, table, tuples, write_inputs
 
 DOCUMENTS = "id int, category string, tokens string"
@@ -46,7 +46,8 @@ def planted(spark):
 @pytest.fixture(scope="module")
 def large_category_terms(data_dir):
     """The vocabulary terms of each review, for the categories with 500 reviews or more."""
-    kept = {(row["category"], row["term"]) for row in stated(data_dir, "category_vocabulary") if row["doc_count"] >= 500}
+    vocabulary = stated(data_dir, "category_vocabulary")
+    kept = {(row["category"], row["term"]) for row in vocabulary if row["doc_count"] >= 500}
     found = defaultdict(lambda: defaultdict(dict))
     for row in stated(data_dir, "review_term_counts"):
         if (row["category"], row["term"]) in kept:
@@ -56,12 +57,13 @@ def large_category_terms(data_dir):
 
 
 def test_pairs_span_removed_words_and_overlap(spark):
-    reviews = table(spark, "id int, category string, cleaned_text string", [
+    rows = [
         {"id": 1, "category": "A", "cleaned_text": "fan good fan also fan ok motor"},
         {"id": 2, "category": "A", "cleaned_text": "good"},
         {"id": 3, "category": "A", "cleaned_text": ""},
         {"id": 4, "cleaned_text": "fan"},
-    ])
+    ]
+    reviews = table(spark, "id int, category string, cleaned_text string", rows)
     kept = topic_documents(reviews, StopLists(topic=frozenset({"good"}), term=frozenset({"also"})))
     assert tuples(kept, "id", "lda_text") == [(1, "fan fan also fan motor"), (2, "")]
     counts = tuples(term_counts(kept, ["id"]), "term", "term_count")
@@ -89,7 +91,7 @@ def test_a_block_agrees_with_inference_one_document_at_a_time():
     draw = np.random.default_rng(1)
     affinity = draw.dirichlet(np.full(50, 0.3), 4).T + 1e-9
     texts = [draw.integers(50, size=length) for length in [0, 1, 20_000, *draw.integers(60, size=900)]]
-    block = Block(np.array(list(map(len, texts))), np.concatenate(texts))
+    block = Documents(np.array(list(map(len, texts))), np.concatenate(texts))
     for words, mixture in zip(texts, block.mixtures(affinity, 0.25), strict=True):
         weights = np.ones(4)
         for _ in range(40):
@@ -114,6 +116,13 @@ def test_splitting_a_category_into_blocks_gives_the_same_model(planted):
     assert_same_rows(LDA(topics=3, passes=5, block_terms=1000, unsplit_terms=2000).fit(planted), whole, tolerance=1e-3)
 
 
+def test_a_block_without_any_known_term_does_no_harm(spark):
+    corpus = Corpus.of(documents(spark, sparse=[list("abcde")] * 5 + [[]] * 60), ["id"])
+    lda = LDA(passes=2, block_terms=5, unsplit_terms=100)
+    tagged = lda.infer(corpus.documents, ["id"], corpus.eligible(), materialize(lda.fit(corpus)))
+    assert tuples(tagged, "known_terms") == [(0,)] * 60 + [(9,)] * 5
+
+
 def test_the_fit_repeats_exactly_however_the_documents_are_split(planted):
     shuffled = Corpus.of(planted.documents.repartition(5), ["id"])
     assert_same_rows(LDA().fit(shuffled), LDA().fit(planted), tolerance=0)
@@ -188,6 +197,7 @@ def test_uploads_are_tagged_from_the_saved_model_alone(spark, data_dir, tmp_path
 def test_held_out_reviews_favour_the_planted_number_of_topics(spark, tmp_path):
     draw = random.Random(1)
     texts = [" ".join("uvwxyz"[n % 6] * 2 + draw.choice("abcdefgh") for _ in range(14)) for n in range(900)]
-    rows = [{"review_id": n, "category": "A", "user_review": text} for n, text in enumerate([*texts, "one", "12", None])]
+    texts += ["one", "12", None]
+    rows = [{"review_id": n, "category": "A", "user_review": text} for n, text in enumerate(texts)]
     scores = topics.compare_topic_counts(spark, write_inputs(tmp_path, sheet_reviews=rows), topic_counts=(2, 6))
     assert tuples(scores, "fit_rank", "topic_count") == [(1, 6), (2, 2)]

@@ -79,7 +79,7 @@ class _Network:
 
 
 class OnnxModel:
-    """A model folder on any file system that Spark reads. Folders used together need different names."""
+    """A model folder on a file system that the cluster shares. Folders used together need different names."""
 
     def __init__(self, spark: SparkSession, folder: str, max_tokens: int = 512, batch_size: int = 32):
         self.spark = spark

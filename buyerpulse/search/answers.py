@@ -63,5 +63,5 @@ def answer_prompts(
                 yield pa.RecordBatch.from_pylist(list(answers), schema)
 
     tasks = tasks or prompts.sparkSession.sparkContext.defaultParallelism
-    spread = prompts.select("question_id", "question", "prompt").repartition(tasks, "question_id")
+    spread = prompts.select("question_id", "question", "prompt").repartition(tasks, F.xxhash64("question_id"))
     return spread.mapInArrow(answer, _ANSWERS)

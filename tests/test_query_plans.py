@@ -71,6 +71,11 @@ def test_top_hits_are_cut_before_the_shuffle(spark, tiny_dir, plan):
     assert re.search("WindowGroupLimit .* Partial", plan(JOBS["search_posts_by_query"](spark, tiny_dir)))
 
 
+def test_the_few_distinct_names_are_classified_by_all_cores(spark, tiny_dir):
+    classified = JOBS["classify_product_names"](spark, tiny_dir)
+    assert len(set(tuples(classified.select(F.spark_partition_id())))) >= 8
+
+
 def test_a_single_stratum_is_sampled_by_many_tasks(spark):
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 32}):
         sample = stratified_sample(spark.range(50_000).withColumn("stratum", F.lit("hot")), ["stratum"], ["id"])

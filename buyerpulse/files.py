@@ -24,7 +24,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+    # Fetched as one text, because a call to the JVM per entry would make a long folder slow to list.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
+    return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:

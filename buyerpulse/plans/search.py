@@ -86,7 +86,7 @@ def approx_similarity_search(
     """Nearly the ten nearest documents per question, from a saved index that is built once per store version."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     store = saved_store(inputs, outputs, encoder)
-    path = outputs.path(f"vector_index/load={store.table.next_version()}")
+    path = outputs.path(f"vector_index/load={store.loads()}")
     if not CellIndex.exists(spark, path):
         CellIndex.build(store.vectors(), path)
     questions = store.embed_questions(inputs.table("analyst_questions"))

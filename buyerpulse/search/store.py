@@ -1,63 +1,71 @@
 """The vector store: a table of documents with their embeddings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerpulse import files
 from buyerpulse.models.encoders import Encoder
-from buyerpulse.operators.relational import rows_in, rows_not_in
+from buyerpulse.operators.relational import compute_once, rows_in, rows_not_in
 from buyerpulse.search.documents import DOCUMENT_COLUMNS, POST
 from buyerpulse.search.nearest import HITS, exact_search
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sinks.versioned import VersionedTable
+from buyerpulse.sinks.writers import read_like, write_table
+
+
+def _is_post() -> Column:
+    return F.col("kind") == POST
 
 
 class VectorStore:
-    """Every load is a version of the table, so a load that stops leaves the earlier store searchable.
+    """Reviews and articles accumulate in a versioned table. Posts are a snapshot, which each version has anew.
 
-    The store remembers which encoder built it, and refuses to mix in the vectors of another.
+    A load counts only once its version of the table is finished, so one that stops leaves the earlier store
+    searchable. The store remembers which encoder built it, and refuses to mix in the vectors of another.
     """
 
     def __init__(self, spark: SparkSession, path: str, encoder: Encoder):
+        self.spark = spark
         self.encoder = encoder
         self.table = VersionedTable(spark, path)
 
     def exists(self) -> bool:
         return self.table.exists()
 
+    def loads(self) -> int:
+        """How many loads have changed the store."""
+        return self.table.next_version()
+
     def read(self) -> DataFrame:
         """The current documents, with their `embedding`, `kind` and the `load_no` that embedded them."""
-        latest = self.table.next_version() - 1
-        stored = self.table.read()
-        if files.read_text(self.table.spark, self._encoder_note(latest)) != self.encoder.fingerprint:
+        lasting, latest = self.table.read(), self.loads() - 1
+        if files.read_text(self.spark, self._beside("encoder", latest)) != self.encoder.fingerprint:
             raise ValueError(f"The store at {self.table.path} was built with another encoder")
-        return stored.where(F.col("snapshot").isNull() | (F.col("snapshot") == latest)).drop("snapshot")
+        return lasting.unionByName(read_like(lasting, self._beside("posts", latest)))
 
     def build(self, documents: DataFrame) -> None:
         """Embed the documents and make them the whole store."""
-        version = self.table.next_version()
-        self.table.replace(self._as_version(self._embed(documents, version), version), version)
+        self.table.replace(self._stage(self._embed(documents)))
 
     def update(self, documents: DataFrame) -> None:
         """Add the reviews and articles not stored yet, and make the given posts the only ones.
 
         Only new documents are embedded, and a load that changes nothing writes nothing.
         """
-        stored, is_post = self.read(), F.col("kind") == POST
-        documents = materialize(documents)
-        new = rows_not_in(documents, stored, ["doc_id"])
-        if new.isEmpty() and rows_not_in(stored.where(is_post), documents.where(is_post), ["doc_id"]).isEmpty():
-            return
-        version = self.table.next_version()
-        staying = rows_in(stored.where(is_post), documents.where(is_post), ["doc_id"])
-        self.table.update(self._as_version(self._embed(new, version).unionByName(staying), version), version)
+        stored, documents = self.read(), materialize(documents)
+        # Looked up from this side, a small load is broadcast and the store's ids are not shuffled.
+        known = materialize(rows_in(stored.select("doc_id"), documents, ["doc_id"]))
+        new, old_posts = rows_not_in(documents, known, ["doc_id"]), stored.where(_is_post())
+        if not (new.isEmpty() and rows_not_in(old_posts, known, ["doc_id"]).isEmpty()):
+            self.table.update(self._stage(self._embed(new).unionByName(rows_in(old_posts, known, ["doc_id"]))))
 
     def embed_questions(self, questions: DataFrame) -> DataFrame:
         """Questions as (query_id, embedding), without those of which the encoder can make nothing."""
-        embedded = questions.select(
-            F.col("question_id").alias("query_id"), self.encoder.embed(F.col("question")).alias("embedding")
+        return (
+            compute_once(questions, "embedding", self.encoder.embed(F.col("question")))
+            .where((F.array_min("embedding") != 0) | (F.array_max("embedding") != 0))
+            .select(F.col("question_id").alias("query_id"), "embedding")
         )
-        return embedded.where((F.array_min("embedding") != 0) | (F.array_max("embedding") != 0))
 
     def vectors(self) -> DataFrame:
         return self.read().select(F.col("doc_id").alias("id"), "embedding")
@@ -66,19 +74,18 @@ class VectorStore:
         """The exact `k` nearest documents of each question."""
         return question_hits(exact_search(self.embed_questions(questions), self.vectors(), k))
 
-    def _embed(self, documents: DataFrame, version: int) -> DataFrame:
-        embedding = self.encoder.embed(F.col("text"))
-        return documents.select(
-            *DOCUMENT_COLUMNS, embedding.alias("embedding"), "kind", F.lit(version + 1).alias("load_no")
-        )
+    def _embed(self, documents: DataFrame) -> DataFrame:
+        embedding, load_no = self.encoder.embed(F.col("text")), F.lit(self.loads() + 1)
+        return documents.select(*DOCUMENT_COLUMNS, embedding.alias("embedding"), "kind", load_no.alias("load_no"))
 
-    def _as_version(self, rows: DataFrame, version: int) -> DataFrame:
-        """Note the encoder of a coming version, and mark its posts as valid in that version only."""
-        files.write_text(self.table.spark, self._encoder_note(version), self.encoder.fingerprint)
-        return rows.withColumn("snapshot", F.when(F.col("kind") == POST, version))
+    def _stage(self, rows: DataFrame) -> DataFrame:
+        """Write the posts and the encoder's fingerprint for the coming version, and return the other rows."""
+        write_table(rows.where(_is_post()), self._beside("posts", self.loads()))
+        files.write_text(self.spark, self._beside("encoder", self.loads()), self.encoder.fingerprint)
+        return rows.where(~_is_post())
 
-    def _encoder_note(self, version: int) -> str:
-        return f"{self.table.path}/_encoder/{version}"
+    def _beside(self, name: str, version: int) -> str:
+        return f"{self.table.path}/{name}/{version}"
 
 
 def question_hits(hits: DataFrame) -> DataFrame:

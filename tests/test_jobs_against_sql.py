@@ -37,7 +37,7 @@ def results(request, spark, folders):
         return records(JOBS[name](spark, folders[tables]))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {(case["tables"], case["name"]): pool.submit(compute, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

@@ -134,7 +134,7 @@ def test_an_update_embeds_only_new_documents_and_survives_a_stop(spark, tmp_path
             ("post:3", 2, [0, 1]),
             ("review:1", 1, [1, 0]),
         ]
-    assert len(store.table.versions()) == 2
+    assert store.loads() == 2
     with pytest.raises(ValueError, match="another encoder"):
         VectorStore(spark, str(tmp_path), WordVectorEncoder(["good"], np.ones((1, 2)))).read()
 

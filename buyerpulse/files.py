@@ -19,15 +19,18 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    # Fetched as one text, because a call to the JVM per entry would make a long folder slow to list.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
-    return [path.rpartition("/")[2] for path in listing.splitlines()]
+    return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:

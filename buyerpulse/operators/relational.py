@@ -1,7 +1,8 @@
 """General table operators. None of them brings a whole group into one task, however hot its key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def in_range_of(load: DataFrame, column: str) -> Column:
     return F.col(column).between(load.agg(F.min(column)).scalar(), load.agg(F.max(column)).scalar())
 
 
-def _one_per_key(table: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(table: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     columns = table.columns
     rest = F.struct(*[name for name in columns if name not in key])
     kept = table.groupBy(*key).agg(pick(rest, F.struct(*order)).alias("kept"))
@@ -147,5 +148,5 @@ def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 def consecutive_loads(table: DataFrame, order: Column, loads: int) -> list[DataFrame]:
     """A table cut into loads of similar size, along a whole number that is never null, such as a run or a time."""
     cuts = table.agg(F.percentile_approx(order, [part / loads for part in range(1, loads)])).first()[0]
-    load_no = sum((order > cut).cast("int") for cut in cuts or [0])
-    return [table.where(load_no == number) for number in range(loads)]
+    beyond = [F.lit(True), *[order > cut for cut in cuts or [0] * (loads - 1)], F.lit(False)]
+    return [table.where(started & ~ended) for started, ended in pairwise(beyond)]

@@ -1,9 +1,12 @@
 """A folder of input tables, and the intermediate results that several jobs start from."""
 
+import hashlib
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerpulse import files
 from buyerpulse.models.categories import CategoryScorer, WordOverlapScorer
 from buyerpulse.models.encoders import Encoder, WordVectorEncoder
 from buyerpulse.models.sentiment import LexiconScorer, SentimentScorer
@@ -38,6 +41,15 @@ class Inputs:
             self._tables[name] = read_table(self.spark, self.path(name), name)
         return spread_if_small(self._tables[name], self.path(name)) if spread else self._tables[name]
 
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes when any of these tables is written anew or gains a file."""
+        digest = hashlib.sha256()
+        for name in names:
+            paths = sorted(self.table(name).inputFiles())
+            written = [files.modified_at(self.spark, unquote(path)) for path in paths[:1]]
+            digest.update(repr((paths, written, files.size(self.spark, self.path(name)))).encode())
+        return digest.hexdigest()[:16]
+
     def archive(self, spread: bool = False) -> DataFrame:
         """The curated, labelled reviews that alerts, dashboards and search read."""
         return self.table("labelled_reviews", spread)

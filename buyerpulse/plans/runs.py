@@ -24,6 +24,7 @@ from buyerpulse.sources.schemas import check_columns
 from buyerpulse.sources.tables import local_table
 from buyerpulse.topics.tagging import tag_reviews
 
+_REVIEW_INPUTS = ("shop_reviews", "sheet_reviews", "stop_words", "category_keywords")
 _LEDGER_COUNTS = ("requests", "failed_requests", "articles_fetched", "articles_kept", "alert_count")
 
 # The columns that a stage needs in the table before it, and its work.
@@ -59,11 +60,12 @@ def _run_review_stages(
     """Run the stages that are not finished yet. Returns the exports and each stage's stored table, in order."""
     rows = union_all(inputs.table("shop_reviews"), inputs.table("sheet_reviews"))
     tables = {"exported": rows}
+    made_from = f"{inputs.fingerprint(*_REVIEW_INPUTS)}, seed {seed}, scorer {type(scorer).__name__}"
     for name, (needed, work) in _review_stages(inputs, outputs, scorer, seed).items():
         stage = outputs.versioned(f"stages/{name}")
-        if not stage.exists():
+        if stage.note() != made_from:
             check_columns(rows, needed, f"The input of the {name} stage")
-            stage.replace(work(rows))
+            stage.replace(work(rows), note=made_from)
         rows = tables[name] = stage.read()
     return tables
 
@@ -78,8 +80,8 @@ def review_batch_run(
 ) -> DataFrame:
     """Merge, sample, categorise, label, model topics and alert. Returns the row count of each stage's table.
 
-    Every stage reads the stored table of the one before. Stages that are finished in `out_dir` are not run
-    again, so give each new export a folder of its own. The `audit` table lists the rows in and out of each.
+    Every stage reads the stored table of the one before. A stage that is finished in `out_dir` is not run again,
+    unless the input tables or the options have changed. The `audit` table lists the rows in and out of each.
     """
     outputs = Outputs(spark, out_dir)
     counts = row_counts(_run_review_stages(Inputs(spark, data_dir), outputs, scorer, seed))
@@ -177,5 +179,6 @@ def daily_news_run(
         run_days = news_run_days(Inputs(spark, data_dir).responses(NEWS))
         first_day, last_day = run_days.agg(F.min("run_day"), F.max("run_day")).first()
         days = (first_day, last_day, last_day)
-    ledgers = [run_news_day(spark, data_dir, out_dir, day=day) for day in days]
-    return ledgers[-1]
+    for day in days:
+        ledger = run_news_day(spark, data_dir, out_dir, day=day)
+    return ledger

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerpulse import files
 from buyerpulse.models.encoders import Encoder
 from buyerpulse.operators.relational import compute_once, rows_in, rows_not_in
 from buyerpulse.search.documents import DOCUMENT_COLUMNS, POST
@@ -25,7 +24,6 @@ class VectorStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, encoder: Encoder):
-        self.spark = spark
         self.encoder = encoder
         self.table = VersionedTable(spark, path)
 
@@ -38,14 +36,14 @@ class VectorStore:
 
     def read(self) -> DataFrame:
         """The current documents, with their `embedding`, `kind` and the `load_no` that embedded them."""
-        lasting, latest = self.table.read(), self.loads() - 1
-        if files.read_text(self.spark, self._beside("encoder", latest)) != self.encoder.fingerprint:
+        lasting = self.table.read()
+        if self.table.note() != self.encoder.fingerprint:
             raise ValueError(f"The store at {self.table.path} was built with another encoder")
-        return lasting.unionByName(read_like(lasting, self._beside("posts", latest)))
+        return lasting.unionByName(read_like(lasting, self._posts_path(self.loads() - 1)))
 
     def build(self, documents: DataFrame) -> None:
         """Embed the documents and make them the whole store."""
-        self.table.replace(self._stage(self._embed(documents)))
+        self.table.replace(self._set_posts_aside(self._embed(documents)), note=self.encoder.fingerprint)
 
     def update(self, documents: DataFrame) -> None:
         """Add the reviews and articles not stored yet, and make the given posts the only ones.
@@ -57,7 +55,8 @@ class VectorStore:
         known = materialize(rows_in(stored.select("doc_id"), documents, ["doc_id"]))
         new, old_posts = rows_not_in(documents, known, ["doc_id"]), stored.where(_is_post())
         if not (new.isEmpty() and rows_not_in(old_posts, known, ["doc_id"]).isEmpty()):
-            self.table.update(self._stage(self._embed(new).unionByName(rows_in(old_posts, known, ["doc_id"]))))
+            rows = self._embed(new).unionByName(rows_in(old_posts, known, ["doc_id"]))
+            self.table.update(self._set_posts_aside(rows), note=self.encoder.fingerprint)
 
     def embed_questions(self, questions: DataFrame) -> DataFrame:
         """Questions as (query_id, embedding), without those of which the encoder can make nothing."""
@@ -78,14 +77,13 @@ class VectorStore:
         embedding, load_no = self.encoder.embed(F.col("text")), F.lit(self.loads() + 1)
         return documents.select(*DOCUMENT_COLUMNS, embedding.alias("embedding"), "kind", load_no.alias("load_no"))
 
-    def _stage(self, rows: DataFrame) -> DataFrame:
-        """Write the posts and the encoder's fingerprint for the coming version, and return the other rows."""
-        write_table(rows.where(_is_post()), self._beside("posts", self.loads()))
-        files.write_text(self.spark, self._beside("encoder", self.loads()), self.encoder.fingerprint)
+    def _set_posts_aside(self, rows: DataFrame) -> DataFrame:
+        """Write the posts as the snapshot of the coming version, and return the other rows."""
+        write_table(rows.where(_is_post()), self._posts_path(self.loads()))
         return rows.where(~_is_post())
 
-    def _beside(self, name: str, version: int) -> str:
-        return f"{self.table.path}/{name}/{version}"
+    def _posts_path(self, version: int) -> str:
+        return f"{self.table.path}/posts/{version}"
 
 
 def question_hits(hits: DataFrame) -> DataFrame:

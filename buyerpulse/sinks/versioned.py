@@ -47,19 +47,24 @@ class VersionedTable:
         live = self._live_versions()
         return [self._folder(version) for version in self.versions() if version not in live]
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def note(self) -> str | None:
+        """The text that was given with the latest version, such as what it was made from; None without any."""
+        path = f"{self._folder(self.next_version() - 1)}/_note"
+        return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
+
+    def replace(self, rows: DataFrame, version: int | None = None, note: str = "") -> None:
         """Make `rows` the whole table."""
-        self._write(rows, _FULL, version)
+        self._write(rows, _FULL, version, note)
 
-    def update(self, rows: DataFrame, version: int | None = None) -> None:
+    def update(self, rows: DataFrame, version: int | None = None, note: str = "") -> None:
         """Add `rows`, at most one per key, without rewriting the rows they leave alone."""
         live = self._live_versions()
         if not live:
-            self.replace(rows, version)
+            self.replace(rows, version, note)
         elif self.key and len(live) > self.compact_after:
-            self.replace(rows_not_in(self.read(), rows, self.key).unionByName(rows), version)
+            self.replace(rows_not_in(self.read(), rows, self.key).unionByName(rows), version, note)
         else:
-            self._write(rows, _CHANGES, version)
+            self._write(rows, _CHANGES, version, note)
 
     def read(self) -> DataFrame:
         """The current table."""
@@ -97,11 +102,13 @@ class VersionedTable:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.option("basePath", self.path).parquet(*map(self._folder, versions))
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, version: int | None, note: str) -> None:
         if version is None:
             version = self.next_version()
         elif version in self.versions():
             return
         rows.write.parquet(self._folder(version), mode="overwrite")
+        if note:
+            files.write_text(self.spark, f"{self._folder(version)}/_note", note)
         files.write_text(self.spark, f"{self.path}/_finished/{version}.{kind}", "")
         self._schema = rows.schema

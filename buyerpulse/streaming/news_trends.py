@@ -84,9 +84,10 @@ def weekly_coverage(
     articles = label_articles(news_articles(responses, drop_copies=False), scorer, window=None)
     dated = articles.withColumn("published", published_instant("published_at"))
     believed = dated.where(F.col("published") <= F.col("collected_at")).withWatermark("published", delay)
+    mentions = believed.dropDuplicates([*ENTRY_KEY, "published"])
     # Windows count from 1970-01-01, a Thursday.
     monday_to_sunday = F.window("published", "7 days", startTime="4 days")
-    totals = believed.groupBy("category", monday_to_sunday).agg(*trends.totals_of(label_score("sentiment_label")))
+    totals = mentions.groupBy("category", monday_to_sunday).agg(*trends.totals_of(label_score("sentiment_label")))
     weeks = totals.select(
         "category",
         utc_day("window.start").alias("week_start"),

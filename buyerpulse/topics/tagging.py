@@ -18,10 +18,10 @@ def tag_reviews(
 ) -> DataFrame:
     """The reviews of the eligible categories, with the `TOPIC_COLUMNS` added.
 
-    Also stores the model, each category's `topics` and the `skipped_categories` with the reason.
+    Also stores the model, each category's `review_topics` and the `skipped_categories` with the reason.
     """
     corpus, lda = Corpus.of(topic_documents(reviews, stop_lists), row_id), LDA(seed=seed)
     model = outputs.save("review_topic_model", lda.fit(corpus))
-    topics, _ = outputs.save_all({"topics": describe_topics(model), "skipped_categories": corpus.skipped()})
+    topics, _ = outputs.save_all({"review_topics": describe_topics(model), "skipped_categories": corpus.skipped()})
     tagged = attach_keywords(lda.infer(corpus.documents, row_id, corpus.eligible(), model), topics)
     return tagged.select(*reviews.columns, *TOPIC_COLUMNS)

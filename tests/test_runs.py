@@ -32,8 +32,14 @@ def test_a_stopped_batch_run_ends_like_an_unbroken_one(spark, tiny_dir, tmp_path
         assert_same_rows(stored.read(), unbroken.versioned(f"stages/{stage}").read(), tolerance=0)
 
 
-def test_a_stage_checks_the_table_before_it(spark, tiny_dir, tmp_path):
-    Outputs(spark, tmp_path).versioned("stages/merged").replace(spark.range(1).toDF("review_id"))
+def test_finished_stages_are_not_reused_for_another_export(spark, tmp_path):
+    for size in (1, 2):
+        data_dir = write_inputs(tmp_path, shop_reviews=[{"review_id": number} for number in range(size)])
+        assert tuples(runs.review_batch_run(spark, data_dir, tmp_path), "merged_rows") == [(size,)]
+
+
+def test_a_stage_checks_the_table_before_it(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs.Inputs, "merged_reviews", lambda _: spark.range(1).toDF("review_id"))
     with pytest.raises(MissingColumnsError, match="reduced stage lacks .*rating"):
         runs.review_batch_run(spark, tiny_dir, tmp_path)
 

@@ -34,8 +34,8 @@ def run_with_a_stop(outputs, job, last_table: str, **batches: list[list[dict]]):
     """Stop the stream when the second batch has written its last table but is not yet committed, then resume."""
     write = VersionedTable._write
 
-    def write_then_stop(stored, rows, kind, version):
-        write(stored, rows, kind, version)
+    def write_then_stop(stored, rows, kind, version, note):
+        write(stored, rows, kind, version, note)
         if version == 1 and stored.path == outputs.path(last_table):
             raise OSError("power cut")
 
@@ -173,7 +173,7 @@ def test_the_backfill_passes_on_one_whole_copy_of_each_article(spark, data_dir):
 
 def test_a_week_of_coverage_is_final_once_later_news_come_in(outputs):
     batches = [
-        [news(1, article("a", "good", 0), article("future", "bad", 500), day=5)],
+        [news(1, article("a", "good", 0), article("future", "bad", 500), day=5)] * 2,
         [news(2, article("b", "bad", 6.9), article("c", "good", 6), article("d", "bad", 15.5), day=16)],
         [news(3, article("late", "bad", 1), day=17)],
     ]

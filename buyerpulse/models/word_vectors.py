@@ -15,6 +15,7 @@ from buyerpulse.functions.columns import array_sums
 from buyerpulse.functions.text import words
 from buyerpulse.models.arrays import add_rows, from_matrix, look_up, split_words, to_matrix
 from buyerpulse.models.encoders import DIMENSIONS
+from buyerpulse.session import task_slots
 
 VOCABULARY_SIZE = 100_000
 MIN_TEXTS = 3
@@ -22,6 +23,7 @@ MIN_TEXTS = 3
 # Words are weighted by one over the root of their frequency. This share of all texts is added to every
 # frequency, so that a handful of rare words cannot claim a dimension for themselves.
 _RARE_WORD_DAMPING = 0.002
+_WAVES = 4
 
 
 def _frequent_words(texts: DataFrame, size: int) -> pa.Table:
@@ -44,7 +46,9 @@ def _times_co_occurrence(texts: DataFrame, vocabulary: pa.Array, basis: np.ndarr
         met = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch({"place": met, "sums": from_matrix(total[met])})
 
-    partial = texts.mapInArrow(multiply, "place bigint, sums array<double>")
+    # Each task sends on a row per word, so a few waves of long tasks shuffle far less than one task per file.
+    tasks = _WAVES * task_slots(texts.sparkSession)
+    partial = texts.coalesce(tasks).mapInArrow(multiply, "place bigint, sums array<double>")
     sums = partial.groupBy("place").agg(array_sums("sums", basis.shape[1]).alias("sums")).toArrow()
     shared.unpersist()
     product = np.zeros(basis.shape)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from buyerpulse.functions.columns import ColumnOrName, seeded_choice
 from buyerpulse.functions.text import is_blank
-from buyerpulse.session import shuffle_width
+from buyerpulse.session import task_slots
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def compute_once(table: DataFrame, name: str, value: Column) -> DataFrame:
 def spread(table: DataFrame, *key: str) -> DataFrame:
     """Deal out rows that are small but costly to work on. Going by size, Spark would give them to a few tasks."""
     # By the plain key, the shuffle would be dropped as redundant after an aggregation on that key.
-    return table.repartition(shuffle_width(table.sparkSession), F.xxhash64(*key))
+    return table.repartition(task_slots(table.sparkSession), F.xxhash64(*key))
 
 
 def deal(table: DataFrame, key: Sequence[str], part: str, tasks: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from buyerpulse.models.chat import PROMPT_FORMAT, LanguageModel
+from buyerpulse.session import task_slots
 
 INSTRUCTIONS = (
     "Act as a market intelligence analyst. Answer the question from the context below and nothing else: "
@@ -62,6 +63,6 @@ def answer_prompts(
                 answers = pool.map(lambda row: _ask(models, row), batch.to_pylist())
                 yield pa.RecordBatch.from_pylist(list(answers), schema)
 
-    tasks = tasks or prompts.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks or task_slots(prompts.sparkSession)
     spread = prompts.select("question_id", "question", "prompt").repartition(tasks, F.xxhash64("question_id"))
     return spread.mapInArrow(answer, _ANSWERS)

@@ -12,7 +12,7 @@ from buyerpulse.models.arrays import from_matrix, to_matrix
 from buyerpulse.operators.relational import top_k
 from buyerpulse.search.clusters import assign_clusters, centre_scores, centre_table, sample_centres, sample_vectors
 from buyerpulse.search.nearest import HITS, exact_search, search_cells
-from buyerpulse.session import shuffle_width
+from buyerpulse.session import task_slots
 from buyerpulse.sinks.scratch import materialize, scratch_folder
 from buyerpulse.sinks.versioned import VersionedTable
 from buyerpulse.sinks.writers import write_table
@@ -114,7 +114,7 @@ def all_neighbors(vectors: DataFrame, k: int = HITS, recall: float = 0.95, seed:
     vectors = vectors.withColumns({half: F.xxhash64(F.lit(half), "embedding") for half in _CONTENT})
     copies = materialize(top_k(vectors, _CONTENT, ["id"], k + 1, "copy_no"))
     total, distinct = copies.count(), copies.where(F.col("copy_no") == 1)
-    cells = max(total // _BULK_CELL_SIZE, min(shuffle_width(spark), math.isqrt(total)))
+    cells = max(total // _BULK_CELL_SIZE, min(task_slots(spark), math.isqrt(total)))
     index = CellIndex.build(copies, scratch_folder(spark), cells, seed)
     sample = _as_queries(sample_vectors(copies, total, _CALIBRATION_QUERIES, seed + 1))
     hits = index.search(_as_queries(distinct), k + 1, index.probes_for(sample, k + 1, recall))

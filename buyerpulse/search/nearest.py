@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from buyerpulse.functions.columns import seeded_choice
 from buyerpulse.models.arrays import to_matrix
 from buyerpulse.operators.relational import deal, top_k
-from buyerpulse.session import shuffle_width
+from buyerpulse.session import task_slots
 from buyerpulse.sinks.scratch import materialize
 
 HITS = 10
@@ -78,7 +78,7 @@ def search_cells(probes: DataFrame, vectors: DataFrame, k: int, tile_rows: int =
     A cell with many vectors or many queries is cut into tiles with about `tile_rows` of each at most.
     """
     schema = _candidate_schema(probes, vectors)
-    arrow_schema, tasks = to_arrow_schema(schema), shuffle_width(vectors.sparkSession)
+    arrow_schema, tasks = to_arrow_schema(schema), task_slots(vectors.sparkSession)
     visits = probes.select("query_id", "embedding", F.explode("cells").alias("cell"))
 
     def parts(table: DataFrame, name: str) -> DataFrame:

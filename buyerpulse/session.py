@@ -31,13 +31,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or join the running one. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("buyerpulse").config(map={**_SESSION_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    tune(spark)
+    tune(spark, {**_TUNING, "spark.sql.shuffle.partitions": str(task_slots(spark))})
     return spark
 
 
-def tune(spark: SparkSession) -> None:
-    """Fill in the tuning settings for which the session's owner has made no choice."""
-    for name, value in _TUNING.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = _TUNING) -> None:
+    """Fill in the settings for which the session's owner has made no choice."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
@@ -47,6 +47,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_slots(spark: SparkSession) -> int:
+    """The tasks that fill the machine or cluster once. A cluster may still grow, so there it is `shuffle_width`."""
+    return spark.sparkContext.defaultParallelism if is_local(spark) else shuffle_width(spark)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent actions at the same time, so that one fills the cores another leaves idle.
 

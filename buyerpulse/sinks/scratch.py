@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerpulse import files
+from buyerpulse.session import is_local
 from buyerpulse.sinks.writers import write_table
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def scratch_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="buyerpulse-"))
         root = context.getCheckpointDir()

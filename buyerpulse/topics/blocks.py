@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from buyerpulse.functions.columns import seeded_choice
 from buyerpulse.operators.relational import deal
-from buyerpulse.session import shuffle_width
+from buyerpulse.session import task_slots
 from buyerpulse.topics.corpus import document_terms
 
 BLOCK = ["category", "block"]
@@ -43,7 +43,7 @@ class Blocks:
 
         There are enough tasks, in whole waves, for each to get at most about `task_terms`.
         """
-        width, (total,) = shuffle_width(sizes.sparkSession), sizes.agg(F.sum("term_total")).first()
+        width, (total,) = task_slots(sizes.sparkSession), sizes.agg(F.sum("term_total")).first()
         counts = sizes.select("category", F.ceil(F.col("term_total") / block_terms).alias("block"))
         rows = documents.join(counts, "category").withColumn("block", seeded_choice(F.col("block"), 0, *row_id))
         return cls.of(rows, width * math.ceil((total or 1) / (task_terms * width)))

@@ -71,9 +71,9 @@ def test_top_hits_are_cut_before_the_shuffle(spark, tiny_dir, plan):
     assert re.search("WindowGroupLimit .* Partial", plan(JOBS["search_posts_by_query"](spark, tiny_dir)))
 
 
-def test_the_few_distinct_names_are_classified_by_all_cores(spark, tiny_dir):
-    classified = JOBS["classify_product_names"](spark, tiny_dir)
-    assert len(set(tuples(classified.select(F.spark_partition_id())))) >= 8
+def test_the_few_distinct_names_are_classified_by_all_cores(spark, large_dir):
+    classified = JOBS["classify_product_names"](spark, large_dir)
+    assert len(set(tuples(classified.select(F.spark_partition_id())))) == spark.sparkContext.defaultParallelism
 
 
 def test_a_single_stratum_is_sampled_by_many_tasks(spark):

@@ -12,12 +12,14 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
+# A length's first price is this power of it. Just above 1, it saves short pieces for the gaps that only they fill.
+_SIZE_POWER = 1.05
 # A step covers at most this share of the demand for any length.
-_STEP = 0.1
-# Covering a length's whole demand lowers its price by this much, as a logarithm.
-_RATE = 0.05
+_STEP = 0.25
+# Covering a length's whole demand lowers the logarithm of its price by this much.
+_RATE = 0.01
 # A pattern is used without pricing anew while it is worth this share of the best.
-_STILL_GOOD = 0.999
+_STILL_GOOD = 0.9999
 
 
 def plan_sequences(demand: np.ndarray) -> Counter:
@@ -28,12 +30,12 @@ def plan_sequences(demand: np.ndarray) -> Counter:
 def solve_relaxation(demand: np.ndarray) -> dict[Pattern, float]:
     """Fractional amounts of patterns that cover the demand, by multiplicative weights (Garg and Könemann, 2007).
 
-    Each length has a price, at first its size. The most valuable patterns are added a little at a time, and the
+    Each length has a price, at first about its size. The most valuable patterns are added a little at a time, and the
     price of what they cover falls exponentially, until the length is covered and worth nothing.
     """
     capacity = len(demand) - 1
     lengths, left, amounts = np.arange(capacity + 1), demand.astype(float), defaultdict(float)
-    price = np.where(demand > 0, lengths, 0.0)
+    price = np.where(demand > 0, lengths**_SIZE_POWER, 0.0)
     while price.any():
         value, last = _knapsack(price)
         # The table also gives the best pattern around each length; long pieces are the hardest to place, so go first.
@@ -56,7 +58,8 @@ def solve_relaxation(demand: np.ndarray) -> dict[Pattern, float]:
 def _knapsack(price: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """For each amount of room, the greatest price of pieces that fit, and the longest of them; 0 if none fits."""
     capacity = len(price) - 1
-    value, last, descending = np.zeros(capacity + 1), [0] * (capacity + 1), np.where(price > 0, price, -np.inf)[::-1].copy()
+    value, last = np.zeros(capacity + 1), [0] * (capacity + 1)
+    descending = np.where(price > 0, price, -np.inf)[::-1].copy()
     for room in range(int(np.flatnonzero(price)[0]), capacity + 1):
         totals = descending[capacity - room : capacity] + value[:room]
         rest = int(totals.argmax())

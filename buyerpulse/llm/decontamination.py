@@ -198,10 +198,12 @@ def _scan(batches: Iterable[pa.RecordBatch], indexes: Broadcast, min_similarity:
             shingles, verified = _shingles(words, width), set()
             for middle, start, probe in _candidates(shingles, by_size):
                 row = np.searchsorted(offsets, middle, "right") - 1
+                last = max(offsets[row + 1] - width + 1, 0)
+                start = max(min(start, last - probe.length), offsets[row])
                 if (row, start, probe.item_id) in verified:
                     continue
                 verified.add((row, start, probe.item_id))
-                start, end = max(start, offsets[row]), max(min(start + probe.length, offsets[row + 1] - width + 1), 0)
+                end = min(start + probe.length, last)
                 similarity = probe.similarity(shingles[start:end].view(np.int64).tolist())
                 if similarity >= min_similarity:
                     match = (-similarity, start - offsets[row], end - start + width - 1)

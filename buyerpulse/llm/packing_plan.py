@@ -16,18 +16,24 @@ Pattern = tuple[int, ...]
 _SIZE_POWER = 1.05
 # A step covers at most this share of the demand for any length.
 _STEP = 0.25
-# Covering a length's whole demand lowers the logarithm of its price by this much.
-_RATE = 0.01
+# How far covering a length's whole demand lowers the logarithm of its price. Prices need to move little where
+# sequences can be filled, and far where some gaps must stay.
+_RATES = (0.01, 0.3, 5.0)
 # A pattern is used without pricing anew while it is worth this share of the best.
 _STILL_GOOD = 0.9999
 
 
 def plan_sequences(demand: np.ndarray) -> Counter:
     """Whole numbers of patterns that hold exactly `demand[n]` pieces of each length n. The last n is the capacity."""
-    return round_amounts(solve_relaxation(demand), demand)
+    fewest, plans = demand @ np.linspace(0, 1, len(demand)), []
+    for rate in _RATES:
+        plans.append(round_amounts(solve_relaxation(demand, rate), demand))
+        if plans[-1].total() <= fewest / _STILL_GOOD + 2:
+            break
+    return min(plans, key=Counter.total)
 
 
-def solve_relaxation(demand: np.ndarray) -> dict[Pattern, float]:
+def solve_relaxation(demand: np.ndarray, rate: float) -> dict[Pattern, float]:
     """Fractional amounts of patterns that cover the demand, by multiplicative weights (Garg and Könemann, 2007).
 
     Each length has a price, at first about its size. The most valuable patterns are added a little at a time, and the
@@ -51,7 +57,7 @@ def solve_relaxation(demand: np.ndarray) -> dict[Pattern, float]:
                 amounts[tuple(sorted(pattern, reverse=True))] += amount
                 for piece, n in pieces.items():
                     left[piece] -= amount * n
-                    price[piece] *= np.exp(-_RATE * amount * n / demand[piece]) * (left[piece] > 1e-3)
+                    price[piece] *= np.exp(-rate * amount * n / demand[piece]) * (left[piece] > 1e-3)
     return amounts
 
 
@@ -73,9 +79,9 @@ def round_amounts(amounts: dict[Pattern, float], demand: np.ndarray) -> Counter:
     The emptiest patterns may also be given up and their pieces placed anew; the shortest of those plans is returned.
     """
     capacity, plans = len(demand) - 1, []
-    for spare in (capacity >> halvings for halvings in range(0, capacity.bit_length() + 2, 2)):
+    for gap in (capacity >> halvings for halvings in range(capacity.bit_length() + 1)):
         left, plan = demand.tolist(), Counter()
-        full = [pattern for pattern in amounts if sum(pattern) >= capacity - spare]
+        full = [pattern for pattern in amounts if capacity - sum(pattern) < gap]
         wishes = [(pattern, int(amounts[pattern])) for pattern in full]
         wishes += [(pattern, 1) for pattern in sorted(full, key=lambda pattern: -(amounts[pattern] % 1))]
         for pattern, wish in wishes:

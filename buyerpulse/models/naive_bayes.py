@@ -1,29 +1,28 @@
 """A text classifier that one aggregation trains: multinomial naive Bayes on the presence of hashed features.
 
-The model is a table of counts. Taking a row's own counts back out gives exactly the model trained on all
+The model is a sparse table of counts. Taking a row's own counts back out gives exactly the model trained on all
 other rows, so held-out predictions need no folds and no second fit.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerpulse.functions.columns import bind
 from buyerpulse.models.arrays import look_up
-from buyerpulse.operators.relational import compute_once
+from buyerpulse.models.tables import Work, apply_model, with_fields
+from buyerpulse.sources.tables import collect_bounded
 
-MAX_BUCKETS = 2**20
-# The counts that every task receives. The more labels there are, the fewer buckets the features share.
-MAX_COUNTS = 2**23
-MAX_LABELS = 10_000
+BUCKETS = 2**20
+# Every task receives the name and two totals of each label.
+MAX_LABELS = 1_000_000
 
 _SMOOTHING = 0.1
-_PREDICTION = "struct<predicted string, probability double>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,13 +32,12 @@ class Features:
     tokens: Column
     pairs: bool = False
 
-    def buckets(self, labels: int) -> Column:
-        """The distinct hash buckets of a row's features, for a model with that many labels."""
-        width = min(MAX_BUCKETS, MAX_COUNTS // max(labels, 1))
+    def buckets(self) -> Column:
+        """The distinct hash buckets of a row's features."""
 
         def hashed(tokens: Column) -> Column:
-            singles = F.transform(tokens, lambda token: F.pmod(F.hash(token), width))
-            pairs = F.transform(tokens, lambda token, at: F.pmod(F.hash(token, F.get(tokens, at + 1)), width))
+            singles = F.transform(tokens, lambda token: F.pmod(F.hash(token), BUCKETS))
+            pairs = F.transform(tokens, lambda token, at: F.pmod(F.hash(token, F.get(tokens, at + 1)), BUCKETS))
             return F.concat(singles, pairs) if self.pairs else singles
 
         return F.array_distinct(bind(self.tokens, hashed))
@@ -47,77 +45,65 @@ class Features:
 
 def count_features(examples: DataFrame, features: Features, label: str) -> DataFrame:
     """Train: the `examples` per `label` and feature `bucket`. A null bucket counts all examples of the label."""
-    labels = examples.select(label).distinct().count()
-    if labels > MAX_LABELS:
-        raise ValueError(f"A classifier may have {MAX_LABELS} labels, but {label} has {labels}")
-    with_total = F.array_append(features.buckets(labels), F.lit(None).cast("int"))
+    with_total = F.array_append(features.buckets(), F.lit(None).cast("int"))
     present = examples.select(F.col(label).alias("label"), F.explode(with_total).alias("bucket"))
     return present.groupBy("label", "bucket").agg(F.count("*").alias("examples"))
 
 
 @dataclass(frozen=True, eq=False)
 class NaiveBayes:
-    """`counts` has a row per label and a column per seen bucket; `examples` has each label's training rows."""
+    """`labels` lists each label with its training rows and feature occurrences; `buckets` is how many were seen."""
 
-    labels: pa.Array
-    buckets: pa.Array
-    counts: np.ndarray
-    examples: np.ndarray
+    counts: DataFrame
+    labels: list[tuple[str, int, int]]
+    buckets: int
 
     @classmethod
     def from_table(cls, feature_counts: DataFrame) -> "NaiveBayes":
-        """Load the table that `count_features` gave."""
-        if feature_counts.count() > MAX_COUNTS + MAX_LABELS:
-            raise ValueError(f"A classifier may have {MAX_COUNTS} feature counts")
-        table = feature_counts.toArrow()
-        labels, buckets = pc.unique(table["label"]).sort(), pc.unique(table["bucket"].drop_null())
-        counts = np.zeros((len(labels), len(buckets) + 1))
-        column = pc.index_in(table["bucket"], buckets).fill_null(len(buckets))
-        counts[pc.index_in(table["label"], labels), column] = table["examples"]
-        return cls(labels, buckets, counts[:, :-1], counts[:, -1])
+        """Use the stored table that `count_features` gave."""
+        sums = [F.expr(f"sum(if(bucket {test}, examples, 0))") for test in ("IS NULL", "IS NOT NULL")]
+        labels = collect_bounded(feature_counts.groupBy("label").agg(*sums), MAX_LABELS, "The list of labels")
+        counts = feature_counts.where("bucket IS NOT NULL").select("bucket", "label", "examples")
+        return cls(counts, sorted(map(tuple, labels)), counts.select("bucket").distinct().count())
 
     def predict(self, table: DataFrame, features: Features, trained_as: Column | None = None) -> DataFrame:
         """Add the likeliest label as `predicted`, and its `probability`; null if there is nothing to learn from.
 
         For a row that was a training example, `trained_as` is its label. It is then left out of the model.
         """
-        shared = SparkSession.active().sparkContext.broadcast(vars(self))
-
-        @F.arrow_udf(_PREDICTION)
-        def likeliest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            model = NaiveBayes(**shared.value)
-            for buckets, own_labels in batches:
-                yield model._likeliest(buckets, own_labels)
-
-        own = F.lit(None) if trained_as is None else trained_as
-        return (
-            compute_once(table, "_buckets", features.buckets(len(self.labels)))
-            .withColumn("_found", likeliest("_buckets", own.cast("string")))
-            .select(*table.columns, "_found.*")
-        )
-
-    def _log_joint(self, buckets: pa.Array, own: np.ndarray) -> np.ndarray:
-        """A row per text and a column per label. Features that no other training row has are ignored."""
-        texts = len(buckets)
-        text, bucket = look_up(buckets, self.buckets)
+        rows = table.withColumns({"_buckets": features.buckets(), "_own": F.lit(trained_as).cast("string")})
+        schema = with_fields(table, "predicted string, probability double")
+        prepare = partial(_predictor, self.labels, self.buckets)
+        return apply_model(rows, F.col("_buckets"), self.counts, len(self.counts.columns), prepare, schema)
+
+
+def _predictor(labels: list[tuple[str, int, int]], all_buckets: int, counts: pa.Table) -> Work:
+    """Features that no other training row has are ignored. Of equally likely labels the first wins."""
+    names, buckets = pa.array([name for name, *_ in labels], pa.string()), pc.unique(counts["bucket"])
+    label, column = pc.index_in(counts["label"], names).to_numpy(), pc.index_in(counts["bucket"], buckets).to_numpy()
+    examples = counts["examples"].to_numpy()
+    of_label = np.split(label.argsort(), np.bincount(label, minlength=len(labels)).cumsum())
+    seen = np.bincount(column, examples, len(buckets))
+
+    def predict(rows: pa.Table) -> pa.Table:
+        texts, own = len(rows), pc.index_in(rows["_own"], names).fill_null(-1).to_numpy()
+        text, bucket = look_up(rows["_buckets"], buckets)
         size = np.bincount(text, minlength=texts)
-        seen_elsewhere = self.counts.sum(axis=0)[bucket] > (own[text] >= 0)
+        seen_elsewhere = seen[bucket] > (own[text] >= 0)
         text, bucket = text[seen_elsewhere], bucket[seen_elsewhere]
         known = np.bincount(text, minlength=texts)
-        vocabulary = np.maximum(len(self.buckets) - (size - known), 1)
-        scores = np.full((texts, max(len(self.labels), 1)), -np.inf)
-        for place, counts in enumerate(self.counts):
-            mine = own == place
-            others = self.examples[place] - mine
-            evidence = np.bincount(text, np.log(counts[bucket] - mine[text] + _SMOOTHING), texts)
-            norm = known * np.log(counts.sum() - mine * size + _SMOOTHING * vocabulary)
-            scores[:, place] = np.where(others > 0, np.log(np.maximum(others, 1)) + evidence - norm, -np.inf)
-        return scores
-
-    def _likeliest(self, buckets: pa.Array, own_labels: pa.Array) -> pa.StructArray:
-        scores = self._log_joint(buckets, np.asarray(pc.index_in(own_labels, self.labels).fill_null(-1)))
-        untrained = np.isinf(scores).all(axis=1)
-        scores[untrained] = 0
-        probability = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        best = self.labels.take(pa.array(scores.argmax(axis=1), mask=untrained))
-        return pa.StructArray.from_arrays([best, pa.array(probability, mask=untrained)], ["predicted", "probability"])
+        vocabulary = np.maximum(all_buckets - (size - known), 1)
+        best, (highest, total) = np.zeros(texts, int), np.full((2, texts), -np.inf)
+        for place, (_, members, occurrences) in enumerate(labels):
+            mine, count = own == place, np.bincount(column[of_label[place]], examples[of_label[place]], len(buckets))
+            evidence = np.bincount(text, np.log(count[bucket] - mine[text] + _SMOOTHING), texts)
+            norm = known * np.log(occurrences - mine * size + _SMOOTHING * vocabulary)
+            score = np.where(members > mine, np.log(np.maximum(members - mine, 1)) + evidence - norm, -np.inf)
+            best[score > highest] = place
+            highest, total = np.maximum(highest, score), np.logaddexp(total, score)
+        untrained = np.isinf(total)
+        probability = pa.array(np.exp(highest - np.where(untrained, 0, total)), mask=untrained)
+        found = rows.append_column("predicted", names.take(pa.array(best, mask=untrained)))
+        return found.append_column("probability", probability).drop_columns(["_buckets", "_own"])
+
+    return predict

@@ -1,79 +1,101 @@
 """Word vectors learned from unlabelled text, by latent semantic analysis of which words share a text.
 
 The co-occurrence matrix is never formed. Each pass multiplies it with a narrow basis, text by text, and a few
-passes turn a random basis into its leading directions (Halko, Martinsson and Tropp, 2011).
+passes turn a random basis into its leading directions (Halko, Martinsson and Tropp, 2011). The basis is a table
+with a row per word, so the vocabulary may have any size.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerpulse.functions.columns import array_sums
+from buyerpulse.functions.columns import array_sums, seeded_hash
 from buyerpulse.functions.text import words
-from buyerpulse.models.arrays import add_rows, from_matrix, look_up, split_words, to_matrix
+from buyerpulse.models.arrays import add_rows, from_matrix, look_up, split_words, to_matrix, unit_rows
 from buyerpulse.models.encoders import DIMENSIONS
-from buyerpulse.session import task_slots
+from buyerpulse.models.tables import Work, apply_model, with_fields
+from buyerpulse.sinks.scratch import materialize
 
-VOCABULARY_SIZE = 100_000
 MIN_TEXTS = 3
 
 # Words are weighted by one over the root of their frequency. This share of all texts is added to every
 # frequency, so that a handful of rare words cannot claim a dimension for themselves.
 _RARE_WORD_DAMPING = 0.002
-_WAVES = 4
 
 
-def _frequent_words(texts: DataFrame, size: int) -> pa.Table:
-    present = texts.select(F.explode(F.array_distinct(words("text"))).alias("word"))
+def learn_word_vectors(
+    table: DataFrame, text: str, dimensions: int = DIMENSIONS, passes: int = 2, seed: int = 42
+) -> DataFrame:
+    """A table of (word, word_vector) for every word that occurs in at least three texts."""
+    texts = table.select(F.lower(text).alias("_text"))
+    present = texts.select(F.explode(F.array_distinct(words("_text"))).alias("word"))
     counts = present.groupBy("word").count().where(F.col("count") >= MIN_TEXTS)
-    return counts.orderBy(F.desc("count"), "word").limit(size).toArrow()
+    weight = 1 / F.sqrt(F.col("count") + _RARE_WORD_DAMPING * texts.count())
+    drawn = F.transform(F.lit(list(range(dimensions))), lambda axis: weight * seeded_hash(seed, axis, "word") / 2.0**63)
+    vectors = counts.select("word", weight.alias("weight"), drawn.alias("word_vector"))
+    for _ in range(passes):
+        multiply, schema = partial(_co_occurrence, dimensions), "word string, weight double, sums array<double>"
+        parts = apply_model(texts, words("_text"), materialize(vectors), dimensions, multiply, schema)
+        product = parts.groupBy("word", "weight").agg(array_sums("sums", dimensions).alias("sums"))
+        vectors = _weighted_basis(materialize(product), dimensions)
+    return vectors.select("word", F.col("word_vector").cast("array<float>"))
 
 
-def _times_co_occurrence(texts: DataFrame, vocabulary: pa.Array, basis: np.ndarray) -> np.ndarray:
-    """Per word, the sum over its occurrences of the mean `basis` row of the text around it."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, np.asfortranarray(basis)))
+def embed_texts(table: DataFrame, text: str, vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Replace a text by its `embedding`: as `WordVectorEncoder` would give it, from a stored table of any size."""
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, rows = shared.value
-        total = np.zeros(rows.shape)
-        for batch in batches:
-            text, word = look_up(split_words(batch["text"]), known_words)
-            length = np.maximum(np.bincount(text, minlength=len(batch)), 1)
-            total += add_rows(add_rows(rows, word, text, len(batch)) / length[:, None], text, word, len(rows))
-        met = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"place": met, "sums": from_matrix(total[met])})
+    def prepare(model: pa.Table) -> Work:
+        matrix = _matrix(model, dimensions)
 
-    # Each task sends on a row per word, so a few waves of long tasks shuffle far less than one task per file.
-    tasks = _WAVES * task_slots(texts.sparkSession)
-    partial = texts.coalesce(tasks).mapInArrow(multiply, "place bigint, sums array<double>")
-    sums = partial.groupBy("place").agg(array_sums("sums", basis.shape[1]).alias("sums")).toArrow()
-    shared.unpersist()
-    product = np.zeros(basis.shape)
-    product[sums["place"]] = to_matrix(sums["sums"])
-    return product
+        def embed(rows: pa.Table) -> pa.Table:
+            owner, word = look_up(split_words(rows["_text"].chunk(0)), model["word"])
+            embeddings = unit_rows(add_rows(matrix, word, owner, len(rows))).astype(np.float32)
+            return rows.drop_columns("_text").append_column("embedding", from_matrix(embeddings))
 
+        return embed
 
-def learn_word_vectors(
-    table: DataFrame,
-    text: str,
-    dimensions: int = DIMENSIONS,
-    vocabulary_size: int = VOCABULARY_SIZE,
-    passes: int = 2,
-    seed: int = 42,
-) -> DataFrame:
-    """A table of (word, word_vector) for the most frequent words, as `WordVectorEncoder` reads it."""
-    texts = table.select(F.lower(text).alias("text"))
-    frequent = _frequent_words(texts, vocabulary_size)
-    vocabulary = frequent["word"].combine_chunks()
-    vectors = np.zeros((len(vocabulary), dimensions), np.float32)
-    if len(vocabulary):
-        weight = 1 / np.sqrt(np.asarray(frequent["count"]) + _RARE_WORD_DAMPING * texts.count())[:, None]
-        basis = np.random.default_rng(seed).normal(size=vectors.shape)
-        for _ in range(passes):
-            product = weight * _times_co_occurrence(texts, vocabulary, weight * basis)
-            basis = np.linalg.svd(product, full_matrices=False).U
-        vectors[:, : basis.shape[1]] = weight * basis
-    return table.sparkSession.createDataFrame(pa.table({"word": vocabulary, "word_vector": from_matrix(vectors)}))
+    rows = table.withColumn("_text", F.lower(text)).drop(text)
+    schema = with_fields(table.drop(text), "embedding array<float>")
+    return apply_model(rows, words("_text"), vectors, dimensions, prepare, schema)
+
+
+def _matrix(model: pa.Table, dimensions: int) -> np.ndarray:
+    return np.asfortranarray(to_matrix(model["word_vector"]).reshape(-1, dimensions))
+
+
+def _co_occurrence(dimensions: int, model: pa.Table) -> Work:
+    """Per word, the weighted sum over its occurrences of the mean vector of the text around it."""
+    matrix, weights = _matrix(model, dimensions), model["weight"].to_numpy()
+
+    def multiply(rows: pa.Table) -> pa.Table:
+        text, word = look_up(split_words(rows["_text"].chunk(0)), model["word"])
+        length = np.maximum(np.bincount(text, minlength=len(rows)), 1)
+        met, place = np.unique(word, return_inverse=True)
+        sums = add_rows(add_rows(matrix, word, text, len(rows)) / length[:, None], text, place, len(met))
+        return model.select(["word", "weight"]).take(met).append_column("sums", from_matrix(weights[met, None] * sums))
+
+    return multiply
+
+
+def _weighted_basis(product: DataFrame, dimensions: int) -> DataFrame:
+    """The left singular vectors of the matrix of `sums`, found from its small Gram matrix, times each `weight`."""
+
+    def gram_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (to_matrix(batch["sums"]) for batch in batches):
+            yield pa.record_batch({"place": np.arange(dimensions**2), "value": (rows.T @ rows).ravel()})
+
+    parts = product.select("sums").mapInArrow(gram_parts, "place bigint, value double")
+    place, value = parts.groupBy("place").sum("value").toArrow().columns
+    gram = np.bincount(place.to_numpy(), value.to_numpy(), dimensions**2).reshape(dimensions, -1)
+    axes, squares, _ = np.linalg.svd(gram, hermitian=True)
+    rotation = axes / np.sqrt(np.where(squares > 1e-12 * squares[0], squares, np.inf))
+
+    @F.arrow_udf("array<double>")
+    def rotate(sums: pa.Array, weight: pa.Array) -> pa.Array:
+        return from_matrix(weight.to_numpy()[:, None] * (to_matrix(sums) @ rotation))
+
+    return product.select("word", "weight", rotate("sums", "weight").alias("word_vector"))

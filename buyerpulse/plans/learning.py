@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from buyerpulse.functions.sentiment import LABELS
 from buyerpulse.functions.text import is_blank
-from buyerpulse.models.encoders import WordVectorEncoder
 from buyerpulse.models.naive_bayes import NaiveBayes
-from buyerpulse.models.word_vectors import learn_word_vectors
+from buyerpulse.models.word_vectors import embed_texts, learn_word_vectors
 from buyerpulse.operators import learning
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.sinks.outputs import Outputs
@@ -61,9 +60,8 @@ def train_topic_labeller(spark: SparkSession, data_dir: str, out_dir: str | None
 def train_review_encoder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn word vectors from the review texts alone and embed every review with them.
 
-    `WordVectorEncoder.from_table` on the saved `review_encoder` table embeds questions alike.
+    With the saved `review_encoder` table, `embed_texts` and `WordVectorEncoder.from_table` embed questions alike.
     """
     archive = Inputs(spark, data_dir).archive(spread=True)
     vectors = Outputs(spark, out_dir).save("review_encoder", learn_word_vectors(archive, "review_text"))
-    embedding = WordVectorEncoder.from_table(vectors).embed(F.col("review_text"))
-    return archive.select("review_id", embedding.alias("embedding"))
+    return embed_texts(archive.select("review_id", "review_text"), "review_text", vectors)

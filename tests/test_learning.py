@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from buyerpulse.functions.sentiment import LABELS
 from buyerpulse.models.encoders import WordVectorEncoder
 from buyerpulse.models.naive_bayes import Features, NaiveBayes, count_features
+from buyerpulse.models.word_vectors import embed_texts, learn_word_vectors
 from buyerpulse.operators.learning import predict_categories
 from buyerpulse.plans import learning
 from buyerpulse.sinks.outputs import Outputs
+from buyerpulse.sinks.scratch import materialize
 from tests.support import evaluate, query, records, report, table, tuples, write_inputs
 
 
@@ -26,7 +28,9 @@ def fit_and_predict(examples: list[dict], tokens: list[str]) -> dict[str, float]
     return {label: value / sum(odds.values()) for label, value in odds.items()}
 
 
-def test_held_out_predictions_equal_training_without_the_row(spark):
+@pytest.mark.parametrize("max_broadcast", [10**6, 0], ids=["broadcast", "joined"])
+def test_held_out_predictions_equal_training_without_the_row(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr("buyerpulse.models.tables.MAX_BROADCAST_VALUES", max_broadcast)
     draw = random.Random(1)
     rows = [{"tokens": [*draw.choices("abcdefgh", k=n % 6), f"own{n}"], "label": draw.choice("XYZ")} for n in range(40)]
     rows += [{"tokens": ["a"], "label": "single"}, {"tokens": [], "label": "X"}]
@@ -94,3 +98,27 @@ def test_the_learned_encoder_groups_reviews_by_topic(spark, data_dir, tmp_path):
     assert np.mean(np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == topic) >= 0.6
     saved = WordVectorEncoder.from_table(Outputs(spark, tmp_path).read("review_encoder"))
     assert evaluate(spark, saved.embed, [reviews[0]["review_text"].upper()]) == [points[0].tolist()]
+
+
+def test_features_are_told_apart_however_many_labels_there_are(spark):
+    examples = spark.range(12_000).selectExpr("array(concat('word', id)) AS tokens", "string(id) AS label")
+    features = Features(F.col("tokens"))
+    model = NaiveBayes.from_table(count_features(examples, features, "label"))
+    predicted = tuples(model.predict(examples.limit(200), features), "label", "predicted")
+    assert np.mean([label == found for label, found in predicted]) >= 0.98
+
+
+def test_every_frequent_word_gets_a_vector_and_a_joined_table_gives_the_same(spark, monkeypatch):
+    def word(number: str):
+        return F.translate(F.expr(number).cast("string"), "0123456789", "abcdefghij")
+
+    def similarities():
+        vectors = materialize(learn_word_vectors(texts, "text", dimensions=4))
+        assert vectors.where("array_max(transform(word_vector, value -> abs(value))) > 0").count() == 120_000
+        embedded = np.array([row[1] for row in tuples(embed_texts(texts.where("id < 50"), "text", vectors, 4))])
+        return embedded @ embedded.T
+
+    texts = spark.range(120_000).withColumn("text", F.concat_ws(" ", *map(word, ["id", "id ^ 1", "id ^ 2", "id % 7"])))
+    broadcast = similarities()
+    monkeypatch.setattr("buyerpulse.models.tables.MAX_BROADCAST_VALUES", 0)
+    assert similarities() == pytest.approx(broadcast, abs=1e-4)

@@ -2,9 +2,7 @@
 
 import json
 import os
-import re
 import urllib.request
-from collections import Counter
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -47,26 +45,3 @@ class ChatEndpoint:
         request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
             return json.load(response)["choices"][0]["message"]["content"]
-
-
-@dataclass(frozen=True)
-class QuotingModel:
-    """The last resort, which needs no service: it quotes the sentences of the context that fit the question best.
-
-    A word of the question counts the more, the fewer sentences have it.
-    """
-
-    name: str = "quotes"
-    sentences: int = 3
-
-    def complete(self, prompt: str) -> str:
-        _, context, question = re.fullmatch(PROMPT_FORMAT % ("(.*?)", "(.*)", "(.*)"), prompt, re.DOTALL).groups()
-        unlabelled = re.sub(r"(?m)^[A-Z][A-Za-z ]+: ", "", context)
-        sentences = dict.fromkeys(filter(None, map(str.strip, re.split(r"(?<=[.!?])\s|\n", unlabelled))))
-        asked = set(re.findall("[a-z]+", question.lower()))
-        shared = {text: sorted(asked.intersection(re.findall("[a-z]+", text.lower()))) for text in sentences}
-        spread = Counter(word for words in shared.values() for word in words)
-        best = sorted(filter(shared.get, shared), key=lambda text: -sum(1 / spread[word] for word in shared[text]))
-        if not best:
-            return "The retrieved documents do not address this question."
-        return "The closest feedback says: " + " ".join(f'"{text}"' for text in best[: self.sentences])

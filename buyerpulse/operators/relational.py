@@ -43,7 +43,7 @@ def spread(table: DataFrame, *key: str) -> DataFrame:
 
 def deal(table: DataFrame, key: Sequence[str], part: str, tasks: int) -> DataFrame:
     """Add `task` and partition by it. The numbered parts of a key go to the tasks in turn, so each gets as many."""
-    task = F.pmod(seeded_choice(tasks, 0, *key) + F.col(part), tasks)
+    task = F.pmod(seeded_choice(tasks, 0, *key) + F.col(part) % tasks, tasks).cast("int")
     return table.withColumn("task", task).repartitionById(tasks, "task")
 
 
@@ -147,6 +147,8 @@ def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def consecutive_loads(table: DataFrame, order: Column, loads: int) -> list[DataFrame]:
     """A table cut into loads of similar size, along a whole number that is never null, such as a run or a time."""
+    if loads == 1:
+        return [table]
     cuts = table.agg(F.percentile_approx(order, [part / loads for part in range(1, loads)])).first()[0]
     beyond = [F.lit(True), *[order > cut for cut in cuts or [0] * (loads - 1)], F.lit(False)]
     return [table.where(started & ~ended) for started, ended in pairwise(beyond)]

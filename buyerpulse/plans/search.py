@@ -8,14 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerpulse.models.chat import LanguageModel, QuotingModel
+from buyerpulse.models.chat import LanguageModel
 from buyerpulse.models.encoders import Encoder
 from buyerpulse.operators.relational import drop_nulls, rows_not_in
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.search import clusters
 from buyerpulse.search.answers import answer_prompts, build_prompts
-from buyerpulse.search.documents import DOCUMENT_COLUMNS, arrived_lately
-from buyerpulse.search.index import PROBES, CellIndex, all_neighbors
+from buyerpulse.search.documents import DOCUMENT_COLUMNS, POST, arrived_lately
+from buyerpulse.search.graph import all_neighbors
+from buyerpulse.search.index import CellIndex
 from buyerpulse.search.store import VectorStore, question_hits
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.scratch import materialize
@@ -53,9 +54,9 @@ def build_vector_index(
 def update_vector_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, days: int = 7, encoder: Encoder | None = None
 ) -> DataFrame:
-    """Add each source's last `days` to the store without embedding the rest again; its posts replace all others.
+    """Embed and add every review and article that the store lacks; the posts of the last `days` replace all others.
 
-    If there is no store yet, it is first built from the documents before those days.
+    If there is no store yet, it is first built from each source's documents before its last `days`.
     """
     inputs = Inputs(spark, data_dir)
     documents = inputs.documents()
@@ -63,7 +64,7 @@ def update_vector_index(
     store = VectorStore(spark, Outputs(spark, out_dir).path(_STORE), encoder or inputs.encoder)
     if not store.exists():
         store.build(documents.where(~is_recent))
-    store.update(documents.where(is_recent))
+    store.update(documents.where(is_recent | (F.col("kind") != POST)))
     return store.read().select("doc_id", "source", "load_no", "embedding")
 
 
@@ -80,10 +81,13 @@ def approx_similarity_search(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    probes: int = PROBES,
+    probes: int | None = None,
     encoder: Encoder | None = None,
 ) -> DataFrame:
-    """Nearly the ten nearest documents per question, from a saved index that is built once per store version."""
+    """Nearly the ten nearest documents per question, from a saved index that is built once per store version.
+
+    A question visits as many cells as the index found necessary when it was built, unless `probes` says otherwise.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     store = saved_store(inputs, outputs, encoder)
     path = outputs.path(f"vector_index/load={store.loads()}")
@@ -128,13 +132,12 @@ def answer_questions(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    models: Sequence[LanguageModel] = (QuotingModel(),),
+    models: Sequence[LanguageModel],
     encoder: Encoder | None = None,
 ) -> DataFrame:
     """Have the first of the `models` that works answer each question, and store the answers.
 
-    A question that has an answer is not asked again; one on which all models failed is. Without hosted models,
-    such as two `ChatEndpoint`s, the answers are quotations from the retrieved documents.
+    A question that has an answer is not asked again; one on which all models failed is.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     questions, answers = inputs.table("analyst_questions"), outputs.versioned("answers", ["question_id"])

@@ -1,7 +1,8 @@
 """k-means over a table of (id, embedding).
 
 Centres are first settled on a sample of bounded size. A table of any size then needs only a few passes of
-Lloyd's algorithm, in which each task sends on one sum per cluster.
+Lloyd's algorithm, in which each task sends on one sum per cluster. Centres that the sample cannot supply, or that
+lose all their members, are taken from the whole table.
 """
 
 from collections.abc import Iterator
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from buyerpulse.functions.columns import array_sums, seeded_hash
 from buyerpulse.models.arrays import add_rows, from_matrix, to_matrix
 
-MIN_SAMPLE, MAX_SAMPLE = 10_000, 250_000
-_SAMPLE_PER_CENTRE = 24
+_SAMPLE_ROWS = 10_000
+# Less than this separates a vector from the mean of its own copies.
+_SAME_PLACE = 1e-9
 _DISTANCES_AT_ONCE = 2**18
 
 
@@ -39,20 +41,14 @@ def sample_vectors(vectors: DataFrame, total: int, size: int, seed: int) -> Data
     return vectors.where(F.pmod(seeded_hash(seed, "id"), F.lit(max(total, 1))) < size).limit(2 * size + 100)
 
 
-def sample_centres(vectors: DataFrame, total: int, k: int, seed: int = 42, steps: int = 6) -> np.ndarray:
-    """At most `k` distinct centres, from `steps` of k-means on a sample of a non-empty table."""
-    size = min(max(k * _SAMPLE_PER_CENTRE, MIN_SAMPLE), MAX_SAMPLE)
-    sample = sample_vectors(vectors.select("id", "embedding"), total, size, seed).toArrow()
-    points = to_matrix(sample.sort_by("id")["embedding"])
+def settle_centres(points: np.ndarray, k: int, seed: int, steps: int = 6) -> np.ndarray:
+    """At most `k` centres, each the nearest for some of the points, from `steps` of k-means in memory."""
     centres = np.random.default_rng(seed).permutation(np.unique(points, axis=0))[:k]
     for _ in range(steps):
         cluster = _nearest(points, centres)
         members = np.bincount(cluster, minlength=len(centres))[:, None]
         centres = np.where(members, _sums(points, cluster, len(centres)) / np.maximum(members, 1), centres)
-        if not members.all():
-            # A centre without members moves to the point that is served worst.
-            centres[members.argmin()] = points[((points - centres[cluster]) ** 2).sum(axis=1).argmax()]
-    return centres
+    return centres[np.unique(_nearest(points, centres))]
 
 
 def assign_clusters(vectors: DataFrame, centres: np.ndarray, means: np.ndarray | None = None) -> DataFrame:
@@ -109,15 +105,30 @@ def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray, pa
     return Clustering(centres, means, sizes.ravel(), float(cost), passes), int(moved.sum())
 
 
+def _topped_up(vectors: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
+    """The centres, and as many of the distinct vectors that they serve worst as are needed to make `k`."""
+    if len(centres) == k:
+        return centres
+    served = assign_clusters(vectors.select("embedding"), centres).where(F.col("distance") > _SAME_PLACE).distinct()
+    worst = served.orderBy(F.desc("distance"), "embedding").take(k - len(centres))
+    return np.vstack([centres, *(row.embedding for row in worst)])
+
+
 def k_means(vectors: DataFrame, k: int, seed: int = 42, unsettled_share: float = 0.02) -> Clustering:
-    """Iterate until at most `unsettled_share` of the vectors lie nearer to the mean of another cluster."""
+    """Iterate until at most `unsettled_share` of the vectors lie nearer to the mean of another cluster.
+
+    There are fewer than `k` clusters only if there are fewer distinct vectors, and none is empty.
+    """
     total = vectors.count()
     if not total:
         return Clustering(np.empty((0, 0)), np.empty((0, 0)), np.empty(0), cost=0.0, passes=0)
-    start = sample_centres(vectors, total, k, seed, steps=40)
+    sample = sample_vectors(vectors.select("id", "embedding"), total, _SAMPLE_ROWS, seed).toArrow()
+    start = _topped_up(vectors, settle_centres(to_matrix(sample.sort_by("id")["embedding"]), k, seed, steps=40), k)
     current, _ = _lloyd_pass(vectors, start, start, passes=1)
     while True:
-        following, moved = _lloyd_pass(vectors, current.means, current.centres, current.passes + 1)
-        if moved <= unsettled_share * total or following.cost >= current.cost:
+        is_complete, centres = current.sizes.all(), current.means[current.sizes > 0]
+        centres = centres if is_complete else _topped_up(vectors, centres, k)
+        following, moved = _lloyd_pass(vectors, centres, current.centres, current.passes + 1)
+        if is_complete and (moved <= unsettled_share * total or following.cost >= current.cost):
             return current
         current = following

@@ -1,128 +1,159 @@
-"""Approximate search: vectors are stored by k-means cell, and a query visits only the cells nearest to it."""
+"""Approximate search: vectors are stored by k-means cell, and a query visits only the cells nearest to it.
 
+Cells form a tree. Every cell that is too large is split by a task of its own, level after level, so neither the
+number of cells nor the sample that they are learned from has a limit. The centres of a level are a table.
+"""
+
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerpulse.functions.columns import seeded_hash
 from buyerpulse.models.arrays import from_matrix, to_matrix
-from buyerpulse.operators.relational import top_k
-from buyerpulse.search.clusters import assign_clusters, centre_scores, centre_table, sample_centres, sample_vectors
-from buyerpulse.search.nearest import HITS, exact_search, search_cells
-from buyerpulse.session import task_slots
-from buyerpulse.sinks.scratch import materialize, scratch_folder
+from buyerpulse.models.tables import Work, apply_model, with_fields
+from buyerpulse.operators.relational import union_all
+from buyerpulse.search.clusters import centre_scores, sample_vectors, settle_centres
+from buyerpulse.search.nearest import HITS, as_queries, exact_search, first_per_query, search_cells
+from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sinks.versioned import VersionedTable
 from buyerpulse.sinks.writers import write_table
 
-# Bounds the centres, which every task receives.
-MAX_CELLS = 32_768
-PROBES = 16
+# The most parts into which a cell is split at once.
+BRANCHING = 1024
+MIN_PROBES = 16
 
-# With as many queries as vectors, every probe is a shuffled row, so few large cells beat many small ones.
-_BULK_CELL_SIZE = 4_000
-_CALIBRATION_QUERIES = 400
-_CONTENT = ["upper_hash", "lower_hash"]
+_SAMPLE_PER_CENTRE = 24
+# Cells are split until none has more than this many times the intended number of distinct vectors.
+_OVERSIZE = 8
+_CALIBRATION_QUERIES = 200
+# Beyond this many visited cells, a filter on them would skip too few files to be worth its length.
+_LISTED_CELLS = 10_000
 
 
 @dataclass(frozen=True, eq=False)
 class CellIndex:
-    """`members` is a stored table of (id, embedding, cell); `centres` and `sizes` have a row per cell."""
+    """`centres` is a stored table of (parent, cell, centre, level) and `members` one of (id, embedding, cell)."""
 
-    centres: np.ndarray
-    sizes: np.ndarray
+    centres: DataFrame
     members: DataFrame
+    levels: int
+    dimensions: int
+    probes: int = MIN_PROBES
 
     @classmethod
-    def build(cls, vectors: DataFrame, path: str, cells: int | None = None, seed: int = 42) -> "CellIndex":
+    def build(
+        cls, vectors: DataFrame, path: str, cell_size: int | None = None, recall: float = 0.97, seed: int = 42
+    ) -> "CellIndex":
         """Index a table of (id, embedding) at `path`, by default in as many cells as each has members.
 
-        The centres are written last, and only they make a build count, so an earlier index stays usable.
+        The number of cells that a query visits is doubled until sampled members find `recall` of their neighbours,
+        and saved. The centres are written last, and only they make a build count, so an earlier index stays usable.
         """
-        spark, total = vectors.sparkSession, vectors.count()
-        wanted = min(cells or math.isqrt(total), MAX_CELLS)
-        centres = sample_centres(vectors, total, wanted, seed) if total else np.empty((0, 0))
-        saved = VersionedTable(spark, f"{path}/centres")
-        version = saved.next_version()
-        placed = assign_clusters(vectors, centres).select("id", "embedding", F.col("cluster_id").alias("cell"))
-        # Sorted files let Parquet skip the cells that no query visits. Rebalancing splits a crowded cell.
-        by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
-        members = write_table(by_cell, f"{path}/members/{version}")
-        counts, sizes = members.groupBy("cell").count().toArrow(), np.zeros(len(centres), int)
-        sizes[counts["cell"]] = counts["count"]
-        saved.replace(centre_table(spark, centres, sizes), version)
-        return cls(centres, sizes, members)
+        saved, levels = VersionedTable(vectors.sparkSession, f"{path}/centres"), []
+        placed = vectors.select("id", "embedding", F.lit(0).cast("bigint").alias("cell"))
+        sizes, largest, dimensions = _cell_sizes(placed)
+        cell_size = cell_size or max(math.isqrt(largest), 1)
+        while not levels or largest > _OVERSIZE * cell_size:
+            levels.append(materialize(_split_cells(placed, sizes, cell_size, seed, len(levels))))
+            routed = _descend(placed.withColumn("cells", F.array("cell")), levels[-1], dimensions, probes=1)
+            # Sorted files let Parquet skip the cells that no query visits. Rebalancing splits a crowded cell.
+            routed = routed.select("id", "embedding", F.col("cells")[0].alias("cell")).hint("rebalance", "cell")
+            folder = f"{path}/members/{saved.next_version()}/{len(levels)}"
+            placed = write_table(routed.sortWithinPartitions("cell"), folder)
+            sizes, largest, _ = _cell_sizes(placed)
+        index = cls(union_all(*levels), placed, len(levels), dimensions)
+        index = index._calibrated(recall, seed) if recall else index
+        saved.replace(index.centres, note=json.dumps([index.levels, dimensions, index.probes]))
+        return index
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CellIndex":
         saved = VersionedTable(spark, f"{path}/centres")
-        cells = saved.read().where(F.col("cluster_id") < MAX_CELLS).toArrow().sort_by("cluster_id")
-        members = spark.read.parquet(f"{path}/members/{saved.next_version() - 1}")
-        return cls(to_matrix(cells["centre"]), np.asarray(cells["size"]), members)
+        levels, dimensions, probes = json.loads(saved.note())
+        members = spark.read.parquet(f"{path}/members/{saved.next_version() - 1}/{levels}")
+        return cls(saved.read(), members, levels, dimensions, probes)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         return VersionedTable(spark, f"{path}/centres").exists()
 
     def with_cells(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Add `cells`: the `probes` nearest cells that have members, nearest first."""
-        used = np.flatnonzero(self.sizes).astype(np.int32)
-        shared = queries.sparkSession.sparkContext.broadcast((used, self.centres[used]))
-
-        @F.arrow_udf("array<int>")
-        def nearest_cells(embeddings: pa.Array) -> pa.Array:
-            cells, centres = shared.value
-            order = [scores.argsort()[:, :probes] for scores in centre_scores(to_matrix(embeddings), centres)]
-            return from_matrix(cells[np.vstack(order)])
-
-        return queries.withColumn("cells", nearest_cells("embedding") if len(used) else F.array().cast("array<int>"))
-
-    def search(self, queries: DataFrame, k: int = HITS, probes: int = PROBES) -> DataFrame:
-        """The `k` nearest members of each query's nearest cells; more are visited if they could be too small."""
-        enough = 1 + np.searchsorted(np.cumsum(np.sort(self.sizes[self.sizes > 0])), k)
-        routed = materialize(self.with_cells(queries, max(probes, int(enough))))
-        visited = routed.select(F.explode("cells").alias("cell")).distinct().take(MAX_CELLS)
-        is_visited = f"cell IN ({', '.join(str(row.cell) for row in visited)})" if visited else "false"
+        """Add `cells`: on each level, the `probes` nearest among the parts of those chosen on the level above."""
+        routed = queries.withColumn("cells", F.array(F.lit(0).cast("bigint")))
+        for level in range(self.levels):
+            routed = _descend(routed, self.centres.where(F.col("level") == level), self.dimensions, probes)
+        return routed
+
+    def search(self, queries: DataFrame, k: int = HITS, probes: int | None = None) -> DataFrame:
+        """The `k` nearest members of each query's nearest cells. It visits at least ten, so it gets ten hits."""
+        routed = materialize(self.with_cells(queries, max(probes or self.probes, HITS)))
+        visited = [str(row[0]) for row in routed.select(F.explode("cells")).distinct().take(_LISTED_CELLS)]
+        is_visited = f"cell IN ({', '.join(visited)})" if 0 < len(visited) < _LISTED_CELLS else "true"
         return search_cells(routed, self.members.where(is_visited), k)
 
-    def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
-        """How many cells a few sample `queries` must visit to find that share of their exact neighbours."""
-        hits = exact_search(queries, self.members, k).where(F.col("distance") > 0)
-        depths = (
-            materialize(hits)
-            .join(self.members.select("id", "cell"), "id")
-            .join(self.with_cells(queries, len(self.centres)).drop("embedding"), "query_id")
-            .select(F.array_position("cells", F.col("cell")).alias("depth"))
-        )
-        return depths.agg(F.percentile_approx("depth", recall)).first()[0] or 1
-
-
-def _as_queries(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.col("id").alias("query_id"), "embedding")
-
-
-def all_neighbors(vectors: DataFrame, k: int = HITS, recall: float = 0.95, seed: int = 42) -> DataFrame:
-    """About the `k` nearest other rows for every row of (id, embedding).
-
-    The cells to visit are calibrated on a sample, so the cost follows how well the vectors cluster. Equal
-    vectors are searched for once, and only the `k` + 1 of them that can be anyone's hit are indexed.
-    """
-    spark = vectors.sparkSession
-    # 128 bits of hash stand for a vector, being far cheaper to sort and to join on.
-    vectors = vectors.withColumns({half: F.xxhash64(F.lit(half), "embedding") for half in _CONTENT})
-    copies = materialize(top_k(vectors, _CONTENT, ["id"], k + 1, "copy_no"))
-    total, distinct = copies.count(), copies.where(F.col("copy_no") == 1)
-    cells = max(total // _BULK_CELL_SIZE, min(task_slots(spark), math.isqrt(total)))
-    index = CellIndex.build(copies, scratch_folder(spark), cells, seed)
-    sample = _as_queries(sample_vectors(copies, total, _CALIBRATION_QUERIES, seed + 1))
-    hits = index.search(_as_queries(distinct), k + 1, index.probes_for(sample, k + 1, recall))
-    nearest = hits.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("distance", "id"))).alias("nearest"))
-    by_content = distinct.join(nearest, F.col("id") == F.col("query_id")).select(*_CONTENT, "nearest")
-    others = F.slice(F.filter("nearest", lambda hit: hit.id != F.col("id")), 1, k)
-    return (
-        vectors.join(by_content, _CONTENT)
-        .select(F.col("id").alias("query_id"), F.posexplode(others).alias("place", "hit"))
-        .select("query_id", (F.col("place") + 1).alias("hit_rank"), "hit.id", "hit.distance")
-    )
+    def _calibrated(self, recall: float, seed: int) -> "CellIndex":
+        sample = sample_vectors(self.members, self.members.count(), _CALIBRATION_QUERIES, seed)
+        queries, probes = materialize(as_queries(sample)), self.probes
+        hits = materialize(exact_search(queries, self.members, HITS + 1).where(F.col("distance") > 0))
+        homes = materialize(hits.join(self.members.select("id", "cell"), "id"))
+        reached = F.coalesce(F.avg(F.array_contains("cells", F.col("cell")).cast("int")), F.lit(1))
+        while homes.join(self.with_cells(queries, probes), "query_id").agg(reached).first()[0] < recall:
+            probes *= 2
+        return replace(self, probes=probes)
+
+
+def _cell_sizes(placed: DataFrame) -> tuple[DataFrame, int, int]:
+    """About how many distinct vectors each cell has, the largest such number, and the length of the vectors."""
+    size, length = F.approx_count_distinct(F.xxhash64("embedding")), F.max(F.size("embedding"))
+    sizes = materialize(placed.groupBy("cell").agg(size.alias("size"), length.alias("length")))
+    largest, dimensions = sizes.agg(F.max("size"), F.max("length")).first()
+    return sizes, largest or 0, dimensions or 0
+
+
+def _split_cells(placed: DataFrame, sizes: DataFrame, cell_size: int, seed: int, level: int) -> DataFrame:
+    """The centres of each cell's parts, from a sample of its distinct vectors. A small cell is its own only part."""
+
+    def split(sample: pa.Table) -> pa.Table:
+        centres = settle_centres(to_matrix(sample.sort_by("lot")["embedding"]), sample["parts"][0].as_py(), seed)
+        return pa.table({"parent": sample["cell"][: len(centres)], "centre": from_matrix(centres)})
+
+    parts, lot = F.least(F.ceil(F.col("size") / cell_size), F.lit(BRANCHING)), seeded_hash(seed + level, "embedding")
+    sample = placed.join(sizes, "cell").where(F.pmod(lot, "size") < parts * _SAMPLE_PER_CENTRE)
+    sample = sample.select("cell", "embedding", parts.alias("parts"), lot.alias("lot")).distinct()
+    centres = sample.groupBy("cell").applyInArrow(split, "parent bigint, centre array<double>")
+    return centres.select("parent", F.xxhash64("parent", "centre").alias("cell"), "centre", F.lit(level).alias("level"))
+
+
+def _descend(rows: DataFrame, centres: DataFrame, dimensions: int, probes: int) -> DataFrame:
+    schema = with_fields(rows.drop("cells"), "cells array<bigint>")
+    return apply_model(rows, F.col("cells"), centres, dimensions, partial(_nearest_parts, probes), schema)
+
+
+def _nearest_parts(probes: int, level: pa.Table) -> Work:
+    """Replace each row's `cells` by the `probes` nearest of their parts."""
+    level = level.sort_by([("parent", "ascending"), ("cell", "ascending")])
+    parents, cells, centres = level["parent"].to_numpy(), level["cell"].to_numpy(), to_matrix(level["centre"])
+
+    def descend(rows: pa.Table) -> pa.Table:
+        points, asked = to_matrix(rows["embedding"]), pc.list_flatten(rows["cells"]).to_numpy()
+        askers = pc.list_parent_indices(rows["cells"]).to_numpy()[asked.argsort()]
+        found, (distinct, counts) = [(askers[:0], cells[:0], np.zeros(0))], np.unique(asked, return_counts=True)
+        for parent, own in zip(distinct, np.split(askers, counts.cumsum())):
+            parts = slice(*np.searchsorted(parents, [parent, parent + 1]))
+            for scores in centre_scores(points[own], centres[parts]) if len(cells[parts]) else ():
+                best = scores.argpartition(min(probes, scores.shape[1]) - 1)[:, :probes]
+                row, own = own[: len(scores)].repeat(best.shape[1]), own[len(scores) :]
+                found.append((row, cells[parts][best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
+        row, cell, score = map(np.concatenate, zip(*found))
+        kept = first_per_query(row, score, probes)
+        offsets = np.searchsorted(row[kept], np.arange(len(rows) + 1)).astype(np.int32)
+        return rows.drop_columns("cells").append_column("cells", pa.ListArray.from_arrays(offsets, cell[kept]))
+
+    return descend

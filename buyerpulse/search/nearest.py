@@ -30,10 +30,14 @@ _GROUPS_PER_HIT = 16
 _TILE = ["cell", "query_part", "vector_part"]
 
 
-def _first_per_query(query: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
-    """The places of each query's `k` least distances, the earlier on ties. `query` is in ascending order."""
+def as_queries(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.col("id").alias("query_id"), "embedding")
+
+
+def first_per_query(query: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
+    """The places of each query's `k` least distances, the earlier on ties, in the order of the queries."""
     order = np.lexsort((distance, query))
-    return order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    return order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
 
 
 def _candidates(queries: pa.Table, batches: Iterable[pa.RecordBatch | pa.Table], k: int) -> Iterator[pa.RecordBatch]:
@@ -58,7 +62,7 @@ def _candidates(queries: pa.Table, batches: Iterable[pa.RecordBatch | pa.Table],
             bound = closest[part, -1] + 1e-12 * (half_norms.max() + (points[part] ** 2).sum(axis=1))
             query, vector = np.divmod(np.flatnonzero(scores <= bound[:, None]), len(batch))
             distance = np.linalg.norm(vectors[vector] - points[start + query], axis=1)
-            kept = _first_per_query(query, distance, k)
+            kept = first_per_query(query, distance, k)
             found = [queries["query_id"].take(start + query[kept]), batch["id"].take(vector[kept]), distance[kept]]
             yield from pa.table(found, names=["query_id", "id", "distance"]).to_batches()
 

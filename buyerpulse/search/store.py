@@ -50,12 +50,11 @@ class VectorStore:
 
         Only new documents are embedded, and a load that changes nothing writes nothing.
         """
-        stored, documents = self.read(), materialize(documents)
-        # Looked up from this side, a small load is broadcast and the store's ids are not shuffled.
-        known = materialize(rows_in(stored.select("doc_id"), documents, ["doc_id"]))
-        new, old_posts = rows_not_in(documents, known, ["doc_id"]), stored.where(_is_post())
-        if not (new.isEmpty() and rows_not_in(old_posts, known, ["doc_id"]).isEmpty()):
-            rows = self._embed(new).unionByName(rows_in(old_posts, known, ["doc_id"]))
+        stored = self.read()
+        new = materialize(rows_not_in(documents, stored, ["doc_id"]))
+        old_posts, posts = stored.where(_is_post()), materialize(documents.where(_is_post()).select("doc_id"))
+        if not (new.isEmpty() and rows_not_in(old_posts, posts, ["doc_id"]).isEmpty()):
+            rows = self._embed(new).unionByName(rows_in(old_posts, posts, ["doc_id"]))
             self.table.update(self._set_posts_aside(rows), note=self.encoder.fingerprint)
 
     def embed_questions(self, questions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from buyerpulse.models.chat import PROMPT_FORMAT, ChatEndpoint, QuotingModel
+from buyerpulse.models.chat import ChatEndpoint
 from buyerpulse.models.encoders import WordVectorEncoder
 from buyerpulse.plans import search
 from buyerpulse.search.clusters import assign_clusters, k_means
@@ -63,11 +63,23 @@ def test_a_crowded_cell_is_searched_in_tiles(spark, crowd):
 
 def test_an_index_visits_enough_cells_to_fill_every_result(spark, tmp_path):
     matrix = np.random.default_rng(1).normal(size=(12, 4))
-    CellIndex.build(vectors(spark, matrix), str(tmp_path), cells=12)
+    CellIndex.build(vectors(spark, matrix), str(tmp_path), cell_size=1)
     hits = CellIndex.load(spark, str(tmp_path)).search(vectors(spark, matrix[:2], "query_id"), probes=1)
     assert_same_rows(hits, brute_force(matrix[:2], matrix, 10))
 
 
+@pytest.mark.parametrize("max_broadcast", [10**6, 0], ids=["broadcast", "joined"])
+def test_large_cells_are_split_and_the_probes_calibrated(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr("buyerpulse.search.index.BRANCHING", 14)
+    monkeypatch.setattr("buyerpulse.models.tables.MAX_BROADCAST_VALUES", max_broadcast)
+    points, matrix = np.split(np.random.default_rng(1).normal(size=(2040, 16)), [40])
+    CellIndex.build(vectors(spark, matrix), str(tmp_path), cell_size=10)
+    index = CellIndex.load(spark, str(tmp_path))
+    assert index.levels == 2 and 16 < index.probes < index.members.select("cell").distinct().count()
+    hits = set(tuples(index.search(vectors(spark, points, "query_id")), "query_id", "id"))
+    assert np.mean([(hit["query_id"], hit["id"]) in hits for hit in brute_force(points, matrix, 10)]) >= 0.9
+
+
 def test_approximate_search_finds_nine_in_ten_and_reuses_its_index(spark, data_dir, tmp_path):
     exact = stated(data_dir, "similarity_search")
     last = {row["question_id"]: row["distance"] for row in sorted(exact, key=lambda row: row["hit_rank"])}
@@ -114,6 +126,20 @@ def test_fewer_distinct_vectors_than_clusters(spark):
     assert found.cost == 0
 
 
+def test_a_dominant_vector_leaves_no_cluster_empty(spark):
+    embedding = "if(id < 100, array(float(sin(id)), float(cos(id))), array(0f, 0f)) AS embedding"
+    found = k_means(spark.range(300_000).selectExpr("id", embedding), 20)
+    assert np.count_nonzero(found.sizes) == 20
+
+
+def test_an_old_store_catches_up_on_all_reviews(spark, tmp_path):
+    for days in (10, 40):
+        reviews = [{"review_id": day, "loaded_at": at(day)} for day in range(days)]
+        data_dir = write_inputs(tmp_path, labelled_reviews=reviews)
+        loads = tuples(search.update_vector_index(spark, data_dir, tmp_path, encoder=ENCODER), "load_no")
+    assert loads == [(1,)] * 2 + [(2,)] * 8 + [(3,)] * 30
+
+
 def test_an_update_embeds_only_new_documents_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def load(text, *doc_ids):
         return table(spark, DOCUMENTS, [{"doc_id": name, "text": text, "kind": name.split(":")[0]} for name in doc_ids])
@@ -172,12 +198,6 @@ def test_answers_fall_back_and_only_unanswered_questions_are_asked_again(spark,
     assert tuples(answers, "question_id", "model") == [(0, "one"), (1, "two"), (2, "later")]
 
 
-def test_the_quoting_model_prefers_the_questions_rare_words():
-    context = "Review: The box is big. The hinge broke!\n\nReview: The lid is red."
-    answer = QuotingModel(sentences=1).complete(PROMPT_FORMAT % ("Be brief.", context, "What about the hinge?"))
-    assert answer.endswith('"The hinge broke!"')
-
-
 def test_a_chat_endpoint_sends_the_prompt_with_its_key(monkeypatch):
     # The address, the key and the reply are made up for the test; nothing is sent.
     sent = []

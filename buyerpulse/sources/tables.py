@@ -42,3 +42,8 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def empty_like(table: DataFrame) -> DataFrame:
+    """No rows, under the columns of a table but without its plan."""
+    return table.sparkSession.createDataFrame(to_arrow_schema(table.schema).empty_table(), table.schema)

@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerpulse.functions.columns import seeded_hash
-from buyerpulse.operators.relational import number_rows
+from buyerpulse.operators.relational import drop_nulls, number_rows
 from buyerpulse.session import shuffle_width
+from buyerpulse.sinks.scratch import materialize
+
+# A stratum is cut into bands only if each gets this many rows, which keeps the table of bands small.
+_ROWS_PER_BAND = 200
 
 
 def stratified_sample(
@@ -18,16 +22,19 @@ def stratified_sample(
 
     Adds `draw_no`, `group_size` and `sample_weight`, the number of rows that a drawn row stands for. Rows
     with a null stratum are left out. Rows are drawn in the order of a seeded hash of `row_id`, so the draw
-    does not depend on how the input is split. The top bits of that hash cut a stratum into about one band
-    per task.
+    does not depend on how the input is split. The input is computed once, and the top bits of that hash cut
+    each large stratum into about one band per task.
     """
     if not 0 < ratio <= 1:
         raise ValueError(f"The sampling ratio must be above 0 and at most 1, not {ratio}")
-    lot = seeded_hash(seed, *row_id)
-    band = F.shiftright(lot, 64 - shuffle_width(table.sparkSession).bit_length())
-    draws = F.greatest(F.lit(1), F.floor(F.col("group_size") * F.lit(Decimal(str(ratio))))).cast("bigint")
-    return (
-        number_rows(table, strata, [lot, *row_id], band, "draw_no")
-        .where(F.col("draw_no") <= draws)
-        .withColumn("sample_weight", F.col("group_size") / draws)
+    rows, band_bits = materialize(drop_nulls(table, *strata)), shuffle_width(table.sparkSession).bit_length()
+    large = materialize(rows.groupBy(*strata).count().where(F.col("count") > _ROWS_PER_BAND << band_bits))
+    lot, stratum = seeded_hash(seed, *row_id), Window.partitionBy(*strata)
+    in_small = rows.join(large, list(strata), "anti").withColumns(
+        {"draw_no": F.row_number().over(stratum.orderBy(lot, *row_id)), "group_size": F.count("*").over(stratum)}
     )
+    in_large = rows.join(large, list(strata), "semi").select(*table.columns)
+    in_large = number_rows(in_large, strata, [lot, *row_id], F.shiftright(lot, 64 - band_bits), "draw_no")
+    draws = F.greatest(F.lit(1), F.floor(F.col("group_size") * F.lit(Decimal(str(ratio))))).cast("bigint")
+    drawn = in_large.unionByName(in_small).where(F.col("draw_no") <= draws)
+    return drawn.withColumn("sample_weight", F.col("group_size") / draws)

@@ -10,6 +10,7 @@ from buyerpulse.operators.categories import attach_categories
 from buyerpulse.operators.feeds import api_reviews
 from buyerpulse.operators.sampling import stratified_sample
 from buyerpulse.sinks.scratch import materialize
+from buyerpulse.sources.uploads import decode_csv_uploads
 from tests.feed_data import page, search
 from tests.support import settings, table, tuples
 
@@ -101,3 +102,15 @@ def test_the_reviews_of_a_hot_listing_are_split_when_they_are_paired(spark, plan
         result = api_reviews(table(spark, "product_responses", searches), table(spark, "review_responses", pages))
         assert len(result.toArrow()) == 15_000
         assert "skew=true" in plan(result)
+
+
+def test_the_input_of_a_sample_is_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+    stratum = F.udf(lambda number: calls.add(1) or number % 3, "int")
+    assert stratified_sample(spark.range(300).withColumn("stratum", stratum("id")), ["stratum"], ["id"]).count() == 90
+    assert calls.value == 300
+
+
+def test_uploaded_csv_files_are_parsed_in_the_jvm(spark, tiny_dir, plan):
+    files = spark.read.parquet(f"{tiny_dir}/review_files.parquet")
+    assert not re.search("Python|InArrow|InPandas", plan(decode_csv_uploads(files)))

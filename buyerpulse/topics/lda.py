@@ -1,8 +1,8 @@
 """Fitting and applying one latent Dirichlet allocation per category.
 
 A model is a table: per category and term, the term's pseudo-`counts` in each topic and the topics' `totals`.
-It is never collected, so a vocabulary may have any size. Documents are cut into blocks, and a join hands each
-block the rows of just the terms that it uses.
+It is never collected, so a vocabulary may have any size. Documents are cut into blocks, and each block gets
+the counts of just the terms that it uses.
 """
 
 from collections.abc import Sequence
@@ -11,13 +11,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buyerpulse.functions.columns import arg_max, seeded_choice
-from buyerpulse.models.arrays import from_matrix, to_matrix
-from buyerpulse.operators.relational import join_summary, union_all
+from buyerpulse.models.arrays import add_rows, from_matrix, to_matrix
+from buyerpulse.operators.relational import deal, join_summary, union_all
 from buyerpulse.sinks.scratch import cached, materialize
 from buyerpulse.topics.blocks import BLOCK, Blocks, encode, in_order
 from buyerpulse.topics.corpus import TOPICS, Corpus
@@ -26,14 +27,19 @@ from buyerpulse.topics.variational import Documents, set_apart, term_affinity, t
 _TERM = ["category", "term"]
 _COUNTS = "category string, term string, counts array<double>"
 _PACKED = "category string, block int, lengths binary, words binary"
+_PARTS = "category string, block int, shard int, places array<int>, counts array<double>"
+_OFFERS = f"{_PARTS}, summary array<double>"
+_FITTED = "category string, shard int, place int, counts array<double>"
+_PASSES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
 class LDA:
     """Batch variational Bayes, with one over the number of topics as both priors.
 
-    A block has about `block_terms` term occurrences. A category with no more than `unsplit_terms` is not worth a
-    shuffle per pass: it is fitted as one block, which makes all its passes at once.
+    A block has about `block_terms` term occurrences, and the vocabulary has a shard for every `shard_blocks` blocks.
+    A category with no more than `unsplit_terms` is not worth two shuffles per pass: it is fitted as one block, which
+    makes all its passes at once.
     """
 
     topics: int = TOPICS
@@ -41,6 +47,7 @@ class LDA:
     seed: int = 42
     block_terms: int = 500_000
     unsplit_terms: int = 5_000_000
+    shard_blocks: int = 16
 
     @property
     def prior(self) -> float:
@@ -90,36 +97,48 @@ class LDA:
         return blocks.apply(fit_block, start, f"{_COUNTS}, totals array<double>")
 
     def _fit_split(self, corpus: Corpus, sizes: DataFrame) -> DataFrame:
-        """A pass moves only term rows: the packed blocks stay where they are, and each new model is stored."""
+        """A pass is two shuffles of one array per block and shard of the vocabulary, and needs no join.
+
+        A shard adds up what the blocks counted and offers each the sums for its terms, by their place in the shard.
+        The packed blocks stay where they are.
+        """
         blocks = Blocks.cut(corpus.tokens(), corpus.row_id, sizes, self.block_terms)
-        model = self._start(corpus, sizes)
-        used = materialize(blocks.terms().join(model, _TERM, "semi"))
+        shards = sizes.select("category", F.ceil(F.col("term_total") / self.block_terms / self.shard_blocks).alias("n"))
+        place = F.row_number().over(Window.partitionBy("category", "shard").orderBy("term")) - 1
+        start = self._start(corpus, sizes).join(shards, "category")
+        start = materialize(start.withColumn("shard", seeded_choice(F.col("n"), 0, "term")).withColumn("place", place))
+        used = materialize(blocks.terms().join(start.select(*_TERM, "shard", "place"), _TERM))
         stored = materialize(blocks.apply(partial(_pack, corpus.row_id), used, _PACKED))
         packed = Blocks.of(stored, blocks.tasks)
-        counts = F.transform(_exact_sums(self._count_fields()), lambda count: count + self.prior)
+
+        # The random start enters as if a further block had counted it, and the real ones nothing.
+        nothing = used.withColumn("counts", F.array_repeat(F.lit(0.0), self.topics))
+        drawn = start.withColumns({"block": F.lit(-1), "counts": F.transform("counts", lambda n: n - self.prior)})
+        # A block needs every shard's share of the totals, even if it uses none of that shard's terms.
+        routes = stored.select(*BLOCK).join(start.select("category", "shard").distinct(), "category")
+        listed = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "counts"))))
+        parts = union_all(nothing, drawn, routes).groupBy(*BLOCK, "shard")
+        parts = parts.agg(listed["place"].alias("places"), F.flatten(listed["counts"]).alias("counts"))
+
+        def by_shard(rows: DataFrame):
+            return deal(rows, ["category"], "shard", blocks.tasks).groupBy("task", "category", "shard")
+
         with cached(packed.rows):
             for pass_no in range(self.passes):
-                summaries = stored.select(*BLOCK).join(self._summaries(model), "category")
-                offered = union_all(used.join(model, _TERM), summaries)
-                parts = packed.apply(partial(self._count_packed, pass_no), offered, _COUNTS)
-                model = materialize(parts.groupBy(*_TERM).agg(counts.alias("counts")))
-        return join_summary(model, self._summaries(model).drop("overlap"), ["category"])
+                offers = by_shard(parts).applyInArrow(lambda own: self._offer(own), _OFFERS)
+                parts = packed.apply(partial(self._count_packed, pass_no), offers, _PARTS)
+                if (self.passes - 1 - pass_no) % _PASSES_PER_CHECKPOINT == 0:
+                    parts = materialize(parts)
+        fitted = by_shard(parts).applyInArrow(lambda own: self._fitted_terms(own), _FITTED)
+        model = materialize(start.select(*_TERM, "shard", "place").join(fitted, ["category", "shard", "place"]))
+        totals = model.groupBy("category").agg(_exact_sums("counts", self.topics).alias("totals"))
+        return join_summary(model.select(*_TERM, "counts"), totals, ["category"])
 
     def _start(self, corpus: Corpus, sizes: DataFrame) -> DataFrame:
         """Random counts for the vocabularies of the categories in `sizes`."""
         draws = [1000.0 + seeded_choice(1000, self.seed, F.lit(topic), "term") for topic in range(self.topics)]
         return corpus.vocabulary.join(sizes, "category", "semi").select(*_TERM, F.array(*draws).alias("counts"))
 
-    def _count_fields(self) -> list[str]:
-        return [f"counts[{topic}]" for topic in range(self.topics)]
-
-    def _summaries(self, model: DataFrame) -> DataFrame:
-        """Each category's `totals` and its `topic_overlap`, row after row."""
-        counts = self._count_fields()
-        products = [f"{one} * {other} * {self.topics} / ({' + '.join(counts)})" for one in counts for other in counts]
-        sums = [_exact_sums(counts).alias("totals"), _exact_sums(products).alias("overlap")]
-        return model.groupBy("category").agg(*sums)
-
     def _matrix(self, per_topic: pa.ChunkedArray) -> np.ndarray:
         return to_matrix(per_topic.drop_null()).reshape(-1, self.topics)
 
@@ -131,22 +150,52 @@ class LDA:
         affinity = set_apart(counts, totals, overlap) if is_early else term_affinity(counts, totals)
         return block.topic_counts(affinity, self.prior)
 
-    def _count_packed(self, pass_no: int, packed: pa.Table, offered: pa.Table) -> pa.Table:
-        """One pass over a packed block, which is `offered` its vocabulary terms and its category's summary."""
+    def _shard_counts(self, parts: pa.Table) -> np.ndarray:
+        parts = parts.sort_by("block")
+        places = _flat(parts["places"])
+        counted = _flat(parts["counts"]).reshape(-1, self.topics)
+        return self.prior + add_rows(counted, np.arange(len(places)), places, places.max() + 1)
+
+    def _offer(self, parts: pa.Table) -> pa.Table:
+        """For each block, the counts of its terms in one shard, and the shard's share of the totals and overlap."""
+        counts, asked = self._shard_counts(parts), parts.filter(pc.field("block") >= 0)
+        summary = np.append(counts.sum(axis=0), topic_overlap(counts))
+        offers = _with_counts(asked, counts[_flat(asked["places"])])
+        return offers.append_column("summary", from_matrix(np.tile(summary, (len(asked), 1))))
+
+    def _count_packed(self, pass_no: int, packed: pa.Table, offers: pa.Table) -> pa.Table:
+        """One pass over a packed block, which has an offer from every shard."""
         block = Documents(*[np.frombuffer(packed[name][0].as_py(), np.int32) for name in ("lengths", "words")])
-        offered = offered.sort_by("term")
-        counts, (totals,), overlap = (self._matrix(offered[name]) for name in ("counts", "totals", "overlap"))
-        counted = self._count(pass_no, block, counts, totals, overlap)
-        return offered.select(_TERM).drop_null().append_column("counts", from_matrix(counted))
+        offers = offers.sort_by("shard")
+        summary = to_matrix(offers["summary"]).sum(axis=0).reshape(-1, self.topics)
+        counts = _flat(offers["counts"]).reshape(-1, self.topics)
+        return _with_counts(offers, self._count(pass_no, block, counts, summary[0], summary[1:]))
+
+    def _fitted_terms(self, parts: pa.Table) -> pa.Table:
+        counts = self._shard_counts(parts)
+        shard = parts.select(["category", "shard"]).take(np.zeros(len(counts), int))
+        places = pa.array(range(len(counts)), pa.int32())
+        return shard.append_column("place", places).append_column("counts", from_matrix(counts))
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _with_counts(parts: pa.Table, counts: np.ndarray) -> pa.Table:
+    """The parts with new counts, given as a row for each of their places in turn."""
+    offsets = np.append(0, np.cumsum(pc.list_value_length(parts["places"]))) * counts.shape[1]
+    lists = pa.ListArray.from_arrays(offsets.astype(np.int32), counts.ravel())
+    return parts.select([*BLOCK, "shard", "places"]).append_column("counts", lists)
 
 
 def _pack(row_id: Sequence[str], rows: pa.Table, terms: pa.Table) -> pa.Table:
     """A block as one row of numbers, so that no pass has to read its text again."""
-    encoded = encode(in_order(rows, row_id), terms.sort_by("term")["term"])
+    encoded = encode(in_order(rows, row_id), in_order(terms, ["shard", "place"])["term"])
     lengths, words = (numbers.astype(np.int32).tobytes() for numbers in encoded)
     return pa.table({**{name: rows[name][:1] for name in BLOCK}, "lengths": [lengths], "words": [words]})
 
 
-def _exact_sums(values: Sequence[str]) -> Column:
-    """Aggregate: the sums of SQL expressions, as an array. As multiples of 2^-24 they add up alike in any order."""
-    return F.expr("array(" + ", ".join(f"sum(rint({value} * {2**24})) / {2**24}" for value in values) + ")")
+def _exact_sums(arrays: str, width: int) -> Column:
+    """Aggregate: the element-wise sums of arrays. As multiples of 2^-24 they add up alike in any order."""
+    return F.array(*[F.sum(F.rint(F.col(arrays)[place] * 2**24)) / 2**24 for place in range(width)])

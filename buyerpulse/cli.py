@@ -7,6 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -66,6 +67,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         signature.bind(None, chosen.data_dir, **options)
     except TypeError as error:
         parser.error(f"{chosen.job}: {error}")
+    for name, value in options.items():
+        if is_dataclass(usual := signature.parameters[name].default):
+            options[name] = replace(usual, **value)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("buyerpulse").setLevel(logging.INFO)

@@ -19,8 +19,24 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count(spark: SparkSession, path: str) -> int:
+    """The files under a folder, without listing them here."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
+def digest(spark: SparkSession, path: str) -> str:
+    """The MD5 of a file's content."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return spark._jvm.org.apache.hadoop.io.MD5Hash.digest(stream).toString()
+    finally:
+        stream.close()
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds since 1970."""
+    """When a file or folder was last written, in milliseconds since 1970."""
     system, location = _locate(spark, path)
     return system.getFileStatus(location).getModificationTime()
 

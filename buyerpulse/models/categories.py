@@ -1,5 +1,6 @@
 """Scorers that rate a product name against category labels without training examples."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -20,6 +21,9 @@ class CategoryScorer(Protocol):
     labels: Sequence[str]
     """The categories, in the order of the scores. An earlier one wins a tie."""
 
+    fingerprint: str
+    """Differs between scorers that may give different scores."""
+
     def scores(self, name: Column) -> Column:
         """An array of non-negative numbers; all zero if nothing speaks for any label."""
 
@@ -44,6 +48,11 @@ class WordOverlapScorer:
     def labels(self) -> Sequence[str]:
         return list(self.label_words)
 
+    @property
+    def fingerprint(self) -> str:
+        listed = [(label, sorted(terms)) for label, terms in self.label_words.items()]
+        return hashlib.sha256(repr(listed).encode()).hexdigest()[:16]
+
     def scores(self, name: Column) -> Column:
         word_sets = constant([sorted(terms) for terms in self.label_words.values()], "array<array<string>>")
         return bind(

@@ -10,6 +10,7 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark import SparkFiles, TaskContext
@@ -92,6 +93,12 @@ class OnnxModel:
     def name(self) -> str:
         return self.folder.rpartition("/")[2]
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """Changes with the weights, the tokenizer or the window, but not with the place of the folder."""
+        digests = [files.digest(self.spark, f"{self.folder}/{name}") for name in ("model.onnx", "tokenizer.json")]
+        return hashlib.sha256(repr((digests, self.max_tokens)).encode()).hexdigest()[:16]
+
     def class_names(self) -> list[str]:
         """The lower-cased classes in the order of the model's outputs."""
         names = json.loads(files.read_text(self.spark, f"{self.folder}/config.json"))["id2label"]
@@ -132,6 +139,10 @@ class EntailmentScorer:
     labels: Sequence[str]
     claim: str = "This example is {}."
 
+    @property
+    def fingerprint(self) -> str:
+        return repr((self.model.fingerprint, list(self.labels), self.claim))
+
     def scores(self, name: Column) -> Column:
         claims = [self.claim.format(label) for label in self.labels]
         entailment = self.model.class_names().index("entailment")
@@ -155,8 +166,7 @@ class SentenceEncoder:
 
     @property
     def fingerprint(self) -> str:
-        identity = f"{self.model.name} {files.size(self.model.spark, self.model.folder)} {self.model.max_tokens}"
-        return hashlib.sha256(identity.encode()).hexdigest()[:16]
+        return self.model.fingerprint
 
     def embed(self, text: Column) -> Column:
         def predict(network: _Network, texts: list[str]) -> np.ndarray:

@@ -9,6 +9,7 @@ from buyerpulse.functions.dates import parse_day, published_day, utc_day, week_s
 from buyerpulse.functions.sentiment import LABELS, NEGATIVE, label_score
 from buyerpulse.operators import trends
 from buyerpulse.operators.relational import compute_once, drop_blank, drop_nulls
+from buyerpulse.operators.trends import TrendSettings
 from buyerpulse.sinks.scratch import materialize
 
 # The change in rolling mean sentiment, on a scale from -1 to 1, that raises an alert.
@@ -34,19 +35,26 @@ def post_totals(posts: DataFrame) -> DataFrame:
     return trends.weekly_totals(posts, ["category"], utc_day("created_date"), F.col("sentiment_numeric"))
 
 
-def _current_alerts(reviews: DataFrame, series: str, threshold: float, keep: Sequence[str] = ()) -> DataFrame:
+def _current_alerts(
+    reviews: DataFrame, series: str, threshold: float, trend: TrendSettings, keep: Sequence[str] = ()
+) -> DataFrame:
     totals = materialize(review_totals(reviews, series))
-    return trends.detect_alerts(totals, [series], threshold, keep).where(trends.is_recent(trends.latest_week(totals)))
+    alerts = trends.detect_alerts(totals, [series], threshold, keep, trend)
+    return alerts.where(trends.is_recent(trends.latest_week(totals)))
 
 
-def category_alerts(reviews: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+def category_alerts(
+    reviews: DataFrame, threshold: float = REVIEW_THRESHOLD, trend: TrendSettings = TrendSettings()
+) -> DataFrame:
     """The categories whose sentiment spiked or reversed in the last two weeks of the data."""
-    return _current_alerts(reviews, "category", threshold)
+    return _current_alerts(reviews, "category", threshold, trend)
 
 
-def product_alerts(reviews: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+def product_alerts(
+    reviews: DataFrame, threshold: float = REVIEW_THRESHOLD, trend: TrendSettings = TrendSettings()
+) -> DataFrame:
     """`category_alerts` for single products, with the `review_count` behind each week."""
-    alerts = _current_alerts(drop_blank(reviews, "product"), "product", threshold, keep=["scored_count"])
+    alerts = _current_alerts(drop_blank(reviews, "product"), "product", threshold, trend, keep=["scored_count"])
     return alerts.withColumnRenamed("scored_count", "review_count")
 
 

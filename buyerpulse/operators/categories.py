@@ -1,6 +1,6 @@
 """Product categories for the marketplace that supplies none."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -11,7 +11,8 @@ from buyerpulse.functions.columns import ColumnOrName, arg_max, as_column, const
 from buyerpulse.functions.text import normalize_product
 from buyerpulse.models.categories import CategoryScorer
 from buyerpulse.operators.relational import compute_once, count_by, drop_nulls, rows_not_in, spread
-from buyerpulse.operators.reviews import SHOP_SOURCE, from_source
+from buyerpulse.operators.reviews import SHOP_SOURCE, from_source, shop_products
+from buyerpulse.sinks.ledger import Ledger
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sinks.versioned import VersionedTable
 
@@ -83,14 +84,20 @@ def categorize_reviews(reviews: DataFrame, scorer: CategoryScorer) -> DataFrame:
     return attach_categories(reviews, materialize(categorize_names(product_names(products), scorer)))
 
 
-def upsert_categories(table: VersionedTable, names: DataFrame, scorer: CategoryScorer, load_no: int) -> None:
-    """Count a load of `product_names` into a table of categorised names, classifying only the names it adds.
+def upsert_categories(
+    table: VersionedTable, reviews: DataFrame, stop_words: Iterable[str], scorer: CategoryScorer, load_no: int
+) -> None:
+    """Count shop reviews into a table of categorised names, classifying only the names that they add.
 
-    A load number that the table has seen before changes nothing.
+    Each review has a `product_name` and an `origin`, such as its id or its file's. Reviews whose origin was counted
+    under the same `load_no` before are skipped, so a load may be repeated after it has grown.
     """
-    if load_no in table.versions():
+    ledger, key = Ledger(table), ["load_no", "origin"]
+    reviews = reviews.select(F.lit(load_no).alias("load_no"), "origin", "product_name")
+    reviews = materialize(rows_not_in(reviews, ledger.read(reviews.select(*key)), key))
+    if ledger.write(reviews.select(*key).distinct()).isEmpty() and table.exists():
         return
-    arriving = materialize(names)
+    arriving = materialize(product_names(shop_products(reviews, stop_words)))
     stored = table.read() if table.exists() else None
     unseen = arriving if stored is None else rows_not_in(arriving, stored, [NAME])
     changes = categorize_names(unseen, scorer).select(
@@ -101,4 +108,4 @@ def upsert_categories(table: VersionedTable, names: DataFrame, scorer: CategoryS
         changes = changes.unionByName(
             known.withColumn("review_count", F.col("review_count") + F.col("added")).drop("added")
         )
-    table.update(changes, load_no)
+    table.update(changes)

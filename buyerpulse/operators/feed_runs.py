@@ -4,6 +4,8 @@ One pass over the scored rows gives `run_totals`, a row per run, category and we
 from that small table, for any mix of feeds. A mailer or chat hook delivers the messages from the outbox.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from buyerpulse.functions.text import is_blank
 from buyerpulse.operators import trends
 from buyerpulse.operators.alerts import ALERT_ORDER, FEED_THRESHOLDS
 from buyerpulse.operators.relational import drop_nulls, union_all
+from buyerpulse.operators.trends import TrendSettings
 from buyerpulse.sources.responses import NEWS, POSTS, PRODUCTS, Feed
 
 RUN_KEY = ("feed", "run_id")
@@ -47,16 +50,18 @@ def failed_runs(totals: DataFrame) -> DataFrame:
     return offending.groupBy(*RUN_KEY).agg(F.min("offending_value").alias("offending_value"))
 
 
-def run_alerts(totals: DataFrame) -> DataFrame:
-    """The alerts within each run that did not fail.
+def run_alerts(
+    totals: DataFrame, thresholds: Mapping[str, float] = FEED_THRESHOLDS, trend: TrendSettings = TrendSettings()
+) -> DataFrame:
+    """The alerts within each run that did not fail. A feed that `thresholds` does not name has its usual one.
 
     A forum search reaches years back, so it reports only its latest alerting week and the week before.
     """
     run = Window.partitionBy(*RUN_KEY)
     sound = totals.withColumn("offences", F.count("offending_value").over(run)).where("offences = 0")
-    threshold = constant(FEED_THRESHOLDS, "map<string, double>")[F.col("feed")]
+    threshold = constant({**FEED_THRESHOLDS, **thresholds}, "map<string, double>")[F.col("feed")]
     return (
-        trends.detect_alerts(drop_nulls(sound, "week_start"), [*RUN_KEY, "category"], threshold)
+        trends.detect_alerts(drop_nulls(sound, "week_start"), [*RUN_KEY, "category"], threshold, trend=trend)
         .withColumn("latest", F.max("week_start").over(run))
         .where((F.col("feed") != POSTS.name) | trends.is_recent(F.col("latest")))
         .select(*RUN_ALERT_KEY, "change")

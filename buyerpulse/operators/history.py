@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerpulse.operators.relational import rows_not_in, union_all
+from buyerpulse.operators.relational import keep_last, rows_in, rows_not_in
+from buyerpulse.sinks.ledger import Ledger
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sinks.versioned import VersionedTable
-from buyerpulse.sinks.writers import write_table
 
 
 @dataclass(frozen=True)
@@ -33,23 +33,18 @@ class History:
         return self._published(table.read())
 
     def merge(self, table: VersionedTable, sightings: DataFrame) -> None:
-        """Merge whole runs into a stored history, in any order. Runs merged before are skipped.
+        """Merge runs, as far as they have landed, into a stored history, in any order.
 
-        Only the items of the load are written. The list of merged runs is written first, under the version
-        that the table is about to get, and so takes effect at the same moment as the rows.
+        Sightings merged before are skipped. A run that comes again with late responses adds or revises sightings,
+        and only their items are folded anew and written.
         """
-        version = table.next_version()
-        arriving = self._start(sightings)
-        merged_runs = arriving.select("run_id").limit(0)
-        if version:
-            merged_runs = table.spark.read.schema(merged_runs.schema).parquet(f"{table.path}/runs/{version - 1}")
-        fresh = materialize(rows_not_in(arriving, merged_runs, ["run_id"]))
-        if version and fresh.isEmpty():
-            return
-        write_table(merged_runs.union(fresh.select("run_id")).distinct(), f"{table.path}/runs/{version}")
-        if version:
-            fresh = union_all(fresh, table.lookup(fresh.select(*self.key).distinct()))
-        table.update(self._fold(fresh), version)
+        ledger, arriving = Ledger(table), materialize(self._start(sightings))
+        stored = rows_in(ledger.read(arriving), arriving.select(*self.key).distinct(), self.key)
+        stored = materialize(keep_last(stored, [*self.key, "run_id"], ["version"]).drop("version"))
+        fresh = ledger.write(rows_not_in(arriving, stored, arriving.columns))
+        if not table.exists() or not fresh.isEmpty():
+            touched = rows_in(stored, fresh.select(*self.key).distinct(), self.key)
+            table.update(self._fold(fresh.unionByName(rows_not_in(touched, fresh, [*self.key, "run_id"]))))
 
     def _start(self, sightings: DataFrame) -> DataFrame:
         return sightings.select(
@@ -57,12 +52,11 @@ class History:
             "run_id",
             F.struct("collected_at", self.tie_break, *self.original).alias("first"),
             F.struct("collected_at", self.tie_break, self.tracked).alias("last"),
-            F.lit(1).cast("bigint").alias("run_count"),
         )
 
-    def _fold(self, partial: DataFrame) -> DataFrame:
-        return partial.groupBy(*self.key).agg(
-            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("run_count").alias("run_count")
+    def _fold(self, sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy(*self.key).agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("run_count")
         )
 
     def _published(self, folded: DataFrame) -> DataFrame:

@@ -125,11 +125,17 @@ def impute_dates(
     )
 
 
-def as_archive(tagged: DataFrame) -> DataFrame:
-    """Fully tagged reviews in the archive's columns. The shop's get even ids and the others odd ones."""
+def as_archive(tagged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Tagged reviews in the archive's columns. The shop's get even ids and the others odd ones.
+
+    They arrive now, unless the `earlier` archive has them already.
+    """
     review_id = F.shiftleft("review_id", 1) + (~from_source(SHOP_SOURCE)).cast("int")
-    archived = tagged.withColumns({"review_id": review_id, "loaded_at": F.current_timestamp()})
-    return as_declared(archived, "labelled_reviews")
+    archived, arrival = tagged.withColumn("review_id", review_id), F.current_timestamp()
+    if earlier is not None:
+        archived = archived.join(earlier.select("review_id", "loaded_at"), "review_id", "left")
+        arrival = F.coalesce("loaded_at", arrival)
+    return as_declared(archived.withColumn("loaded_at", arrival), "labelled_reviews")
 
 
 def export_table(archive: DataFrame, api_reviews: DataFrame) -> DataFrame:

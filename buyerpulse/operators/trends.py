@@ -5,6 +5,7 @@ row per week, however many reviews a category has.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ RECENT_DAYS = 7
 TOTALS = ("row_count", "scored_count", "score_sum")
 
 
+@dataclass(frozen=True)
+class TrendSettings:
+    """The observed weeks in the rolling mean, and the move that makes a trend shift if not that of a spike."""
+
+    rolling_weeks: int = ROLLING_WEEKS
+    shift_threshold: float | None = None
+
+
 def totals_of(score: ColumnOrName) -> list[Column]:
     """Aggregates: the rows, the scored rows and the sum of scores. They add up exactly across batches."""
     return [
@@ -51,23 +60,27 @@ def sentiment_series(totals: DataFrame, series: Sequence[str], rolling_weeks: in
     )
 
 
-def alert_rules(threshold: float | Column) -> dict[str, Column]:
-    """When a week raises each type of alert. A trend shift is a spike against the previous week's change."""
+def alert_rules(threshold: float | Column, shift_threshold: float | None = None) -> dict[str, Column]:
+    """When a week raises each type of alert. A trend shift is a move against the previous week's change."""
     delta = F.col("delta")
     turned = F.signum(delta) * F.signum("prev_delta") < 0
     return {
         NEGATIVE_SPIKE: delta <= -threshold,
         POSITIVE_SPIKE: delta >= threshold,
-        TREND_SHIFT: (F.abs(delta) >= threshold) & turned,
+        TREND_SHIFT: (F.abs(delta) >= (threshold if shift_threshold is None else shift_threshold)) & turned,
     }
 
 
 def detect_alerts(
-    totals: DataFrame, series: Sequence[str], threshold: float | Column, keep: Sequence[str] = ()
+    totals: DataFrame,
+    series: Sequence[str],
+    threshold: float | Column,
+    keep: Sequence[str] = (),
+    trend: TrendSettings = TrendSettings(),
 ) -> DataFrame:
     """One row per week, series and `alert_type`, with the `change` and the columns in `keep`."""
-    raised = [F.when(holds, alert_type) for alert_type, holds in alert_rules(threshold).items()]
-    return sentiment_series(totals, series).select(
+    raised = [F.when(holds, name) for name, holds in alert_rules(threshold, trend.shift_threshold).items()]
+    return sentiment_series(totals, series, trend.rolling_weeks).select(
         "week_start",
         *series,
         F.explode(F.array_compact(F.array(*raised))).alias("alert_type"),

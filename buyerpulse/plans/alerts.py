@@ -1,10 +1,13 @@
 """Jobs that watch weekly sentiment for spikes and reversals."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerpulse.operators import alerts, feed_runs, trends
-from buyerpulse.operators.alerts import ALERT_ORDER, REVIEW_THRESHOLD
+from buyerpulse.operators.alerts import ALERT_ORDER, FEED_THRESHOLDS, REVIEW_THRESHOLD
 from buyerpulse.operators.relational import union_all
+from buyerpulse.operators.trends import ROLLING_WEEKS, TrendSettings
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.scratch import materialize
@@ -15,18 +18,23 @@ def _run_totals(inputs: Inputs, feed: Feed) -> DataFrame:
     return feed_runs.run_totals(feed, inputs.ingested(feed))
 
 
-def weekly_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's weekly mean sentiment, its two-week rolling mean and the changes that alerts look at."""
+def weekly_sentiment_series(spark: SparkSession, data_dir: str, *, rolling_weeks: int = ROLLING_WEEKS) -> DataFrame:
+    """Each category's weekly mean sentiment, its rolling mean and the changes that alerts look at."""
     totals = alerts.review_totals(Inputs(spark, data_dir).archive())
-    return trends.sentiment_series(totals, ["category"]).drop(*trends.TOTALS)
+    return trends.sentiment_series(totals, ["category"], rolling_weeks).drop(*trends.TOTALS)
 
 
 def review_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = REVIEW_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = REVIEW_THRESHOLD,
+    trend: TrendSettings = TrendSettings(),
 ) -> DataFrame:
     """Report the categories whose review sentiment spiked or reversed in the last two weeks, or all clear."""
     outputs = Outputs(spark, out_dir)
-    found = alerts.category_alerts(Inputs(spark, data_dir).archive(), threshold)
+    found = alerts.category_alerts(Inputs(spark, data_dir).archive(), threshold, trend)
     report = outputs.save("review_alerts", found.orderBy(*ALERT_ORDER))
     count = report.count()
     message = f"{count} sentiment alerts" if count else "All clear: no sentiment spike or trend shift"
@@ -34,15 +42,19 @@ def review_alerts(
     return report.orderBy(*ALERT_ORDER)
 
 
-def product_sentiment_alerts(spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+def product_sentiment_alerts(
+    spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD, trend: TrendSettings = TrendSettings()
+) -> DataFrame:
     """The single products whose review sentiment spiked or reversed in the last two weeks of the data."""
-    return alerts.product_alerts(Inputs(spark, data_dir).archive(), threshold)
+    return alerts.product_alerts(Inputs(spark, data_dir).archive(), threshold, trend)
 
 
-def alert_topic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_topic_breakdown(
+    spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD, trend: TrendSettings = TrendSettings()
+) -> DataFrame:
     """Explain each current spike by what the topics of that category and week contribute to its sentiment."""
     archive = Inputs(spark, data_dir).archive()
-    return alerts.explain_spikes(archive, alerts.category_alerts(archive))
+    return alerts.explain_spikes(archive, alerts.category_alerts(archive, threshold, trend))
 
 
 def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,24 +62,52 @@ def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.backtest_thresholds(Inputs(spark, data_dir).archive())
 
 
-def news_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def news_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = FEED_THRESHOLDS[NEWS.name],
+    trend: TrendSettings = TrendSettings(),
+) -> DataFrame:
     """The alerts within each news run. A run with a garbled publication time is reported as failed instead."""
     totals = materialize(_run_totals(Inputs(spark, data_dir), NEWS))
     Outputs(spark, out_dir).save("failed_news_runs", feed_runs.failed_runs(totals))
-    return feed_runs.run_alerts(totals).drop("feed")
+    return feed_runs.run_alerts(totals, {NEWS.name: threshold}, trend).drop("feed")
 
 
-def api_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_review_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = FEED_THRESHOLDS[PRODUCTS.name],
+    trend: TrendSettings = TrendSettings(),
+) -> DataFrame:
     """The alerts within each run of product API reviews, by the sentiment of their text."""
-    return feed_runs.run_alerts(_run_totals(Inputs(spark, data_dir), PRODUCTS)).drop("feed")
+    totals = _run_totals(Inputs(spark, data_dir), PRODUCTS)
+    return feed_runs.run_alerts(totals, {PRODUCTS.name: threshold}, trend).drop("feed")
 
 
-def post_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = FEED_THRESHOLDS[POSTS.name],
+    trend: TrendSettings = TrendSettings(),
+) -> DataFrame:
     """The most recent alerts within each forum run."""
-    return feed_runs.run_alerts(_run_totals(Inputs(spark, data_dir), POSTS)).drop("feed")
+    totals = _run_totals(Inputs(spark, data_dir), POSTS)
+    return feed_runs.run_alerts(totals, {POSTS.name: threshold}, trend).drop("feed")
 
 
-def feed_run_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feed_run_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    thresholds: Mapping[str, float] = FEED_THRESHOLDS,
+    trend: TrendSettings = TrendSettings(),
+) -> DataFrame:
     """Queue one message per feed run: its alerts, all clear, no data or a failure. None is queued twice.
 
     The stored messages carry their alert rows as an attachment.
@@ -75,5 +115,5 @@ def feed_run_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = No
     inputs, feeds = Inputs(spark, data_dir), (NEWS, POSTS, PRODUCTS)
     totals = materialize(union_all(*[_run_totals(inputs, feed) for feed in feeds]))
     runs = union_all(*[feed_runs.polled_runs(feed, inputs.responses(feed)) for feed in feeds])
-    messages = feed_runs.run_notifications(runs, totals, feed_runs.run_alerts(totals))
+    messages = feed_runs.run_notifications(runs, totals, feed_runs.run_alerts(totals, thresholds, trend))
     return Outputs(spark, out_dir).append("outbox", messages, feed_runs.RUN_KEY).drop("alerts")

@@ -1,16 +1,16 @@
 """Jobs on the landed responses of the news, forum and product feeds.
 
 Give the ingest jobs the data folder as their `out_dir`. Alerts, dashboards and search then read the stored rows,
-with the labels of whichever scorer was used, instead of unpacking and scoring all responses again.
+with the labels of whichever scorer was used, and unpack and score only the runs that have gained responses since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerpulse.models.sentiment import SentimentScorer
-from buyerpulse.operators import keywords
+from buyerpulse.operators import feeds, keywords
 from buyerpulse.operators.feeds import API_REVIEW_KEY, ARTICLE_KEY
 from buyerpulse.operators.relational import in_range_of, union_all
-from buyerpulse.plans.inputs import INGESTED, Inputs
+from buyerpulse.plans.inputs import INGESTED, Inputs, ingested_runs
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sources import responses
@@ -47,44 +47,70 @@ def flatten_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_news(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scorer: SentimentScorer | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scorer: SentimentScorer | None = None,
+    window: int | None = feeds.MODEL_WINDOW,
 ) -> DataFrame:
-    """Append one labelled article per run and url to the news history. Loading a run again adds nothing."""
+    """Append one labelled article per run and url to the news history. Loading a run again adds nothing.
+
+    The scorer reads the first `window` words or tokens of an article, or with None all of it.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    articles = feeds.label_articles(inputs.fetched(NEWS), scorer or inputs.sentiment_scorer, window)
     runs = in_range_of(inputs.responses(NEWS), "run_id")
     history, _ = side_by_side(
         spark,
-        lambda: outputs.append(INGESTED[NEWS], inputs.scored(NEWS, scorer), ARTICLE_KEY, within=runs),
+        lambda: outputs.append(INGESTED[NEWS], articles, ARTICLE_KEY, within=runs),
         lambda: _quarantine(inputs, outputs, INGESTED[NEWS], NEWS),
     )
+    ingested_runs(outputs, NEWS).replace(inputs.requests_per_run(NEWS))
     return history
 
 
 def ingest_posts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scorer: SentimentScorer | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scorer: SentimentScorer | None = None,
+    text_chars: int | None = feeds.POST_TEXT_CHARS,
 ) -> DataFrame:
-    """Replace the post table with the scored posts of this load. If it fails, the earlier table stays."""
+    """Replace the post table with the scored posts of this load. If it fails, the earlier table stays.
+
+    The scorer reads the first `text_chars` characters of a post, or with None all of it.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    scored = feeds.score_posts(inputs.fetched(POSTS), scorer or inputs.sentiment_scorer, text_chars)
     posts = outputs.versioned(INGESTED[POSTS])
-    side_by_side(
-        spark,
-        lambda: posts.replace(inputs.scored(POSTS, scorer)),
-        lambda: _quarantine(inputs, outputs, INGESTED[POSTS], POSTS),
-    )
+    side_by_side(spark, lambda: posts.replace(scored), lambda: _quarantine(inputs, outputs, INGESTED[POSTS], POSTS))
+    ingested_runs(outputs, POSTS).replace(inputs.requests_per_run(POSTS))
     return posts.read()
 
 
 def ingest_api_reviews(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scorer: SentimentScorer | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scorer: SentimentScorer | None = None,
+    window: int | None = feeds.API_REVIEW_WINDOW,
 ) -> DataFrame:
-    """Append the labelled reviews of each search's top products to their history, once per run."""
+    """Append the labelled reviews of each search's top products to their history, once per run.
+
+    The scorer reads the first `window` words or tokens of a review, or with None all of it.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    reviews = feeds.label_api_reviews(inputs.fetched(PRODUCTS), scorer or inputs.sentiment_scorer, window)
     runs = in_range_of(inputs.responses(PRODUCTS), "run_id")
     history, _ = side_by_side(
         spark,
-        lambda: outputs.append(INGESTED[PRODUCTS], inputs.scored(PRODUCTS, scorer), API_REVIEW_KEY, within=runs),
+        lambda: outputs.append(INGESTED[PRODUCTS], reviews, API_REVIEW_KEY, within=runs),
         lambda: _quarantine(inputs, outputs, INGESTED[PRODUCTS], PRODUCTS, PRODUCT_REVIEWS),
     )
+    ingested_runs(outputs, PRODUCTS).replace(inputs.requests_per_run(PRODUCTS))
     return history
 
 

@@ -2,7 +2,6 @@
 
 import hashlib
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +11,29 @@ from buyerpulse.models.encoders import Encoder, WordVectorEncoder
 from buyerpulse.models.sentiment import LexiconScorer, SentimentScorer
 from buyerpulse.operators import feeds, reviews
 from buyerpulse.operators.categories import product_names
+from buyerpulse.operators.relational import count_by, in_range_of, rows_in, rows_not_in, union_all
 from buyerpulse.search.documents import render
 from buyerpulse.session import tune
 from buyerpulse.sinks.outputs import Outputs
-from buyerpulse.sources.responses import NEWS, POSTS, PRODUCT_REVIEWS, PRODUCTS, Feed
+from buyerpulse.sinks.scratch import materialize
+from buyerpulse.sinks.versioned import VersionedTable
+from buyerpulse.sources.responses import ENTRY_KEY, NEWS, POSTS, PRODUCT_REVIEWS, PRODUCTS, Feed
 from buyerpulse.sources.stop_lists import StopLists
 from buyerpulse.sources.tables import read_table, spread_if_small
 
 # The tables that the ingest jobs write.
 INGESTED = {NEWS: "news", POSTS: "posts", PRODUCTS: "api_reviews"}
+# How the rows of each feed are scored, and what tells them apart.
+_SCORING = {
+    NEWS: (feeds.label_articles, feeds.ARTICLE_KEY),
+    POSTS: (feeds.score_posts, ENTRY_KEY),
+    PRODUCTS: (feeds.label_api_reviews, feeds.API_REVIEW_KEY),
+}
+
+
+def ingested_runs(outputs: Outputs, feed: Feed) -> VersionedTable:
+    """The runs whose rows are stored in a folder, each with the number of `requests` that had landed by then."""
+    return outputs.versioned(f"ingested_runs/{feed.name}")
 
 
 class Inputs:
@@ -33,7 +46,14 @@ class Inputs:
         self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        """Where a table's files are. For one that a job publishes anew each time, that is its latest version."""
+        return self._published(name).latest_folder() if self.is_published(name) else self._published(name).path
+
+    def is_published(self, name: str) -> bool:
+        return self._published(name).exists()
+
+    def _published(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.data_dir}/{name}.parquet")
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
         """A table under its declared schema. Ask for `spread` before costly work on each row."""
@@ -41,14 +61,13 @@ class Inputs:
             self._tables[name] = read_table(self.spark, self.path(name), name)
         return spread_if_small(self._tables[name], self.path(name)) if spread else self._tables[name]
 
-    def fingerprint(self, *names: str) -> str:
-        """A short text that changes when any of these tables is written anew or gains a file."""
-        digest = hashlib.sha256()
-        for name in names:
-            paths = sorted(self.table(name).inputFiles())
-            written = [files.modified_at(self.spark, unquote(path)) for path in paths[:1]]
-            digest.update(repr((paths, written, files.size(self.spark, self.path(name)))).encode())
-        return digest.hexdigest()[:16]
+    def review_fingerprint(self, scorer: CategoryScorer | None) -> str:
+        """A short text that changes with the scorer, and when a table behind the categorised reviews is written."""
+        marks = [scorer and scorer.fingerprint]
+        for path in map(self.path, ("shop_reviews", "sheet_reviews", "stop_words", "category_keywords")):
+            last_written = marker if files.exists(self.spark, marker := f"{path}/_SUCCESS") else path
+            marks += [path, files.modified_at(self.spark, last_written), files.size(self.spark, path)]
+        return hashlib.sha256(repr(marks).encode()).hexdigest()[:16]
 
     def archive(self, spread: bool = False) -> DataFrame:
         """The curated, labelled reviews that alerts, dashboards and search read."""
@@ -86,23 +105,37 @@ class Inputs:
         """`exports`, cleaned."""
         return reviews.clean_reviews(self.exports(), self.stop_lists.general)
 
-    def fetched(self, feed: Feed) -> DataFrame:
-        """The articles, posts or product reviews that the landed responses of a feed yield, not yet scored."""
-        if feed == PRODUCTS:
-            return feeds.api_reviews(self.responses(PRODUCTS), self.responses(PRODUCT_REVIEWS))
-        return (feeds.distinct_articles if feed == NEWS else feeds.posts_with_text)(self.responses(feed))
+    def requests_per_run(self, feed: Feed) -> DataFrame:
+        """How many `requests` of each run have landed. An ingest job notes this, so that late ones are noticed."""
+        parts = (PRODUCTS, PRODUCT_REVIEWS) if feed == PRODUCTS else (feed,)
+        landed = union_all(*[self.responses(part).select("run_id", "request_seq").distinct() for part in parts])
+        return count_by(landed, ["run_id"], "requests")
+
+    def fetched(self, feed: Feed, runs: DataFrame | None = None) -> DataFrame:
+        """The articles, posts or product reviews that a feed's responses yield, in all or some runs, not yet scored."""
 
-    def scored(self, feed: Feed, scorer: SentimentScorer | None = None) -> DataFrame:
-        """`fetched`, with sentiment."""
-        score = {NEWS: feeds.label_articles, POSTS: feeds.score_posts, PRODUCTS: feeds.label_api_reviews}[feed]
-        return score(self.fetched(feed), scorer or self.sentiment_scorer)
+        def landed(part: Feed) -> DataFrame:
+            rows = self.responses(part)
+            return rows if runs is None else rows_in(rows.where(in_range_of(runs, "run_id")), runs, ["run_id"])
+
+        if feed == PRODUCTS:
+            return feeds.api_reviews(landed(PRODUCTS), landed(PRODUCT_REVIEWS))
+        return (feeds.distinct_articles if feed == NEWS else feeds.posts_with_text)(landed(feed))
 
     def ingested(self, feed: Feed, needs_sentiment: bool = True) -> DataFrame:
-        """What the feed's ingest job has stored in this folder or, if it writes elsewhere, what it would store."""
-        stored, name = Outputs(self.spark, self.data_dir), INGESTED[feed]
-        if stored.has(name):
-            return stored.versioned(name).read() if feed == POSTS else stored.read(name)
-        return self.scored(feed) if needs_sentiment else self.fetched(feed)
+        """What the feed's ingest job has stored in this folder, and what it would add for the responses since."""
+        score, key = _SCORING[feed]
+        outputs, name, stored = Outputs(self.spark, self.data_dir), INGESTED[feed], []
+        noted = ingested_runs(outputs, feed)
+        if noted.exists():
+            stored = [outputs.versioned(name).read() if feed == POSTS else outputs.read(name)]
+            pending = materialize(rows_not_in(self.requests_per_run(feed), noted.read(), ["run_id", "requests"]))
+            if pending.isEmpty():
+                return stored[0]
+            rows = rows_not_in(self.fetched(feed, pending), stored[0].where(in_range_of(pending, "run_id")), key)
+        else:
+            rows = self.fetched(feed)
+        return union_all(*stored, score(rows, self.sentiment_scorer) if needs_sentiment else rows)
 
     def documents(self) -> DataFrame:
         """Archive reviews, articles and posts, rendered for search."""

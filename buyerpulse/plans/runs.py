@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,58 +12,66 @@ from buyerpulse.functions.dates import utc_day
 from buyerpulse.models.categories import CategoryScorer
 from buyerpulse.models.sentiment import SentimentScorer
 from buyerpulse.operators import feed_runs, feeds, reviews
-from buyerpulse.operators.alerts import ALERT_ORDER, category_alerts
+from buyerpulse.operators.alerts import ALERT_ORDER, FEED_THRESHOLDS, REVIEW_THRESHOLD, category_alerts
 from buyerpulse.operators.categories import categorize_reviews
 from buyerpulse.operators.relational import in_range_of, row_counts, rows_in, rows_not_in, union_all
 from buyerpulse.operators.reviews import REVIEW_KEY
-from buyerpulse.plans.inputs import INGESTED, Inputs
+from buyerpulse.operators.trends import TrendSettings
+from buyerpulse.plans.inputs import INGESTED, Inputs, ingested_runs
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sources.responses import NEWS, failures, response_outcomes
 from buyerpulse.sources.schemas import check_columns
 from buyerpulse.sources.tables import local_table
+from buyerpulse.topics.corpus import TopicSettings
+from buyerpulse.topics.describe import apply_names
 from buyerpulse.topics.tagging import tag_reviews
 
-_REVIEW_INPUTS = ("shop_reviews", "sheet_reviews", "stop_words", "category_keywords")
 _LEDGER_COUNTS = ("requests", "failed_requests", "articles_fetched", "articles_kept", "alert_count")
 
-# The columns that a stage needs in the table before it, and its work.
-Stage = tuple[Sequence[str], Callable[[DataFrame], DataFrame]]
+# The columns that a stage needs in the table before it, the options that shape its result, and its work.
+Stage = tuple[Sequence[str], object, Callable[[DataFrame], DataFrame]]
 
 
-def _review_stages(inputs: Inputs, outputs: Outputs, scorer: CategoryScorer | None, seed: int) -> dict[str, Stage]:
+def _review_stages(
+    inputs: Inputs,
+    outputs: Outputs,
+    scorer: CategoryScorer | None,
+    ratio: float | None,
+    settings: TopicSettings,
+    seed: int,
+) -> dict[str, Stage]:
+    """The stages from the exports to the tagged reviews. Without a `ratio`, no sample is drawn."""
+    sample = partial(reviews.sample_reviews, ratio=ratio, seed=seed)
     return {
-        "merged": ([], lambda _: inputs.merged_reviews()),
-        "reduced": ([*REVIEW_KEY, "product", "rating"], lambda rows: reviews.sample_reviews(rows, seed=seed)),
+        "merged": ([], inputs.review_fingerprint(scorer), lambda _: inputs.merged_reviews()),
+        **({} if ratio is None else {"reduced": ([*REVIEW_KEY, "product", "rating"], (ratio, seed), sample)}),
         "categorized": (
             ["source", "product", "category"],
+            None,
             lambda rows: categorize_reviews(rows, scorer or inputs.category_scorer),
         ),
         "labelled": (
             [*REVIEW_KEY, "rating", "sentiment_label", "review_date"],
+            seed,
             lambda rows: reviews.impute_dates(reviews.label_from_ratings(rows), seed=seed),
         ),
         "topic": (
             [*REVIEW_KEY, "category", "cleaned_text"],
-            lambda rows: tag_reviews(rows, REVIEW_KEY, inputs.stop_lists, outputs, seed),
-        ),
-        "alert": (
-            ["category", "review_date", "sentiment_label"],
-            lambda rows: category_alerts(rows).orderBy(*ALERT_ORDER),
+            settings,
+            lambda rows: tag_reviews(rows, REVIEW_KEY, inputs.stop_lists, outputs, seed, settings),
         ),
     }
 
 
-def _run_review_stages(
-    inputs: Inputs, outputs: Outputs, scorer: CategoryScorer | None, seed: int
-) -> dict[str, DataFrame]:
+def _run_stages(inputs: Inputs, outputs: Outputs, stages: dict[str, Stage]) -> dict[str, DataFrame]:
     """Run the stages that are not finished yet. Returns the exports and each stage's stored table, in order."""
     rows = union_all(inputs.table("shop_reviews"), inputs.table("sheet_reviews"))
-    tables = {"exported": rows}
-    made_from = f"{inputs.fingerprint(*_REVIEW_INPUTS)}, seed {seed}, scorer {type(scorer).__name__}"
-    for name, (needed, work) in _review_stages(inputs, outputs, scorer, seed).items():
+    tables, made_from = {"exported": rows}, ""
+    for name, (needed, options, work) in stages.items():
         stage = outputs.versioned(f"stages/{name}")
+        made_from += f"{name}: {options}\n"
         if stage.note() != made_from:
             check_columns(rows, needed, f"The input of the {name} stage")
             stage.replace(work(rows), note=made_from)
@@ -76,19 +85,28 @@ def review_batch_run(
     out_dir: str | None = None,
     *,
     scorer: CategoryScorer | None = None,
+    ratio: float | None = 0.3,
+    settings: TopicSettings = TopicSettings(),
+    threshold: float = REVIEW_THRESHOLD,
+    trend: TrendSettings = TrendSettings(),
     seed: int = 42,
 ) -> DataFrame:
     """Merge, sample, categorise, label, model topics and alert. Returns the row count of each stage's table.
 
     Every stage reads the stored table of the one before. A stage that is finished in `out_dir` is not run again,
-    unless the input tables or the options have changed. The `audit` table lists the rows in and out of each.
+    unless the input tables or the options up to it have changed. The `audit` table lists the rows in and out of each.
     """
-    outputs = Outputs(spark, out_dir)
-    counts = row_counts(_run_review_stages(Inputs(spark, data_dir), outputs, scorer, seed))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    stages = _review_stages(inputs, outputs, scorer, ratio, settings, seed)
+    stages["alert"] = (
+        ["category", "review_date", "sentiment_label"],
+        (threshold, trend),
+        lambda rows: category_alerts(rows, threshold, trend).orderBy(*ALERT_ORDER),
+    )
+    counts = row_counts(_run_stages(inputs, outputs, stages))
     audit = [(name, counts[before], counts[name]) for before, name in pairwise(counts)]
     audit = outputs.save("audit", local_table(spark, audit, "stage string, rows_in bigint, rows_out bigint"))
-    stages = list(counts)[1:]
-    return audit.groupBy().pivot("stage", stages).sum("rows_out").toDF(*[f"{name}_rows" for name in stages])
+    return audit.groupBy().pivot("stage", list(stages)).sum("rows_out").toDF(*[f"{name}_rows" for name in stages])
 
 
 def publish_review_archive(
@@ -97,15 +115,32 @@ def publish_review_archive(
     out_dir: str | None = None,
     *,
     scorer: CategoryScorer | None = None,
+    names: DataFrame | str | None = None,
+    ratio: float | None = None,
+    settings: TopicSettings = TopicSettings(),
     seed: int = 42,
 ) -> DataFrame:
-    """Finish the batch run in `out_dir`, and store its tagged reviews there as the archive that other jobs read."""
-    outputs = Outputs(spark, out_dir)
-    tagged = _run_review_stages(Inputs(spark, data_dir), outputs, scorer, seed)["topic"]
-    return outputs.save("labelled_reviews.parquet", reviews.as_archive(tagged))
-
+    """Categorise, label and tag all merged reviews, and publish them in `out_dir` as the archive that other jobs read.
 
-def _process_news_runs(responses: DataFrame, due: DataFrame, outputs: Outputs, scorer: SentimentScorer) -> DataFrame:
+    A review for which there is no topic model has no topic. Hand-given `names` for the `review_topics` are applied
+    without fitting again. The new archive counts only once it is complete, and a review keeps its first `loaded_at`.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    tables = _run_stages(inputs, outputs, _review_stages(inputs, outputs, scorer, ratio, settings, seed))
+    tagged = tables["topic"] if names is None else apply_names(tables["topic"], names)
+    rows = tables["labelled"].join(tagged.select(*REVIEW_KEY, "topic_label"), list(REVIEW_KEY), "left")
+    archive = outputs.versioned("labelled_reviews.parquet")
+    archive.replace(reviews.as_archive(rows, archive.read() if archive.exists() else None))
+    return archive.read()
+
+
+def _process_news_runs(
+    responses: DataFrame,
+    due: DataFrame,
+    outputs: Outputs,
+    label: Callable[[DataFrame], DataFrame],
+    find_alerts: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """Quarantine, store, check and report the `due` runs, and return their ledger rows. No step adds a row twice."""
     runs = in_range_of(due, "run_id")
     responses = rows_in(responses.where(runs), due, ["run_id"])
@@ -115,24 +150,22 @@ def _process_news_runs(responses: DataFrame, due: DataFrame, outputs: Outputs, s
         outputs.quarantine(INGESTED[NEWS], failures(outcomes))
         return outcomes.select(
             "run_id",
-            F.lit(1).alias("requests"),
             F.col("reason").isNotNull().cast("int").alias("failed_requests"),
             F.col("entry_count").alias("articles_fetched"),
         )
 
     def report_articles() -> DataFrame:
-        articles = feeds.label_articles(feeds.distinct_articles(responses), scorer)
+        articles = label(feeds.distinct_articles(responses))
         history = outputs.append(INGESTED[NEWS], articles, feeds.ARTICLE_KEY, within=runs)
         totals = materialize(feed_runs.run_totals(NEWS, rows_in(history.where(runs), due, ["run_id"])))
-        alerts = feed_runs.run_alerts(totals)
+        alerts = materialize(find_alerts(totals))
         messages = feed_runs.run_notifications(feed_runs.polled_runs(NEWS, due), totals, alerts)
-        outbox, _ = side_by_side(
+        side_by_side(
             outputs.spark,
             lambda: outputs.append("outbox", messages, feed_runs.RUN_KEY, within=runs),
             lambda: outputs.append("run_alerts", alerts, feed_runs.RUN_ALERT_KEY, within=runs),
         )
-        sent = rows_in(outbox.where(F.col("feed") == NEWS.name), due, ["run_id"])
-        return sent.select("run_id", F.col("row_count").alias("articles_kept"), "alert_count")
+        return messages.select("run_id", F.col("row_count").alias("articles_kept"), "alert_count")
 
     facts = union_all(due, *side_by_side(outputs.spark, check_responses, report_articles))
     return facts.groupBy("run_id").agg(
@@ -141,8 +174,9 @@ def _process_news_runs(responses: DataFrame, due: DataFrame, outputs: Outputs, s
 
 
 def news_run_days(responses: DataFrame) -> DataFrame:
-    """Each run with its `run_day`, the UTC day of its first request."""
-    return responses.groupBy("run_id").agg(utc_day(F.min("collected_at")).alias("run_day"))
+    """Each run with its `run_day`, the UTC day of its first request, and the `requests` that have landed."""
+    requests = F.count_distinct("request_seq").alias("requests")
+    return responses.groupBy("run_id").agg(utc_day(F.min("collected_at")).alias("run_day"), requests)
 
 
 def run_news_day(
@@ -152,17 +186,25 @@ def run_news_day(
     *,
     day: date | str,
     scorer: SentimentScorer | None = None,
+    window: int | None = feeds.MODEL_WINDOW,
+    threshold: float = FEED_THRESHOLDS[NEWS.name],
+    trend: TrendSettings = TrendSettings(),
 ) -> DataFrame:
     """Ingest, check and report every news run up to `day` that the ledger does not list, and return the ledger.
 
-    The ledger is written last, so the runs of a call that stopped are simply due again.
+    The ledger is written last, so the runs of a call that stopped are simply due again. So is a run that has
+    gained late responses: its articles and counts are brought up to date, but it gets no second message.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    ledger, responses = outputs.versioned("news_ledger"), inputs.responses(NEWS)
+    ledger, responses = outputs.versioned("news_ledger", ["run_id"]), inputs.responses(NEWS)
     due = news_run_days(responses).where(F.col("run_day") <= F.lit(day).cast("date"))
-    due = materialize(rows_not_in(due, ledger.read(), ["run_id"]) if ledger.exists() else due)
+    due = materialize(rows_not_in(due, ledger.read(), ["run_id", "requests"]) if ledger.exists() else due)
     if not ledger.exists() or not due.isEmpty():
-        ledger.update(_process_news_runs(responses, due, outputs, scorer or inputs.sentiment_scorer))
+        label = partial(feeds.label_articles, scorer=scorer or inputs.sentiment_scorer, window=window)
+        find_alerts = partial(feed_runs.run_alerts, thresholds={NEWS.name: threshold}, trend=trend)
+        done = _process_news_runs(responses, due, outputs, label, find_alerts)
+        ingested_runs(outputs, NEWS).update(due.select("run_id", "requests"))
+        ledger.update(done)
     return ledger.read()
 
 

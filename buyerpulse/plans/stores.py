@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerpulse.models.categories import CategoryScorer
-from buyerpulse.operators import feeds, reviews
-from buyerpulse.operators.categories import NAME, product_names, upsert_categories
+from buyerpulse.operators import feeds
+from buyerpulse.operators.categories import NAME, upsert_categories
 from buyerpulse.operators.history import API_REVIEW_HISTORY, ARTICLE_HISTORY
 from buyerpulse.operators.relational import consecutive_loads, in_range_of
 from buyerpulse.plans.inputs import Inputs
@@ -48,11 +48,14 @@ def upsert_api_review_history(
 def upsert_product_categories(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scorer: CategoryScorer | None = None
 ) -> DataFrame:
-    """Store the categorised names of the shop's export, then add those of the uploads, classifying only new ones."""
+    """Store the categorised names of the shop's export, then add those of the uploads, classifying only new ones.
+
+    A later call counts in just the reviews and files that have come since.
+    """
     inputs = Inputs(spark, data_dir)
     table = Outputs(spark, out_dir).versioned("product_categories", [NAME])
-    exports = inputs.table("review_files", spread=True).where(uploads.file_kind() == "csv")
-    uploaded = reviews.shop_products(uploads.csv_reviews(uploads.decode_uploads(exports)), inputs.stop_lists.general)
-    for load_no, names in enumerate([inputs.shop_names(), product_names(uploaded)], start=1):
-        upsert_categories(table, names, scorer or inputs.category_scorer, load_no)
+    exported = inputs.table("shop_reviews").withColumnRenamed("review_id", "origin")
+    uploaded = uploads.csv_reviews(uploads.decode_csv_uploads(inputs.table("review_files", spread=True)))
+    for load_no, reviews in enumerate([exported, uploaded.withColumnRenamed("file_id", "origin")], start=1):
+        upsert_categories(table, reviews, inputs.stop_lists.general, scorer or inputs.category_scorer, load_no)
     return table.read()

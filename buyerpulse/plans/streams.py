@@ -1,7 +1,7 @@
 """The streaming jobs, run until they have caught up with the input tables. Each returns the table that it keeps.
 
 An input table is its own landing folder: a later call with the same `out_dir` processes only the files added since.
-The two replays are one-off backfills.
+Jobs that close weeks need their input in the order of arrival, and are handed the rows added since instead.
 """
 
 import math
@@ -12,64 +12,98 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from buyerpulse.operators.feeds import API_REVIEW_KEY, ARTICLE_KEY
-from buyerpulse.operators.relational import consecutive_loads
+from buyerpulse import files
+from buyerpulse.models.sentiment import SentimentScorer
+from buyerpulse.operators.alerts import FEED_THRESHOLDS, REVIEW_THRESHOLD
+from buyerpulse.operators.feeds import API_REVIEW_KEY, API_REVIEW_WINDOW, ARTICLE_KEY, MODEL_WINDOW, POST_TEXT_CHARS
+from buyerpulse.operators.relational import consecutive_loads, rows_not_in
+from buyerpulse.operators.trends import TrendSettings
 from buyerpulse.plans.inputs import Inputs
 from buyerpulse.plans.search import saved_store
 from buyerpulse.sinks.outputs import Outputs
-from buyerpulse.sinks.writers import read_like
+from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sources.responses import NEWS, POSTS, PRODUCT_REVIEWS, PRODUCTS
 from buyerpulse.streaming import feeds, news_trends, questions, reviews
-from buyerpulse.streaming.landing import drain, read_landing, replay, to_files
+from buyerpulse.streaming.landing import drain, read_landing, replay, replayed_loads, to_files
 
-# A backlog is worked off in about this many batches, so that a stop does not lose all progress.
+# A backlog is worked off in at least this many batches, so that a stop does not lose all progress.
 BACKLOG_BATCHES = 3
+MAX_BATCH_BYTES = 64 << 30
+
+# What names a row of a table that is replayed, and when it arrived.
+_ARRIVALS = {"labelled_reviews": ("review_id", "loaded_at"), NEWS.table: ("request_seq", "collected_at")}
 
 
 def _stream(inputs: Inputs, outputs: Outputs, name: str) -> DataFrame:
     """An input table as a stream. One that starts with too few files for several batches is relayed in smaller ones."""
-    table, folder, relay = inputs.table(name), inputs.path(name), f"relayed/{name}"
-    if outputs.has(relay) or len(table.inputFiles()) < BACKLOG_BATCHES:
+    spark, table, folder, relay = inputs.spark, inputs.table(name), inputs.path(name), f"relayed/{name}"
+    if outputs.has(relay) or files.count(spark, folder) < BACKLOG_BATCHES:
         # Only as a pattern may a stream's path name a single file.
-        source = read_landing(inputs.spark, f"{inputs.data_dir}/{{{name}.parquet}}", name)
+        source = read_landing(spark, f"{inputs.data_dir}/{{{name}.parquet}}", name)
         drain(to_files(source, outputs, relay).option("maxRecordsPerFile", math.ceil(table.count() / BACKLOG_BATCHES)))
-        table, folder = read_like(table, outputs.path(relay)), outputs.path(relay)
-    return read_landing(inputs.spark, folder, name, math.ceil(len(table.inputFiles()) / BACKLOG_BATCHES))
+        folder = outputs.path(relay)
+    return read_landing(spark, folder, name, min(files.size(spark, folder) // BACKLOG_BATCHES + 1, MAX_BATCH_BYTES))
+
 
+def _replay_by_arrival(inputs: Inputs, outputs: Outputs, name: str, job: Callable[..., DataStreamWriter]) -> int:
+    """Feed a job the rows of a table that it has not had yet, in the order in which they arrived."""
+    (key, arrival), unseen, landed = _ARRIVALS[name], inputs.table(name), replayed_loads(outputs, name)
+    backlog_bytes = files.size(inputs.spark, inputs.path(name))
+    if landed:
+        unseen = materialize(rows_not_in(unseen, inputs.spark.read.parquet(*landed), [key]))
+        backlog_bytes *= unseen.count() / max(inputs.table(name).count(), 1)
+    batches = max(1 if landed else BACKLOG_BATCHES, math.ceil(backlog_bytes / MAX_BATCH_BYTES))
+    loads = consecutive_loads(unseen, F.unix_micros(arrival), batches)
+    return replay({name: loads}, outputs, partial(job, outputs=outputs), first=len(landed))
 
-def _replay_by_arrival(
-    inputs: Inputs, outputs: Outputs, name: str, arrival: str, job: Callable[..., DataStreamWriter]
-) -> None:
-    """For the jobs that close weeks, and so need their input in the order in which it arrived."""
-    loads = consecutive_loads(inputs.table(name), F.unix_micros(arrival), BACKLOG_BATCHES)
-    replay({name: loads}, outputs, partial(job, outputs=outputs))
+
+def _follow_archive(inputs: Inputs, outputs: Outputs, job: Callable[..., DataStreamWriter]) -> None:
+    """An archive that is published anew has new files for old reviews too, so only its new rows are passed on."""
+    if inputs.is_published("labelled_reviews"):
+        _replay_by_arrival(inputs, outputs, "labelled_reviews", job)
+    else:
+        drain(job(_stream(inputs, outputs, "labelled_reviews"), outputs))
 
 
 def stream_dashboard_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the review counts behind the dashboard current as reviews arrive, however late."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    drain(reviews.dashboard_counts(_stream(inputs, outputs, "labelled_reviews"), outputs))
+    _follow_archive(inputs, outputs, reviews.dashboard_counts)
     return outputs.versioned(reviews.COUNTS_TABLE, reviews.COUNTS_KEY).read()
 
 
-def stream_review_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_review_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = REVIEW_THRESHOLD,
+    trend: TrendSettings = TrendSettings(),
+) -> DataFrame:
     """Re-evaluate the review alerts of all weeks after every batch, letting late reviews revise their week."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    drain(reviews.live_alerts(_stream(inputs, outputs, "labelled_reviews"), outputs))
+    _follow_archive(inputs, outputs, partial(reviews.live_alerts, threshold=threshold, trend=trend))
     return outputs.versioned(reviews.ALERTS_TABLE).read()
 
 
 def stream_closed_week_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the archive, publishing each category's weekly sentiment once, eight days after the week ends."""
     outputs = Outputs(spark, out_dir)
-    _replay_by_arrival(Inputs(spark, data_dir), outputs, "labelled_reviews", "loaded_at", reviews.closed_weeks)
+    _replay_by_arrival(Inputs(spark, data_dir), outputs, "labelled_reviews", reviews.closed_weeks)
     return outputs.versioned(reviews.CLOSED_WEEKS_TABLE).read()
 
 
-def stream_news_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_news_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scorer: SentimentScorer | None = None,
+    window: int | None = MODEL_WINDOW,
+) -> DataFrame:
     """Unpack, deduplicate, score and store news responses as they land."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    drain(feeds.news_history(_stream(inputs, outputs, NEWS.table), outputs, inputs.sentiment_scorer))
+    drain(feeds.news_history(_stream(inputs, outputs, NEWS.table), outputs, scorer or inputs.sentiment_scorer, window))
     return outputs.versioned(feeds.NEWS_TABLE, ARTICLE_KEY).read()
 
 
@@ -80,33 +114,63 @@ def stream_news_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     return outputs.read(feeds.FIRST_SIGHTINGS_TABLE)
 
 
-def stream_news_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_news_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scorer: SentimentScorer | None = None,
+    window: int | None = MODEL_WINDOW,
+    threshold: float = FEED_THRESHOLDS[NEWS.name],
+    trend: TrendSettings = TrendSettings(),
+) -> DataFrame:
     """Re-evaluate news alerts over the whole deduplicated history after each batch, not only within one run."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    drain(news_trends.live_alerts(_stream(inputs, outputs, NEWS.table), outputs, inputs.sentiment_scorer))
+    responses = _stream(inputs, outputs, NEWS.table)
+    drain(news_trends.live_alerts(responses, outputs, scorer or inputs.sentiment_scorer, threshold, trend, window))
     return outputs.versioned(news_trends.ALERTS_TABLE).read()
 
 
 def stream_news_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the news, publishing each category's mentions and their sentiment per week once it is final."""
+    """Replay the news, publishing each category's mentions and their sentiment per week once it is final.
+
+    Failed responses go to quarantine, `misdated_articles` to a table, and the call's late mentions are reported.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     job = partial(news_trends.weekly_coverage, scorer=inputs.sentiment_scorer)
-    _replay_by_arrival(inputs, outputs, NEWS.table, "collected_at", job)
+    outputs.report(news_trends.COVERAGE_TABLE, late_mentions=_replay_by_arrival(inputs, outputs, NEWS.table, job))
+    replayed = read_landing(spark, outputs.path(f"replayed/{NEWS.table}"), NEWS.table, MAX_BATCH_BYTES)
+    drain(news_trends.coverage_rejects(replayed, outputs))
     return outputs.read(news_trends.COVERAGE_TABLE)
 
 
-def stream_post_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_post_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scorer: SentimentScorer | None = None,
+    text_chars: int | None = POST_TEXT_CHARS,
+) -> DataFrame:
     """Keep the post table at the latest poll of the forum as responses land."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    drain(feeds.post_snapshot(_stream(inputs, outputs, POSTS.table), outputs, inputs.sentiment_scorer))
+    responses = _stream(inputs, outputs, POSTS.table)
+    drain(feeds.post_snapshot(responses, outputs, scorer or inputs.sentiment_scorer, text_chars))
     return outputs.versioned(feeds.POSTS_TABLE).read()
 
 
-def stream_api_review_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_api_review_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scorer: SentimentScorer | None = None,
+    window: int | None = API_REVIEW_WINDOW,
+) -> DataFrame:
     """Pair product searches and review pages as they land on two streams, and store the labelled reviews."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     searches, pages = (_stream(inputs, outputs, feed.table) for feed in (PRODUCTS, PRODUCT_REVIEWS))
-    drain(feeds.api_review_history(searches, pages, outputs, inputs.sentiment_scorer))
+    drain(feeds.api_review_history(searches, pages, outputs, scorer or inputs.sentiment_scorer, window))
     return outputs.versioned(feeds.API_REVIEWS_TABLE, API_REVIEW_KEY).read()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from buyerpulse import files
-from buyerpulse.operators.relational import keep_last, rows_in, rows_not_in
+from buyerpulse.operators.relational import keep_last, rows_not_in
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -19,8 +19,9 @@ _FULL, _CHANGES = "full", "changes"
 class VersionedTable:
     """A full copy of the table, followed by the rows added or changed since.
 
-    With a `key`, a newer row takes the place of the stored row with that key, and once `compact_after`
-    updates have piled up, the next one writes a new full copy. Without one, updates only add rows.
+    With a `key`, a newer row takes the place of the stored row with that key. Beyond `compact_after` versions, a new
+    full copy is written whenever their number has doubled, so a row is rewritten about once on average. Without a
+    key, updates only add rows. Writing lists the earlier versions only for such a copy.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 32):
@@ -37,10 +38,15 @@ class VersionedTable:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version is finished, or any `before` the given one."""
-        return bool(self._live_versions(before))
+        return self.next_version() > 0 if before is None else bool(self._live_versions(before))
 
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        attempt = f"{self.path}/_last_attempt"
+        last = files.read_text(self.spark, attempt) if files.exists(self.spark, attempt) else ""
+        return int(last) + 1 if self._kind(last) else max(self.versions(), default=-1) + 1
+
+    def latest_folder(self) -> str:
+        return self._folder(self.next_version() - 1)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for a retention rule to expire."""
@@ -49,7 +55,7 @@ class VersionedTable:
 
     def note(self) -> str | None:
         """The text that was given with the latest version, such as what it was made from; None without any."""
-        path = f"{self._folder(self.next_version() - 1)}/_note"
+        path = f"{self.latest_folder()}/_note"
         return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
 
     def replace(self, rows: DataFrame, version: int | None = None, note: str = "") -> None:
@@ -58,10 +64,10 @@ class VersionedTable:
 
     def update(self, rows: DataFrame, version: int | None = None, note: str = "") -> None:
         """Add `rows`, at most one per key, without rewriting the rows they leave alone."""
-        live = self._live_versions()
-        if not live:
+        following = self.next_version()
+        if not following:
             self.replace(rows, version, note)
-        elif self.key and len(live) > self.compact_after:
+        elif self.key and following > self.compact_after and following.bit_count() == 1:
             self.replace(rows_not_in(self.read(), rows, self.key).unionByName(rows), version, note)
         else:
             self._write(rows, _CHANGES, version, note)
@@ -86,14 +92,16 @@ class VersionedTable:
         """The rows with their `version`, now or `before` a version. Unlike `read`, it may show replaced rows too."""
         return self._scan(self._live_versions(before))
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that have one of the given keys."""
-        return keep_last(rows_in(self.scan(), keys, self.key), self.key, ["version"]).drop("version")
-
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
+    def _kind(self, version: int | str) -> str | None:
+        marker = f"{self.path}/_finished/{version}"
+        return next((kind for kind in (_FULL, _CHANGES) if files.exists(self.spark, f"{marker}.{kind}")), None)
+
     def _live_versions(self, before: int | None = None) -> list[int]:
+        if before is None and self._kind(latest := self.next_version() - 1) == _FULL:
+            return [latest]
         kinds = {version: kind for version, kind in self.versions().items() if before is None or version < before}
         last_full = max((version for version, kind in kinds.items() if kind == _FULL), default=0)
         return [version for version in kinds if version >= last_full]
@@ -105,8 +113,9 @@ class VersionedTable:
     def _write(self, rows: DataFrame, kind: str, version: int | None, note: str) -> None:
         if version is None:
             version = self.next_version()
-        elif version in self.versions():
+        elif self._kind(version):
             return
+        files.write_text(self.spark, f"{self.path}/_last_attempt", str(version))
         rows.write.parquet(self._folder(version), mode="overwrite")
         if note:
             files.write_text(self.spark, f"{self._folder(version)}/_note", note)

@@ -5,6 +5,7 @@ jobs compare each batch with the stored rows of the same runs rather than with s
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,9 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from buyerpulse.models.sentiment import SentimentScorer
 from buyerpulse.operators import feeds
 from buyerpulse.operators.feeds import API_REVIEW_KEY, ARTICLE_KEY, LISTING_KEY
-from buyerpulse.operators.relational import in_range_of, keep_first, rows_in, union_all
+from buyerpulse.operators.relational import keep_first, rows_in, union_all
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.outputs import Outputs
+from buyerpulse.sinks.run_log import RunLog, run_folders
 from buyerpulse.sinks.versioned import VersionedTable
 from buyerpulse.sources import responses as unpack
 from buyerpulse.sources.responses import ENTRY_KEY, NEWS, POSTS, PRODUCT_REVIEWS, PRODUCTS, Feed
@@ -30,78 +32,90 @@ FIRST_SIGHTINGS_TABLE = "first_sightings"
 def each_feed_batch(
     streams: dict[Feed, DataFrame], handle: Callable[..., None], outputs: Outputs, name: str
 ) -> DataStreamWriter:
-    """Call `handle` with each feed's new responses and the batch id, and meanwhile quarantine the failed ones."""
+    """Call `handle` with each feed's new responses, their `run_folders` and the batch id, and meanwhile quarantine
+    the failed ones."""
+    quarantine = RunLog(outputs.path(f"quarantine/{name}"))
 
     def split(batch: DataFrame, batch_id: int) -> None:
         landed = {
             feed: batch.where(F.col("feed") == feed.name).select(*stream.columns) for feed, stream in streams.items()
         }
+        folders = run_folders(batch)
         side_by_side(
             batch.sparkSession,
-            lambda: handle(*landed.values(), batch_id),
-            lambda: outputs.quarantine(name, unpack.failed_responses(landed)),
+            lambda: handle(*landed.values(), folders, batch_id),
+            lambda: quarantine.append_missing(unpack.failed_responses(landed), ["feed", "request_seq"], folders),
         )
 
     tagged = [stream.withColumn("feed", F.lit(feed.name)) for feed, stream in streams.items()]
     return each_batch(union_all(*tagged), split, outputs, name)
 
 
-def store_articles(table: VersionedTable, responses: DataFrame, scorer: SentimentScorer, batch_id: int) -> None:
-    """Score and store the articles that are new to their run, or were fetched before the stored copy."""
-    fetched = unpack.news_articles(responses, drop_copies=False).withColumn("is_new", F.lit(True))
-    if table.exists():
-        stored = table.scan().where(in_range_of(responses, "run_id"))
-        fetched = union_all(fetched, stored.select(*ARTICLE_KEY, *ENTRY_KEY, F.lit(False).alias("is_new")))
-    winners = keep_first(fetched, ARTICLE_KEY, [*ENTRY_KEY, "is_new"]).where("is_new").drop("is_new")
-    table.update(feeds.label_articles(winners, scorer), batch_id)
-
-
-def news_history(responses: DataFrame, outputs: Outputs, scorer: SentimentScorer) -> DataStreamWriter:
+def store_articles(
+    table: VersionedTable,
+    label: Callable[[DataFrame], DataFrame],
+    responses: DataFrame,
+    folders: list[int],
+    batch_id: int,
+) -> None:
+    """Label and store the articles that are new to their run, or were fetched before the stored copy."""
+    fetched, columns = unpack.news_articles(responses, drop_copies=False), [*ARTICLE_KEY, *ENTRY_KEY]
+    entries = RunLog(f"{table.path}/entries")
+    stored = entries.read(fetched.select(*columns), folders).withColumn("is_new", F.lit(False))
+    copies = union_all(fetched.withColumn("is_new", F.lit(True)), stored)
+    winners = keep_first(copies, ARTICLE_KEY, [*ENTRY_KEY, "is_new"])
+    table.update(label(winners.where("is_new").drop("is_new")), batch_id)
+    entries.append(table.changes(batch_id).select(*columns))
+
+
+def news_history(
+    responses: DataFrame, outputs: Outputs, scorer: SentimentScorer, window: int | None = feeds.MODEL_WINDOW
+) -> DataStreamWriter:
     """Keep one labelled article per run and url: the first fetched, in whatever order the responses land."""
-    table = outputs.versioned(NEWS_TABLE, ARTICLE_KEY)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        store_articles(table, batch, scorer, batch_id)
-
+    label = partial(feeds.label_articles, scorer=scorer, window=window)
+    store = partial(store_articles, outputs.versioned(NEWS_TABLE, ARTICLE_KEY), label)
     return each_feed_batch({NEWS: responses}, store, outputs, NEWS_TABLE)
 
 
-def post_snapshot(responses: DataFrame, outputs: Outputs, scorer: SentimentScorer) -> DataStreamWriter:
+def post_snapshot(
+    responses: DataFrame, outputs: Outputs, scorer: SentimentScorer, text_chars: int | None = feeds.POST_TEXT_CHARS
+) -> DataStreamWriter:
     """Keep the scored posts of the run that was collected last.
 
     Collectors overlap, so an earlier run may still become the last. All posts are logged, but only that run's scored.
     """
-    log, table = outputs.versioned("landed_posts"), outputs.versioned(POSTS_TABLE)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        log.update(feeds.posts_with_text(batch, drop_copies=False), batch_id)
-        arrived = log.changes(batch_id)
-        contenders = union_all(arrived, table.read()) if table.exists() else arrived
-        in_last_run = F.col("run_id") == contenders.agg(F.max(F.struct("collected_at", "run_id")).run_id).first()[0]
-        if not table.exists() or not arrived.where(in_last_run).isEmpty():
-            posts = log.read().where(in_last_run).dropDuplicates(list(ENTRY_KEY))
-            table.replace(feeds.score_posts(posts, scorer), batch_id)
+    log, table = RunLog(outputs.path("landed_posts")), outputs.versioned(POSTS_TABLE)
+
+    def refresh(batch: DataFrame, folders: list[int], batch_id: int) -> None:
+        arrived = feeds.posts_with_text(batch, drop_copies=False)
+        log.append(arrived)
+        touched = log.read(arrived, folders)
+        contenders = union_all(touched, table.read()) if table.exists() else touched
+        last_run = contenders.agg(F.max(F.struct("collected_at", "run_id")).run_id).first()[0]
+        posts = touched.where(F.col("run_id") == last_run)
+        if not table.exists() or not posts.isEmpty():
+            table.replace(feeds.score_posts(posts.dropDuplicates(list(ENTRY_KEY)), scorer, text_chars), batch_id)
 
     return each_feed_batch({POSTS: responses}, refresh, outputs, POSTS_TABLE)
 
 
 def api_review_history(
-    searches: DataFrame, pages: DataFrame, outputs: Outputs, scorer: SentimentScorer
+    searches: DataFrame,
+    pages: DataFrame,
+    outputs: Outputs,
+    scorer: SentimentScorer,
+    window: int | None = feeds.API_REVIEW_WINDOW,
 ) -> DataStreamWriter:
     """Pair searches with review pages, whichever lands first. A batch pairs again only the products it touches."""
-    listings, reviews = outputs.versioned("landed_listings"), outputs.versioned("landed_reviews")
+    logs = [RunLog(outputs.path(name)) for name in ("landed_listings", "landed_reviews")]
     table = outputs.versioned(API_REVIEWS_TABLE, API_REVIEW_KEY)
 
-    def pair(new_searches: DataFrame, new_pages: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            outputs.spark,
-            lambda: listings.update(feeds.top_listings(new_searches), batch_id),
-            lambda: reviews.update(unpack.product_reviews(new_pages, drop_copies=False), batch_id),
-        )
-        touched = union_all(*[log.changes(batch_id).select(*LISTING_KEY) for log in (listings, reviews)])
-        runs = in_range_of(touched, "run_id")
-        sides = [rows_in(log.read().where(runs), touched.distinct(), LISTING_KEY) for log in (listings, reviews)]
-        table.update(feeds.label_api_reviews(feeds.pair_reviews(*sides), scorer), batch_id)
+    def pair(new_searches: DataFrame, new_pages: DataFrame, folders: list[int], batch_id: int) -> None:
+        arrived = feeds.top_listings(new_searches), unpack.product_reviews(new_pages, drop_copies=False)
+        side_by_side(outputs.spark, *[partial(log.append, rows) for log, rows in zip(logs, arrived)])
+        touched = union_all(arrived[0].select(*LISTING_KEY), new_pages.select(*LISTING_KEY)).distinct()
+        sides = [rows_in(log.read(rows, folders), touched, LISTING_KEY) for log, rows in zip(logs, arrived)]
+        table.update(feeds.label_api_reviews(feeds.pair_reviews(*sides), scorer, window), batch_id)
 
     return each_feed_batch({PRODUCTS: searches, PRODUCT_REVIEWS: pages}, pair, outputs, API_REVIEWS_TABLE)
 

@@ -1,6 +1,7 @@
 """Landing folders as streams, and running a stream over what has landed."""
 
 from collections.abc import Callable, Mapping
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,9 +13,9 @@ from buyerpulse.sources.schemas import SCHEMAS
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, table: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land anywhere under a folder, with the declared schema of `table`."""
-    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    limits = {} if bytes_per_batch is None else {"maxBytesPerTrigger": bytes_per_batch}
     return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limits).parquet(folder)
 
 
@@ -44,19 +45,31 @@ def each_result(totals: DataFrame, handle: BatchHandler, outputs: Outputs, name:
     return each_batch(totals, compute_then_handle, outputs, name).outputMode(mode)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has landed since the last time, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def drain(writer: DataStreamWriter) -> int:
+    """Process everything that has landed since the last time, then stop. Returns the rows that a watermark dropped."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
 
 
-def replay(loads: Mapping[str, list[DataFrame]], outputs: Outputs, job: Callable[..., DataStreamWriter]) -> None:
-    """Backfill a streaming job in a fixed order: land one load of each table, drain the job, and so on.
+def replayed_loads(outputs: Outputs, name: str) -> list[str]:
+    """The folders of the loads of a table that `replay` has landed."""
+    folders = (f"replayed/{name}/{number}" for number in count())
+    return list(map(outputs.path, takewhile(lambda folder: outputs.has(f"{folder}/_SUCCESS"), folders)))
 
-    `job` is called with one stream per table. A load that has landed before does not land again.
+
+def replay(
+    loads: Mapping[str, list[DataFrame]], outputs: Outputs, job: Callable[..., DataStreamWriter], first: int = 0
+) -> int:
+    """Feed a streaming job in a fixed order: land one load of each table, `drain` the job, and so on.
+
+    `job` is called with one stream per table. Loads are numbered from `first`, and none lands twice.
     """
-    for number, tables in enumerate(zip(*loads.values(), strict=True)):
+    dropped = 0
+    for number, tables in enumerate(zip(*loads.values(), strict=True), first):
         folders = {f"replayed/{name}/{number}": table for name, table in zip(loads, tables, strict=True)}
         outputs.save_all({folder: table for folder, table in folders.items() if not outputs.has(f"{folder}/_SUCCESS")})
-        if number == 0:
+        if number == first:
             writer = job(*[read_landing(outputs.spark, outputs.path(f"replayed/{name}"), name) for name in loads])
-        drain(writer)
+        dropped += drain(writer)
+    return dropped

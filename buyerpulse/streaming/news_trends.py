@@ -1,6 +1,8 @@
 """Weekly news sentiment across all polls, kept current as responses land."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,10 +11,11 @@ from buyerpulse.functions.sentiment import label_score
 from buyerpulse.models.sentiment import SentimentScorer
 from buyerpulse.operators import trends
 from buyerpulse.operators.alerts import FEED_THRESHOLDS
-from buyerpulse.operators.feeds import ARTICLE_KEY, label_articles
+from buyerpulse.operators.feeds import ARTICLE_KEY, MODEL_WINDOW, label_articles
 from buyerpulse.operators.relational import drop_nulls, rows_in, union_all
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.outputs import Outputs
+from buyerpulse.sinks.run_log import RunLog
 from buyerpulse.sinks.versioned import VersionedTable
 from buyerpulse.sources.responses import ENTRY_KEY, NEWS, news_articles
 from buyerpulse.streaming.feeds import each_feed_batch, store_articles
@@ -48,7 +51,12 @@ def _corrections(articles: VersionedTable, batch_id: int) -> DataFrame:
 
 
 def live_alerts(
-    responses: DataFrame, outputs: Outputs, scorer: SentimentScorer, threshold: float = FEED_THRESHOLDS[NEWS.name]
+    responses: DataFrame,
+    outputs: Outputs,
+    scorer: SentimentScorer,
+    threshold: float = FEED_THRESHOLDS[NEWS.name],
+    trend: trends.TrendSettings = trends.TrendSettings(),
+    window: int | None = MODEL_WINDOW,
 ) -> DataStreamWriter:
     """Evaluate the whole history, one article per url, after every batch. Unreadable times are set aside."""
     articles = outputs.versioned("alerting_news", ARTICLE_KEY)
@@ -59,15 +67,16 @@ def live_alerts(
         summands = changes.unionByName(totals.read()) if totals.exists() else changes
         summed = summands.groupBy(*_WEEK).agg(*[F.sum(name).alias(name) for name in ("scored_count", "score_sum")])
         totals.replace(summed.where(F.col("scored_count") > 0), batch_id)
-        alerts.replace(trends.detect_alerts(totals.read(), ["category"], threshold), batch_id)
+        alerts.replace(trends.detect_alerts(totals.read(), ["category"], threshold, trend=trend), batch_id)
 
-    def set_aside_undated(batch_id: int) -> None:
+    def set_aside_undated(batch: DataFrame, folders: list[int], batch_id: int) -> None:
         undated = articles.changes(batch_id).where(published_day("published_at").isNull())
-        outputs.append("undated_articles", undated.select(*ENTRY_KEY, *ARTICLE_KEY, "published_at"), ENTRY_KEY)
+        undated = rows_in(undated, batch, ["request_seq"]).select(*ENTRY_KEY, *ARTICLE_KEY, "published_at")
+        RunLog(outputs.path("undated_articles")).append_missing(undated, ENTRY_KEY, folders)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store_articles(articles, batch, scorer, batch_id)
-        side_by_side(outputs.spark, lambda: evaluate(batch_id), lambda: set_aside_undated(batch_id))
+    def handle(batch: DataFrame, folders: list[int], batch_id: int) -> None:
+        store_articles(articles, partial(label_articles, scorer=scorer, window=window), batch, folders, batch_id)
+        side_by_side(outputs.spark, lambda: evaluate(batch_id), lambda: set_aside_undated(batch, folders, batch_id))
 
     return each_feed_batch({NEWS: responses}, handle, outputs, ALERTS_TABLE)
 
@@ -83,7 +92,7 @@ def weekly_coverage(
     """
     articles = label_articles(news_articles(responses, drop_copies=False), scorer, window=None)
     dated = articles.withColumn("published", published_instant("published_at"))
-    believed = dated.where(F.col("published") <= F.col("collected_at")).withWatermark("published", delay)
+    believed = dated.where(_is_believed(F.col("published"))).withWatermark("published", delay)
     mentions = believed.dropDuplicates([*ENTRY_KEY, "published"])
     # Windows count from 1970-01-01, a Thursday.
     monday_to_sunday = F.window("published", "7 days", startTime="4 days")
@@ -95,3 +104,18 @@ def weekly_coverage(
         trends.mean_score().alias("weekly_sentiment"),
     )
     return to_files(weeks, outputs, COVERAGE_TABLE)
+
+
+def coverage_rejects(responses: DataFrame, outputs: Outputs) -> DataStreamWriter:
+    """Keep what `weekly_coverage` cannot use: failed responses, and articles without a date or from the future."""
+
+    def set_aside(batch: DataFrame, folders: list[int], _: int) -> None:
+        articles = news_articles(batch).where(~_is_believed(published_instant("published_at")))
+        misdated = articles.select(*ENTRY_KEY, *ARTICLE_KEY, "published_at", "collected_at")
+        RunLog(outputs.path("misdated_articles")).append_missing(misdated, ENTRY_KEY, folders)
+
+    return each_feed_batch({NEWS: responses}, set_aside, outputs, "coverage_rejects")
+
+
+def _is_believed(published: Column) -> Column:
+    return F.coalesce(published <= F.col("collected_at"), F.lit(False))

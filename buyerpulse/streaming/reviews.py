@@ -25,13 +25,18 @@ def dashboard_counts(reviews: DataFrame, outputs: Outputs) -> DataStreamWriter:
     return each_result(counts, outputs.versioned(COUNTS_TABLE, COUNTS_KEY).update, outputs, COUNTS_TABLE, "update")
 
 
-def live_alerts(reviews: DataFrame, outputs: Outputs, threshold: float = REVIEW_THRESHOLD) -> DataStreamWriter:
+def live_alerts(
+    reviews: DataFrame,
+    outputs: Outputs,
+    threshold: float = REVIEW_THRESHOLD,
+    trend: trends.TrendSettings = trends.TrendSettings(),
+) -> DataStreamWriter:
     """Evaluate all weeks again after every batch: late reviews revise their week, and void alerts disappear."""
     table = outputs.versioned(ALERTS_TABLE)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         (latest,) = totals.agg(F.max("week_start")).first()
-        alerts = trends.detect_alerts(totals, ["category"], threshold)
+        alerts = trends.detect_alerts(totals, ["category"], threshold, trend=trend)
         table.replace(alerts.withColumn("is_recent", trends.is_recent(F.lit(latest))), batch_id)
 
     return each_result(review_totals(reviews), publish, outputs, ALERTS_TABLE, "complete")

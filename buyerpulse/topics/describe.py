@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerpulse.functions.text import with_pairs
-from buyerpulse.operators.relational import top_k
-from buyerpulse.topics.corpus import modelled_sizes, token_list
+from buyerpulse.operators.relational import drop_blank, top_k
+from buyerpulse.sinks.scratch import materialize
+from buyerpulse.topics.corpus import KEYWORDS, modelled_sizes, token_list
 from buyerpulse.topics.lda import LDA
 
 TOPIC_KEY = ["category", "lda_topic"]
-KEYWORDS = 10
 LABEL_KEYWORDS = 3
 
 
@@ -34,12 +34,20 @@ def describe_topics(model: DataFrame, names: DataFrame | None = None, keywords:
     listed = F.sort_array(F.collect_list(F.struct("place", "term", "weight")))
     topics = heaviest.groupBy(*TOPIC_KEY).agg(listed["term"].alias("terms"), listed["weight"].alias("weights"))
     label = F.array_join(F.slice("terms", 1, LABEL_KEYWORDS), ", ")
-    if names is not None:
-        topics = topics.join(names.groupBy(*TOPIC_KEY).agg(F.min("topic_label").alias("name")), TOPIC_KEY, "left")
-        label = F.coalesce("name", label)
-    return topics.select(
-        *TOPIC_KEY, "terms", "weights", F.array_join("terms", ", ").alias("keywords"), label.alias("topic_label")
-    )
+    topics = topics.withColumns({"keywords": F.array_join("terms", ", "), "topic_label": label})
+    return topics if names is None else apply_names(topics, names).drop("is_named")
+
+
+def apply_names(rows: DataFrame, names: DataFrame | str) -> DataFrame:
+    """Put the name of each row's topic, if it has one, in place of its `topic_label`, and add `is_named`.
+
+    `names` is a table of (category, lda_topic, topic_label), or its Parquet path. Of several names the lowest counts.
+    """
+    names = rows.sparkSession.read.parquet(names) if isinstance(names, str) else names
+    single = drop_blank(names, "topic_label").groupBy(*TOPIC_KEY).agg(F.min("topic_label").alias("_name"))
+    named = rows.join(materialize(single), TOPIC_KEY, "left")
+    named = named.withColumn("topic_label", F.coalesce("_name", "topic_label"))
+    return named.select(*rows.columns, F.col("_name").isNotNull().alias("is_named"))
 
 
 def attach_keywords(tagged: DataFrame, topics: DataFrame) -> DataFrame:

@@ -1,27 +1,50 @@
-"""The whole topic stage: from categorised reviews to reviews tagged with their main topic."""
+"""The whole topic stage: from categorised reviews to reviews tagged with their main topic, and naming those topics."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from buyerpulse.operators.relational import drop_blank
 from buyerpulse.sinks.outputs import Outputs
+from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sources.stop_lists import StopLists
-from buyerpulse.topics.corpus import Corpus, topic_documents
-from buyerpulse.topics.describe import attach_keywords, describe_topics
+from buyerpulse.topics.corpus import Corpus, TopicSettings, document_terms, topic_documents
+from buyerpulse.topics.describe import TOPIC_KEY, attach_keywords, describe_topics
 from buyerpulse.topics.lda import LDA
 
 TOPIC_COLUMNS = ("lda_text", "lda_topic", "lda_topic_confidence", "lda_topic_keywords", "topic_label")
 
 
 def tag_reviews(
-    reviews: DataFrame, row_id: Sequence[str], stop_lists: StopLists, outputs: Outputs, seed: int = 42
+    reviews: DataFrame,
+    row_id: Sequence[str],
+    stop_lists: StopLists,
+    outputs: Outputs,
+    seed: int = 42,
+    settings: TopicSettings = TopicSettings(),
 ) -> DataFrame:
     """The reviews of the eligible categories, with the `TOPIC_COLUMNS` added.
 
     Also stores the model, each category's `review_topics` and the `skipped_categories` with the reason.
     """
-    corpus, lda = Corpus.of(topic_documents(reviews, stop_lists), row_id), LDA(seed=seed)
+    corpus, lda = Corpus.of(topic_documents(reviews, stop_lists), row_id, settings), LDA(settings.topics, seed=seed)
     model = outputs.save("review_topic_model", lda.fit(corpus))
-    topics, _ = outputs.save_all({"review_topics": describe_topics(model), "skipped_categories": corpus.skipped()})
+    topics = describe_topics(model, keywords=settings.keywords)
+    topics, _ = outputs.save_all({"review_topics": topics, "skipped_categories": corpus.skipped()})
     tagged = attach_keywords(lda.infer(corpus.documents, row_id, corpus.eligible(), model), topics)
     return tagged.select(*reviews.columns, *TOPIC_COLUMNS)
+
+
+def names_from_examples(tagged: DataFrame, examples: DataFrame, stop_lists: StopLists) -> DataFrame:
+    """Name each topic by the `topic_label` whose cleaned example reviews in its category use its keywords most.
+
+    Ties go to the lower text, and a topic whose keywords no example uses gets no name.
+    """
+    documents = topic_documents(drop_blank(examples, "topic_label"), stop_lists)
+    used = documents.select("category", "topic_label", F.explode(document_terms()).alias("term"))
+    topics = tagged.select(*TOPIC_KEY, "lda_topic_keywords").distinct()
+    keywords = materialize(topics.select(*TOPIC_KEY, F.explode(F.split("lda_topic_keywords", ", ")).alias("term")))
+    votes = used.join(keywords, ["category", "term"]).groupBy(*TOPIC_KEY, "topic_label").count()
+    winner = F.min_by("topic_label", F.struct(-F.col("count"), "topic_label"))
+    return votes.groupBy(*TOPIC_KEY).agg(winner.alias("topic_label"))

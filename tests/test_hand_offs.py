@@ -18,9 +18,11 @@ def test_from_a_folder_of_exports_to_the_dashboard(spark, data_dir, tmp_path):
     origins = tuples(uploads.import_review_exports(spark, folder, folder, upload_dir=str(upload_dir)))
     assert len(origins) == sum(row["row_count"] for row in records(uploads.validate_review_files(spark, data_dir)))
     assert len({origin[:2] for origin in origins}) == len({origin[2:] for origin in origins}) == len(origins)
-    archive = tuples(runs.publish_review_archive(spark, folder, folder), "review_id", "source")
-    assert len(dict(archive)) == len(archive) and {source for _, source in archive} == {"amazon", "flipkart"}
-    assert sum(count for _, count, _ in tuples(dashboard.topic_distribution(spark, folder))) == len(archive)
+    archive = tuples(runs.publish_review_archive(spark, folder, folder), "review_id", "source", "topic_label")
+    ids, sources, labels = zip(*archive)
+    assert len(set(ids)) == len(archive) == len(origins) and set(sources) == {"amazon", "flipkart"}
+    with_topic = sum(count for _, count, _ in tuples(dashboard.topic_distribution(spark, folder)))
+    assert 0 < with_topic == len(archive) - labels.count(None) < len(archive)
 
 
 def test_reports_use_the_labels_that_ingest_has_stored(spark, tmp_path):

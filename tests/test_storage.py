@@ -115,8 +115,8 @@ def test_a_stopped_merge_leaves_the_history_readable_and_can_be_repeated(spark,
 def test_only_new_names_are_classified(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), [NAME])
     for load_no, label, counts in [(1, "Old", {"fan": 2, "sofa": 1}), *[(2, "New", {"fan": 3, "big fan": 1})] * 2]:
-        names = keyed(spark, counts).selectExpr(f"key AS {NAME}", "bigint(value) AS review_count")
-        upsert_categories(stored, names, WordOverlapScorer({label: frozenset({"fan"})}), load_no)
+        reviews = keyed(spark, counts).selectExpr("explode(array_repeat(key, value)) AS product_name", "0L AS origin")
+        upsert_categories(stored, reviews, [], WordOverlapScorer({label: frozenset({"fan"})}), load_no)
     assert tuples(stored.read()) == [
         ("big fan", "New", 1.0, 2, 1),
         ("fan", "Old", 1.0, 1, 5),

@@ -104,7 +104,7 @@ def test_the_post_table_follows_the_run_collected_last(outputs):
     harmless = [posts(3, post("late"), run=1, day=1), posts(4, post(" "), run=3, day=9), second]
     batches = [[first], [second, first], harmless, [posts(5, post("slow"), run=1, day=3)]]
     job, snapshot = partial(feeds.post_snapshot, scorer=SCORER), outputs.versioned(feeds.POSTS_TABLE)
-    run_with_a_stop(outputs, job, "landed_posts", post_responses=batches[:3])
+    run_with_a_stop(outputs, job, feeds.POSTS_TABLE, post_responses=batches[:3])
     assert tuples(snapshot.read(), "selftext", "sentiment_label") == [("bad", "negative")]
     run(outputs, job, post_responses=batches)
     assert tuples(snapshot.read(), "selftext") == [("good",), ("good",), ("late",), ("slow",)]
@@ -115,7 +115,7 @@ def test_pages_are_paired_whichever_stream_is_first(outputs, tmp_path):
     searches = [search(n, *draw.choices("abcdefgh", k=2), run=n % 2) for n in range(8)]
     pages = [page(n, draw.choice("abcdefghi"), *draw.choices(MOODS, k=2), run=n % 2) for n in range(40)]
     batches = {"product_responses": jumbled(searches), "review_responses": jumbled(pages)}
-    run_with_a_stop(outputs, partial(feeds.api_review_history, scorer=SCORER), "landed_reviews", **batches)
+    run_with_a_stop(outputs, partial(feeds.api_review_history, scorer=SCORER), feeds.API_REVIEWS_TABLE, **batches)
     data_dir = write_inputs(tmp_path, product_responses=searches, review_responses=pages, word_model=WORD_MODEL)
     history = outputs.versioned(feeds.API_REVIEWS_TABLE, API_REVIEW_KEY)
     assert_same_rows(history.read(), stated(data_dir, "ingest_api_reviews"))
@@ -189,3 +189,35 @@ def test_a_later_call_picks_up_the_files_added_to_a_table(spark, outputs, tmp_pa
         counts = streams.stream_dashboard_counts(spark, tmp_path, outputs.folder)
     assert sum(count for (count,) in tuples(counts, "review_count")) == len(archive)
     assert len(outputs.versioned(reviews.COUNTS_TABLE).versions()) >= 4
+
+
+def test_coverage_reports_what_it_sets_aside(spark, tmp_path):
+    landed = [news(1, article("a", day=30), article("future", day=99), day=30), response(2, "<html>", day=31)]
+    for responses in (landed, [*landed, news(3, article("late", day=0), article("undated", publishedAt="?"), day=32)]):
+        streams.stream_news_coverage(spark, write_inputs(tmp_path, news_responses=responses), tmp_path)
+    assert tuples(Outputs(spark, tmp_path).read("misdated_articles"), "url") == [("future",), ("undated",)]
+    assert tuples(Outputs(spark, tmp_path).read("quarantine/coverage_rejects"), "request_seq") == [(2,)]
+    assert report(tmp_path, news_trends.COVERAGE_TABLE)["late_mentions"] == 1
+
+
+@pytest.mark.parametrize("job", [feeds.news_history, feeds.post_snapshot, feeds.api_review_history])
+def test_a_batch_opens_nothing_that_earlier_runs_have_stored(outputs, tmp_path, monkeypatch, job):
+    def batches(*runs):
+        made = {
+            feeds.news_history: {"news_responses": (news, article("a"))},
+            feeds.post_snapshot: {"post_responses": (posts, post("good"))},
+            feeds.api_review_history: {"product_responses": (search, "x"), "review_responses": (page, "x", "good")},
+        }
+        return {
+            name: [[make(run, *entries, run=run, day=run), response(-run, None, run)] for run in runs]
+            for name, (make, *entries) in made[job].items()
+        }
+
+    run(outputs, partial(job, scorer=SCORER), **batches(1, 2))
+    # The stored files are damaged on purpose, so that reading any of them would fail.
+    for file in tmp_path.glob("out/**/*.parquet"):
+        file.write_bytes(b"damaged")
+    monkeypatch.setattr(VersionedTable, "versions", lambda _: 1 / 0)
+    run(outputs, partial(job, scorer=SCORER), **batches(1, 2, 500))
+    (newest,) = tmp_path.glob("out/live_*/version=2")
+    assert tuples(outputs.spark.read.parquet(str(newest)), "run_id") == [(500,)]

@@ -1,11 +1,16 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from buyerpulse.operators.reviews import with_cleaned_text
 from buyerpulse.plans import topics
+from buyerpulse.plans.inputs import Inputs
+from buyerpulse.plans.uploads import read_review_workbooks
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sources.stop_lists import StopLists
@@ -56,6 +61,23 @@ def large_category_terms(data_dir):
     return found
 
 
+@pytest.fixture(params=["whole", "split"])
+def either_fit(request, monkeypatch):
+    if request.param == "split":
+        monkeypatch.setattr(topics, "LDA", partial(LDA, block_terms=4000, unsplit_terms=4000, shard_blocks=2))
+
+
+def assert_topics_tell_about_terms(rows: list[dict], vocabulary: set[tuple[str, str]]) -> None:
+    """In each category of 500 rows or more, `lda_topic` shares 0.4 nats with the terms of a row's `tokens`."""
+    pairs = {category: Counter() for category, size in Counter(row["category"] for row in rows).items() if size >= 500}
+    for row in rows:
+        if row["category"] in pairs:
+            tokens = row["tokens"].split()
+            terms = [(row["category"], term) for term in [*tokens, *map(" ".join, pairwise(tokens))]]
+            pairs[row["category"]].update((term, row["lda_topic"]) for term in terms if term in vocabulary)
+    assert min(map(mutual_information, pairs.values())) >= 0.4
+
+
 def test_pairs_span_removed_words_and_overlap(spark):
     rows = [
         {"id": 1, "category": "A", "cleaned_text": "fan good fan also fan ok motor"},
@@ -113,7 +135,8 @@ def test_planted_topics_are_recovered(planted):
 
 def test_splitting_a_category_into_blocks_gives_the_same_model(planted):
     whole = LDA(topics=3, passes=5).fit(planted)
-    assert_same_rows(LDA(topics=3, passes=5, block_terms=1000, unsplit_terms=2000).fit(planted), whole, tolerance=1e-3)
+    split = LDA(topics=3, passes=5, block_terms=1000, unsplit_terms=2000, shard_blocks=4)
+    assert_same_rows(split.fit(planted), whole, tolerance=1e-3)
 
 
 def test_a_block_without_any_known_term_does_no_harm(spark):
@@ -138,7 +161,7 @@ def test_supplied_names_label_topics_and_ties_go_to_the_lower_term(spark):
     assert described == [("c, a, b, d", "c, a, b"), ("d, a, b, c", "Named")]
 
 
-def test_topics_explain_reviews_better_than_term_frequencies(spark, data_dir, large_category_terms):
+def test_topics_explain_reviews_better_than_term_frequencies(spark, data_dir, large_category_terms, either_fit):
     weights = defaultdict(dict)
     for category, topic, term, weight in tuples(topics.fit_category_topics(spark, data_dir)):
         weights[category, topic][term] = weight
@@ -160,7 +183,7 @@ def test_topics_have_distinct_keywords(spark, data_dir, large_category_terms):
         assert len({term for row in described if row["category"] == category for term in row["terms"]}) >= 25
 
 
-def test_the_dominant_topic_tells_about_a_reviews_terms(spark, data_dir, large_category_terms):
+def test_the_dominant_topic_tells_about_a_reviews_terms(spark, data_dir, large_category_terms, either_fit):
     mixtures = {row["review_id"]: row for row in records(topics.review_topic_mixtures(spark, data_dir))}
     sizes = stated(data_dir, "topic_eligible_categories")
     assert len(mixtures) == sum(row["doc_count"] for row in sizes if row["verdict"] == "eligible")
@@ -183,6 +206,18 @@ def test_model_topics_tags_or_reports_every_document(spark, data_dir, tmp_path):
     assert skipped and found == sorted(row for row in expected if row[2] not in {None, *skipped})
     labels = tuples(tagged.select("lda_topic_keywords", "topic_label").distinct())
     assert all(keywords.split(", ")[:3] == label.split(", ") for keywords, label in labels)
+    stored = topic_documents(Outputs(spark, tmp_path).read("topic_reviews"), Inputs(spark, data_dir).stop_lists)
+    vocabulary = Corpus.of(stored, ["source", "review_id"]).vocabulary
+    assert_topics_tell_about_terms(records(stored), set(tuples(vocabulary, "category", "term")))
+
+
+def test_saved_topics_tell_about_the_terms_of_uploads(spark, large_dir):
+    stop_lists = Inputs(spark, large_dir).stop_lists
+    uploaded = with_cleaned_text(read_review_workbooks(spark, large_dir), stop_lists.general, "user_review")
+    tagged = topics.assign_topics_to_uploads(spark, large_dir).drop("category")
+    vocabulary = {(row["category"], row["term"]) for row in stated(large_dir, "category_vocabulary")}
+    rows = records(topic_documents(uploaded, stop_lists).join(tagged, ["file_id", "row_no"]))
+    assert_topics_tell_about_terms(rows, vocabulary)
 
 
 def test_uploads_are_tagged_from_the_saved_model_alone(spark, data_dir, tmp_path):

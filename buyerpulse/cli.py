@@ -8,6 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,15 +17,20 @@ from buyerpulse.session import build_session
 from buyerpulse.sinks.outputs import Outputs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of a module that take a session and a data folder, by name."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `buyerpulse.plans` that take a session and a data folder, by name."""
-    jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."):
-        for name, function in vars(importlib.import_module(found.name)).items():
-            is_own = inspect.isfunction(function) and function.__module__ == found.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
-    return jobs
+    """The jobs of `buyerpulse.plans`."""
+    modules = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    return {name: job for found in modules for name, job in jobs_in(importlib.import_module(found.name)).items()}
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -54,8 +60,8 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     chosen = parser.parse_args(arguments)
     job, options = jobs[chosen.job], dict(chosen.set)

@@ -27,7 +27,7 @@ def stratified_sample(
     """
     if not 0 < ratio <= 1:
         raise ValueError(f"The sampling ratio must be above 0 and at most 1, not {ratio}")
-    rows, band_bits = materialize(drop_nulls(table, *strata)), shuffle_width(table.sparkSession).bit_length()
+    rows, band_bits = drop_nulls(materialize(table), *strata), shuffle_width(table.sparkSession).bit_length()
     large = materialize(rows.groupBy(*strata).count().where(F.col("count") > _ROWS_PER_BAND << band_bits))
     lot, stratum = seeded_hash(seed, *row_id), Window.partitionBy(*strata)
     in_small = rows.join(large, list(strata), "anti").withColumns(

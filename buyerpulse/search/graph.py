@@ -40,8 +40,8 @@ def all_neighbors(vectors: DataFrame, k: int = HITS, recall: float = 0.93, seed:
     # 128 bits of hash stand for a vector, being far cheaper to sort and to join on.
     vectors = vectors.withColumns({half: F.xxhash64(F.lit(half), "embedding") for half in _CONTENT})
     copies = top_k(vectors, _CONTENT, ["id"], k + 1).groupBy(*_CONTENT)
-    nodes = copies.agg(F.min("id").alias("id"), F.first("embedding").alias("embedding"), F.collect_list("id").alias("ids"))
-    nodes = materialize(nodes)
+    nodes = copies.agg(F.first("embedding").alias("embedding"), F.collect_list("id").alias("ids"))
+    nodes = materialize(nodes.withColumn("id", F.array_min("ids")))
     graph = _neighbor_graph(nodes.select("id", "embedding"), k + 1, recall, seed).where(F.col("hit_rank") <= k + 1)
     hits = graph.join(nodes.select("id", "ids"), "id").select("query_id", "distance", F.explode("ids").alias("id"))
     nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "id"))), 1, k + 1).alias("nearest")

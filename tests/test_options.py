@@ -13,7 +13,7 @@ from buyerpulse.plans import alerts, runs, topics
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.topics.corpus import TopicSettings
 from tests.feed_data import WORD_MODEL, article, news, page, post, posts, search
-from tests.support import at, table, tuples, write_inputs
+from tests.support import table, tuples, write_inputs
 
 NAMES = "category string, lda_topic int, topic_label string"
 SMALL_TOPICS = {
@@ -26,18 +26,19 @@ SMALL_TOPICS = {
 def fan_reviews(tmp_path):
     """Sixteen reviews on two themes, too few for the usual settings, and an archive that names one theme."""
     draw, themes = random.Random(1), ["loud hum rattle buzz".split(), "cord plug wire socket".split()]
-    texts = [" ".join(["fan", *draw.choices(themes[number % 2], k=12)]) for number in range(16)]
+    texts = [" ".join(["fan", *draw.choices(themes[number % 2], k=12)]) for number in range(16)] + [None]
     examples = [("Fans", "Noise", "hum and buzz"), ("Fans", "Sound", "loud rattle"), ("Lamps", "Cable", "cord plug")]
     return write_inputs(
         tmp_path / "tables",
-        shop_reviews=[{"review_id": n, "product_name": "fan", "summary": text} for n, text in enumerate([*texts, None])],
+        shop_reviews=[{"review_id": n, "product_name": "fan", "summary": text} for n, text in enumerate(texts)],
         labelled_reviews=[dict(zip(("category", "topic_label", "review_text"), row)) for row in examples],
     )
 
 
 def test_topics_are_renamed_without_a_second_fit(spark, tmp_path, fan_reviews):
     named = topics.name_review_topics(spark, fan_reviews, tmp_path, **SMALL_TOPICS).drop("review_id").distinct()
-    (_, label, keywords, unnamed), (_, name, *_) = tuples(named, "is_named", "topic_label", "lda_topic_keywords", "lda_topic")
+    columns = "is_named", "topic_label", "lda_topic_keywords", "lda_topic"
+    (_, label, keywords, unnamed), (_, name, *_) = tuples(named, *columns)
     assert name == "Noise" and sorted(keywords.split(", ")) == ["cord", "plug", "socket", "wire"]
     assert keywords.split(", ")[:3] == label.split(", ")
 
@@ -60,8 +61,8 @@ def test_another_scorer_of_the_same_class_is_noticed(spark, fan_reviews):
 
 
 def test_the_window_and_the_shift_threshold_from_the_command_line(spark, tmp_path):
-    labels = ["Negative", "Positive", "Neutral"]
-    rows = [{"category": "A", "review_date": f"{at(7 * n):%Y-%m-%d}", "sentiment_label": x} for n, x in enumerate(labels)]
+    labels = {"2024-01-01": "Negative", "2024-01-08": "Positive", "2024-01-15": "Neutral"}
+    rows = [{"category": "A", "review_date": day, "sentiment_label": label} for day, label in labels.items()]
     trend = json.dumps({"rolling_weeks": 1, "shift_threshold": 0.5})
     options = ["--out", str(tmp_path), "--set", "threshold=1.5", "--set", f"trend={trend}", "--show", "0"]
     main(["review_alerts", write_inputs(tmp_path, labelled_reviews=rows), *options])

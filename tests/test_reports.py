@@ -138,11 +138,12 @@ def test_stars_against_text(spark, folder):
 
 def test_the_five_most_reviewed_products_of_a_keyword(spark, tmp_path):
     keywords = [("product", "mixer grinder"), ("product", "42"), ("news", "mixer")]
+    names = ["F Mixer-Grinder", *["grinder mixer", "mixer grinders"] * 3]
     data_dir = write_inputs(
         tmp_path,
         category_keywords=[{"keyword_id": n, "feed": feed, "keyword": word} for n, (feed, word) in enumerate(keywords)],
         shop_reviews=[{"product_name": f"{letter} Mixer-Grinder"} for letter in "ABCDEF"],
-        sheet_reviews=[{"product_name": name} for name in ["F Mixer-Grinder", *["grinder mixer", "mixer grinders"] * 3]],
+        sheet_reviews=[{"product_name": name} for name in names],
     )
     found = tuples(feeds.search_products_by_keyword(spark, data_dir), "hit_rank", "product_name", "review_count")
     assert found == [(rank, f"{letter} Mixer-Grinder", 1 + (rank == 1)) for rank, letter in enumerate("FABCD", 1)]

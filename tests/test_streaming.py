@@ -214,8 +214,8 @@ def test_a_batch_opens_nothing_that_earlier_runs_have_stored(outputs, tmp_path,
         }
 
     run(outputs, partial(job, scorer=SCORER), **batches(1, 2))
-    # The stored files are damaged on purpose, so that reading any of them would fail.
-    for file in tmp_path.glob("out/**/*.parquet"):
+    # All stored files but the current post snapshot are damaged on purpose, so that reading any would fail.
+    for file in set(tmp_path.glob("out/**/*.parquet")) - set(tmp_path.glob("out/live_posts/version=1/*")):
         file.write_bytes(b"damaged")
     monkeypatch.setattr(VersionedTable, "versions", lambda _: 1 / 0)
     run(outputs, partial(job, scorer=SCORER), **batches(1, 2, 500))

@@ -124,18 +124,22 @@ class Inputs:
 
     def ingested(self, feed: Feed, needs_sentiment: bool = True) -> DataFrame:
         """What the feed's ingest job has stored in this folder, and what it would add for the responses since."""
-        score, key = _SCORING[feed]
-        outputs, name, stored = Outputs(self.spark, self.data_dir), INGESTED[feed], []
-        noted = ingested_runs(outputs, feed)
-        if noted.exists():
-            stored = [outputs.versioned(name).read() if feed == POSTS else outputs.read(name)]
-            pending = materialize(rows_not_in(self.requests_per_run(feed), noted.read(), ["run_id", "requests"]))
-            if pending.isEmpty():
-                return stored[0]
-            rows = rows_not_in(self.fetched(feed, pending), stored[0].where(in_range_of(pending, "run_id")), key)
-        else:
-            rows = self.fetched(feed)
-        return union_all(*stored, score(rows, self.sentiment_scorer) if needs_sentiment else rows)
+        (score, key), outputs, name = _SCORING[feed], Outputs(self.spark, self.data_dir), INGESTED[feed]
+
+        def finished(rows: DataFrame) -> DataFrame:
+            return score(rows, self.sentiment_scorer) if needs_sentiment else rows
+
+        if not (outputs.versioned(name).exists() if feed == POSTS else outputs.has(name)):
+            return finished(self.fetched(feed))
+        stored = outputs.versioned(name).read() if feed == POSTS else outputs.read(name)
+        if not files.exists(self.spark, self.path(feed.table)):
+            return stored
+        noted, pending = ingested_runs(outputs, feed), self.requests_per_run(feed)
+        pending = materialize(rows_not_in(pending, noted.read(), pending.columns) if noted.exists() else pending)
+        if pending.isEmpty():
+            return stored
+        missing = rows_not_in(self.fetched(feed, pending), stored.where(in_range_of(pending, "run_id")), key)
+        return union_all(stored, finished(missing))
 
     def documents(self) -> DataFrame:
         """Archive reviews, articles and posts, rendered for search."""

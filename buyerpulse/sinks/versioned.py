@@ -6,7 +6,9 @@ a no-op. One job writes to a table at a time.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,9 +43,12 @@ class VersionedTable:
         return self.next_version() > 0 if before is None else bool(self._live_versions(before))
 
     def next_version(self) -> int:
-        attempt = f"{self.path}/_last_attempt"
-        last = files.read_text(self.spark, attempt) if files.exists(self.spark, attempt) else ""
-        return int(last) + 1 if self._kind(last) else max(self.versions(), default=-1) + 1
+        """The markers are listed only if the last write did not finish, or has only just begun."""
+        with suppress(Py4JJavaError):
+            attempt = f"{self.path}/_last_attempt"
+            if files.exists(self.spark, attempt) and self._kind(last := files.read_text(self.spark, attempt)):
+                return int(last) + 1
+        return max(self.versions(), default=-1) + 1
 
     def latest_folder(self) -> str:
         return self._folder(self.next_version() - 1)

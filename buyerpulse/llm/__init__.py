@@ -3,7 +3,7 @@
 The operators take a table of documents with `doc_id` and `text`, and treat odd input alike:
 
 - A row without an id takes no part. Rows that share an id are one document, the one whose text sorts last.
-- A null text counts as empty, and a text of any length is read whole.
+- A null text counts as empty, and a text of any length is read whole. Bytes that are not UTF-8 count as U+FFFD.
 - An empty table gives an empty result with the usual columns.
 - Other columns never influence a result, whatever their names.
 

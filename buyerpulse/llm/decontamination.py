@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerpulse.llm.arrays import extend_hashes, hash_words, ranges
+from buyerpulse.llm.arrays import extend_hashes, hash_words
 from buyerpulse.llm.documents import bounded_batches, one_row_per_id, texts
 from buyerpulse.sinks.scratch import materialize
 

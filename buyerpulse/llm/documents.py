@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerpulse.session import tune
@@ -29,14 +29,15 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") ->
     return whole.groupBy(key).agg(F.max_by("row", F.struct(value, F.to_json("row"))).alias("row")).select("row.*")
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text` of each document, neither of them null."""
-    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
+def texts(docs: DataFrame, *further: Column) -> DataFrame:
+    """`doc_id` and `text` of each document, neither of them null, and any further columns given."""
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text, *further))
 
 
-def text_bytes(docs: DataFrame) -> DataFrame:
+def text_bytes(docs: DataFrame, *further: Column) -> DataFrame:
     """Like `texts`, with each text as its UTF-8 bytes."""
-    return texts(docs).withColumn("text", F.col("text").cast("binary"))
+    return texts(docs, *further).withColumn("text", F.col("text").cast("binary"))
 
 
 def total_bytes(docs: DataFrame) -> int:

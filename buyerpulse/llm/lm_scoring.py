@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerpulse.llm.arrays import extend_hashes, hash_words, ranges
-from buyerpulse.llm.documents import one_row_per_id
+from buyerpulse.llm.documents import text_bytes
 from buyerpulse.llm.shards import Shards, Tally, Totals
 
 # Ends a text and is the history of the next one's first word. No word can be a space.
 _BOUNDARY = b" "
 _LANE_TOKENS = 128
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def score_texts(
@@ -41,8 +43,7 @@ def score_texts(
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("The order and the smoothing must be positive")
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), held_out.eqNullSafe(True).alias("held_out"))
+    rows = text_bytes(docs, held_out.eqNullSafe(True).alias("held_out"))
 
     def count(shard: pa.Table) -> list[Tally]:
         tokens, lengths = _tokens(shard)
@@ -70,7 +71,7 @@ def score_texts(
             }
         )
 
-    return Shards.deal(one_row_per_id(rows), shard_bytes).with_totals(count, score, _SCORES)
+    return Shards.deal(rows, shard_bytes).with_totals(count, score, _SCORES)
 
 
 class _Level(NamedTuple):

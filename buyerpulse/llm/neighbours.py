@@ -87,7 +87,8 @@ class BitIndex:
 
         tiles = tiled(queries, "query_block", "code_block").cogroup(tiled(self.codes, "code_block", "query_block"))
         rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)").alias("rank")
-        return tiles.applyInArrow(search_tile, _HITS).select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+        hits = tiles.applyInArrow(search_tile, _HITS).select("query_id", rank, "vec_id", "score")
+        return hits.where(F.col("rank") <= k)
 
 
 def _encode(batches: Iterable[pa.RecordBatch], centre: np.ndarray, rotation: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -113,12 +114,12 @@ def _search(
     asked: pa.Table, codes: pa.Table, centre: np.ndarray, rotation: np.ndarray, k: int, confidence: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     codes = codes.sort_by("vec_id")
-    ids, scale, error, centre_product = (codes[name].to_numpy() for name in ("vec_id", "scale", "error", "centre_product"))
+    ids, scale, error, shift = (codes[name].to_numpy() for name in ("vec_id", "scale", "error", "centre_product"))
     signs = np.unpackbits(flat_bytes(codes["bits"])[0]).reshape(len(codes), -1).T * 2.0 - 1
     originals = to_matrix(codes["embedding"])
     for batch in asked.to_batches(_QUERY_STEP):
         queries = to_matrix(batch["embedding"])
-        estimates = (queries - centre) @ rotation @ signs * scale + centre_product + (queries @ centre)[:, None]
+        estimates = (queries - centre) @ rotation @ signs * scale + shift + (queries @ centre)[:, None]
         for query_id, query, estimate in zip(batch["vec_id"].to_numpy(), queries, estimates):
             is_other = ids != query_id
             wanted = min(k, np.count_nonzero(is_other))

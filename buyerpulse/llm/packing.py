@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 1024
 def cut_pieces(
     docs: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int = 2, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """Tokenize each document, add `end_id`, and cut it into pieces of `capacity` ids, of which the first may be shorter.
+    """Tokenize each document, add `end_id`, and cut it into pieces of `capacity` ids; the first may be shorter.
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`, as little-endian
     32-bit numbers. A null or empty text is one piece that holds just `end_id`.
@@ -55,7 +55,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     # Full pieces are most of a corpus of long documents, so the pieces of a length are numbered in bands.
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "piece"), 32)
-    rows = pieces.select("length", F.shiftright(draw * shuffle_width(spark), 32).alias("band"), draw.alias("draw"), F.struct("*").alias("row"))
+    band = F.shiftright(draw * shuffle_width(spark), 32)
+    rows = pieces.select("length", band.alias("band"), draw.alias("draw"), F.struct("*").alias("row"))
     earlier = Window.partitionBy("length").orderBy("band")
     bands = rows.groupBy("length", "band").count().withColumn("before", F.sum("count").over(earlier) - F.col("count"))
     bands = materialize(bands)
@@ -74,7 +75,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         slot = shorter[length] + rank
         first_slot, first_sequence, each, offset = slots.value[:, np.searchsorted(slots.value[0], slot, "right") - 1]
         sequence, copy = np.divmod(slot - first_slot, each)
-        return pa.StructArray.from_arrays([first_sequence + sequence, offset + copy * length], ["sequence_id", "offset"])
+        places = [first_sequence + sequence, offset + copy * length]
+        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
     in_band = F.row_number().over(Window.partitionBy("length", "band").orderBy("draw", "row.doc_id", "row.piece"))
     ranked = rows.withColumn("number", in_band).join(bands, ["length", "band"])

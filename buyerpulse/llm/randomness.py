@@ -58,7 +58,8 @@ def run_battery(candidate: str) -> Battery | None:
     variance = (len(alphabet) ** 2 - 1) / 12
     serial = sum(left * right for left, right in pairwise(centred)) / (variance * math.sqrt(length - 1))
 
-    combined, tests, shift = symbols**2 + classes + runs**2 + serial**2, len(shares) + 2, _STRUCTURE_PER_CHARACTER * length
+    combined = symbols**2 + classes + runs**2 + serial**2
+    tests, shift = len(shares) + 2, _STRUCTURE_PER_CHARACTER * length
     score = _normal_score(combined, tests + shift, 2 * (tests + 2 * shift))
     return Battery(encoding, symbols, classes, runs, serial, math.erfc(-score / math.sqrt(2)) / 2)
 

@@ -79,7 +79,8 @@ def _bin(span: Column) -> Column:
 def _cutoffs(spans: DataFrame, rate: float) -> Column:
     """A map from each stratum, of which there are a few hundred at most, to the last bin of its discoveries."""
     span, stratum = F.col("span"), Window.partitionBy("stratum")
-    counts = spans.where(span["kind"] == RANDOM).groupBy(_stratum(span).alias("stratum"), _bin(span).alias("bin")).count()
+    tested = spans.where(span["kind"] == RANDOM)
+    counts = tested.groupBy(_stratum(span).alias("stratum"), _bin(span).alias("bin")).count()
     share = F.sum("count").over(stratum.orderBy("bin")) / F.sum("count").over(stratum)
     passing = counts.withColumn("share", share).where(F.pow(10.0, F.col("bin") / _BINS) <= rate * F.col("share"))
     last = passing.groupBy("stratum").agg(F.max("bin")).collect()

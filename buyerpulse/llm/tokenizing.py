@@ -81,7 +81,8 @@ class BatchEncoder:
         if len(flat_bytes(self.words)[0]) > _REMEMBERED_BYTES:
             # Frequent words are met early.
             kept = len(self.words) // 2
-            self.words, self.ids, self.offsets = self.words[:kept], self.ids[: self.offsets[kept]], self.offsets[: kept + 1]
+            self.words, self.offsets = self.words[:kept], self.offsets[: kept + 1]
+            self.ids = self.ids[: self.offsets[-1]]
         known = len(self.words)
         encoded = pa.concat_arrays([self.words, words]).dictionary_encode()
         ids, ends = self._encode_words(encoded.dictionary[known:])

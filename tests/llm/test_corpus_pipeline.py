@@ -22,7 +22,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     draw = random.Random(1)
     item, own, long = prose(draw, 30), prose(draw, 100), prose(draw, 20_000)
     texts = [*(prose(draw, 200) for _ in range(100)), long]
-    texts += [prose(draw, 200, "#$%&*+=?"), None, texts[0], f"{own}\n{texts[1]}", f"{long} b", f"{prose(draw, 90)} {item}"]
+    texts += [prose(draw, 200, "#$%&*+=?"), None, texts[0], f"{own}\n{texts[1]}"]
+    texts += [f"{long} b", f"{prose(draw, 90)} {item}"]
     folder = write_corpus(spark, tmp_path, texts, range(100), [item])
     docs, left = spark.read.parquet(f"{folder}/documents.parquet"), set(range(len(texts)))
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{101, 102}, {103}, {105}, {106}]):

@@ -28,7 +28,7 @@ def brute_force(prints: list[int], distance: int = 4) -> list[int]:
         while waiting:
             if labels[node := waiting.pop()] is None:
                 labels[node] = first
-                waiting += [other for other, value in enumerate(prints) if (value ^ prints[node]).bit_count() <= distance]
+                waiting += [n for n, value in enumerate(prints) if (value ^ prints[node]).bit_count() <= distance]
     return labels
 
 
@@ -65,7 +65,7 @@ def test_fingerprints_and_groups_of_odd_texts(spark, tmp_path):
     texts = [*ODD_TEXTS, "ONE", "É", "é", "a b c", "a b c d e", "x " * 600, long, f"{long} more", long.upper()]
     untidy(documents(spark, texts)).write.parquet(f"{tmp_path}/documents.parquet")
     prints = list(map(fingerprint, texts))
-    expected = [(number, f"{value:016x}", label) for number, (value, label) in enumerate(zip(prints, brute_force(prints)))]
+    expected = [(number, f"{prints[number]:016x}", label) for number, label in enumerate(brute_force(prints))]
     assert tuples(jobs.near_duplicates(spark, str(tmp_path))) == expected
     kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/documents.parquet"))
     assert tuples(kept, "doc_id", "component_id") == [(label, "extra") for label in sorted(set(brute_force(prints)))]

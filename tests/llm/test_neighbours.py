@@ -10,7 +10,7 @@ UNUSABLE = [None, [], [0.0] * 24, [None] + [1.0] * 23, [float("nan")] * 24, [flo
 
 
 def vectors(spark, rows: list):
-    return table(spark, "vec_id bigint, embedding array<float>", [{"vec_id": n, "embedding": v} for n, v in enumerate(rows)])
+    return table(spark, "embeddings", [{"vec_id": number, "embedding": row} for number, row in enumerate(rows)])
 
 
 def recall(hits: list[tuple], matrix: np.ndarray, k: int) -> float:
@@ -33,7 +33,8 @@ def test_search_against_brute_force(spark, size, tile_values):
     matrix[::3] = matrix[0]
     rows = vectors(spark, matrix.tolist() + UNUSABLE)
     rows = rows.union(rows).union(rows.withColumn("vec_id", F.lit(None))).withColumn("score", F.lit("extra"))
-    hits = tuples(BitIndex.build(rows).search(rows.where(f"vec_id % 20 = 0 OR vec_id >= {size}"), tile_values=tile_values))
+    queries = rows.where(f"vec_id % 20 = 0 OR vec_id >= {size}")
+    hits = tuples(BitIndex.build(rows).search(queries, tile_values=tile_values))
     assert all(query < size and other < size for query, _, other, _ in hits)
     assert recall(hits, matrix, 20) >= 0.95
 

@@ -50,7 +50,8 @@ def test_known_shapes(spark, tmp_path):
 
 def test_bare_keys_are_found_among_many_identifiers(spark):
     draw = random.Random(1)
-    keys = ["".join(draw.choices(ALPHABETS[name], k=draw.randint(32, 60))) for name in ["base64", "base62", "base32"] * 70]
+    encodings = ["base64", "base62", "base32"] * 70
+    keys = ["".join(draw.choices(ALPHABETS[name], k=draw.randint(32, 60))) for name in encodings]
     names = ["".join(draw.sample(NAME_PARTS, draw.randint(3, 8))) for _ in range(2000)]
     found = tuples(find_secrets(documents(spark, [f"use {text} here" for text in keys + names])))
     flagged = [number for number, spans in found if spans]

@@ -2,7 +2,7 @@
 
 Counting n-grams with one row per occurrence would shuffle many times the corpus. Here a shard sends each of its
 distinct keys once, packed by key range, and gets the totals back in the same order, without the keys. At most
-`fan_in` senders meet in one group. A larger corpus is added up in several levels, so a group is never much larger
+256 senders meet in one group. A larger corpus is added up in several levels, so a group is never much larger
 than a shard, however common a key is.
 """
 
@@ -45,30 +45,33 @@ class Totals(NamedTuple):
 class Shards:
     """Documents dealt out by a hash of their id, so a repeated task sees the same shard again.
 
-    All passes over `rows` within one query read the same shuffle files.
+    All passes over `rows` within one query read the same shuffle files. An exchange takes `levels` shuffles, in each
+    of which `fan` senders meet.
     """
 
     rows: DataFrame
     count: int
     text_bytes: int
+    fan: int
+    levels: int
 
     @classmethod
     def deal(cls, docs: DataFrame, shard_bytes: int) -> "Shards":
         size = total_bytes(docs)
         cores = min(docs.sparkSession.sparkContext.defaultParallelism, FAN_IN)
         count = max(math.ceil(size / shard_bytes), cores)
-        return cls(docs.withColumn("shard", shard_of_document(count)).repartition("shard"), count, size)
+        levels = next(level for level in range(1, 64) if FAN_IN**level >= count)
+        rows = docs.withColumn("shard", shard_of_document(count)).repartition("shard")
+        return cls(rows, count, size, math.ceil(count ** (1 / levels)), levels)
 
     def with_totals(
-        self,
-        count: Callable[[pa.Table], list[Tally]],
-        use: Callable[[pa.Table, list[Totals]], pa.Table],
-        schema: str,
-        fan_in: int = FAN_IN,
+        self, count: Callable[[pa.Table], list[Tally]], use: Callable[[pa.Table, list[Totals]], pa.Table], schema: str
     ) -> DataFrame:
-        """Apply `count` to every shard, then `use` to every shard and the totals of its tallies."""
-        levels = next(level for level in range(1, 64) if fan_in**level >= self.count)
-        fan = math.ceil(self.count ** (1 / levels))
+        """Apply `count` to every shard, then `use` to every shard and the totals of its tallies.
+
+        `use` gets the documents in the order of their ids, so a task that is repeated gives the very same rows.
+        """
+        fan, levels = self.fan, self.levels
 
         def ask(docs: pa.Table) -> pa.Table:
             shard = docs["shard"][0].as_py()
@@ -76,7 +79,7 @@ class Shards:
 
         def finish(docs: pa.Table, replies: pa.Table) -> pa.Table:
             tallies = range(pc.max(replies["tally"]).as_py() + 1)
-            return use(docs, [_totals(replies.filter(pc.field("tally") == n)) for n in tallies])
+            return use(docs.sort_by("doc_id"), [_totals(replies.filter(pc.field("tally") == n)) for n in tallies])
 
         replies = _add_up(self.rows.groupBy("shard").applyInArrow(ask, _REQUESTS), fan, fan, levels)
         return self.rows.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(finish, schema)

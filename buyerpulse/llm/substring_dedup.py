@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame
 
 from buyerpulse.llm.arrays import binary_column, extend_hashes, flat_bytes, ranges, run_starts
 from buyerpulse.llm.documents import text_bytes
+from buyerpulse.llm.parcels import PARCELS, Post
 from buyerpulse.llm.shards import Shards, Tally, Totals, shard_of_document
 
 # Windows that are hashed at a time, so that the arrays stay in the processor's cache.
 _HASH_STEP = 1 << 15
 # The most windows of one anchor that may meet in a sort bucket.
 _CROWD_LIMIT = 1 << 19
-# A stretch without text is already known to repeat.
-_STRETCHES = "bucket long, doc_id long, start long, length long, text binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -44,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
     shards = Shards.deal(text_bytes(docs), shard_bytes)
     # Anchors need just enough bits to be rarely equal by chance, which only sends a stretch to the sort in vain.
     key_bits = min(64, shards.text_bytes.bit_length() + 8)
-    buckets = 2 * shards.count
+    post = Post(shards.fan, shards.levels)
     # From a few hundred windows a shard, sorting them there first saves more than sending them singly costs.
     crowd = min(_CROWD_LIMIT, 256 * shards.count)
 
@@ -55,12 +54,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
         return [Tally(runs.anchor[first], [1 + several, np.add.reduceat(runs.windows, first)])]
 
     def route(shard: pa.Table, totals: list[Totals]) -> pa.Table:
-        return pa.concat_tables(_shared_stretches(shard, totals[0], window, key_bits, buckets, crowd))
+        stretches = pa.concat_tables(_shared_stretches(shard, totals[0], window, key_bits, post.buckets, crowd))
+        return post.wrap(shard["shard"][0].as_py(), stretches)
 
-    stretches = shards.with_totals(count_anchors, route, _STRETCHES)
-    spans = stretches.groupBy("bucket").applyInArrow(
-        lambda bucket: _repeated_spans(bucket, window), "doc_id long, start long, end long"
-    )
+    parcels = shards.with_totals(count_anchors, route, PARCELS)
+    spans = post.deliver(parcels, lambda bucket: _repeated_spans(bucket, window), "doc_id long, start long, end long")
     spans = spans.withColumn("shard", shard_of_document(shards.count))
     return shards.rows.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(_cut_out, _RESULT)
 
@@ -148,7 +146,8 @@ def _shared_stretches(
     """The text around each anchor that several documents share, addressed to its sort bucket.
 
     An anchor with more than `crowd` windows would overload a bucket. Its windows are sorted within the shard first,
-    and the first copies go on singly, each to the bucket of its whole content.
+    and the first copies go on singly, each to the bucket of its whole content. The others, known to repeat, go
+    without their text.
     """
     content, offsets = flat_bytes(shard["text"])
     doc_ids, words = shard["doc_id"].to_numpy(), _words_at_every_byte(content)

@@ -33,8 +33,15 @@ def test_rows_that_share_an_id_are_the_one_with_the_last_text(spark):
     assert tuples(one_row_per_id(table(spark, "doc_id bigint, text string", rows))) == [(1, "b"), (2, None)]
 
 
+def test_bytes_that_are_not_utf_8_are_replaced(spark):
+    # The text is damaged on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
+    assert tuples(text_bytes(docs)) == [(1, "a\ufffdb".encode())]
+
+
 @pytest.mark.parametrize("fan_in", [256, 3], ids=["one level", "three levels"])
-def test_each_shard_gets_the_corpus_wide_counts_of_its_keys(spark, fan_in):
+def test_each_shard_gets_the_corpus_wide_counts_of_its_keys(spark, monkeypatch, fan_in):
+    monkeypatch.setattr("buyerpulse.llm.shards.FAN_IN", fan_in)
     texts = [f"hot w{number % 7} only{number}" for number in range(200)]
 
     def words_of(shard):
@@ -50,6 +57,6 @@ def test_each_shard_gets_the_corpus_wide_counts_of_its_keys(spark, fan_in):
         return pa.table({"word": pa.array(words).take(first), "n": counts[0], "sums": [[distinct, total]] * len(first)})
 
     shards = Shards.deal(text_bytes(documents(spark, texts)), shard_bytes=150)
-    found = shards.with_totals(count, use, "word binary, n long, sums array<long>", fan_in).distinct()
+    found = shards.with_totals(count, use, "word binary, n long, sums array<long>").distinct()
     expected = Counter(" ".join(texts).encode().split())
     assert tuples(found) == sorted((word, n, [len(expected), 600]) for word, n in expected.items())

@@ -37,7 +37,8 @@ def test_the_radix_sort_finds_exactly_the_later_copies(content, depth):
 
 
 @pytest.mark.parametrize(("window", "shard_bytes"), [(50, 4 << 20), (50, 20_000), (9, 50_000)])
-def test_removal_equals_brute_force(spark, window, shard_bytes):
+def test_removal_equals_brute_force(spark, monkeypatch, window, shard_bytes):
+    monkeypatch.setattr("buyerpulse.llm.shards.FAN_IN", 8)
     draw = random.Random(1)
     hot, long = prose(draw, 30, "äbçdéfgh"), prose(draw, 30_000)
     texts = [f"{prose(draw, 5)} {hot} {prose(draw, 5)}" for _ in range(900)]

@@ -7,6 +7,7 @@ dropped, rows that share one count once, and an empty table stays empty.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from buyerpulse.llm.documents import read_corpus_table
 from buyerpulse.llm.jobs import packing_manifest, trusted_ids
 from buyerpulse.llm.line_dedup import drop_repeated_lines
 from buyerpulse.llm.near_dedup import drop_near_duplicates
+from buyerpulse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from buyerpulse.llm.quality import drop_low_quality
 from buyerpulse.session import build_session
 from buyerpulse.sinks.scratch import materialize
@@ -55,17 +57,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder. Each reads what the one before wrote as Parquet."""
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
+    """Apply the stages to the `documents` of a data folder. Each reads what the one before wrote as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
+def write_training_set(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the kept `documents`, and their packed `sequences` with the token ids, into a new folder."""
+    docs = run(spark, data_dir, STAGES[:-1])
+    docs.write.parquet(f"{out_dir}/documents")
+    assemble_sequences(pack_pieces(cut_pieces(docs))).write.parquet(f"{out_dir}/sequences")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with the documents, labels and benchmark tables")
-    parser.add_argument("out_dir", help="a new folder for the packed pieces")
+    parser.add_argument("out_dir", help="a new folder for the kept documents and the sequences")
     chosen = parser.parse_args()
-    run(build_session(), chosen.data_dir).write.parquet(chosen.out_dir)
+    write_training_set(build_session(), chosen.data_dir, chosen.out_dir)

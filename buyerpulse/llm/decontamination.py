@@ -160,7 +160,8 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         width = max(1, min(shingle_words, len(words)))
         return width, _shingles(words, width).view(np.int64).tolist()
 
-    items = one_row_per_id(benchmark.select("item_id", "text"), "item_id").withColumn("cut", shingle("text"))
+    items = one_row_per_id(benchmark.select("item_id", "text"), "item_id")
+    items = materialize(items.select("item_id", shingle("text").alias("cut")))
     rows = items.select("item_id", "cut.width", F.posexplode("cut.shingles").alias("place", "shingle"))
     weights = rows.groupBy("shingle").agg((1 / (1 + F.ln(F.count_distinct("item_id")))).alias("weight"))
     shingles = F.sort_array(F.collect_list(F.struct("place", "shingle", "weight"))).alias("shingles")

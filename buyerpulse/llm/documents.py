@@ -14,6 +14,8 @@ from buyerpulse.session import tune
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `<name>.parquet` of a data folder."""
     tune(spark)
+    # Spark otherwise hands Python 10,000 rows at a time, which for documents is far more than a task needs at once.
+    tune(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"})
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -53,3 +55,5 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterat
         _, starts, lengths = np.unique((sizes.cumsum() - sizes) * slices // max(total, 1), True, False, True)
         for start, length in zip(starts, lengths):
             yield batch.slice(start, length)
+            # Workers outlive their tasks, and Arrow's allocator would keep the most that each has ever needed.
+            pa.default_memory_pool().release_unused()

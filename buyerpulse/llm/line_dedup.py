@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from buyerpulse.llm.documents import one_row_per_id, texts
 from buyerpulse.llm.suffix_array import common_prefixes, sort_suffixes
+from buyerpulse.operators.relational import compute_once
 
 _PADDING = " \t\r\x0b\x0c"
 _DIRECTIONS = (1, -1)
@@ -59,7 +60,8 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     runs = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("line", "n_lines"))).alias("runs"))
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(runs, "doc_id", "left")
     # Only the texts that may change are handed to Python.
-    edited = joined.select("row", delete(F.when(F.col("runs").isNotNull(), F.col("row.text")), "runs").alias("new"))
+    text = F.when(F.col("runs").isNotNull(), F.make_valid_utf8("row.text"))
+    edited = compute_once(joined, "new", delete(text, "runs"))
     row = F.col("row").withField("text", F.coalesce("new.text", "row.text"))
     return edited.select(row.alias("row"), "new.n_removed_lines").select("row.*", "n_removed_lines")
 

@@ -13,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from buyerpulse.llm.arrays import extend_hashes, hash_words, ranges
 from buyerpulse.llm.documents import text_bytes

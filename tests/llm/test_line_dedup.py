@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from buyerpulse.llm.line_dedup import delete_repeated_lines, repeated_runs
+from buyerpulse.llm.line_dedup import delete_repeated_lines, drop_repeated_lines, repeated_runs
 from buyerpulse.llm.suffix_array import common_prefixes, sort_suffixes
 from tests.llm.corpus_data import ODD_TEXTS, documents, untidy
 from tests.support import table, tuples
@@ -25,7 +25,7 @@ def sequences():
 
 
 def test_the_suffix_array_and_its_common_prefixes(spark, sequences):
-    rows = [{"doc_id": doc, "line": at, "line_id": key} for doc, ids in enumerate(sequences) for at, key in enumerate(ids)]
+    rows = [{"doc_id": n, "line": at, "line_id": key} for n, ids in enumerate(sequences) for at, key in enumerate(ids)]
     suffixes = sort_suffixes(table(spark, "doc_id bigint, line int, line_id int", rows))
     ranked = tuples(suffixes, "rank", "doc_id", "line", "length", "ranks")
     letter = {sequences[doc][line]: ranks[0] for _, doc, line, _, ranks in ranked}
@@ -69,3 +69,10 @@ def test_short_lines_go_only_with_a_longer_run(spark):
 @pytest.mark.parametrize("texts", [[], [None, "a\nb"]])
 def test_a_corpus_without_repeats_stays_as_it_is(spark, texts):
     assert tuples(delete_repeated_lines(documents(spark, texts)), "doc_id", "text") == list(enumerate(texts))
+
+
+def test_whole_copies_are_dropped_without_editing_texts_twice(spark, capsys):
+    kept = drop_repeated_lines(documents(spark, ["A line that comes a second time."] * 2 + [None, ""]))
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert tuples(kept, "doc_id") == [(0,), (2,), (3,)]

@@ -17,48 +17,64 @@ from buyerpulse.session import shuffle_width
 from buyerpulse.sinks.scratch import materialize
 
 
-def read_token_blocks(spark: SparkSession, path: str, block_bytes: int = 4 << 20) -> DataFrame:
-    """The files under a path as rows of `file`, `byte_offset` and `content`.
+def token_blocks(spark: SparkSession, path: str, block_bytes: int = 4 << 20) -> DataFrame:
+    """The files under a path as blocks: `file`, `byte_offset`, `n_bytes`, and the file's `uri` or the `content`.
 
-    Spark lists the files, and each task reads its own byte ranges through Arrow, so a file may be of any size.
+    Where Arrow can open the store, no content is read yet: the task that scans a block reads just that range, so a
+    file may be of any size. Elsewhere Spark reads each file whole, which it can up to 2 GB.
     """
     if block_bytes <= 0 or block_bytes % 8:
         raise ValueError("A block must be a positive multiple of 8 bytes, so that it divides no id")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).where("length > 0")
+    blocks = files.select(
+        F.col("path").alias("file"),
+        F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))).alias("byte_offset"),
+        F.lit(block_bytes).alias("n_bytes"),
+        F.col("_metadata.file_path").alias("uri"),
+        "content",
+    )
+    if all(_arrow_can_open(row.uri) for row in blocks.select("uri").take(1)):
+        unread = blocks.withColumn("content", F.lit(None).cast("binary"))
+        return unread.repartition(shuffle_width(spark), "file", "byte_offset")
+    return blocks.withColumn("content", F.expr("substr(content, int(byte_offset) + 1, n_bytes)"))
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, block in enumerate(batch.to_pylist()):
-                system, location = fs.FileSystem.from_uri(block["uri"])
-                with system.open_input_file(location) as source:
-                    content = source.read_at(block_bytes, block["byte_offset"])
-                yield batch.slice(row, 1).drop_columns("uri").append_column("content", pa.array([content]))
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).where("length > 0")
-    offsets = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))).alias("byte_offset")
-    blocks = files.select(F.col("_metadata.file_path").alias("uri"), F.col("path").alias("file"), offsets)
-    blocks = blocks.repartition(shuffle_width(spark), "file", "byte_offset")
-    return blocks.mapInArrow(read, "file string, byte_offset long, content binary")
+def _arrow_can_open(uri: str) -> bool:
+    try:
+        fs.FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def _content(byte_offset: int, n_bytes: int, uri: str, content: bytes | None) -> bytes:
+    if content is not None:
+        return content
+    system, location = fs.FileSystem.from_uri(uri)
+    with system.open_input_file(location) as source:
+        return source.read_at(n_bytes, byte_offset)
 
 
 def count_tokens(blocks: DataFrame, end_id: int, id_type: str = "<u2") -> DataFrame:
-    """One row per document in the blocks of `read_token_blocks`, whose ids have the NumPy type `id_type`.
+    """One row per document in the blocks of `token_blocks`, whose ids have the NumPy type `id_type`.
 
     Returns `file`, `document` (its number in the file, from 0), `start` (the ids before it in the file), `n_tokens`
     (without the end id) and `terminated`. Two end ids in a row enclose an empty document. Ids after a file's last end
     id are a document that is not terminated, and bytes that fill no id are ignored. A block that comes twice counts
-    once, and one with a null in it not at all. An empty file has no documents.
+    once, and one without a place or a source not at all. An empty file has no documents.
     """
     width = np.dtype(id_type).itemsize
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(raw := block.as_buffer(), id_type, len(raw) // width) for block in batch["content"]]
-            first = batch["byte_offset"].to_numpy() // width
-            ends = [start + np.flatnonzero(block == end_id) for start, block in zip(first, ids)]
-            columns = [batch["file"], first, first + list(map(len, ids)), pa.array(ends, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, ["file", "first", "stop", "ends"])
-
-    blocks = blocks.select("file", F.col("byte_offset").cast("long"), "content").dropna()
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            file, first = block.pop("file"), block["byte_offset"] // width
+            content = _content(**block)
+            ids = np.frombuffer(content, id_type, len(content) // width)
+            ends = pa.array([first + np.flatnonzero(ids == end_id)], pa.list_(pa.int64()))
+            yield pa.record_batch({"file": [file], "first": [first], "stop": [first + len(ids)], "ends": ends})
+
+    blocks = blocks.select("file", "byte_offset", "n_bytes", "uri", "content")
+    blocks = blocks.dropna(subset=["file", "byte_offset", "n_bytes"]).dropna("all", subset=["uri", "content"])
     found = materialize(blocks.mapInArrow(search, "file string, first long, stop long, ends array<long>"))
     found = found.groupBy("file", "first").agg(F.max(F.struct("stop", "ends")).alias("b")).select("*", "b.*").drop("b")
 

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from buyerpulse.llm import jobs, tokenizing
 from buyerpulse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from buyerpulse.llm.packing_plan import best_fit, plan_sequences
-from buyerpulse.llm.token_counts import count_tokens, read_token_blocks
+from buyerpulse.llm.token_counts import count_tokens, token_blocks
 from buyerpulse.llm.tokenizing import DEFAULT_TOKENIZER, BatchEncoder
 from tests.llm.corpus_data import ODD_TEXTS, documents, prose, untidy
 from tests.support import tuples
@@ -59,13 +59,20 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_type, block_by
         starts = accumulate((length + 1 for length in lengths), initial=0)
         rows = [(name, number, *pair, number < len(lengths) - 1) for number, pair in enumerate(zip(starts, lengths))]
         expected += rows if lengths[-1] else rows[:-1]
-    blocks = read_token_blocks(spark, str(tmp_path), block_bytes)
-    odd = blocks.union(blocks).union(blocks.withColumn("content", F.lit(None))).withColumn("ends", F.lit("extra"))
+    blocks = token_blocks(spark, str(tmp_path), block_bytes)
+    odd = blocks.union(blocks).union(blocks.withColumn("uri", F.lit(None))).withColumn("ends", F.lit("extra"))
     assert tuples(count_tokens(odd, end, id_type).withColumn("file", F.substring_index("file", "/", -1))) == expected
 
 
+def test_files_in_a_store_that_only_spark_can_read(spark, tmp_path):
+    (tmp_path / "a.bin").write_bytes(np.array([5] * 9 + [0, 5, 0], "<u2").tobytes())
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./files", tmp_path.as_uri())
+    counted = count_tokens(token_blocks(spark, "viewfs://tokens/files", block_bytes=8), 0)
+    assert tuples(counted, "document", "n_tokens") == [(0, 9), (1, 1)]
+
+
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
-    assert tuples(count_tokens(read_token_blocks(spark, str(tmp_path)), 0)) == []
+    assert tuples(count_tokens(token_blocks(spark, str(tmp_path)), 0)) == []
 
 
 @settings(deadline=None)
@@ -95,7 +102,8 @@ def test_sequences_hold_every_document_whole(spark, definition, size):
     for doc, piece, start, length, number, offset in tuples(packed.drop("ids")):
         assert start == len(rebuilt[doc]) and (length == 32 or piece == 0) and len(sequences[number]) <= 32
         rebuilt[doc] += sequences[number][offset : offset + length].tolist()
-    assert list(rebuilt.values()) == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert list(rebuilt.values()) == expected
     assert sum(map(len, sequences.values())) == sum(map(len, rebuilt.values()))
 
 
@@ -103,8 +111,8 @@ def test_the_sample_corpus_is_packed_almost_without_gaps(spark, data_dir, defini
     texts = dict(tuples(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text"))
     encoded = Tokenizer.from_str(definition).encode_batch(list(texts.values()), add_special_tokens=False)
     ids, filled = {doc: np.array([*one.ids, 2], "<u4") for doc, one in zip(texts, encoded)}, Counter()
-    pieces = tuples(jobs.packed_pieces(spark, data_dir), "sequence_id", "offset", "doc_id", "start", "length", "ids_crc32")
-    for number, offset, doc, start, length, checksum in pieces:
+    columns = "sequence_id", "offset", "doc_id", "start", "length", "ids_crc32"
+    for number, offset, doc, start, length, checksum in tuples(jobs.packed_pieces(spark, data_dir), *columns):
         assert (offset, checksum) == (filled[number], zlib.crc32(ids[doc][start : start + length]))
         filled[number] += length
     assert max(filled.values()) == 1024 and filled.total() == sum(map(len, ids.values())) > 0.997 * 1024 * len(filled)

@@ -67,7 +67,7 @@ class BitIndex:
 
         A query never finds the vector with its own id, and ties go to the smaller id. Queries that are not usable or
         have another length get no rows. `confidence` is the width of the error bound in standard deviations: 1.9
-        finds about 99% of the true neighbours. Each side of a tile holds about `tile_values` numbers.
+        finds over 99% of the true neighbours. Each side of a tile holds about `tile_values` numbers.
         """
         frame, rows = self.frame, max(tile_values // self.dimensions, 1)
         queries = materialize(usable_vectors(queries).where(F.size("embedding") == self.dimensions))

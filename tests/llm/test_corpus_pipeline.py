@@ -36,3 +36,10 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], range(0), []))) == []
+
+
+def test_the_training_set_holds_the_kept_documents(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, ["a b", "A b", "c"], range(0), [])
+    corpus_pipeline.write_training_set(spark, folder, f"{folder}/out")
+    assert tuples(spark.read.parquet(f"{folder}/out/documents"), "doc_id") == [(0,), (2,)]
+    assert tuples(spark.read.parquet(f"{folder}/out/sequences"), "doc_ids", "lengths") == [([0, 2], [3, 2])]

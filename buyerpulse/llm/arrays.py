@@ -75,3 +75,26 @@ def unpack(packed: bytes) -> np.ndarray:
         for byte in range(width):
             column[:, byte] = next(planes)
     return columns.view("<i8")[:, :, 0]
+
+
+def pack_sorted(columns: np.ndarray) -> bytes:
+    """`pack` for rows whose order does not matter. They are sorted, and while a row equals the one before it, its
+    next value is stored as the small step from there."""
+    columns = columns.take(np.lexsort(columns[::-1]), axis=1)
+    same, coded = np.ones(columns.shape[1], bool), []
+    for column in columns:
+        step = np.diff(column, prepend=0)
+        coded.append(np.where(same, step, column))
+        same &= step == 0
+    return pack(*coded)
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    """The columns given to `pack_sorted`, with the rows in ascending order."""
+    columns = unpack(packed)
+    restarts = np.zeros(columns.shape[1], bool)
+    for column in columns:
+        total, differs = column.cumsum(), column != 0
+        column[:] = total - np.maximum.accumulate((total - column) * restarts)
+        restarts |= differs
+    return columns

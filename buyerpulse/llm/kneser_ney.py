@@ -68,9 +68,7 @@ class KneserNeyModel:
         counts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), levels).fillna(0)
         tallies = counts.groupBy("length", F.least("count", F.lit(5))).count().collect()
         tallies = {(length, count): ngrams for length, count, ngrams in tallies}
-        discounts = {
-            length: _discounts([tallies.get((length, count), 0) for count in range(5)]) for length in range(1, order + 1)
-        }
+        discounts = {n: _discounts([tallies.get((n, count), 0) for count in range(5)]) for n in range(1, order + 1)}
         unigrams = context.broadcast(_unigram_probabilities(rows.toArrow(), len(words) + 2, discounts[1]))
         return cls(order, vocabulary, unigrams, discounts, counts.where("length > 1"), sum(tallies.values()))
 
@@ -91,7 +89,7 @@ class KneserNeyModel:
             for batch in batches:
                 names = ["length", "count", *(f"w{back}" for back in range(order))]
                 length, count, *words = (batch[name].to_numpy() for name in names)
-                yield pa.record_batch(_by_shard(words, [length, count], shards, len(unigrams.value)))
+                yield pa.record_batch(_by_shard(words, [length, count], shards))
 
         def pack_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded_batches(batches, _BATCH_BYTES):
@@ -100,7 +98,7 @@ class KneserNeyModel:
                     repeats = ranges(0, np.diff(np.flatnonzero(run_starts(tokens)), append=len(tokens)))
                     tokens[(repeats >= max_repeats) & (tokens != _BOUNDARY)] = _UNKNOWN
                 row = np.repeat(np.arange(len(batch), dtype=np.int32), lengths)
-                parts = _by_shard(_ngrams(tokens, lengths, order), [row], shards, len(unigrams.value))
+                parts = _by_shard(_ngrams(tokens, lengths, order), [row], shards)
                 doc_ids = pack(batch["doc_id"].to_numpy().view(np.uint64))
                 yield pa.record_batch(parts | {"doc_ids": [doc_ids] * len(parts["shard"])})
 
@@ -110,7 +108,8 @@ class KneserNeyModel:
         stored = self.counts.mapInArrow(pack_counts, "shard long, ngrams binary")
         stored = stored.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
         asked = docs.mapInArrow(pack_texts, "shard long, ngrams binary, doc_ids binary")
-        asked = asked.withColumn("replica", F.pmod(F.hash("doc_ids"), F.lit(replicas)))
+        # A repeated task may batch its rows differently, but sends them to the same replica.
+        asked = asked.withColumn("replica", F.spark_partition_id() % replicas)
         tiles = asked.groupBy("shard", "replica").cogroup(stored.groupBy("shard", "replica"))
         sums = tiles.applyInArrow(join, "doc_id long, n_tokens long, units long").groupBy("doc_id")
         return sums.agg(F.sum("n_tokens").alias("n_tokens"), (F.sum("units") * -_LOG_UNIT).alias("log_probability"))
@@ -158,17 +157,23 @@ def _keys(words: Iterable[np.ndarray], size: int) -> np.ndarray:
     return reduce(lambda key, word: key * np.uint64(size | 1) + word, (word.astype(np.uint64) for word in words))
 
 
-def _by_shard(words: list[np.ndarray], extra: list[np.ndarray], shards: int, size: int) -> dict[str, list]:
-    """The n-grams of each shard as one value. Sorted by their history, they pack better and are found faster."""
-    order = np.argsort(_keys([*words[1:], words[0]], size))
-    order = order[np.argsort((words[1][order] % shards).astype(np.min_scalar_type(shards)), stable=True)]
-    parts = np.split(order, np.flatnonzero(run_starts(words[1][order] % shards))[1:])
+def _by_shard(words: list[np.ndarray], extra: list[np.ndarray], shards: int) -> dict[str, list]:
+    """The n-grams of each shard as one value, with the last word after the history, by which they are found."""
+    columns, shard = np.array([*words[1:], words[0], *extra]), words[1] % shards
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), stable=True)
+    parts = np.split(order, np.flatnonzero(run_starts(shard[order]))[1:])
     return {
-        "shard": [int(words[1][part[0]]) % shards for part in parts],
-        "ngrams": [pack(*(column[part] for column in (*words, *extra))) for part in parts],
+        "shard": [int(shard[part[0]]) for part in parts],
+        "ngrams": [pack_sorted(columns.take(part, axis=1)) for part in parts],
     }
 
 
+def _unpack_ngrams(packed: bytes, order: int) -> np.ndarray:
+    columns = unpack_sorted(packed)
+    columns[:order] = np.roll(columns[:order], 1, axis=0)
+    return columns
+
+
 class _Level:
     """One shard's n-grams of one length: the discounted share of each, and what each history leaves to shorter ones."""
 
@@ -194,15 +199,15 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
 
 
 def _score_shard(asked: pa.Table, stored: pa.Table, order: int, unigrams: np.ndarray, discounts: dict) -> pa.Table:
-    counts = np.hstack([np.zeros((order + 2, 0), np.int64), *map(unpack, stored["ngrams"].to_pylist())])
-    levels = []
+    parts = [_unpack_ngrams(packed, order) for packed in stored["ngrams"].to_pylist()]
+    counts, levels = np.hstack([np.zeros((order + 2, 0), np.int64), *parts]), []
     for length in range(2, order + 1):
         own = counts[:, counts[order] == length]
         levels.append(_Level(own[:length], own[-1], discounts[length], len(unigrams)))
 
     sums = [np.zeros((3, 0), np.int64)]
     for packed, packed_ids in zip(asked["ngrams"], asked["doc_ids"]):
-        words, (doc_ids,) = unpack(packed.as_py()), unpack(packed_ids.as_py())
+        words, (doc_ids,) = _unpack_ngrams(packed.as_py(), order), unpack(packed_ids.as_py())
         probability = reduce(lambda shorter, level: level.interpolate(words, shorter), levels, unigrams[words[0]])
         units = np.bincount(words[order], np.rint(np.log10(probability) / -_LOG_UNIT), len(doc_ids)).astype(np.int64)
         n_tokens = np.bincount(words[order], minlength=len(doc_ids))

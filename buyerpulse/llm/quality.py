@@ -2,16 +2,16 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerpulse.llm.documents import one_row_per_id
+from buyerpulse.llm.documents import one_row_per_id, texts
 from buyerpulse.llm.kneser_ney import KneserNeyModel
 from buyerpulse.session import task_slots
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sources.tables import local_table
 
-# Quantiles are read from a histogram of log10 perplexities with this many bins per unit.
+# Log10 perplexities are rounded up to this many steps per unit, so that a quantile needs only a small histogram.
 _BINS = 1000
 
 
@@ -37,8 +37,7 @@ def classify_quality(
     One word over and over is very likely to an n-gram model, so after `max_repeats` in a row it counts as unknown.
     A null or blank text is scored as a lone end and is never kept.
     """
-    text = F.coalesce("text", F.lit("")).alias("text")
-    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text, "lang"))
+    docs = texts(docs, F.col("lang"))
     trusted = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     facts = docs.select("doc_id", "lang", F.octet_length("text").alias("size"), F.xxhash64("text").alias("draw"))
     facts = materialize(facts.join(trusted, "doc_id", "left"))
@@ -54,12 +53,12 @@ def classify_quality(
     scores = facts.join(model.score(docs, max_repeats), "doc_id")
     scores = materialize(scores.withColumn("surprise", -F.col("log_probability") / F.col("n_tokens")))
     unseen = scores.where("trusted").where(F.col("draw") > sample[-1].draw if sample else F.lit(True))
-    histogram = materialize(unseen.groupBy("lang", F.ceil(F.col("surprise") * _BINS).alias("bin")).count())
-    pooled = histogram.groupBy("bin").agg(F.sum("count").alias("count")).withColumn("lang", F.lit("all"))
-    pooled = _quantiles(pooled, quantile, min_calibration).first()
-    limits = materialize(_quantiles(histogram, quantile, min_calibration)).toDF("limit_lang", "limit")
+    rounded = f"ceil(surprise * {_BINS}) / {_BINS}"
+    limit = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY {rounded})")
+    limit = F.when(F.count("*") >= min_calibration, limit)
+    limits = materialize(unseen.groupBy("lang").agg(limit).toDF("limit_lang", "limit"))
 
-    limit = tolerance * F.pow(10.0, F.coalesce("limit", F.lit(pooled and pooled["limit"])))
+    limit = tolerance * F.pow(10.0, F.coalesce("limit", F.lit(unseen.agg(limit).first()[0])))
     judged = scores.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang")), "left").select(
         "doc_id", "lang", "n_tokens", F.pow(10.0, "surprise").alias("perplexity"), limit.alias("max_perplexity")
     )
@@ -70,13 +69,3 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, **options) -> DataFram
     """The documents that `classify_quality` keeps, with all their columns."""
     rejected = classify_quality(docs, trusted, **options).where("NOT keep")
     return one_row_per_id(docs).join(rejected.select("doc_id"), "doc_id", "left_anti")
-
-
-def _quantiles(histogram: DataFrame, quantile: float, min_documents: int) -> DataFrame:
-    """For each language with enough documents, the upper edge of the bin that holds the quantile, as `limit`."""
-    language = Window.partitionBy("lang")
-    counted = histogram.withColumns(
-        {"so_far": F.sum("count").over(language.orderBy("bin")), "total": F.sum("count").over(language)}
-    )
-    reached = counted.where((F.col("so_far") >= quantile * F.col("total")) & (F.col("total") >= min_documents))
-    return reached.groupBy("lang").agg((F.min("bin") / _BINS).alias("limit"))

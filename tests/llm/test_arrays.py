@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from buyerpulse.llm.arrays import hash_words, pack, unpack
+from buyerpulse.llm.arrays import hash_words, pack, pack_sorted, unpack, unpack_sorted
 from buyerpulse.llm.documents import bounded_batches, one_row_per_id, text_bytes
 from buyerpulse.llm.shards import Shards, Tally
 from tests.llm.corpus_data import documents
@@ -20,6 +20,13 @@ def test_packed_columns_come_back_unchanged(rows):
     assert np.array_equal(unpack(pack(*columns)).view(np.uint64), columns)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3), st.integers(0, 2**40))))
+def test_rows_packed_in_any_order_come_back_sorted(rows):
+    columns = unpack_sorted(pack_sorted(np.array(rows, np.int64).reshape(-1, 3).T))
+    assert list(zip(*columns.tolist())) == sorted(rows)
+
+
 @settings(deadline=None)
 @given(st.lists(st.binary(max_size=30)))
 def test_bounded_batches_keep_every_row_in_order(texts):

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerpulse.sinks.scratch import materialize
+from buyerpulse.llm.storage import store
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -17,15 +17,15 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, nodes: int) -> DataFrame:
     """From links between a `node` and a smaller `other`: each node that reaches a smaller one, with the smallest
-    as `component_id`.
+    as `component_id`. The rough number of `nodes` only sizes the intermediate tables.
 
     Large-star and small-star steps take turns until every component is a star, which takes about log n turns even
     for a chain (Kiveris et al., 2014). A node's neighbours are aggregated and joined, never gathered in a list.
     """
     while True:
-        links = materialize(links.distinct())
+        links = store(links.distinct(), nodes)
         both_ways = links.union(links.select("other", "node"))
         around = both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
         if around.where("least < node AND degree > 1").isEmpty():

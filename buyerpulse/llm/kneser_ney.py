@@ -17,9 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerpulse.llm.arrays import pack, ranges, run_starts, unpack
+from buyerpulse.llm.arrays import pack, pack_sorted, ranges, run_starts, unpack, unpack_sorted
 from buyerpulse.llm.documents import bounded_batches, text_bytes, total_bytes
-from buyerpulse.sinks.scratch import materialize
+from buyerpulse.llm.storage import store
 
 # The word numbers of anything not seen in training, and of the padding before a text and its end.
 _UNKNOWN, _BOUNDARY = 0, 1
@@ -53,7 +53,7 @@ class KneserNeyModel:
         docs, context = text_bytes(docs), docs.sparkSession.sparkContext
         words = docs.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("n"))
         # Frequent words get small numbers, which pack best.
-        words = words.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
+        words, uses = words.toArrow().sort_by([("n", "descending"), ("word", "ascending")]).to_pydict().values()
         vocabulary = context.broadcast({word: number for number, word in enumerate(words, _BOUNDARY + 1)})
         names = [f"w{back}" for back in range(order)]
 
@@ -63,7 +63,7 @@ class KneserNeyModel:
 
         rows, levels = docs.mapInArrow(list_ngrams, ", ".join(f"{name} int" for name in names)), []
         for length in range(order, 0, -1):
-            rows = materialize(rows.groupBy(names[:length]).count()).withColumn("length", F.lit(length))
+            rows = store(rows.groupBy(names[:length]).count(), sum(uses)).withColumn("length", F.lit(length))
             levels.append(rows)
         counts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), levels).fillna(0)
         tallies = counts.groupBy("length", F.least("count", F.lit(5))).count().collect()

@@ -23,11 +23,14 @@ from buyerpulse.llm.arrays import run_starts
 from buyerpulse.llm.components import connected_components, merge_roots
 from buyerpulse.llm.documents import one_row_per_id, text_bytes
 from buyerpulse.llm.golay import INDEX_BITS, nearby_codewords
+from buyerpulse.llm.storage import store
 from buyerpulse.sinks.scratch import materialize
 
 _SEED = 42
 _SEGMENT_STARTS = np.array([0, 22, 43])
 _SEGMENT_MASKS = (1 << np.array([22, 21, 21])) - 1
+# The buckets that a fingerprint is in, on average.
+_BUCKETS_EACH = 34
 _VOTE_STEP = 255
 _PENDING_LINKS = 1 << 20
 
@@ -79,14 +82,15 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, bucket_rows: in
     if not 0 <= max_distance <= 4:
         raise ValueError("The keys cover distances from 0 to 4 bits")
     prints = materialize(prints)
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    size = prints.count()
+    distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), size)
     keyed = distinct.mapInArrow(_bucket_keys, "bucket int, fingerprint long, node long")
     crowded = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).alias("slices")).where("slices > 1")
 
     slices = F.coalesce("slices", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), slices)
     tiled = (
-        keyed.join(materialize(crowded), "bucket", "left")
+        keyed.join(store(crowded, _BUCKETS_EACH * size), "bucket", "left")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), slices - 1)))
         .withColumn("tile", F.least(own, "partner") * slices + F.greatest(own, "partner"))
         .select("bucket", "tile", "fingerprint", "node")
@@ -96,7 +100,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, bucket_rows: in
     links = tiled.mapInArrow(
         lambda batches: (_verify(rows, max_distance) for rows in _whole_tiles(batches)), "node long, other long"
     )
-    labels = distinct.join(connected_components(links), "node", "left")
+    labels = distinct.join(connected_components(links, size), "node", "left")
     labels = labels.select("fingerprint", F.coalesce("component_id", "node").alias("component_id"))
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 

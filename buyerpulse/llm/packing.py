@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from buyerpulse.llm.arrays import binary_column, ranges
 from buyerpulse.llm.documents import text_bytes
 from buyerpulse.llm.packing_plan import plan_sequences
+from buyerpulse.llm.storage import store
 from buyerpulse.llm.tokenizing import share_tokenizer, tokenize
 from buyerpulse.session import shuffle_width
 from buyerpulse.sinks.scratch import materialize
@@ -59,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     rows = pieces.select("length", band.alias("band"), draw.alias("draw"), F.struct("*").alias("row"))
     earlier = Window.partitionBy("length").orderBy("band")
     bands = rows.groupBy("length", "band").count().withColumn("before", F.sum("count").over(earlier) - F.col("count"))
-    bands = materialize(bands)
+    bands = store(bands, capacity * shuffle_width(spark))
 
     demand = np.zeros(capacity + 1, np.int64)
     for length, count in bands.groupBy("length").sum("count").limit(capacity + 1).collect():

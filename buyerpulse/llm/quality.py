@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerpulse.llm.documents import one_row_per_id, texts
 from buyerpulse.llm.kneser_ney import KneserNeyModel
+from buyerpulse.llm.storage import store
 from buyerpulse.session import task_slots
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sources.tables import local_table
@@ -51,7 +52,7 @@ def classify_quality(
     model = KneserNeyModel.fit(materialize(training), order)
 
     scores = facts.join(model.score(docs, max_repeats), "doc_id")
-    scores = materialize(scores.withColumn("surprise", -F.col("log_probability") / F.col("n_tokens")))
+    scores = store(scores.withColumn("surprise", -F.col("log_probability") / F.col("n_tokens")), facts.count())
     unseen = scores.where("trusted").where(F.col("draw") > sample[-1].draw if sample else F.lit(True))
     rounded = f"ceil(surprise * {_BINS}) / {_BINS}"
     limit = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY {rounded})")

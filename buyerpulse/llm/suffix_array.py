@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerpulse.llm.storage import store
 from buyerpulse.sinks.scratch import materialize
 
 # The subgroups of one group are numbered in this many bands, so that a very common line overloads no task.
@@ -24,8 +25,9 @@ def sort_suffixes(lines: DataFrame) -> DataFrame:
     by the first 2**k lines. Entries beyond the last would equal `rank`.
     """
     lines = materialize(lines)
+    rows = lines.count()
     repeated = lines.groupBy("line_id").agg(F.count("*").alias("size")).where("size > 1")
-    repeated = _places(repeated, [], F.pmod(F.xxhash64("line_id"), F.lit(_BANDS)), "line_id")
+    repeated = _places(repeated, [], F.pmod(F.xxhash64("line_id"), F.lit(_BANDS)), "line_id", rows)
     stretch = F.col("line") - F.row_number().over(Window.partitionBy("doc_id").orderBy("line"))
     suffixes = lines.join(repeated, "line_id").withColumn("stretch", stretch)
     suffixes = suffixes.withColumns(
@@ -36,15 +38,15 @@ def sort_suffixes(lines: DataFrame) -> DataFrame:
             "tied": F.lit(True),
         }
     )
-    suffixes, reach = _look_ahead(suffixes, 1), 1
-    band_width, settled = suffixes.count() // _BANDS + 1, []
+    suffixes, reach = store(_look_ahead(suffixes, 1), rows), 1
+    total, settled = suffixes.count(), []
     while True:
         settled.append(suffixes.where("NOT busy").select("doc_id", "line", "length", "rank", "ranks"))
         suffixes = suffixes.where("busy")
-        if suffixes.isEmpty():
-            return materialize(reduce(DataFrame.union, settled).hint("rebalance"))
+        if not (rows := suffixes.count()):
+            return store(reduce(DataFrame.union, settled), total)
         reach *= 2
-        suffixes = _look_ahead(_split_ties(suffixes, reach, band_width), reach)
+        suffixes = store(_look_ahead(_split_ties(suffixes, reach, total // _BANDS + 1, rows), reach), rows)
 
 
 def common_prefixes(suffixes: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
         "steps", F.expr("coalesce(array_size(filter(zip_with(ranks, others, (a, b) -> a = b), same -> same)), 0)")
     )
     pairs = pairs.withColumn("lcp", F.expr("shiftright(shiftleft(1, steps), 1)")).drop("ranks", "others", "size")
-    pairs = materialize(pairs)
+    rows = suffixes.count()
+    pairs = store(pairs, rows)
 
     unfinished = pairs.limit(0)
     for level in reversed(range((pairs.agg(F.max("steps")).first()[0] or 0) - 1)):
@@ -75,10 +78,10 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
             .withColumn("lcp", F.expr(f"if(ahead = other_ahead, lcp + {1 << level}, lcp)"))
             .select(pairs.columns)
         )
-    return materialize(unfinished.union(pairs.where("steps < 2")).select("rank", "length", "doc_id", "line", "lcp"))
+    return store(unfinished.union(pairs.where("steps < 2")).select("rank", "length", "doc_id", "line", "lcp"), rows)
 
 
-def _places(groups: DataFrame, parent: list[str], band: Column, order: str) -> DataFrame:
+def _places(groups: DataFrame, parent: list[str], band: Column, order: str, rows: int) -> DataFrame:
     """Add `place`: the summed `size` of the groups of the same parent that come before, by band and then `order`."""
 
     def size_before(partition: list[str], by: str) -> Column:
@@ -86,7 +89,7 @@ def _places(groups: DataFrame, parent: list[str], band: Column, order: str) -> D
         return F.sum("size").over(so_far) - F.col("size")
 
     keys = [*parent, "band"]
-    groups = materialize(groups.withColumn("band", band))
+    groups = store(groups.withColumn("band", band), rows)
     bands = groups.groupBy(keys).agg(F.sum("size").alias("size"))
     bands = bands.select(*keys, size_before(parent, "band").alias("place"))
     return groups.join(bands, keys).withColumn("place", F.col("place") + size_before(keys, order)).drop("band")
@@ -98,14 +101,14 @@ def _look_ahead(suffixes: DataFrame, reach: int) -> DataFrame:
     ahead = F.when(F.col("length") > reach, F.lead("rank", reach).over(document)).otherwise(-1)
     busy = F.bool_or("tied").over(document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     columns = "doc_id", "line", "length", "rank", "ranks", "tied"
-    return materialize(suffixes.select(*columns, ahead.alias("ahead"), busy.alias("busy")))
+    return suffixes.select(*columns, ahead.alias("ahead"), busy.alias("busy"))
 
 
-def _split_ties(suffixes: DataFrame, reach: int, band_width: int) -> DataFrame:
+def _split_ties(suffixes: DataFrame, reach: int, band_width: int, rows: int) -> DataFrame:
     """Rank by the first `reach` lines, from the ranks of the two halves."""
     tied = (F.count("*") > 1) & (F.max("length") > reach)
     groups = suffixes.where("tied").groupBy("rank", "ahead").agg(F.count("*").alias("size"), tied.alias("still_tied"))
-    groups = _places(groups, ["rank"], F.expr(f"ahead div {band_width}"), "ahead")
+    groups = _places(groups, ["rank"], F.expr(f"ahead div {band_width}"), "ahead", rows)
     rank = F.col("rank") + F.coalesce("place", F.lit(0))
     return suffixes.join(groups, ["rank", "ahead"], "left").select(
         "doc_id",

@@ -56,7 +56,7 @@ def test_groups_equal_brute_force_however_the_bits_fall(spark, distance, bucket_
 def test_a_long_chain_is_one_component(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = [{"node": max(pair), "other": min(pair)} for pair in [*zip(chain, chain[1:]), (400, 500)]]
-    found = connected_components(table(spark, "node bigint, other bigint", links))
+    found = connected_components(table(spark, "node bigint, other bigint", links), 302)
     assert tuples(found) == [*[(node, 0) for node in range(1, 300)], (500, 400)]
 
 

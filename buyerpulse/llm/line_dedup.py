@@ -5,13 +5,14 @@ the intervals that are open, each with its earliest occurrence so far. The deepe
 suffix's own is the longest run that the suffix copies. The array is swept in blocks, once in each direction.
 """
 
-from collections.abc import Iterable, Iterator
+import math
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerpulse.llm.documents import one_row_per_id, texts
+from buyerpulse.llm.storage import store
 from buyerpulse.llm.suffix_array import common_prefixes, sort_suffixes
 from buyerpulse.operators.relational import compute_once
 
@@ -19,19 +20,25 @@ _PADDING = " \t\r\x0b\x0c"
 _DIRECTIONS = (1, -1)
 # An open interval: the lines that its suffixes share, and the document and line of its earliest occurrence.
 _Interval = tuple[int, int, int]
+_STACKS = pa.list_(pa.list_(pa.list_(pa.int64())))
+_ENTERING = "block long, stacks array<array<array<long>>>"
+_SUMMARY = f"{_ENTERING}, least long"
 
 
-def repeated_runs(docs: DataFrame, block_suffixes: int = 250_000) -> DataFrame:
+def repeated_runs(docs: DataFrame, block_suffixes: int = 250_000, fan_in: int = 256) -> DataFrame:
     """The maximal runs of lines that also start earlier: in a document with a smaller id, or higher up in their own.
 
     Returns `doc_id`, `line`, `n_lines`, and an earlier occurrence as `source_doc_id` and `source_line`. Lines end at
     LF and are compared by their MD5, without the ASCII white space around them. Blank lines are skipped: they have no
-    number and do not interrupt a run. `block_suffixes` bounds what a task holds and does not change the result.
+    number and do not interrupt a run. A task holds one block of `block_suffixes`, or the summaries of `fan_in`
+    blocks; neither changes the result.
     """
+    if block_suffixes < 1 or fan_in < 2:
+        raise ValueError("A block needs at least one suffix, and a team at least two blocks")
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     lines = texts(docs).select("doc_id", F.posexplode(F.array_remove(trimmed, "")).alias("line", "content"))
     suffixes = sort_suffixes(lines.select("doc_id", "line", F.unhex(F.md5("content")).alias("line_id")))
-    entries = _longest_earlier_runs(common_prefixes(suffixes), block_suffixes)
+    entries = _longest_earlier_runs(common_prefixes(suffixes), suffixes.count(), block_suffixes, fan_in)
 
     is_first = F.expr("doc_id = first_doc_id AND line = first_line")
     match = F.when(is_first, F.col("match")).otherwise(F.array("length", "first_doc_id", "first_line"))
@@ -91,45 +98,72 @@ def _delete(text: str | None, runs: list[list[int]] | None, min_chars: int) -> t
     return "\n".join(kept), len(lines) - len(kept)
 
 
-def _longest_earlier_runs(entries: DataFrame, block_suffixes: int) -> DataFrame:
+def _longest_earlier_runs(entries: DataFrame, suffixes: int, block_suffixes: int, fan_in: int) -> DataFrame:
     """For the first occurrence of each entry of the suffix array, the deepest interval with an earlier one.
 
     A first pass finds the intervals that each block leaves open. These few are chained from block to block, so the
     second pass starts each block with the stack that one sweep over the whole array would have there.
     """
     blocks = entries.withColumn("block", F.expr(f"rank div {block_suffixes}")).groupBy("block")
+    count = math.ceil(suffixes / block_suffixes)
 
     def summarise(block: pa.Table) -> pa.Table:
         stacks = [[], []]
         for stack, direction in zip(stacks, _DIRECTIONS):
             _sweep(stack, block, direction)
-        return pa.table({"block": block["block"][:1], "least": [min(block["lcp"].to_pylist())]}).append_column(
-            "stacks", pa.array([stacks], pa.list_(pa.list_(pa.list_(pa.int64()))))
-        )
+        return _summary(block["block"][0], block["lcp"], stacks)
 
-    summaries = blocks.applyInArrow(summarise, "block long, least long, stacks array<array<array<long>>>")
-    inherited = entries.sparkSession.sparkContext.broadcast(dict(_chain(sorted(summaries.collect()))))
-
-    def match(block: pa.Table) -> pa.Table:
-        block, number = block.sort_by("rank"), block["block"][0].as_py()
-        found = [_sweep(list(inherited.value.get((number, way), ())), block, way) for way in _DIRECTIONS]
+    def match(block: pa.Table, entering: pa.Table) -> pa.Table:
+        block = block.sort_by("rank")
+        found = [_sweep(stack, block, direction) for stack, direction in zip(_stacks(entering), _DIRECTIONS)]
         matches = pa.array(map(max, *found), pa.list_(pa.int64()), size=len(block))
         columns = block["rank"], block["doc_id"], block["line"], matches
         return pa.table(columns, ["rank", "first_doc_id", "first_line", "match"])
 
-    return blocks.applyInArrow(match, "rank long, first_doc_id long, first_line int, match array<long>")
+    entering = _entering_stacks(store(blocks.applyInArrow(summarise, _SUMMARY), count), count, fan_in)
+    schema = "rank long, first_doc_id long, first_line int, match array<long>"
+    return blocks.cogroup(entering.groupBy("block")).applyInArrow(match, schema)
+
+
+def _entering_stacks(summaries: DataFrame, blocks: int, fan_in: int) -> DataFrame:
+    """Each `block` with the `stacks` of the intervals that are open where the two sweeps enter it.
+
+    This is a prefix scan in a tree: `fan_in` neighbouring blocks form a team, which is one block of the level above.
+    """
+    teams = summaries.withColumn("team", F.expr(f"block div {fan_in}")).groupBy("team")
+
+    def pass_up(members: pa.Table) -> pa.Table:
+        stacks = [[], []]
+        _chain(stacks, members)
+        return _summary(members["team"][0], members["least"], stacks)
+
+    if blocks <= fan_in:
+        return teams.applyInArrow(lambda members: _chain([[], []], members), _ENTERING)
+    count = math.ceil(blocks / fan_in)
+    above = _entering_stacks(store(teams.applyInArrow(pass_up, _SUMMARY), count), count, fan_in).groupBy("block")
+    return teams.cogroup(above).applyInArrow(lambda members, entering: _chain(_stacks(entering), members), _ENTERING)
+
+
+def _summary(block: pa.Scalar, lcps: pa.ChunkedArray, stacks: list[list[_Interval]]) -> pa.Table:
+    return pa.table({"block": [block], "stacks": pa.array([stacks], _STACKS), "least": [min(lcps.to_pylist())]})
+
+
+def _stacks(entering: pa.Table) -> list[list[_Interval]]:
+    return [list(map(tuple, stack)) for stack in entering["stacks"][0].as_py()]
 
 
-def _chain(summaries: list) -> Iterator[tuple[tuple[int, int], Iterable[_Interval]]]:
-    """The intervals that are open where a sweep enters a block, by block and direction."""
-    for side, direction in enumerate(_DIRECTIONS):
-        stack = []
-        for block, least, stacks in summaries[::direction]:
-            if stack:
-                yield (block, direction), tuple(stack)
-            _close(stack, least)
-            for interval in stacks[side]:
+def _chain(stacks: list[list[_Interval]], summaries: pa.Table) -> pa.Table:
+    """Carry each direction's stack through some blocks. Returns the stacks with which each block was entered."""
+    rows = summaries.sort_by("block").to_pylist()
+    entering = {row["block"]: [] for row in rows}
+    for side, (stack, direction) in enumerate(zip(stacks, _DIRECTIONS)):
+        for row in rows[::direction]:
+            entering[row["block"]].append(list(stack))
+            _close(stack, row["least"])
+            for interval in row["stacks"][side]:
                 _open(stack, tuple(interval))
+                _close(stack, interval[0])
+    return pa.table({"block": list(entering), "stacks": pa.array(list(entering.values()), _STACKS)})
 
 
 def _sweep(stack: list[_Interval], block: pa.Table, direction: int) -> list[_Interval]:

@@ -46,8 +46,10 @@ def test_maximal_runs_equal_brute_force_across_many_blocks(spark, sequences):
             if longest and line + longest > end:
                 expected.append((doc, line, longest))
                 end = line + longest
-    runs = tuples(repeated_runs(documents(spark, ["\n".join(map(str, ids)) for ids in sequences]), block_suffixes=7))
+    docs = documents(spark, ["\n".join(map(str, ids)) for ids in sequences])
+    runs = tuples(repeated_runs(docs, block_suffixes=7, fan_in=4))
     assert [run[:3] for run in runs] == expected
+    assert runs == tuples(repeated_runs(docs))
     for doc, line, length, source, source_line in runs:
         assert (source, source_line) < (doc, line)
         assert shared(sequences[doc][line:], sequences[source][source_line:]) == length

@@ -45,7 +45,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the trusted ones, and whether it is good enough to keep."""
-    return classify_quality(_documents(spark, data_dir), trusted_ids(read_corpus_table(spark, data_dir, "labels")))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return classify_quality(_documents(spark, data_dir), trusted_ids(labels), toxic=toxic_ids(labels))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20) -> DataFrame:
@@ -94,5 +95,10 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
+def toxic_ids(labels: DataFrame) -> DataFrame:
+    """The documents that are labelled as toxic."""
+    return labels.where("toxic = 1").select("doc_id")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")

@@ -2,18 +2,19 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerpulse.llm.documents import one_row_per_id, texts
 from buyerpulse.llm.kneser_ney import KneserNeyModel
+from buyerpulse.llm.marker_words import learn_markers, marker_shares
 from buyerpulse.llm.storage import store
-from buyerpulse.session import task_slots
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sources.tables import local_table
 
-# Log10 perplexities are rounded up to this many steps per unit, so that a quantile needs only a small histogram.
+# Measures are rounded up to this many steps per unit, so that a quantile needs only a small histogram.
 _BINS = 1000
+_TRAINING_BYTES_PER_TASK = 1 << 20
 
 
 def classify_quality(
@@ -26,8 +27,10 @@ def classify_quality(
     max_repeats: int | None = 2,
     max_training_documents: int = 10_000,
     max_training_bytes: int = 16 << 20,
+    toxic: DataFrame | None = None,
+    harmless_marker_share: float = 0.005,
 ) -> DataFrame:
-    """`doc_id`, `lang`, `n_tokens`, `perplexity`, `max_perplexity` and `keep` of every document.
+    """`doc_id`, `lang`, `n_tokens`, `perplexity`, `max_perplexity`, `keep` and `toxic` of every document.
 
     `trusted` holds the `doc_id` of documents known to be good. A Kneser-Ney model learns from a hashed sample of at
     most half of them, `max_training_documents` and `max_training_bytes`. All the others set the limits: a document is
@@ -37,36 +40,61 @@ def classify_quality(
 
     One word over and over is very likely to an n-gram model, so after `max_repeats` in a row it counts as unknown.
     A null or blank text is scored as a lone end and is never kept.
+
+    `toxic` may hold the `doc_id` of documents known to be toxic, which are then not trusted. A sample of them, within
+    the same bounds, shows which words mark such text. A document is toxic, and goes however fluent it is, if it uses
+    them twice or more and their share of its words exceeds both `harmless_marker_share` and a limit set like that of
+    the perplexity. Without examples no document is toxic.
     """
     docs = texts(docs, F.col("lang"))
-    trusted = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    labels = trusted.select("doc_id", F.lit(True).alias("trusted"))
+    if toxic is not None:
+        labels = labels.union(toxic.select("doc_id", F.lit(False)))
     facts = docs.select("doc_id", "lang", F.octet_length("text").alias("size"), F.xxhash64("text").alias("draw"))
-    facts = materialize(facts.join(trusted, "doc_id", "left"))
+    facts = materialize(facts.join(labels.groupBy("doc_id").agg(F.every("trusted").alias("trusted")), "doc_id", "left"))
 
     # Copies draw alike, so none of a training text is among those that set the limits.
-    sample = facts.where("trusted AND draw < 0").where(F.col("size") <= max_training_bytes).orderBy("draw", "doc_id")
-    sample = sample.limit(max_training_documents).collect()
-    sample = sample[: sum(size <= max_training_bytes for size in accumulate(row.size for row in sample))]
-    chosen = local_table(docs.sparkSession, [(row.doc_id,) for row in sample], "doc_id long")
-    training = docs.join(F.broadcast(chosen), "doc_id", "left_semi").repartition(task_slots(docs.sparkSession))
-    model = KneserNeyModel.fit(materialize(training), order)
-
-    scores = facts.join(model.score(docs, max_repeats), "doc_id")
+    bounds = max_training_documents, max_training_bytes
+    training, is_unseen = _sample(docs, facts.where("trusted AND draw < 0"), *bounds)
+    markers = [] if toxic is None else learn_markers(_sample(docs, facts.where("NOT trusted"), *bounds)[0], training)
+    scores = facts.join(materialize(marker_shares(docs, markers)), "doc_id", "left").fillna({"marker_share": 0.0})
+    scores = scores.join(KneserNeyModel.fit(training, order).score(docs, max_repeats), "doc_id")
     scores = store(scores.withColumn("surprise", -F.col("log_probability") / F.col("n_tokens")), facts.count())
-    unseen = scores.where("trusted").where(F.col("draw") > sample[-1].draw if sample else F.lit(True))
-    rounded = f"ceil(surprise * {_BINS}) / {_BINS}"
-    limit = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY {rounded})")
-    limit = F.when(F.count("*") >= min_calibration, limit)
-    limits = materialize(unseen.groupBy("lang").agg(limit).toDF("limit_lang", "limit"))
-
-    limit = tolerance * F.pow(10.0, F.coalesce("limit", F.lit(unseen.agg(limit).first()[0])))
-    judged = scores.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang")), "left").select(
-        "doc_id", "lang", "n_tokens", F.pow(10.0, "surprise").alias("perplexity"), limit.alias("max_perplexity")
+
+    def usual(measure: str) -> Column:
+        value = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY ceil({measure} * {_BINS}) / {_BINS})")
+        return F.when(F.count("*") >= min_calibration, value).alias(f"usual_{measure}")
+
+    unseen, quantiles = scores.where("trusted").where(is_unseen), [usual("surprise"), usual("marker_share")]
+    limits = materialize(unseen.groupBy(F.col("lang").alias("limit_lang")).agg(*quantiles))
+    pooled = unseen.agg(*quantiles).first().asDict()
+    surprise, share = (F.coalesce(name, F.lit(value)) for name, value in pooled.items())
+    perplexity, max_perplexity = F.pow(10.0, "surprise"), tolerance * F.pow(10.0, surprise)
+    is_fluent = (F.col("n_tokens") > 1) & F.coalesce(perplexity <= max_perplexity, F.lit(True))
+    is_toxic = F.col("marker_share") > F.greatest(tolerance * share, F.lit(harmless_marker_share))
+    return scores.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang")), "left").select(
+        "doc_id",
+        "lang",
+        "n_tokens",
+        perplexity.alias("perplexity"),
+        max_perplexity.alias("max_perplexity"),
+        (is_fluent & ~is_toxic).alias("keep"),
+        is_toxic.alias("toxic"),
     )
-    return judged.withColumn("keep", F.expr("n_tokens > 1 AND coalesce(perplexity <= max_perplexity, true)"))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
     """The documents that `classify_quality` keeps, with all their columns."""
     rejected = classify_quality(docs, trusted, **options).where("NOT keep")
     return one_row_per_id(docs).join(rejected.select("doc_id"), "doc_id", "left_anti")
+
+
+def _sample(docs: DataFrame, facts: DataFrame, max_documents: int, max_bytes: int) -> tuple[DataFrame, Column]:
+    """The distinct texts of `facts` with the lowest draws that fit both bounds, and a test for all higher draws."""
+    distinct = facts.where(F.col("size") <= max_bytes).groupBy("draw", "size").agg(F.min("doc_id").alias("doc_id"))
+    rows = distinct.orderBy("draw", "doc_id").limit(max_documents).collect()
+    rows = rows[: sum(size <= max_bytes for size in accumulate(row.size for row in rows))]
+    chosen = local_table(docs.sparkSession, [(row.doc_id,) for row in rows], "doc_id long")
+    tasks = sum(row.size for row in rows) // _TRAINING_BYTES_PER_TASK + 1
+    sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").repartition(tasks, "doc_id")
+    return materialize(sample), F.col("draw") > rows[-1].draw if rows else F.lit(True)

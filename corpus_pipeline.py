@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from buyerpulse.llm.decontamination import drop_contaminated
 from buyerpulse.llm.documents import read_corpus_table
-from buyerpulse.llm.jobs import packing_manifest, trusted_ids
+from buyerpulse.llm.jobs import packing_manifest, toxic_ids, trusted_ids
 from buyerpulse.llm.line_dedup import drop_repeated_lines
 from buyerpulse.llm.near_dedup import drop_near_duplicates
 from buyerpulse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -24,8 +24,9 @@ from buyerpulse.sinks.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are blank or unlike those labelled as good."""
-    return drop_low_quality(docs, trusted_ids(read_corpus_table(spark, sf_dir, "labels")))
+    """Drop the documents that are blank, unlike those labelled as good, or worded like those labelled as toxic."""
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    return drop_low_quality(docs, trusted_ids(labels), toxic=toxic_ids(labels))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from buyerpulse import files
 from buyerpulse.functions.sentiment import LABELS
 from buyerpulse.functions.text import or_empty
+from buyerpulse.sinks.scratch import scratch_folder
 
 # Texts are sorted by length within runs of this many, so that a batch needs little padding.
 _TEXTS_PER_SORT = 1_024
@@ -80,18 +81,19 @@ class _Network:
 
 
 class OnnxModel:
-    """A model folder on a file system that the cluster shares. Folders used together need different names."""
+    """A model folder, on a shared file system or on the machine that submits the job."""
 
     def __init__(self, spark: SparkSession, folder: str, max_tokens: int = 512, batch_size: int = 32):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.max_tokens = max_tokens
         self.batch_size = batch_size
-        spark.sparkContext.addFile(self.folder, recursive=True)
-
-    @property
-    def name(self) -> str:
-        return self.folder.rpartition("/")[2]
+        # On a cluster Spark refuses to send a local folder, but it sends an archive from anywhere.
+        archive = f"{scratch_folder(spark)}.zip"
+        files.write_zip(spark, archive, self.folder)
+        files.remove_at_exit(spark, archive)
+        spark.sparkContext.addArchive(archive)
+        self.name = archive.rpartition("/")[2]
 
     @cached_property
     def fingerprint(self) -> str:

@@ -1,12 +1,15 @@
 """The pretrained-model path, on a made-up network that looks up one row of three numbers per token."""
 
 import json
+import os
+import zipfile
 from itertools import count
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from buyerpulse import files
 from buyerpulse.models.neural import EntailmentScorer, NeuralSentimentScorer, OnnxModel, SentenceEncoder
 from tests.support import evaluate
 
@@ -71,3 +74,28 @@ def test_entailment_becomes_a_share_per_label(spark, model):
 def test_sentence_vectors_have_unit_length_or_none(spark, model):
     found = evaluate(spark, SentenceEncoder(model()).embed, ["good and bad", " ", None])
     assert np.allclose(found, [[0.6, 0.8, 0], [0, 0, 0], [0, 0, 0]])
+
+
+@pytest.fixture
+def as_on_a_cluster(spark, monkeypatch):
+    """Only a local session may send a local folder to its executors."""
+    add_file = spark.sparkContext.addFile
+
+    def add_plain_file(path, recursive=False):
+        assert not os.path.isdir(path), "A cluster refuses local folders"
+        add_file(path, recursive)
+
+    monkeypatch.setattr(spark.sparkContext, "addFile", add_plain_file)
+
+
+def test_a_local_encoder_reaches_a_cluster(spark, model, as_on_a_cluster):
+    assert evaluate(spark, SentenceEncoder(model()).embed, ["bad"]) == [[0, 1, 0]]
+
+
+def test_a_model_is_packed_with_the_weights_in_its_subfolders(spark, tmp_path):
+    contents = {"model.onnx": b"graph", "more weights/part 1": b"numbers"}
+    for name, content in contents.items():
+        files.write_bytes(spark, f"{tmp_path}/model/{name}", content)
+    files.write_zip(spark, f"{tmp_path}/model.zip", f"{tmp_path}/model")
+    with zipfile.ZipFile(tmp_path / "model.zip") as archive:
+        assert {name: archive.read(name) for name in archive.namelist()} == contents

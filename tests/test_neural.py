@@ -99,3 +99,8 @@ def test_a_model_is_packed_with_the_weights_in_its_subfolders(spark, tmp_path):
     files.write_zip(spark, f"{tmp_path}/model.zip", f"{tmp_path}/model")
     with zipfile.ZipFile(tmp_path / "model.zip") as archive:
         assert {name: archive.read(name) for name in archive.namelist()} == contents
+
+
+def test_two_local_sentiment_models_reach_a_cluster(spark, model, as_on_a_cluster):
+    first, second = (NeuralSentimentScorer(model(["positive", "negative", "neutral"])) for _ in range(2))
+    assert evaluate(spark, lambda text: first.logits(text, None)[0] + second.logits(text, None)[0], ["good"]) == [6]

@@ -104,3 +104,8 @@ def test_a_model_is_packed_with_the_weights_in_its_subfolders(spark, tmp_path):
 def test_two_local_sentiment_models_reach_a_cluster(spark, model, as_on_a_cluster):
     first, second = (NeuralSentimentScorer(model(["positive", "negative", "neutral"])) for _ in range(2))
     assert evaluate(spark, lambda text: first.logits(text, None)[0] + second.logits(text, None)[0], ["good"]) == [6]
+
+
+def test_a_local_entailment_model_reaches_a_cluster(spark, model, as_on_a_cluster):
+    scorer = EntailmentScorer(model(["contradiction", "neutral", "entailment"]), ["Sofas", "Beds"], claim="{}")
+    assert evaluate(spark, scorer.scores, ["red ball"]) == [[0.5, 0.5]]

@@ -41,12 +41,13 @@ class Blocks:
     ) -> "Blocks":
         """The documents of the categories in `sizes`, in blocks of at most about `block_terms` term occurrences.
 
-        There are enough tasks, in whole waves, for each to get at most about `task_terms`.
+        There are enough tasks, in whole waves, for each to get at most about `task_terms`, but no more than blocks.
         """
-        width, (total,) = task_slots(sizes.sparkSession), sizes.agg(F.sum("term_total")).first()
-        counts = sizes.select("category", F.ceil(F.col("term_total") / block_terms).alias("block"))
-        rows = documents.join(counts, "category").withColumn("block", seeded_choice(F.col("block"), 0, *row_id))
-        return cls.of(rows, width * math.ceil((total or 1) / (task_terms * width)))
+        counts = sizes.select("category", "term_total", F.ceil(F.col("term_total") / block_terms).alias("block"))
+        width, (total, blocks) = task_slots(sizes.sparkSession), counts.agg(F.sum("term_total"), F.sum("block")).first()
+        rows = documents.join(counts.drop("term_total"), "category")
+        rows = rows.withColumn("block", seeded_choice(F.col("block"), 0, *row_id))
+        return cls.of(rows, min(width * math.ceil((total or 1) / (task_terms * width)), blocks or 1))
 
     def terms(self) -> DataFrame:
         """The distinct terms of each block of documents, found where the block lies."""

@@ -30,16 +30,16 @@ _PACKED = "category string, block int, lengths binary, words binary"
 _PARTS = "category string, block int, shard int, places array<int>, counts array<double>"
 _OFFERS = f"{_PARTS}, summary array<double>"
 _FITTED = "category string, shard int, place int, counts array<double>"
-_PASSES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
 class LDA:
     """Batch variational Bayes, with one over the number of topics as both priors.
 
-    A block has about `block_terms` term occurrences, and the vocabulary has a shard for every `shard_blocks` blocks.
-    A category with no more than `unsplit_terms` is not worth two shuffles per pass: it is fitted as one block, which
-    makes all its passes at once.
+    A category with no more than `unsplit_terms` term occurrences is fitted as one block, which makes all its passes
+    at once. A larger one is cut into as few blocks of that size as hold it, because in every pass each block costs a
+    task and two copies of its terms' counts. Inference carries whole reviews, in smaller blocks of `block_terms`. The
+    vocabulary has a shard for every `shard_blocks` of those.
     """
 
     topics: int = TOPICS
@@ -102,7 +102,7 @@ class LDA:
         A shard adds up what the blocks counted and offers each the sums for its terms, by their place in the shard.
         The packed blocks stay where they are.
         """
-        blocks = Blocks.cut(corpus.tokens(), corpus.row_id, sizes, self.block_terms)
+        blocks = Blocks.cut(corpus.tokens(), corpus.row_id, sizes, self.unsplit_terms)
         shards = sizes.select("category", F.ceil(F.col("term_total") / self.block_terms / self.shard_blocks).alias("n"))
         place = F.row_number().over(Window.partitionBy("category", "shard").orderBy("term")) - 1
         start = self._start(corpus, sizes).join(shards, "category")
@@ -126,9 +126,8 @@ class LDA:
         with cached(packed.rows):
             for pass_no in range(self.passes):
                 offers = by_shard(parts).applyInArrow(lambda own: self._offer(own), _OFFERS)
-                parts = packed.apply(partial(self._count_packed, pass_no), offers, _PARTS)
-                if (self.passes - 1 - pass_no) % _PASSES_PER_CHECKPOINT == 0:
-                    parts = materialize(parts)
+                # A task reports the metrics of the whole plan behind it, so no plan reaches back to an earlier pass.
+                parts = materialize(packed.apply(partial(self._count_packed, pass_no), offers, _PARTS))
         fitted = by_shard(parts).applyInArrow(lambda own: self._fitted_terms(own), _FITTED)
         model = materialize(start.select(*_TERM, "shard", "place").join(fitted, ["category", "shard", "place"]))
         totals = model.groupBy("category").agg(_exact_sums("counts", self.topics).alias("totals"))

@@ -236,3 +236,16 @@ def test_held_out_reviews_favour_the_planted_number_of_topics(spark, tmp_path):
     rows = [{"review_id": n, "category": "A", "user_review": text} for n, text in enumerate(texts)]
     scores = topics.compare_topic_counts(spark, write_inputs(tmp_path, sheet_reviews=rows), topic_counts=(2, 6))
     assert tuples(scores, "fit_rank", "topic_count") == [(1, 6), (2, 2)]
+
+
+def test_the_tasks_of_a_split_fit_follow_its_blocks_and_not_the_cluster(spark, planted, monkeypatch):
+    monkeypatch.setattr("buyerpulse.topics.blocks.task_slots", lambda _: 100)
+    context, lda = spark.sparkContext, LDA(topics=3, passes=2, block_terms=1000, unsplit_terms=8000)
+    context.setLocalProperty("spark.jobGroup.id", "split fit")
+    try:
+        materialize(lda.fit(planted))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("split fit") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < 20

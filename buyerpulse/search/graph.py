@@ -1,34 +1,33 @@
 """Near neighbours for every vector of a table.
 
-Each vector first searches a fixed number of small cells. After that, the neighbours of a vector are introduced to
-each other, pass after pass (Dong, Charikar and Li, 2011), until a sample has found enough of its exact neighbours.
-A pass costs the same for each vector however many there are.
+Each vector searches its nearest cells: as many as a sample needs to find enough of its exact neighbours. Vectors
+without clusters need a large share of all cells. So cells are gathered into shards, and a vector travels once to a
+shard and brings back one list of hits, however many cells it visits there.
 """
 
-import logging
 import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerpulse.functions.columns import seeded_choice
 from buyerpulse.models.arrays import to_matrix
-from buyerpulse.operators.relational import top_k
-from buyerpulse.search.clusters import sample_vectors
-from buyerpulse.search.index import MIN_PROBES, CellIndex
-from buyerpulse.search.nearest import HITS, as_queries, exact_search
+from buyerpulse.models.tables import with_fields
+from buyerpulse.operators.relational import deal, top_k
+from buyerpulse.search.index import CellIndex
+from buyerpulse.search.nearest import HITS, as_queries, first_per_query
 from buyerpulse.sinks.scratch import materialize, scratch_folder
 
-log = logging.getLogger("buyerpulse")
+# About the most vectors in a shard, and the most queries that meet them in one task.
+SHARD_ROWS = 100_000
 
 _CELL_SIZE = 500
 _CHECKED_QUERIES = 400
-_PIVOTS_PER_GROUP = 1000
-# If a pass finds less than this share of the missing neighbours, more are kept and more cells visited.
-_PROGRESS = 0.15
+_QUERIES_AT_ONCE = 1024
+_ROUNDING = 1e-12
 _CONTENT = ["upper_hash", "lower_hash"]
 
 
@@ -42,7 +41,7 @@ def all_neighbors(vectors: DataFrame, k: int = HITS, recall: float = 0.93, seed:
     copies = top_k(vectors, _CONTENT, ["id"], k + 1).groupBy(*_CONTENT)
     nodes = copies.agg(F.first("embedding").alias("embedding"), F.collect_list("id").alias("ids"))
     nodes = materialize(nodes.withColumn("id", F.array_min("ids")))
-    graph = _neighbor_graph(nodes.select("id", "embedding"), k + 1, recall, seed).where(F.col("hit_rank") <= k + 1)
+    graph = _neighbor_graph(nodes.select("id", "embedding"), k + 1, recall, seed)
     hits = graph.join(nodes.select("id", "ids"), "id").select("query_id", "distance", F.explode("ids").alias("id"))
     nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "id"))), 1, k + 1).alias("nearest")
     by_content = nodes.join(hits.groupBy("query_id").agg(nearest), F.col("id") == F.col("query_id"))
@@ -56,48 +55,90 @@ def all_neighbors(vectors: DataFrame, k: int = HITS, recall: float = 0.93, seed:
 
 def _neighbor_graph(nodes: DataFrame, k: int, recall: float, seed: int) -> DataFrame:
     """The hits of every one of some distinct vectors among them all, itself included."""
-    total, width, probes = nodes.count(), 3 * k, MIN_PROBES
+    total = nodes.count()
     cell_size = min(_CELL_SIZE, 2 * math.isqrt(total))
     index = CellIndex.build(nodes, scratch_folder(nodes.sparkSession), cell_size, recall=0, seed=seed)
-    exact = exact_search(as_queries(sample_vectors(nodes, total, _CHECKED_QUERIES, seed)), nodes, k)
-    exact = materialize(exact.where("id != query_id").select("query_id", "id"))
-    graph, missed_before = materialize(index.search(as_queries(nodes), width, probes)), math.inf
-    while True:
-        checked = exact.join(graph, ["query_id", "id"], "left")
-        missed = checked.agg(F.avg(F.col("distance").isNull().cast("int"))).first()[0] or 0
-        log.info("Keeping %d neighbours from %d cells finds %.3f of the nearest", width, probes, 1 - missed)
-        if missed <= 1 - recall:
-            return graph
-        if missed > (1 - _PROGRESS) * missed_before:
-            width, probes, missed_before = width * 3 // 2, 2 * probes, math.inf
-            found = index.search(as_queries(nodes), width, probes).drop("hit_rank")
-        else:
-            found, missed_before = _introductions(graph, nodes, width, math.ceil(total / _PIVOTS_PER_GROUP)), missed
-        pairs = found.union(graph.drop("hit_rank")).groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
-        graph = materialize(top_k(pairs, ["query_id"], ["distance", "id"], width))
-
-
-def _introductions(graph: DataFrame, nodes: DataFrame, width: int, groups: int) -> DataFrame:
-    """The pairs around one pivot, among its hits and the `width` nearest that hit it, that improve on a known hit."""
-    inward = top_k(graph, ["id"], ["distance", "query_id"], width).select("id", "query_id")
-    circles = graph.select("query_id", "id").union(inward).distinct().toDF("pivot", "id")
-    reach = F.when(F.count("*") >= width, F.max("distance")).otherwise(math.inf).alias("reach")
-    known = graph.groupBy(F.col("query_id").alias("owner")).agg(F.collect_list("id").alias("known"), reach)
-    members = materialize(nodes.join(known.withColumnRenamed("owner", "id"), "id"))
-    rows = circles.join(members, "id").withColumn("group", seeded_choice(groups, 0, "pivot"))
-    return rows.groupBy("group").applyInArrow(_compare_in_circles, "query_id bigint, id bigint, distance double")
-
-
-def _compare_in_circles(rows: pa.Table) -> pa.Table:
-    rows, found = rows.sort_by([("pivot", "ascending"), ("id", "ascending")]), []
-    _, starts, sizes = np.unique(rows["pivot"], return_index=True, return_counts=True)
-    for circle in map(rows.slice, starts, sizes):
-        ids, points = circle["id"].to_numpy(), to_matrix(circle["embedding"])
-        squares = np.square(points).sum(axis=1)
-        is_better = squares[:, None] + squares - 2 * points @ points.T < np.square(circle["reach"].to_numpy())[:, None]
-        known, owner = pc.list_flatten(circle["known"]).to_numpy(), pc.list_parent_indices(circle["known"]).to_numpy()
-        place = np.searchsorted(ids[:-1], known)
-        is_better[owner[ids[place] == known], place[ids[place] == known]] = False
-        query, other = np.nonzero(is_better)
-        found.append((ids[query], ids[other], np.linalg.norm(points[query] - points[other], axis=1)))
+    probes = max(index.calibrated(recall, seed, _CHECKED_QUERIES).probes, k)
+    found = _search_shards(index, k, probes, max(math.ceil(total / SHARD_ROWS), 1))
+    return materialize(top_k(found, ["query_id"], ["distance", "id"], k))
+
+
+def _search_shards(index: CellIndex, k: int, probes: int, shards: int) -> DataFrame:
+    """For each member of the index, its `k` nearest in every shard that has any of its `probes` nearest cells.
+
+    In place of a list of those cells it carries its `reach`, the squared distance to the farthest of their centres.
+    """
+
+    def shard_of(cell: Column) -> Column:
+        return F.pmod(cell, shards).cast("int")
+
+    leaves = index.centres.where(F.col("level") == index.levels - 1).select("cell", "centre")
+    routed = index.with_cells(as_queries(index.members), probes).withColumns(
+        {"cell": F.element_at("cells", -1), "shards": F.array_distinct(F.transform("cells", shard_of))}
+    )
+    gaps = F.zip_with("embedding", "centre", lambda own, centre: own - centre)
+    reach = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap).alias("reach")
+    visits = materialize(routed.join(leaves, "cell").select("query_id", "embedding", reach, "shards"))
+    visits = visits.withColumn("shard", F.explode("shards")).drop("shards")
+
+    # The visitors of a shard are divided into parts of bounded size, and enough of them to use all cores.
+    fewest = math.ceil(leaves.sparkSession.sparkContext.defaultParallelism / shards)
+    part_count = F.greatest(F.ceil(F.count("*") / SHARD_ROWS), F.lit(fewest)).cast("int")
+    parts = materialize(visits.groupBy("shard").agg(part_count.alias("parts")))
+    tasks = parts.agg(F.sum("parts")).first()[0] or 1
+
+    def tiled(rows: DataFrame, part: Column):
+        rows = rows.join(parts, "shard").withColumn("part", part)
+        rows = rows.withColumn("tile", F.col("part") * shards + F.col("shard")).drop("shard", "part", "parts")
+        return deal(rows, [], "tile", tasks).groupBy("task", "tile")
+
+    cells = index.members.groupBy("cell").agg(F.collect_list(F.struct("id", "embedding")).alias("members"))
+    cells = cells.join(leaves, "cell").withColumn("shard", shard_of(F.col("cell")))
+    visitors = tiled(visits, seeded_choice(F.col("parts"), 0, "query_id"))
+    pairs = visitors.cogroup(tiled(cells, F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    schema = with_fields(index.members.select(F.col("id").alias("query_id"), "id"), "distance double")
+    return pairs.applyInArrow(lambda own, given: _search_tile(own, given, k), schema)
+
+
+def _search_tile(queries: pa.Table, cells: pa.Table, k: int) -> pa.Table:
+    """Each query's `k` nearest members of the cells within its reach."""
+    members, centres = pc.list_flatten(cells["members"]), to_matrix(cells["centre"])
+    ids = pc.struct_field(members, "id").to_numpy()
+    vectors = pc.list_flatten(pc.struct_field(members, "embedding")).to_numpy().reshape(len(ids), -1)
+    edges, found = np.append(0, np.cumsum(pc.list_value_length(cells["members"]))), []
+    for batch in queries.to_batches(_QUERIES_AT_ONCE):
+        points = to_matrix(batch["embedding"])
+        squares = np.square(centres).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
+        is_visited = (1 - _ROUNDING) * squares - 2 * centres @ points.T <= batch["reach"].to_numpy()
+        query, member = _shortlist(points, vectors, edges, is_visited, k)
+        by_id = ids[member].argsort()
+        query, member = query[by_id], member[by_id]
+        distance = np.sqrt(sum(np.square(own[query] - other[member]) for own, other in zip(points.T, vectors.T)))
+        kept = first_per_query(query, distance, k)
+        found.append((np.asarray(batch["query_id"])[query[kept]], ids[member[kept]], distance[kept]))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "id", "distance"])
+
+
+def _shortlist(
+    points: np.ndarray, vectors: np.ndarray, edges: np.ndarray, is_visited: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of points, and of the vectors in their visited cells that can be among their `k` nearest.
+
+    Scores rank like the distances, but for rounding. The `k` least minima of groups of scores bound the `k`-th nearest.
+    """
+    extended, squares = np.column_stack([-points, np.ones(len(points))]), np.square(points).sum(axis=1)
+    closest, found = np.full((len(points), k), np.inf), []
+
+    def bound(query: np.ndarray) -> np.ndarray:
+        return closest[query, -1] + _ROUNDING * (np.abs(closest[query, -1]) + squares[query])
+
+    for start, end, visitors in zip(edges, edges[1:], map(np.flatnonzero, is_visited)):
+        cell, groups = vectors[start:end].astype(float), min(end - start, 2 * k)
+        scores = np.column_stack([cell, np.square(cell).sum(axis=1) / 2]) @ extended[visitors].T
+        minima = scores[len(cell) % groups :].reshape(len(cell) // groups, groups, len(visitors)).min(axis=0)
+        closest[visitors] = np.partition(np.hstack([closest[visitors], minima.T]), k - 1)[:, :k]
+        member, visitor = np.divmod(np.flatnonzero(scores <= bound(visitors)), len(visitors))
+        found.append((visitors[visitor], start + member, scores[member, visitor]))
+    query, member, score = map(np.concatenate, zip(*found))
+    is_close = score <= bound(query)
+    return query[is_close], member[is_close]

@@ -35,6 +35,7 @@ _OVERSIZE = 8
 _CALIBRATION_QUERIES = 200
 # Beyond this many visited cells, a filter on them would skip too few files to be worth its length.
 _LISTED_CELLS = 10_000
+_PROBES_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,7 +70,7 @@ class CellIndex:
             placed = write_table(routed.sortWithinPartitions("cell"), folder)
             sizes, largest, _ = _cell_sizes(placed)
         index = cls(union_all(*levels), placed, len(levels), dimensions)
-        index = index._calibrated(recall, seed) if recall else index
+        index = index.calibrated(recall, seed) if recall else index
         saved.replace(index.centres, note=json.dumps([index.levels, dimensions, index.probes]))
         return index
 
@@ -98,8 +99,9 @@ class CellIndex:
         is_visited = f"cell IN ({', '.join(visited)})" if 0 < len(visited) < _LISTED_CELLS else "true"
         return search_cells(routed, self.members.where(is_visited), k)
 
-    def _calibrated(self, recall: float, seed: int) -> "CellIndex":
-        sample = sample_vectors(self.members, self.members.count(), _CALIBRATION_QUERIES, seed)
+    def calibrated(self, recall: float, seed: int, checked: int = _CALIBRATION_QUERIES) -> "CellIndex":
+        """The index with enough probes for about `checked` members to find `recall` of their exact neighbours."""
+        sample = sample_vectors(self.members, self.members.count(), checked, seed)
         queries, probes = materialize(as_queries(sample)), self.probes
         hits = materialize(exact_search(queries, self.members, HITS + 1).where(F.col("distance") > 0))
         homes = materialize(hits.join(self.members.select("id", "cell"), "id"))
@@ -156,4 +158,8 @@ def _nearest_parts(probes: int, level: pa.Table) -> Work:
         offsets = np.searchsorted(row[kept], np.arange(len(rows) + 1)).astype(np.int32)
         return rows.drop_columns("cells").append_column("cells", pa.ListArray.from_arrays(offsets, cell[kept]))
 
-    return descend
+    def descend_in_steps(rows: pa.Table) -> pa.Table:
+        step = max(_PROBES_AT_ONCE // probes, 1)
+        return pa.concat_tables(descend(rows.slice(start, step)) for start in range(0, max(len(rows), 1), step))
+
+    return descend_in_steps

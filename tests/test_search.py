@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from buyerpulse.models.chat import ChatEndpoint
 from buyerpulse.models.encoders import WordVectorEncoder
 from buyerpulse.plans import search
+from buyerpulse.search import graph
 from buyerpulse.search.clusters import assign_clusters, k_means
 from buyerpulse.search.index import CellIndex
 from buyerpulse.search.nearest import exact_search, search_cells
@@ -211,3 +212,18 @@ def test_a_chat_endpoint_sends_the_prompt_with_its_key(monkeypatch):
     assert ChatEndpoint("small", "https://models.example/chat/completions", "CHAT_KEY").complete("How?") == "Fine."
     assert sent[0].get_header("Authorization") == "Bearer not-a-real-key"
     assert json.loads(sent[0].data)["messages"] == [{"role": "user", "content": "How?"}]
+
+
+@pytest.mark.parametrize("probes", [5, 1000])
+def test_a_vector_brings_one_list_of_hits_from_a_shard_however_many_cells_it_visits(spark, tmp_path, probes):
+    matrix = np.random.default_rng(1).normal(size=(600, 16))
+    index = CellIndex.build(vectors(spark, matrix), str(tmp_path), cell_size=20, recall=0)
+    homes = np.array([cell for _, cell in tuples(index.members, "id", "cell")])
+    routes = tuples(index.with_cells(vectors(spark, matrix), probes), "id", "cells")
+    expected = [
+        {"query_id": query, "id": int(other), "distance": float(row[other])}
+        for (query, cells), row in zip(routes, distances(matrix, matrix), strict=True)
+        for shard in range(3)
+        for other in sorted(np.flatnonzero(np.isin(homes, cells) & (homes % 3 == shard)), key=row.item)[:4]
+    ]
+    assert_same_rows(graph._search_shards(index, 4, probes, shards=3), expected)

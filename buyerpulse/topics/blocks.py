@@ -18,6 +18,9 @@ from buyerpulse.topics.corpus import document_terms
 
 BLOCK = ["category", "block"]
 
+# Looking up the terms of a text takes about twenty times its bytes.
+_TEXT_BYTES_AT_ONCE = 2**19
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -66,12 +69,30 @@ def in_order(rows: pa.Table, columns: Sequence[str]) -> pa.Table:
     return rows.sort_by([(name, "ascending") for name in columns])
 
 
-def encode(documents: pa.Table, known: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """How many of each document's `document_terms` are `known`, and their places there, document by document."""
-    lists = pc.split_pattern(documents["tokens"], " ")
+def place_type(terms: int) -> np.dtype:
+    """The narrowest type that holds the places of so many terms."""
+    return np.min_scalar_type(terms)
+
+
+def encode(documents: pa.Table, known: pa.ChunkedArray, order: Sequence[str] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """How many of each document's `document_terms` are `known`, and their places there, document by document.
+
+    The documents are read a few at a time, as they come or `in_order` of the given columns.
+    """
+    keys = [(name, "ascending") for name in order]
+    turns = pc.sort_indices(documents, keys).to_numpy() if keys else np.arange(len(documents))
+    texts = documents["tokens"].combine_chunks()
+    batch = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()[turns] + 1) // _TEXT_BYTES_AT_ONCE
+    encoded = [_encode_texts(texts.take(rows), known) for rows in np.split(turns, np.flatnonzero(np.diff(batch)) + 1)]
+    return tuple(map(np.concatenate, zip(*encoded)))
+
+
+def _encode_texts(texts: pa.Array, known: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    lists = pc.split_pattern(texts, " ")
     tokens, row = pc.list_flatten(lists), np.asarray(pc.list_parent_indices(lists))
     has_next = row[:-1] == row[1:]
     pairs = pc.binary_join_element_wise(tokens[:-1], tokens[1:], " ").filter(has_next)
-    places = np.concatenate([pc.index_in(terms, known).fill_null(-1).to_numpy() for terms in (tokens, pairs)])
+    places = pc.index_in(pa.concat_arrays([tokens, pairs]), known).fill_null(-1).to_numpy()
     rows, places = np.concatenate([row, row[1:][has_next]])[places >= 0], places[places >= 0]
-    return np.bincount(rows, minlength=len(documents)), places[rows.argsort(kind="stable")]
+    places = places[rows.argsort(kind="stable")].astype(place_type(len(known)))
+    return np.bincount(rows, minlength=len(texts)), places

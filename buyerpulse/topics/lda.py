@@ -20,7 +20,7 @@ from buyerpulse.functions.columns import arg_max, seeded_choice
 from buyerpulse.models.arrays import add_rows, from_matrix, to_matrix
 from buyerpulse.operators.relational import deal, join_summary, union_all
 from buyerpulse.sinks.scratch import cached, materialize
-from buyerpulse.topics.blocks import BLOCK, Blocks, encode, in_order
+from buyerpulse.topics.blocks import BLOCK, Blocks, encode, in_order, place_type
 from buyerpulse.topics.corpus import TOPICS, Corpus
 from buyerpulse.topics.variational import Documents, set_apart, term_affinity, topic_overlap
 
@@ -86,7 +86,7 @@ class LDA:
 
         def fit_block(rows: pa.Table, terms: pa.Table) -> pa.Table:
             terms = terms.sort_by("term")
-            block, counts = Documents(*encode(in_order(rows, row_id), terms["term"])), to_matrix(terms["counts"])
+            block, counts = Documents(*encode(rows, terms["term"], row_id)), to_matrix(terms["counts"])
             for pass_no in range(self.passes):
                 counts = self.prior + self._count(pass_no, block, counts, counts.sum(axis=0), topic_overlap(counts))
             fitted = terms.select(_TERM).append_column("counts", from_matrix(counts))
@@ -164,10 +164,11 @@ class LDA:
 
     def _count_packed(self, pass_no: int, packed: pa.Table, offers: pa.Table) -> pa.Table:
         """One pass over a packed block, which has an offer from every shard."""
-        block = Documents(*[np.frombuffer(packed[name][0].as_py(), np.int32) for name in ("lengths", "words")])
         offers = offers.sort_by("shard")
         summary = to_matrix(offers["summary"]).sum(axis=0).reshape(-1, self.topics)
         counts = _flat(offers["counts"]).reshape(-1, self.topics)
+        lengths, words = (packed[name][0].as_buffer() for name in ("lengths", "words"))
+        block = Documents(np.frombuffer(lengths, np.int32), np.frombuffer(words, place_type(len(counts))))
         return _with_counts(offers, self._count(pass_no, block, counts, summary[0], summary[1:]))
 
     def _fitted_terms(self, parts: pa.Table) -> pa.Table:
@@ -190,8 +191,8 @@ def _with_counts(parts: pa.Table, counts: np.ndarray) -> pa.Table:
 
 def _pack(row_id: Sequence[str], rows: pa.Table, terms: pa.Table) -> pa.Table:
     """A block as one row of numbers, so that no pass has to read its text again."""
-    encoded = encode(in_order(rows, row_id), in_order(terms, ["shard", "place"])["term"])
-    lengths, words = (numbers.astype(np.int32).tobytes() for numbers in encoded)
+    lengths, words = encode(rows, in_order(terms, ["shard", "place"])["term"], row_id)
+    lengths, words = lengths.astype(np.int32).tobytes(), words.tobytes()
     return pa.table({**{name: rows[name][:1] for name in BLOCK}, "lengths": [lengths], "words": [words]})
 
 

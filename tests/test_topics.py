@@ -1,10 +1,12 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from buyerpulse.operators.reviews import with_cleaned_text
@@ -14,6 +16,7 @@ from buyerpulse.plans.uploads import read_review_workbooks
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sources.stop_lists import StopLists
+from buyerpulse.topics.blocks import encode
 from buyerpulse.topics.corpus import Corpus, term_counts, topic_documents
 from buyerpulse.topics.describe import describe_topics
 from buyerpulse.topics.lda import LDA
@@ -249,3 +252,20 @@ def test_the_tasks_of_a_split_fit_follow_its_blocks_and_not_the_cluster(spark, p
     tracker = context.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup("split fit") for stage in tracker.getJobInfo(job).stageIds]
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < 20
+
+
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_large_block_is_encoded_in_a_few_bytes_per_term():
+    texts = ["motor fan " * 25 + "rare", "", "fan"] * 40_000
+    rows, known = pa.table({"id": -np.arange(len(texts)), "tokens": texts}), pa.chunked_array([["fan", "motor fan"]])
+    (lengths, words), peak = with_peak_bytes(lambda: encode(rows, known))
+    assert peak < 12 * len(words)
+    assert lengths.tolist() == [50, 0, 1] * 40_000 and words.tolist() == ([0] * 25 + [1] * 25 + [0]) * 40_000
+    assert encode(rows, known, ["id"])[0].tolist() == [1, 0, 50] * 40_000

@@ -54,7 +54,7 @@ class Documents:
 
     def __init__(self, lengths: np.ndarray, words: np.ndarray):
         self._count = len(lengths)
-        self._chunks = list(self._pad(lengths, words.astype(np.intp)))
+        self._chunks = list(self._pad(lengths, words))
 
     @staticmethod
     def _pad(lengths: np.ndarray, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -70,6 +70,7 @@ class Documents:
         """Per chunk: its documents, its words, and each topic's share in every occurrence."""
         by_topic = np.ascontiguousarray(affinity.T, np.float32)
         for chunk, words, real in self._chunks:
+            words = words.astype(np.intp)
             of_word = by_topic.take(words, axis=1)
             expected = np.ones((len(by_topic), len(chunk)), np.float32)
             for _ in range(steps):

@@ -269,3 +269,9 @@ def test_a_large_block_is_encoded_in_a_few_bytes_per_term():
     assert peak < 12 * len(words)
     assert lengths.tolist() == [50, 0, 1] * 40_000 and words.tolist() == ([0] * 25 + [1] * 25 + [0]) * 40_000
     assert encode(rows, known, ["id"])[0].tolist() == [1, 0, 50] * 40_000
+
+
+def test_a_pass_over_a_large_block_needs_a_few_bytes_per_term():
+    lengths, words = np.full(40_000, 50), np.tile(np.arange(1000, dtype=np.uint16), 2000)
+    counts, peak = with_peak_bytes(lambda: Documents(lengths, words).topic_counts(np.ones((1000, 2)), 0.5))
+    assert peak < 5 * len(words) and np.allclose(counts, 1000)

@@ -26,7 +26,7 @@ from buyerpulse.sources.schemas import check_columns
 from buyerpulse.sources.tables import local_table
 from buyerpulse.topics.corpus import TopicSettings
 from buyerpulse.topics.describe import apply_names
-from buyerpulse.topics.tagging import tag_reviews
+from buyerpulse.topics.tagging import tag_reviews, with_untagged
 
 _LEDGER_COUNTS = ("requests", "failed_requests", "articles_fetched", "articles_kept", "alert_count")
 
@@ -128,7 +128,7 @@ def publish_review_archive(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     tables = _run_stages(inputs, outputs, _review_stages(inputs, outputs, scorer, ratio, settings, seed))
     tagged = tables["topic"] if names is None else apply_names(tables["topic"], names)
-    rows = tables["labelled"].join(tagged.select(*REVIEW_KEY, "topic_label"), list(REVIEW_KEY), "left")
+    rows = with_untagged(tagged, tables["labelled"])
     archive = outputs.versioned("labelled_reviews.parquet")
     archive.replace(reviews.as_archive(rows, archive.read() if archive.exists() else None))
     return archive.read()

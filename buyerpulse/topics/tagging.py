@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerpulse.operators.relational import drop_blank
+from buyerpulse.operators.relational import drop_blank, union_all
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sources.stop_lists import StopLists
-from buyerpulse.topics.corpus import Corpus, TopicSettings, document_terms, topic_documents
+from buyerpulse.topics.corpus import Corpus, TopicSettings, document_terms, is_document, topic_documents
 from buyerpulse.topics.describe import TOPIC_KEY, attach_keywords, describe_topics
 from buyerpulse.topics.lda import LDA
 
@@ -36,6 +36,15 @@ def tag_reviews(
     return tagged.select(*reviews.columns, *TOPIC_COLUMNS)
 
 
+def with_untagged(tagged: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What `tag_reviews` made of the `reviews`, and those that it left out, with null for their topic.
+
+    A category's documents are tagged all or none, so the others are found without shuffling the reviews by their key.
+    """
+    modelled = materialize(tagged.select(F.col("category").alias("_modelled")).distinct())
+    return union_all(tagged, reviews.join(modelled, is_document() & (F.col("category") == F.col("_modelled")), "anti"))
+
+
 def names_from_examples(tagged: DataFrame, examples: DataFrame, stop_lists: StopLists) -> DataFrame:
     """Name each topic by the `topic_label` whose cleaned example reviews in its category use its keywords most.
 

@@ -11,6 +11,7 @@ from buyerpulse.operators.feeds import api_reviews
 from buyerpulse.operators.sampling import stratified_sample
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sources.uploads import decode_csv_uploads
+from buyerpulse.topics.tagging import with_untagged
 from tests.feed_data import page, search
 from tests.support import settings, table, tuples
 
@@ -114,3 +115,12 @@ def test_the_input_of_a_sample_is_computed_once(spark):
 def test_uploaded_csv_files_are_parsed_in_the_jvm(spark, tiny_dir, plan):
     files = spark.read.parquet(f"{tiny_dir}/review_files.parquet")
     assert not re.search("Python|InArrow|InPandas", plan(decode_csv_uploads(files)))
+
+
+def test_untagged_reviews_rejoin_the_tagged_without_a_shuffle(spark, plan):
+    rows = [("A", "fan"), ("A", ""), ("A", None), ("B", "fan"), (None, "fan")]
+    rows = [{"id": n, "category": category, "cleaned_text": text} for n, (category, text) in enumerate(rows)]
+    reviews = materialize(table(spark, "id int, category string, cleaned_text string", rows))
+    result = with_untagged(reviews.where("id = 0").withColumn("topic_label", F.lit("fans")), reviews)
+    assert tuples(result, "id", "topic_label") == [(0, "fans"), (1, None), (2, None), (3, None), (4, None)]
+    assert set(re.findall(r"(\w+Join) \[(\w+)", plan(result))) == {("BroadcastHashJoin", "category")}

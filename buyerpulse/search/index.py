@@ -52,8 +52,9 @@ class CellIndex:
     def build(
         cls, vectors: DataFrame, path: str, cell_size: int | None = None, recall: float = 0.97, seed: int = 42
     ) -> "CellIndex":
-        """Index a table of (id, embedding) at `path`, by default in as many cells as each has members.
+        """Index a stored table of (id, embedding) at `path`, by default in as many cells as each has members.
 
+        Every level reads the vectors where they lie. They are shuffled and written once, when the tree is complete.
         The number of cells that a query visits is doubled until sampled members find `recall` of their neighbours,
         and saved. The centres are written last, and only they make a build count, so an earlier index stays usable.
         """
@@ -64,11 +65,11 @@ class CellIndex:
         while not levels or largest > _OVERSIZE * cell_size:
             levels.append(materialize(_split_cells(placed, sizes, cell_size, seed, len(levels))))
             routed = _descend(placed.withColumn("cells", F.array("cell")), levels[-1], dimensions, probes=1)
-            # Sorted files let Parquet skip the cells that no query visits. Rebalancing splits a crowded cell.
-            routed = routed.select("id", "embedding", F.col("cells")[0].alias("cell")).hint("rebalance", "cell")
-            folder = f"{path}/members/{saved.next_version()}/{len(levels)}"
-            placed = write_table(routed.sortWithinPartitions("cell"), folder)
+            placed = routed.select("id", "embedding", F.col("cells")[0].alias("cell"))
             sizes, largest, _ = _cell_sizes(placed)
+        # Sorted files let Parquet skip the cells that no query visits. Rebalancing splits a crowded cell.
+        folder = f"{path}/members/{saved.next_version()}/{len(levels)}"
+        placed = write_table(placed.hint("rebalance", "cell").sortWithinPartitions("cell"), folder)
         index = cls(union_all(*levels), placed, len(levels), dimensions)
         index = index.calibrated(recall, seed) if recall else index
         saved.replace(index.centres, note=json.dumps([index.levels, dimensions, index.probes]))
@@ -150,7 +151,8 @@ def _nearest_parts(probes: int, level: pa.Table) -> Work:
         for parent, own in zip(distinct, np.split(askers, counts.cumsum())):
             parts = slice(*np.searchsorted(parents, [parent, parent + 1]))
             for scores in centre_scores(points[own], centres[parts]) if len(cells[parts]) else ():
-                best = scores.argpartition(min(probes, scores.shape[1]) - 1)[:, :probes]
+                last = min(probes, scores.shape[1]) - 1
+                best = scores.argpartition(last)[:, :probes] if last else scores.argmin(axis=1, keepdims=True)
                 row, own = own[: len(scores)].repeat(best.shape[1]), own[len(scores) :]
                 found.append((row, cells[parts][best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
         row, cell, score = map(np.concatenate, zip(*found))

@@ -227,3 +227,10 @@ def test_a_vector_brings_one_list_of_hits_from_a_shard_however_many_cells_it_vis
         for other in sorted(np.flatnonzero(np.isin(homes, cells) & (homes % 3 == shard)), key=row.item)[:4]
     ]
     assert_same_rows(graph._search_shards(index, 4, probes, shards=3), expected)
+
+
+def test_an_index_of_several_levels_writes_its_members_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("buyerpulse.search.index.BRANCHING", 6)
+    index = CellIndex.build(vectors(spark, np.random.default_rng(1).normal(size=(600, 4))), str(tmp_path), 10, recall=0)
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/members")
+    assert index.levels > 1 and tuples(written, "id") == [(number,) for number in range(600)]

@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from buyerpulse.cli import find_jobs
 from buyerpulse.operators.categories import attach_categories
 from buyerpulse.operators.feeds import api_reviews
+from buyerpulse.operators.history import History
 from buyerpulse.operators.sampling import stratified_sample
 from buyerpulse.sinks.scratch import materialize
+from buyerpulse.sinks.versioned import VersionedTable
 from buyerpulse.sources.uploads import decode_csv_uploads
 from buyerpulse.topics.tagging import with_untagged
 from tests.feed_data import page, search
@@ -124,3 +127,22 @@ def test_untagged_reviews_rejoin_the_tagged_without_a_shuffle(spark, plan):
     result = with_untagged(reviews.where("id = 0").withColumn("topic_label", F.lit("fans")), reviews)
     assert tuples(result, "id", "topic_label") == [(0, "fans"), (1, None), (2, None), (3, None), (4, None)]
     assert set(re.findall(r"(\w+Join) \[(\w+)", plan(result))) == {("BroadcastHashJoin", "category")}
+
+
+def test_large_loads_of_a_history_are_not_broadcast(spark, tmp_path, plan, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, *args, **options):
+        plans.append(plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    history, stored = History(("text",), "run_id", (), "rating"), VersionedTable(spark, str(tmp_path), ["text"])
+    for run in (1, 2):
+        # Only the second load meets stored rows; the first may broadcast the empty table.
+        plans.clear()
+        columns = [f"{run} AS {name}" for name in ("run_id", "collected_at", "rating")]
+        history.merge(stored, spark.range(12_000).selectExpr("sha2(string(id), 512) AS text", *columns))
+    result = history.read(stored)
+    assert tuples(result, "latest_rating", "run_count") == [(2, 2)] * 12_000
+    assert "Broadcast" not in "".join([*plans, plan(result)])

@@ -77,7 +77,9 @@ class LDA:
         blocks = Blocks.cut(documents, row_id, sizes, self.block_terms)
         added = StructType.fromDDL("known_terms bigint, mixture array<double>")
         schema = StructType([*documents.drop("tokens").schema, *added])
-        return blocks.apply(infer_block, blocks.terms().join(model, _TERM), schema).withColumns(
+        # Left to itself Spark would broadcast the model, which first collects all of it in one place.
+        offered = blocks.terms().join(model.hint("merge"), _TERM)
+        return blocks.apply(infer_block, offered, schema).withColumns(
             {"lda_topic": arg_max("mixture"), "lda_topic_confidence": F.array_max("mixture")}
         )
 

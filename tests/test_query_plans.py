@@ -14,6 +14,8 @@ from buyerpulse.operators.sampling import stratified_sample
 from buyerpulse.sinks.scratch import materialize
 from buyerpulse.sinks.versioned import VersionedTable
 from buyerpulse.sources.uploads import decode_csv_uploads
+from buyerpulse.topics.corpus import modelled_sizes
+from buyerpulse.topics.lda import LDA
 from buyerpulse.topics.tagging import with_untagged
 from tests.feed_data import page, search
 from tests.support import settings, table, tuples
@@ -146,3 +148,14 @@ def test_large_loads_of_a_history_are_not_broadcast(spark, tmp_path, plan, monke
     result = history.read(stored)
     assert tuples(result, "latest_rating", "run_count") == [(2, 2)] * 12_000
     assert "Broadcast" not in "".join([*plans, plan(result)])
+
+
+def test_a_topic_model_is_applied_without_being_broadcast(spark, plan):
+    terms = [("fan", [9, 1]), ("lid", [1, 9])]
+    terms = [{"category": "A", "term": term, "counts": counts, "totals": [10, 10]} for term, counts in terms]
+    model = materialize(table(spark, "category string, term string, counts array<double>, totals array<double>", terms))
+    rows = [{"id": n, "category": "A", "tokens": text} for n, text in enumerate(["fan fan", "lid", "cord"])]
+    reviews = materialize(table(spark, "id int, category string, tokens string", rows))
+    result = LDA(topics=2).infer(reviews, ["id"], modelled_sizes(reviews, model), model)
+    assert tuples(result, "id", "known_terms", "lda_topic") == [(0, 2, 0), (1, 1, 1), (2, 0, 0)]
+    assert re.findall(r"(\w+Join) \[category#\d+, term", plan(result)) == ["SortMergeJoin"]

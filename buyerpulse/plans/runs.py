@@ -21,6 +21,7 @@ from buyerpulse.plans.inputs import INGESTED, Inputs, ingested_runs
 from buyerpulse.session import side_by_side
 from buyerpulse.sinks.outputs import Outputs
 from buyerpulse.sinks.scratch import materialize
+from buyerpulse.sinks.writers import TEXT_CODEC
 from buyerpulse.sources.responses import NEWS, failures, response_outcomes
 from buyerpulse.sources.schemas import check_columns
 from buyerpulse.sources.tables import local_table
@@ -70,7 +71,7 @@ def _run_stages(inputs: Inputs, outputs: Outputs, stages: dict[str, Stage]) -> d
     rows = union_all(inputs.table("shop_reviews"), inputs.table("sheet_reviews"))
     tables, made_from = {"exported": rows}, ""
     for name, (needed, options, work) in stages.items():
-        stage = outputs.versioned(f"stages/{name}")
+        stage = outputs.versioned(f"stages/{name}", codec=TEXT_CODEC)
         made_from += f"{name}: {options}\n"
         if stage.note() != made_from:
             check_columns(rows, needed, f"The input of the {name} stage")
@@ -129,7 +130,7 @@ def publish_review_archive(
     tables = _run_stages(inputs, outputs, _review_stages(inputs, outputs, scorer, ratio, settings, seed))
     tagged = tables["topic"] if names is None else apply_names(tables["topic"], names)
     rows = with_untagged(tagged, tables["labelled"])
-    archive = outputs.versioned("labelled_reviews.parquet")
+    archive = outputs.versioned("labelled_reviews.parquet", codec=TEXT_CODEC)
     archive.replace(reviews.as_archive(rows, archive.read() if archive.exists() else None))
     return archive.read()
 

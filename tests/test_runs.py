@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -71,3 +72,11 @@ def test_a_news_day_that_stops_before_the_ledger_doubles_nothing(spark, tmp_path
     ledger = runs.run_news_day(spark, data_dir, tmp_path, day=date(2024, 1, 9))
     assert tuples(ledger) == [(1, date(2024, 1, 9), 2, 1, 2, 2, 1)]
     assert [outputs.read(name).count() for name in ("news", "quarantine/news", "run_alerts", "outbox")] == [2, 1, 1, 1]
+
+
+def test_the_archive_and_its_stages_are_compressed_as_text(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", shop_reviews=[{"review_id": number} for number in range(3)])
+    assert runs.publish_review_archive(spark, data_dir, tmp_path / "out").count() == 3
+    for name in ("stages/merged", "stages/categorized", "stages/labelled", "labelled_reviews.parquet"):
+        parts = [pq.read_metadata(part) for part in (tmp_path / "out" / name).rglob("part-*.parquet")]
+        assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}

@@ -102,6 +102,8 @@ def _search_shards(index: CellIndex, k: int, probes: int, shards: int) -> DataFr
 
 def _search_tile(queries: pa.Table, cells: pa.Table, k: int) -> pa.Table:
     """Each query's `k` nearest members of the cells within its reach."""
+    if not len(queries):
+        return pa.table({"query_id": queries["query_id"], "id": queries["query_id"], "distance": np.zeros(0)})
     members, centres = pc.list_flatten(cells["members"]), to_matrix(cells["centre"])
     ids = pc.struct_field(members, "id").to_numpy()
     vectors = pc.list_flatten(pc.struct_field(members, "embedding")).to_numpy().reshape(len(ids), -1)

@@ -109,7 +109,9 @@ class LDA:
         place = F.row_number().over(Window.partitionBy("category", "shard").orderBy("term")) - 1
         start = self._start(corpus, sizes).join(shards, "category")
         start = materialize(start.withColumn("shard", seeded_choice(F.col("n"), 0, "term")).withColumn("place", place))
-        used = materialize(blocks.terms().join(start.select(*_TERM, "shard", "place"), _TERM))
+        # A stored vocabulary looks small enough to broadcast, which would first collect all of it in one place.
+        placed = start.select(*_TERM, "shard", "place").hint("merge")
+        used = materialize(blocks.terms().join(placed, _TERM))
         stored = materialize(blocks.apply(partial(_pack, corpus.row_id), used, _PACKED))
         packed = Blocks.of(stored, blocks.tasks)
 
@@ -131,7 +133,7 @@ class LDA:
                 # A task reports the metrics of the whole plan behind it, so no plan reaches back to an earlier pass.
                 parts = materialize(packed.apply(partial(self._count_packed, pass_no), offers, _PARTS))
         fitted = by_shard(parts).applyInArrow(lambda own: self._fitted_terms(own), _FITTED)
-        model = materialize(start.select(*_TERM, "shard", "place").join(fitted, ["category", "shard", "place"]))
+        model = materialize(placed.join(fitted, ["category", "shard", "place"]))
         totals = model.groupBy("category").agg(_exact_sums("counts", self.topics).alias("totals"))
         return join_summary(model.select(*_TERM, "counts"), totals, ["category"])
 

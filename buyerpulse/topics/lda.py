@@ -31,6 +31,9 @@ _PARTS = "category string, block int, shard int, places array<int>, counts array
 _OFFERS = f"{_PARTS}, summary array<double>"
 _FITTED = "category string, shard int, place int, counts array<double>"
 
+# How many of the terms that blocks have counted one task adds up in a pass: 10 MB of counts with five topics.
+_SUMMED_TERMS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class LDA:
@@ -124,8 +127,11 @@ class LDA:
         parts = union_all(nothing, drawn, routes).groupBy(*BLOCK, "shard")
         parts = parts.agg(listed["place"].alias("places"), F.flatten(listed["counts"]).alias("counts"))
 
+        # Adding up is far less work than counting, and every further task would report back in every pass.
+        summing_tasks = min(used.count() // _SUMMED_TERMS_PER_TASK + 1, blocks.tasks)
+
         def by_shard(rows: DataFrame):
-            return deal(rows, ["category"], "shard", blocks.tasks).groupBy("task", "category", "shard")
+            return deal(rows, ["category"], "shard", summing_tasks).groupBy("task", "category", "shard")
 
         with cached(packed.rows):
             for pass_no in range(self.passes):
